@@ -38,7 +38,7 @@ def distance_km(start: Column, end: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
 
 
-def inside_fence(km: Column, radius_km: float = FENCE_RADIUS_KM) -> Column:
+def inside_fence(km: Column, radius_km: float | Column = FENCE_RADIUS_KM) -> Column:
     """Whether a distance is over 0 and under the radius. An unknown distance is outside."""
     return F.coalesce((km > 0) & (km < radius_km), F.lit(False))
 

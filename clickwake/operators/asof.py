@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.operators.running import in_ordered_chunks, with_preceding
+from clickwake.operators.running import in_ordered_chunks, last, with_preceding
 
 
 def asof_join(
@@ -26,15 +26,14 @@ def asof_join(
     pairs are formed and a hot key is shared among tasks.
     """
     offered = [name for name in right.columns if name not in (*keys, time)]
-    position = (-F.col(time) if forward else F.col(time)).alias("_position")
-    offers = right.select(*keys, position, F.struct(position, *offered).alias("_offer"))
-    merged = left.select("*", position).unionByName(offers, allowMissingColumns=True)
+    offers = right.select(*keys, time, F.struct(time, *offered).alias("_offer"))
+    merged = left.unionByName(offers, allowMissingColumns=True)
 
-    order = ["_position", "_is_left"]
-    chunked = in_ordered_chunks(merged.withColumn("_is_left", F.col("_offer").isNull()), keys, order)
-    carried = with_preceding(chunked, keys, order, greatest={"_match": F.col("_offer")}).where("_is_left")
+    is_left = F.col("_offer").isNull()
+    chunked = in_ordered_chunks(merged, keys, [F.desc(time) if forward else F.asc(time), is_left])
+    carried = with_preceding(chunked, keys, _match=last("_offer")).where(is_left)
 
     match = F.col("_match")
     if tolerance is not None:
-        match = F.when(F.col("_position") - match["_position"] <= tolerance, match)
+        match = F.when(F.abs(F.col(time) - match[time]) <= tolerance, match)
     return carried.select(*left.columns, *(match[name].alias(name) for name in offered))

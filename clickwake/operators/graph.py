@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.operators.running import in_salted_chunks, with_group_totals
+from clickwake.operators.running import in_salted_chunks, least, with_group_totals
 from clickwake.scratch import materialize, materialize_and_measure, temporary_tables
 
 _LEVELS_PER_UNION = 32
@@ -48,7 +48,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
-    return with_group_totals(in_salted_chunks(links, "dst"), ["src"], least={"low": F.col("dst")})
+    return with_group_totals(in_salted_chunks(links, "dst"), ["src"], low=least("dst"))
 
 
 def _merged(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.operators.running import in_ordered_chunks, with_preceding
+from clickwake.operators.running import in_ordered_chunks, total, with_preceding
 from clickwake.scratch import materialize_and_measure, temporary_tables
 
 
@@ -39,8 +39,7 @@ def ranking_quality(scored: DataFrame, label: str) -> DataFrame:
     by_score = scored.groupBy("score").agg(
         F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
     )
-    chunked = in_ordered_chunks(by_score, [], ["score"])
-    ranked = with_preceding(chunked, [], ["score"], total={"beaten": F.col("negatives")})
+    ranked = with_preceding(in_ordered_chunks(by_score, [], ["score"]), [], beaten=total("negatives"))
     return ranked.selectExpr(
         "zeroifnull(sum(positives)) AS positives",
         "zeroifnull(sum(negatives)) AS negatives",

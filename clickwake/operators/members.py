@@ -4,7 +4,7 @@ Neither table has a size limit, so no broadcast is forced: Spark broadcasts a si
 measured as small, and otherwise splits the hot keys of the shuffled join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.geo import distance_km, position
@@ -30,10 +30,14 @@ def with_profile_defaults(rows: DataFrame) -> DataFrame:
     )
 
 
+def store_position() -> Column:
+    """The position of a row of the store table."""
+    return position(parse_number(F.col("latitude")), parse_number(F.col("longitude")))
+
+
 def located_stores(stores: DataFrame) -> DataFrame:
     """The ``storeid`` and ``position`` of the stores that have both."""
-    place = position(parse_number(F.col("latitude")), parse_number(F.col("longitude")))
-    return stores.select("storeid", place.alias("position")).where("storeid != '' AND position IS NOT NULL")
+    return stores.select("storeid", store_position().alias("position")).where("storeid != '' AND position IS NOT NULL")
 
 
 def with_store_distance(rows: DataFrame, stores: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def decode_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     is_event = """
         _parsed.malformed IS NULL
         AND size(_parsed.items) = 3
-        AND get(_parsed.items, 0)._seal = xxhash64(payload)
+        AND get(_parsed.items, 0)._seal = string(xxhash64(payload))
         AND get(_parsed.items, 1) IS NOT NULL
         AND get(_parsed.items, 2)._seal = get(_parsed.items, 0)._seal
     """
@@ -80,5 +80,5 @@ def _parse_sealed(payload: Column, fields: Sequence[str]) -> Column:
     """
     seal = F.concat(F.lit('{"_seal":'), F.xxhash64(payload).cast("string"), F.lit("}"))
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]}"))
-    item = ", ".join(filter(None, ["_seal bigint", string_columns(fields)]))
+    item = string_columns(["_seal", *fields])
     return F.from_json(sealed, f"items array<struct<{item}>>, malformed string", _STRICT_JSON)

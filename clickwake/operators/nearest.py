@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.functions.geo import EARTH_RADIUS_KM, distance_km
-from clickwake.operators.running import in_salted_chunks, with_group_totals
+from clickwake.operators.running import in_salted_chunks, least, with_group_totals
 from clickwake.scratch import materialize
 
 # Cell sizes in degrees, from one cell for the whole globe down to some 3 km. They are powers of
@@ -55,5 +55,5 @@ def _possibly_nearest(candidates: DataFrame, site_id: str, degrees: float) -> Da
     """
     diagonal_km = math.sqrt(2) * degrees * _KM_PER_DEGREE * 1.001
     measured = candidates.withColumn("_km", distance_km(F.col("_cell"), F.col("_site")))
-    compared = with_group_totals(in_salted_chunks(measured, site_id), ["_cell"], least={"_best": F.col("_km")})
+    compared = with_group_totals(in_salted_chunks(measured, site_id), ["_cell"], _best=least("_km"))
     return compared.where(F.col("_km") <= F.col("_best") + diagonal_km).select("_cell", site_id, "_site")

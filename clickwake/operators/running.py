@@ -5,7 +5,8 @@ chunks instead. Each chunk is reduced to one summary row, the window runs over t
 and the outcome is joined back to the chunks. Keys must not be null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,17 +15,57 @@ from clickwake.scratch import materialize
 
 CHUNK = "_chunk"
 
-Values = Mapping[str, Column]
+_POSITION = "_position"
+_CHUNK_BITS = 16
 
 
-def in_ordered_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add :data:`CHUNK`, which cuts the rows, sorted by keys and order, into runs of similar size.
+class Aggregate(NamedTuple):
+    """An aggregate that can be computed in parts.
 
-    The cuts follow the data, so a hot key or a crowded moment simply spans more chunks. They come
-    from a sample, and the result is stored so that every reader sees the same ones. Rows that tie
-    share a chunk; count repeated rows first.
+    Attributes:
+        value: What is aggregated.
+        function: Aggregates values, or the summaries of chunks, over a window.
+        summary: Aggregates the values of one chunk.
+        combine: Merges the result for later rows with that for earlier ones.
     """
-    return materialize(rows.repartitionByRange(*keys, *order).withColumn(CHUNK, F.spark_partition_id()))
+
+    value: Column | str
+    function: Callable[[Column | str], Column]
+    summary: Column
+    combine: Callable[[Column, Column], Column]
+
+
+def least(value: Column | str) -> Aggregate:
+    return Aggregate(value, F.min, F.min(value), F.least)
+
+
+def greatest(value: Column | str) -> Aggregate:
+    return Aggregate(value, F.max, F.max(value), F.greatest)
+
+
+def total(value: Column | str) -> Aggregate:
+    return Aggregate(value, F.sum, F.sum(value), lambda later, earlier: F.zeroifnull(later) + F.zeroifnull(earlier))
+
+
+def row_count() -> Aggregate:
+    return total(F.lit(1))
+
+
+def last(value: Column | str) -> Aggregate:
+    """The last value that is not null. It needs ordered chunks."""
+    summary = F.max_by(value, F.when(F.isnotnull(value), F.col(_POSITION)))
+    return Aggregate(value, lambda column: F.last(column, ignorenulls=True), summary, F.coalesce)
+
+
+def in_ordered_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Sort the rows by keys and order, and add :data:`CHUNK`, which cuts them into runs of at most 65,536.
+
+    The cuts follow the data, so a hot key or a crowded moment simply spans more chunks. The sort
+    starts from a sample, and its result is stored so that every reader sees the same cuts. Rows
+    that tie are sorted by one task, so count repeated rows first.
+    """
+    numbered = rows.sort(*keys, *order).withColumn(_POSITION, F.monotonically_increasing_id())
+    return materialize(numbered.withColumn(CHUNK, F.shiftright(_POSITION, _CHUNK_BITS)))
 
 
 def in_salted_chunks(rows: DataFrame, *spread_by: str) -> DataFrame:
@@ -33,79 +74,52 @@ def in_salted_chunks(rows: DataFrame, *spread_by: str) -> DataFrame:
     return rows.withColumn(CHUNK, F.pmod(F.xxhash64(*spread_by), chunks))
 
 
-def with_preceding(
-    chunked: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    greatest: Values | None = None,
-    total: Values | None = None,
-) -> DataFrame:
-    """Add maxima and sums over all the key's earlier rows to the output of :func:`in_ordered_chunks`.
+def with_preceding(chunked: DataFrame, keys: Sequence[str], **aggregates: Aggregate) -> DataFrame:
+    """Add aggregates over all the key's earlier rows to the output of :func:`in_ordered_chunks`.
 
-    Before a key's first row a maximum is null and a sum is 0. The sum of 1 numbers the rows, and
-    the greatest struct that begins with the order columns is the previous row.
+    Before a key's first row, a total is 0 and anything else is null.
     """
-    greatest, total = greatest or {}, total or {}
-    functions = {**dict.fromkeys(greatest, F.max), **dict.fromkeys(total, F.sum)}
-    values = {**greatest, **total}
-
-    earlier_chunks = _before(Window.partitionBy(*keys or [F.lit(0)]).orderBy(CHUNK))
-    carried = _across_chunks(chunked, keys, functions, values, earlier_chunks)
-    carried = carried.select(*keys, CHUNK, F.struct(*values).alias("_carried"))
-
-    earlier_rows = _before(Window.partitionBy(*keys, CHUNK).orderBy(*order))
-    local = {name: functions[name](value).over(earlier_rows) for name, value in values.items()}
-    joined = chunked.withColumns(local).join(carried, [*keys, CHUNK])
-    maxima = {name: F.greatest(name, f"_carried.{name}") for name in greatest}
-    sums = {name: F.zeroifnull(name) + F.zeroifnull(f"_carried.{name}") for name in total}
-    return joined.withColumns(maxima | sums).drop("_carried")
-
+    earlier_chunks = _before(Window.partitionBy(*keys).orderBy(CHUNK))
+    carried = _across_chunks(chunked, keys, aggregates, earlier_chunks)
+    carried = carried.select(*keys, CHUNK, F.struct(*aggregates).alias("_carried"))
 
-def with_previous_row(
-    chunked: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``previous``, a struct of the order and other ``columns`` of the key's previous row."""
-    return with_preceding(chunked, keys, order, greatest={"previous": F.struct(*order, *columns)})
+    earlier_rows = _before(Window.partitionBy(*keys, CHUNK).orderBy(_POSITION))
+    local = {name: part.function(part.value).over(earlier_rows) for name, part in aggregates.items()}
+    combined = {name: part.combine(F.col(name), F.col("_carried")[name]) for name, part in aggregates.items()}
+    return chunked.withColumns(local).join(carried, [*keys, CHUNK]).withColumns(combined).drop("_carried")
 
 
-def with_group_totals(
-    chunked: DataFrame,
-    keys: Sequence[str],
-    *,
-    least: Values | None = None,
-    greatest: Values | None = None,
-    total: Values | None = None,
-) -> DataFrame:
-    """Add minima, maxima and sums over all the key's rows to rows in chunks of either kind."""
-    least, greatest, total = least or {}, greatest or {}, total or {}
-    functions = dict.fromkeys(least, F.min) | dict.fromkeys(greatest, F.max) | dict.fromkeys(total, F.sum)
-    values = {**least, **greatest, **total}
-    return chunked.join(
-        _across_chunks(chunked, keys, functions, values, Window.partitionBy(*keys)), [*keys, CHUNK]
-    )
+def with_group_totals(chunked: DataFrame, keys: Sequence[str], **aggregates: Aggregate) -> DataFrame:
+    """Add aggregates over all the key's rows to rows in chunks of either kind."""
+    return chunked.join(_across_chunks(chunked, keys, aggregates, Window.partitionBy(*keys)), [*keys, CHUNK])
 
 
 def with_median(rows: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:
     """Add each group's ``group_size`` and the exact ``median`` of a column that is never null."""
-    order = [value, row_id]
-    chunked = in_ordered_chunks(rows, keys, order)
-    numbered = with_preceding(chunked, keys, order, total={"_below": F.lit(1)})
-    numbered = with_group_totals(numbered, keys, total={"group_size": F.lit(1)})
-    is_middle = F.abs(2 * F.col("_below") + 1 - F.col("group_size")) <= 1
-    medians = numbered.where(is_middle).groupBy(*keys, "group_size").agg(F.avg(value).alias("median"))
+    chunked = in_ordered_chunks(rows, keys, [value, row_id])
+    medians = group_medians(chunked, keys, value)
     medians_by_chunk = chunked.select(*keys, CHUNK).distinct().join(medians, list(keys))
-    return chunked.join(medians_by_chunk, [*keys, CHUNK]).drop(CHUNK)
+    return chunked.join(medians_by_chunk, [*keys, CHUNK]).drop(CHUNK, _POSITION)
+
+
+def group_medians(chunked: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """Each key's ``group_size`` and exact ``median``, from chunks ordered by the value.
+
+    A row stands for ``weight`` equal values, by default for one.
+    """
+    count = F.col(weight) if weight else F.lit(1)
+    sizes = _across_chunks(chunked, keys, {"group_size": total(count)}, Window.partitionBy(*keys))
+    numbered = with_preceding(chunked, keys, _below=total(count)).join(sizes, [*keys, CHUNK])
+    touches_middle = F.col("group_size").between(2 * F.col("_below"), 2 * (F.col("_below") + count))
+    return numbered.where(touches_middle).groupBy(*keys, "group_size").agg(F.avg(value).alias("median"))
 
 
 def _across_chunks(
-    chunked: DataFrame, keys: Sequence[str], functions: Mapping, values: Values, window: WindowSpec
+    chunked: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Aggregate], window: WindowSpec
 ) -> DataFrame:
-    """One row per key and chunk, with each value aggregated over the chunks in its window."""
-    summaries = chunked.groupBy(*keys, CHUNK).agg(
-        *(functions[name](value).alias(name) for name, value in values.items())
-    )
-    return summaries.withColumns({name: functions[name](name).over(window) for name in values})
+    """One row per key and chunk, with each aggregate taken over the chunks in its window."""
+    summaries = chunked.groupBy(*keys, CHUNK).agg(*(part.summary.alias(name) for name, part in aggregates.items()))
+    return summaries.withColumns({name: part.function(name).over(window) for name, part in aggregates.items()})
 
 
 def _before(window: WindowSpec) -> WindowSpec:

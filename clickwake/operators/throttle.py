@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwake.functions.times import DAY, utc_date_text
-from clickwake.operators.running import CHUNK, in_salted_chunks
 from clickwake.operators.windows import duration
 
 SLOT_SECONDS = 20
@@ -48,39 +47,46 @@ def throttle(
 
     ``earlier`` gives the ``client_ms`` last accepted per ``dt`` and ``userid`` in previous slots.
     """
-    # A busy member is thinned out in many tasks first, and only the survivors meet in one.
-    survivors = _drop_outdone(in_salted_chunks(candidates, "client_ms"), CHUNK).drop(CHUNK)
-    survivors = _drop_outdone(survivors.repartition(*MEMBER_DAY))
-    entry = F.struct("slot_end", "client_ms", "sighting")
-    days = survivors.groupBy(*MEMBER_DAY).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-
-    if earlier is None:
-        days = days.withColumn("client_ms", F.lit(None).cast("bigint"))
-    else:
-        days = days.join(earlier.select(*MEMBER_DAY, "client_ms"), list(MEMBER_DAY), "left")
-    accepted = _accept(F.col("entries"), F.col("client_ms"), int(gap_seconds * 1000))
-    return days.select(*MEMBER_DAY, F.inline(accepted))
+    days, last_ms = member_day_entries(candidates), None
+    if earlier is not None:
+        days, last_ms = days.join(earlier, list(MEMBER_DAY), "left"), F.col("client_ms")
+    return days.select(*MEMBER_DAY, F.inline(accepted_entries(F.col("entries"), gap_seconds, last_ms)))
 
 
-def _drop_outdone(candidates: DataFrame, *within: str) -> DataFrame:
-    """Drop sightings that are followed, in their slot, by one with a greater client time.
+def member_day_entries(candidates: DataFrame) -> DataFrame:
+    """One row per member and day, with the sorted ``entries`` that some throttle could accept.
 
-    Whenever such a sighting qualifies, so does the later one, which wins. What remains is one
-    sighting per slot, plus one for each step back that the client's clock never made up for.
+    A busy member is thinned out in many tasks first: by slot and stretch of client time, of which
+    there are at most 65,536 candidates, and then by slot. So the length of a list follows the
+    number of slots in a day, not the number of sightings.
     """
-    by_client_time = Window.partitionBy(*MEMBER_DAY, "slot_end", *within).orderBy(F.desc("client_ms"))
-    latest = F.max("sighting").over(by_client_time.rowsBetween(Window.unboundedPreceding, 0))
-    return candidates.withColumn("_latest", latest).where("sighting <=> _latest").drop("_latest")
+    survivors = _drop_outdone(_drop_outdone(candidates, F.shiftright("client_ms", 16)))
+    entry = F.struct("slot_end", "client_ms", "sighting")
+    return survivors.groupBy(*MEMBER_DAY).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
 
-def _accept(entries: Column, earlier_ms: Column, gap_ms: int) -> Column:
-    """Fold one member's day. Within a slot the entries run from the last sighting to the first."""
+def accepted_entries(entries: Column, gap_seconds: float | Column, earlier_ms: Column | None = None) -> Column:
+    """Fold one member's day, starting from the client time accepted before it, if any.
+
+    Within a slot the entries run from the last sighting to the first, so the first to qualify wins.
+    """
 
     def step(accepted: Column, entry: Column) -> Column:
         last = F.try_element_at(accepted, F.lit(-1))
-        last_ms = F.coalesce(last["client_ms"], earlier_ms)
-        qualifies = last_ms.isNull() | (entry["client_ms"] - last_ms > gap_ms)
+        last_ms = F.coalesce(last["client_ms"], F.lit(earlier_ms))
+        qualifies = last_ms.isNull() | (entry["client_ms"] - last_ms > gap_seconds * 1000)
         slot_is_free = ~last["slot_end"].eqNullSafe(entry["slot_end"])
         return F.when(qualifies & slot_is_free, F.concat(accepted, F.array(entry))).otherwise(accepted)
 
     return F.aggregate(entries, F.slice(entries, 1, 0), step)
+
+
+def _drop_outdone(candidates: DataFrame, *within: Column) -> DataFrame:
+    """Drop sightings that are followed, in their slot, by one with a greater client time.
+
+    Whenever such a sighting qualifies, so does the later one, which wins. What remains is one
+    sighting per slot, plus one for each step back that the client's clock never made up for.
+    """
+    by_client_time = Window.partitionBy(*MEMBER_DAY, "slot_end", *within).orderBy(F.desc("client_ms"))
+    latest = F.max("sighting").over(by_client_time.rowsBetween(Window.unboundedPreceding, 0))
+    return candidates.withColumn("_latest", latest).where("sighting <=> _latest").drop("_latest")

@@ -12,7 +12,7 @@ from clickwake import schemas
 from clickwake.functions.times import archive_folder
 from clickwake.operators.hits import typed_hits
 from clickwake.schemas import FOLDER_COLUMNS, TRACKER_FIELDS
-from clickwake.scratch import new_folder
+from clickwake.scratch import materialize, new_folder
 from clickwake.sinks.archive_table import ArchiveTable
 from clickwake.sources.tables import load_archive, load_table, read_current, table_path
 from clickwake.sources.text_archive import is_complete, parse_lines, read_lines
@@ -29,12 +29,17 @@ def merge_lines(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     spark = lines.sparkSession
     archive, rejects = ArchiveTable(spark, target), ArchiveTable(spark, quarantine, _REJECTED_LINES)
     complete, broken = lines.where(is_complete(F.col("line"))), lines.where(~is_complete(F.col("line")))
-    before = archive.read()
+    before = materialize(_folder_counts(archive.read()))
 
     rejects.append(rejects.missing(broken.groupBy("line", *FOLDER_COLUMNS).agg(F.count("*").alias("copies"))))
     archive.append(archive.missing(parse_lines(complete)))
 
-    counts = _count_by_folder(rows_before=before, offered=complete, rejected=broken, rows_after=archive.read())
+    counts = _side_by_side(
+        rows_before=before,
+        offered=_folder_counts(complete),
+        rejected=_folder_counts(broken),
+        rows_after=_folder_counts(archive.read()),
+    )
     return counts.selectExpr(
         *FOLDER_COLUMNS,
         "rows_before",
@@ -57,14 +62,18 @@ def run_archive_refile(spark: SparkSession, archive: str, target: str) -> DataFr
     """
     if archive.rstrip("/") == target.rstrip("/"):
         raise ValueError("the repaired archive needs a folder of its own")
-    source = read_current(spark, archive, schemas.ARCHIVE)
-    hits = typed_hits(source, optional=["server_time"]).withColumn("home", _home_folder())
+    hits = typed_hits(read_current(spark, archive, schemas.ARCHIVE), optional=["server_time"])
+    hits = hits.withColumn("home", _home_folder())
     repaired = ArchiveTable(spark, target)
     repaired.append(repaired.missing(hits.select(*TRACKER_FIELDS, "home.*")))
 
-    moved = hits.where(F.col("home") != F.struct(*FOLDER_COLUMNS))
-    counts = _count_by_folder(
-        rows_before=source, moved_out=moved, moved_in=moved.select("home.*"), rows_after=repaired.read()
+    routes = materialize(hits.groupBy(*FOLDER_COLUMNS, "home").count())
+    moves = routes.where(F.col("home") != F.struct(*FOLDER_COLUMNS))
+    counts = _side_by_side(
+        rows_before=routes,
+        moved_out=moves,
+        moved_in=moves.select("home.*", "count"),
+        rows_after=_folder_counts(repaired.read()),
     )
     dropped = "rows_before - moved_out + moved_in - rows_after AS dropped"
     return counts.selectExpr(*FOLDER_COLUMNS, "rows_before", "moved_out", "moved_in", dropped, "rows_after")
@@ -75,17 +84,21 @@ def _home_folder() -> Column:
     return F.struct(*(F.coalesce(by_time[name], name).alias(name) for name in FOLDER_COLUMNS))
 
 
-def _count_by_folder(**tables: DataFrame) -> DataFrame:
-    """One row per folder of any of the tables, with each table's number of rows under its name."""
-    tagged = (rows.select(*FOLDER_COLUMNS, F.lit(name).alias("table")) for name, rows in tables.items())
+def _folder_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*FOLDER_COLUMNS).count()
+
+
+def _side_by_side(**counts: DataFrame) -> DataFrame:
+    """One row per folder of any of the tables, with the sum of each table's ``count`` under its name."""
+    tagged = (rows.select(*FOLDER_COLUMNS, "count", F.lit(name).alias("name")) for name, rows in counts.items())
     folders = reduce(DataFrame.union, tagged).groupBy(*FOLDER_COLUMNS)
-    return folders.agg(*(F.count_if(F.col("table") == name).alias(name) for name in tables))
+    return folders.agg(*(F.expr(f"sum(if(name = '{name}', count, 0)) AS {name}") for name in counts))
 
 
 def archive_merge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per folder, the lines inserted, skipped and rejected on loading them into a copy of the archive."""
     target, quarantine = new_folder(spark, "archive"), new_folder(spark, "rejected_lines")
-    ArchiveTable(spark, target).append(load_archive(spark, data_dir))
+    ArchiveTable(spark, target).copy_from(load_archive(spark, data_dir))
     return merge_lines(load_table(spark, data_dir, "archive_lines"), target, quarantine)
 
 

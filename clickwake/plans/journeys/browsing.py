@@ -10,7 +10,7 @@ from clickwake.functions.times import MINUTE, utc_date
 from clickwake.operators.graph import page_rank
 from clickwake.operators.hits import typed_hits
 from clickwake.operators.ranking import top_per_group
-from clickwake.operators.running import in_salted_chunks, with_group_totals
+from clickwake.operators.running import greatest, in_salted_chunks, least, with_group_totals
 from clickwake.operators.sessions import sessionize
 from clickwake.scratch import materialize
 from clickwake.sources.tables import load_archive
@@ -44,12 +44,8 @@ def purchase_funnel(archive: DataFrame) -> DataFrame:
         F.min(F.when(level == PRODUCT_PAGE, time)).alias("product"),
         F.max(F.when(level == ORDER_PAGE, time)).alias("order"),
     )
-    steps = with_group_totals(
-        in_salted_chunks(materialize(steps), "cart"),
-        journey,
-        least={"first_product": F.col("product")},
-        greatest={"last_order": F.col("order")},
-    )
+    steps = in_salted_chunks(materialize(steps), "cart")
+    steps = with_group_totals(steps, journey, first_product=least("product"), last_order=greatest("order"))
     devices = steps.where("first_product IS NOT NULL").groupBy(*journey)
     devices = devices.agg(
         F.expr("bool_or(first_product < cart) AS carted"),

@@ -5,11 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickwake import schemas
 from clickwake.functions.geo import FENCE_RADIUS_KM, inside_fence, parse_position
 from clickwake.functions.identities import age_band
+from clickwake.functions.scalars import parse_integer
 from clickwake.operators.hits import on_server_days, typed_hits
 from clickwake.operators.members import with_profile, with_store_distance
 from clickwake.operators.messages import quarantined, screen_messages
@@ -26,6 +26,7 @@ from clickwake.streaming.replay import drain_table
 from clickwake.streaming.throttle import on_accepted_sightings
 
 _ONLINE = 1
+_COLUMNS = schemas.column_names(schemas.PRESENCE)
 
 
 def presence_table(spark: SparkSession, path: str) -> FolderTable:
@@ -45,8 +46,7 @@ def presence_rows(
         "state": F.lit(_ONLINE),
         "usertyper": age_band(F.col("fsbabyage")),
     }
-    columns = StructType.fromDDL(schemas.PRESENCE).names
-    return with_store_distance(located, stores).withColumns(derived).select(*columns)
+    return with_store_distance(located, stores).withColumns(derived).select(*_COLUMNS)
 
 
 def on_presence_rows(
@@ -102,6 +102,12 @@ def run_member_presence(
     return table.read()
 
 
+def archived_candidates(archive: DataFrame) -> DataFrame:
+    """The throttle's candidates in the archive, where server time stands in for the order of arrival."""
+    sightings = typed_hits(archive, "member", "client_ms", "server_time")
+    return slot_candidates(sightings, "server_time", ["server_time", "client_ms", "coordinate"])
+
+
 def run_presence_backfill(
     spark: SparkSession,
     archive: str,
@@ -114,14 +120,9 @@ def run_presence_backfill(
     throttle_seconds: float = THROTTLE_SECONDS,
     radius_km: float = FENCE_RADIUS_KM,
 ) -> DataFrame:
-    """Rebuild the given days of the presence table at ``target`` from the archive.
-
-    The archive has no arrival order, so server time stands in for it.
-    """
+    """Rebuild the given days of the presence table at ``target`` from the archive."""
     hits = on_server_days(read_current(spark, archive, schemas.ARCHIVE), first_day, last_day)
-    sightings = typed_hits(hits, "member", "client_ms", "server_time")
-    candidates = slot_candidates(sightings, "server_time", ["server_time", "client_ms", "coordinate"])
-    accepted = throttle(candidates, throttle_seconds).withColumn("coordinate", F.col("sighting.coordinate"))
+    accepted = throttle(archived_candidates(hits), throttle_seconds).select("*", "sighting.coordinate")
     lookups = read_current(spark, profiles, schemas.PROFILES), read_current(spark, stores, schemas.STORES)
 
     table = presence_table(spark, target)
@@ -129,11 +130,29 @@ def run_presence_backfill(
     return table.read()
 
 
+def run_presence_repair(spark: SparkSession, target: str) -> DataFrame:
+    """Leave one row for each day and member that has several in the presence table at ``target``.
+
+    The row with the latest ``time`` stays; between equal times, the greatest column by column.
+    """
+    table = presence_table(spark, target)
+    best = F.max(F.struct(parse_integer(F.col("time")).alias("seen_ms"), *_COLUMNS))
+    keys = table.read().groupBy(*MEMBER_DAY).agg(best.alias("best"), F.count("*").alias("rows"))
+    table.upsert(keys.where("rows > 1").select("best.*"))
+    return table.read()
+
+
 def lookup_paths(data_dir: str) -> dict[str, str]:
     """The ``profiles`` and ``stores`` arguments for the tables of a data folder."""
     return {"profiles": table_path(data_dir, "member_profiles"), "stores": table_path(data_dir, "store_locations")}
 
 
+def _copy_of_stored_presence(spark: SparkSession, data_dir: str) -> str:
+    target = new_folder(spark, "presence")
+    presence_table(spark, target).replace(load_table(spark, data_dir, "presence_details"))
+    return target
+
+
 def job_member_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table of members online, with profile, age band and in-store flag, from the raw topic."""
     return drain_table(run_member_presence, spark, data_dir, "tracker_messages", **lookup_paths(data_dir))
@@ -141,14 +160,16 @@ def job_member_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_presence_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored presence table after the presence job has run against it."""
-    target = new_folder(spark, "presence")
-    presence_table(spark, target).replace(load_table(spark, data_dir, "presence_details"))
-    return drain_table(
-        run_member_presence, spark, data_dir, "tracker_messages", target=target, **lookup_paths(data_dir)
-    )
+    tables = {"target": _copy_of_stored_presence(spark, data_dir), **lookup_paths(data_dir)}
+    return drain_table(run_member_presence, spark, data_dir, "tracker_messages", **tables)
 
 
 def presence_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The presence table for the whole archived history, rebuilt in one batch run."""
     archive, target = table_path(data_dir, "tracker_archive"), new_folder(spark, "presence")
     return run_presence_backfill(spark, archive, target, **lookup_paths(data_dir))
+
+
+def presence_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the stored presence table without the second rows that racing writers left in it."""
+    return run_presence_repair(spark, _copy_of_stored_presence(spark, data_dir))

@@ -12,7 +12,7 @@ from clickwake.operators.messages import tracker_events
 from clickwake.operators.nearest import nearest_site
 from clickwake.schemas import MESSAGE_ID
 from clickwake.scratch import materialize_and_measure
-from clickwake.sources.tables import load_archive, load_messages, load_table
+from clickwake.sources.tables import load_archive, load_lookups, load_messages
 
 
 def own_store_distances(
@@ -60,6 +60,7 @@ def demand_areas(archive: DataFrame, areas: int = 20, seed: int = 0) -> DataFram
 
     nearest = F.array_min(F.transform(F.lit(centres), _by_distance))
     counts = points.withColumn("centre", nearest).groupBy("centre.latitude", "centre.longitude").count()
+    # There are at most as many rows as areas, so they can be numbered in one list.
     ordered = counts.agg(F.sort_array(F.collect_list(F.struct("latitude", "longitude", "count"))).alias("areas"))
     return ordered.selectExpr("posexplode(areas) AS (index, area)").selectExpr(
         "index + 1 AS area_no", "area.latitude", "area.longitude", "area.count AS points"
@@ -72,18 +73,14 @@ def _by_distance(centre: Column) -> Column:
     return F.struct(north * north + east * east, centre[0].alias("latitude"), centre[1].alias("longitude"))
 
 
-def _lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "member_profiles"), load_table(spark, data_dir, "store_locations")
-
-
 def member_store_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member event's cleaned coordinate, distance to the member's store and in-store flag."""
-    return own_store_distances(load_messages(spark, data_dir), *_lookups(spark, data_dir))
+    return own_store_distances(load_messages(spark, data_dir), *load_lookups(spark, data_dir))
 
 
 def nearest_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's located hits by nearest store, to compare with the store they belong to."""
-    return hits_by_nearest_store(load_archive(spark, data_dir), *_lookups(spark, data_dir))
+    return hits_by_nearest_store(load_archive(spark, data_dir), *load_lookups(spark, data_dir))
 
 
 def learn_member_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

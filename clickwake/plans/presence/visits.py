@@ -9,7 +9,7 @@ from clickwake.functions.times import MINUTE, more_than_apart
 from clickwake.operators.members import with_store_distance
 from clickwake.operators.messages import tracker_events
 from clickwake.operators.ranking import latest_per_key
-from clickwake.operators.running import in_ordered_chunks, with_preceding, with_previous_row
+from clickwake.operators.running import in_ordered_chunks, last, total, with_preceding
 from clickwake.plans.presence.daily import lookup_paths
 from clickwake.schemas import ARRIVAL_ORDER
 from clickwake.scratch import materialize
@@ -59,7 +59,7 @@ def extend_visits(events: DataFrame, latest: DataFrame, max_pause_seconds: float
 def _number_visits(steps: DataFrame, max_pause_seconds: float) -> DataFrame:
     """Add the ``number`` of visits that the member has begun up to each step."""
     chunked = in_ordered_chunks(steps, ["userid"], ARRIVAL_ORDER)
-    paired = with_previous_row(chunked, ["userid"], ARRIVAL_ORDER, ["inside", "storeid"])
+    paired = with_preceding(chunked, ["userid"], previous=last(F.struct("arrived_at", "inside", "storeid")))
     continues = (
         F.col("previous.inside")
         & (F.col("previous.storeid") == F.col("storeid"))
@@ -67,7 +67,7 @@ def _number_visits(steps: DataFrame, max_pause_seconds: float) -> DataFrame:
     )
     opens = F.coalesce("visit_no", (F.col("inside") & ~continues.eqNullSafe(True)).cast("int"))
     marked = materialize(paired.withColumn("opens", opens).drop("previous"))
-    counted = with_preceding(marked, ["userid"], ARRIVAL_ORDER, total={"opened": F.col("opens")})
+    counted = with_preceding(marked, ["userid"], opened=total("opens"))
     return counted.withColumn("number", (F.col("opened") + F.col("opens")).cast("int"))
 
 
@@ -90,7 +90,8 @@ def run_store_visits(
     job = StreamJob(spark, source, output, options)
     table = BatchTable(spark, job.path("visits"), _VISITS)
     state = FolderTable(spark, job.path("latest_visits"), _LATEST_VISITS, ["userid"])
-    located = job.by_arrival(tracker_events(job.input(), "member", "position"))
+    # The extra millisecond keeps the newest moment open for further events of the same time.
+    located = job.by_arrival(tracker_events(job.input(), "member", "position"), extra_slack_seconds=0.001)
     settled = located.groupBy("userid", "position", *ARRIVAL_ORDER).count()
 
     def step(batch: DataFrame, batch_id: int) -> DataFrame:

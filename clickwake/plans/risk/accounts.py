@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickwake.functions.geo import distance_km
 from clickwake.functions.times import HOUR, MINUTE, window_end
 from clickwake.operators.hits import typed_hits
-from clickwake.operators.running import in_ordered_chunks, with_preceding
+from clickwake.operators.running import in_ordered_chunks, last, row_count, with_preceding
 from clickwake.sources.tables import load_archive, load_table
 
 
@@ -32,9 +32,7 @@ def impossible_journeys(archive: DataFrame, min_km: float = 100, max_km_per_hour
     hits = typed_hits(archive, "member", "server_time", "position")
     order = ["server_time", "lat", "lng"]
     fixes = in_ordered_chunks(hits.select("userid", "server_time", "position.*").distinct(), ["userid"], order)
-    fixes = with_preceding(
-        fixes, ["userid"], order, greatest={"previous": F.struct(*order)}, total={"earlier": F.lit(1)}
-    )
+    fixes = with_preceding(fixes, ["userid"], previous=last(F.struct(*order)), earlier=row_count())
     journeys = fixes.select(
         "userid",
         (F.col("earlier") + 1).alias("fix_no"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickwake.functions.identities import identifying_device, member_id
 from clickwake.functions.scalars import non_empty
 from clickwake.operators.graph import connected_components, nearest_sources
-from clickwake.operators.running import in_salted_chunks, with_group_totals
+from clickwake.operators.running import in_salted_chunks, least, row_count, total, with_group_totals
 from clickwake.scratch import materialize
 from clickwake.sources.tables import load_archive, load_table
 
@@ -19,15 +19,15 @@ def member_clusters(archive: DataFrame) -> DataFrame:
     # A device stands in the graph as its smallest member, its owner. That links its members with
     # one edge each, and leaves no edge at all for the many devices that have a single member.
     on_devices = in_salted_chunks(uses.where("device IS NOT NULL"), "userid")
-    owned = materialize(with_group_totals(on_devices, ["device"], least={"owner": F.col("userid")}))
+    owned = materialize(with_group_totals(on_devices, ["device"], owner=least("userid")))
     components = connected_components(owned.selectExpr("userid AS src", "owner AS dst"))
 
     counted = owned.where("userid = owner").selectExpr("userid", "1 AS owns")
     members = counted.union(uses.selectExpr("userid", "0")).groupBy("userid").agg(F.sum("owns").alias("owns"))
     members = members.join(components.withColumnRenamed("node", "userid"), "userid", "left")
     members = materialize(members.select("userid", "owns", F.coalesce("component", "userid").alias("cluster_id")))
-    sizes = {"members": F.lit(1), "devices": F.col("owns")}
-    clusters = with_group_totals(in_salted_chunks(members, "userid"), ["cluster_id"], total=sizes)
+    members = in_salted_chunks(members, "userid")
+    clusters = with_group_totals(members, ["cluster_id"], members=row_count(), devices=total("owns"))
     return clusters.select("userid", "cluster_id", "members", "devices")
 
 

@@ -17,6 +17,9 @@ _COUNTS = ("volume", "active_minutes", "pace", "burst", "accounts", "partners",
 _SHARES = ("unreferred", "clicking", "ordering", "signing_in", "anonymous", "unlocated")
 FEATURES = _COUNTS + _SHARES
 
+# Shares are taken as if there were this many more hits without the trait. One hit proves nothing.
+_PRIOR_HITS = 5
+
 # The least spread assumed for a feature, so that one on which most devices agree cannot dominate.
 _LEAST_SPREAD = 0.25
 
@@ -56,7 +59,7 @@ def _activity(hits: DataFrame, subject: str) -> DataFrame:
         F.count("*").alias("active_minutes"),
         F.avg("hits").alias("pace"),
         F.max("hits").alias("burst"),
-        *((F.sum(name) / F.sum("hits")).alias(name) for name in _SHARES),
+        *((F.sum(name) / (F.sum("hits") + _PRIOR_HITS)).alias(name) for name in _SHARES),
     )
 
 
@@ -79,18 +82,30 @@ def unusual_devices(archive: DataFrame) -> DataFrame:
     to the 90th percentile; attackers are too few to move either. The score is the Euclidean length
     of the excesses, so being quieter than usual adds nothing.
     """
-    devices = materialize(behaviour(archive, "guid", partner="ip"))
-    usual = devices.agg(*(F.percentile_approx(name, [0.5, 0.9]).alias(name) for name in FEATURES)).first()
-    excess = {name: _excess(F.col(name), *usual[name] or (0, 0)) for name in FEATURES}
-    worst = F.greatest(*(F.struct(F.col(name).alias("excess"), F.lit(name).alias("name")) for name in FEATURES))
+    features = (*FEATURES, "address_pace")
+    devices = behaviour(archive, "guid", partner="ip").join(_address_pace(archive), "guid", "left")
+    devices = materialize(devices.fillna(0, ["address_pace"]))
+    usual = devices.agg(*(F.percentile_approx(name, [0.5, 0.9]).alias(name) for name in features)).first()
+    excess = {name: _excess(F.col(name), *usual[name] or (0, 0)) for name in features}
+    worst = F.greatest(*(F.struct(F.col(name).alias("excess"), F.lit(name).alias("name")) for name in features))
     return devices.withColumns(excess).select(
         "guid",
         "hits",
-        F.sqrt(sum(F.pow(name, 2) for name in FEATURES)).alias("score"),
+        F.sqrt(sum(F.pow(name, 2) for name in features)).alias("score"),
         F.when(worst["excess"] > 0, worst["name"]).alias("most_unusual"),
     )
 
 
+def _address_pace(archive: DataFrame) -> DataFrame:
+    """The mean pace of the addresses behind each device's hits.
+
+    An attacker who changes the device id with every request shows in no other feature.
+    """
+    hits = archive.where("ip != ''")
+    uses = hits.groupBy("guid", "ip").count().join(_activity(hits, "ip").select("ip", "pace"), "ip")
+    return uses.groupBy("guid").agg(F.expr("sum(count * log1p(pace)) / sum(count) AS address_pace"))
+
+
 def _excess(value: Column, median: float, high: float) -> Column:
     return F.greatest((value - median) / max(high - median, _LEAST_SPREAD), F.lit(0.0))
 

@@ -25,6 +25,7 @@ def room_statistics(
     readings: DataFrame, window_seconds: float = MINUTE, slide_seconds: float = WINDOW_SECONDS
 ) -> DataFrame:
     """Each room's number of readings and their range, mean and spread, per sliding window."""
+    varies = F.min("temperature") < F.max("temperature")
     return aggregate_windows(
         readings,
         "arrived_at",
@@ -35,7 +36,7 @@ def room_statistics(
         min_temp=F.min("temperature"),
         max_temp=F.max("temperature"),
         avg_temp=F.avg("temperature"),
-        sd_temp=F.stddev_pop("temperature"),
+        sd_temp=F.when(varies, F.stddev_pop("temperature")).otherwise(0.0),
     )
 
 
@@ -60,13 +61,27 @@ def filled_averages(readings: DataFrame, max_gap: int = 6, window_seconds: int =
     )
 
 
-def spikes(readings: DataFrame, min_readings: int = 5, max_deviation: float = 10) -> DataFrame:
-    """Readings too far from the median of their room and minute, where there are enough to judge."""
+def with_spike_flag(readings: DataFrame, min_readings: int = 5, max_deviation: float = 10) -> DataFrame:
+    """Add the ``median`` of each room and minute, and ``is_spike`` for readings too far from it.
+
+    A minute with fewer than ``min_readings`` has no spikes.
+    """
     by_minute = readings.withColumn("minute", window_number("arrived_at", MINUTE))
     judged = with_median(by_minute, ["room", "minute"], "temperature", row_id="line_id")
-    is_spike = F.abs(F.col("temperature") - F.col("median")) > max_deviation
-    return judged.where((F.col("group_size") >= min_readings) & is_spike).selectExpr(
-        "line_id", "room", "arrived_at", "temperature", "median AS median_temp"
+    is_far = F.abs(F.col("temperature") - F.col("median")) > max_deviation
+    return judged.withColumn("is_spike", (F.col("group_size") >= min_readings) & is_far)
+
+
+def despiked_averages(flagged: DataFrame, window_seconds: float = WINDOW_SECONDS) -> DataFrame:
+    """Room averages of :func:`with_spike_flag`, with and without the spikes; null if nothing else is left."""
+    return aggregate_windows(
+        flagged,
+        "arrived_at",
+        window_seconds,
+        ["room"],
+        avg_temp=F.avg("temperature"),
+        clean_temp=F.avg(F.when(~F.col("is_spike"), F.col("temperature"))),
+        spikes=F.count_if("is_spike"),
     )
 
 
@@ -126,4 +141,10 @@ def sensor_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Glitched readings: those more than ten degrees from their room's median of the minute."""
-    return spikes(sensor_readings(load_table(spark, data_dir, "sensor_lines")))
+    spikes = with_spike_flag(sensor_readings(load_table(spark, data_dir, "sensor_lines"))).where("is_spike")
+    return spikes.selectExpr("line_id", "room", "arrived_at", "temperature", "median AS median_temp")
+
+
+def sensor_clean_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each room's ten-second averages with glitched readings left out, beside the raw ones."""
+    return despiked_averages(with_spike_flag(sensor_readings(load_table(spark, data_dir, "sensor_lines"))))

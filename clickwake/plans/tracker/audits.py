@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickwake.functions.times import MINUTE, parse_server_time
 from clickwake.operators.hits import typed_hits
 from clickwake.operators.messages import tracker_events
-from clickwake.operators.running import in_ordered_chunks, with_preceding
+from clickwake.operators.running import greatest, in_ordered_chunks, with_preceding
 from clickwake.operators.windows import aggregate_windows
 from clickwake.scratch import materialize_and_measure
 from clickwake.sources.tables import load_archive, load_messages, load_table
@@ -17,7 +17,7 @@ _IDENTITY = ("servertime", "fronttime", "guid")
 def offset_audit(messages: DataFrame) -> DataFrame:
     """Per topic partition, its range of offsets, its redeliveries and its gaps."""
     blocks = in_ordered_chunks(_offset_blocks(messages), ["partition_id"], ["first"])
-    blocks = with_preceding(blocks, ["partition_id"], ["first"], greatest={"previous": F.col("last")})
+    blocks = with_preceding(blocks, ["partition_id"], previous=greatest("last"))
     gap_before = F.zeroifnull(F.col("first") - F.col("previous") - 1)
     gaps = F.array_remove(F.array_append("inner_gaps", gap_before), 0)
     return blocks.groupBy("partition_id").agg(

@@ -29,11 +29,11 @@ def without_resends(messages: DataFrame, horizon_seconds: float = 600) -> DataFr
     Dropped copies extend the horizon too, so each chain of copies is a session window, of which the
     first message is kept. On a stream it is released when its chain has ended.
     """
-    # Payloads all begin alike. With their hash in front, sorting seldom has to compare them.
-    chains = messages.where("payload IS NOT NULL").withColumn("digest", F.xxhash64("payload"))
-    chains = chains.groupBy("digest", "payload", F.session_window("arrived_at", duration(horizon_seconds)))
-    firsts = chains.agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("first"))
-    return firsts.select("first.*", "payload").select(*MESSAGE_COLUMNS)
+    # Payloads are long and all begin alike, which makes them slow keys. A SHA-256 digest stands in.
+    chains = messages.where("payload IS NOT NULL").withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    chains = chains.groupBy("digest", F.session_window("arrived_at", duration(horizon_seconds)))
+    firsts = chains.agg(F.min(F.struct(*ARRIVAL_ORDER, "payload")).alias("first"))
+    return firsts.select("first.*").select(*MESSAGE_COLUMNS)
 
 
 def run_drop_resends(

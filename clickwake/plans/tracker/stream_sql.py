@@ -1,7 +1,6 @@
 """Ad hoc SQL over the decoded tracker stream."""
 
 from collections.abc import Mapping, Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +11,10 @@ from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import drain_table
 
-EVENTS_VIEW = "tracker_stream"
+EVENTS_TABLE = "tracker_stream"
 
 NETWORK_MIX_STATEMENTS = {
-    "connections": f"SELECT ip, nettype, platform, arrived_at FROM {EVENTS_VIEW}",
+    "connections": f"SELECT ip, nettype, platform, arrived_at FROM {EVENTS_TABLE}",
     "network_mix": """
         SELECT platform, nettype, window.end AS window_end, count(*) AS hits, count(ip) AS cip
         FROM connections
@@ -27,16 +26,13 @@ NETWORK_MIX_STATEMENTS = {
 def chain_statements(events: DataFrame, statements: Mapping[str, str]) -> DataFrame:
     """The result of the last statement. Each can read ``tracker_stream`` and earlier results by name.
 
-    The names are views only while the statements are analysed, and must not be in use already.
+    The names are local to the chain, so they never clash with the session's own views.
     """
-    spark = events.sparkSession
-    name, result = EVENTS_VIEW, events
-    with ExitStack() as views:
-        for next_name, statement in statements.items():
-            result.createTempView(name)
-            views.callback(spark.catalog.dropTempView, name)
-            name, result = next_name, spark.sql(statement)
-    return result
+    if not statements:
+        raise ValueError("at least one statement is needed")
+    steps = ", ".join(f"`{name}` AS (\n{text.strip().rstrip(';')}\n)" for name, text in statements.items())
+    chain = f"{steps} SELECT * FROM `{list(statements)[-1]}`".replace("{", "{{").replace("}", "}}")
+    return events.sparkSession.sql(f"WITH {EVENTS_TABLE} AS (SELECT * FROM {{events}}), {chain}", events=events)
 
 
 def run_stream_sql(

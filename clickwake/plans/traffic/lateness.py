@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwake import schemas
 from clickwake.functions.times import window_end
-from clickwake.operators.running import in_ordered_chunks, with_preceding
+from clickwake.operators.running import greatest, in_ordered_chunks, with_preceding
 from clickwake.plans.traffic.apps import MAX_AHEAD_SECONDS, WINDOW_SECONDS, app_hits, is_plausible, timed_events
 from clickwake.schemas import ARRIVAL_ORDER, MESSAGE_ID
 from clickwake.scratch import new_folder
@@ -71,8 +71,7 @@ def event_lateness(messages: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
     """
     events = timed_events(messages).where(is_plausible())
     distinct = events.groupBy(*ARRIVAL_ORDER, "appid", "client_time").agg(F.count("*").alias("copies"))
-    chunked = in_ordered_chunks(distinct, [], ARRIVAL_ORDER)
-    marked = with_preceding(chunked, [], ARRIVAL_ORDER, greatest={"mark": F.col("client_time")})
+    marked = with_preceding(in_ordered_chunks(distinct, [], ARRIVAL_ORDER), [], mark=greatest("client_time"))
     end = window_end("client_time", window_seconds)
     late_ms = F.unix_millis("mark") - F.unix_millis(end)
     return marked.select(*MESSAGE_ID, "copies", "appid", end.alias("window_end"), late_ms.alias("late_ms"))

@@ -1,10 +1,11 @@
 """Reports on whether traffic and client clocks behave as usual."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.functions.times import MINUTE, utc_date, window_number
 from clickwake.operators.hits import typed_hits
+from clickwake.operators.running import group_medians, in_ordered_chunks
 from clickwake.operators.windows import with_trailing_sums
 from clickwake.scratch import materialize_and_measure
 from clickwake.sources.tables import load_archive
@@ -48,14 +49,24 @@ def traffic_surges(
 def clock_lag_quantiles(archive: DataFrame, accuracy: int = 5_000) -> DataFrame:
     """Quantiles of server time minus client time per day and platform, to ``1 / accuracy`` in rank."""
     hits = typed_hits(archive, "server_time", "client_ms", optional=["platform_code"])
-    lag = F.unix_millis("server_time") - F.col("client_ms")
+    quantiles = F.percentile_approx(_lag_ms(), list(_LAG_QUANTILES.values()), accuracy)
     groups = hits.groupBy(utc_date("server_time").alias("day"), F.col("platform_code").alias("platform"))
-    summary = groups.agg(
-        F.count("*").alias("hits"), F.percentile_approx(lag, list(_LAG_QUANTILES.values()), accuracy).alias("lags")
-    )
+    summary = groups.agg(F.count("*").alias("hits"), quantiles.alias("lags"))
     return summary.withColumns({name: F.col("lags")[at] for at, name in enumerate(_LAG_QUANTILES)}).drop("lags")
 
 
+def clock_offsets(archive: DataFrame) -> DataFrame:
+    """Each device's exact median of server time minus client time, which late uploads do not move."""
+    hits = typed_hits(archive, "device", "server_time", "client_ms")
+    lags = in_ordered_chunks(hits.groupBy("guid", _lag_ms().alias("lag")).count(), ["guid"], ["lag"])
+    medians = group_medians(lags, ["guid"], "lag", weight="count")
+    return medians.selectExpr("guid", "group_size AS hits", "median AS offset_ms")
+
+
+def _lag_ms() -> Column:
+    return F.unix_millis("server_time") - F.col("client_ms")
+
+
 def app_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute windows in which an app's traffic surges far above its previous six hours."""
     return traffic_surges(load_archive(spark, data_dir))
@@ -64,3 +75,8 @@ def app_traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_clock_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the lag between client and server clocks, per day and platform."""
     return clock_lag_quantiles(load_archive(spark, data_dir))
+
+
+def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to add to each device's client times to put its hits in the right windows."""
+    return clock_offsets(load_archive(spark, data_dir))

@@ -66,6 +66,11 @@ def string_columns(names: Iterable[str]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+def column_names(schema: str) -> list[str]:
+    """The names in the DDL of columns that all have simple types."""
+    return [column.split()[0] for column in schema.split(",")]
+
+
 MESSAGES = "partition_id bigint, msg_offset bigint, arrived_at timestamp, payload string"
 LINES = "line_id bigint, arrived_at timestamp, line string"
 ARCHIVE = string_columns(ARCHIVE_COLUMNS)

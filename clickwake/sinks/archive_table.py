@@ -23,8 +23,11 @@ class ArchiveTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, kept together by folder. A busy folder is split among several tasks."""
-        filed = rows.hint("rebalance", *FOLDER_COLUMNS).sortWithinPartitions(*FOLDER_COLUMNS)
-        filed.write.mode("append").partitionBy("days").parquet(self._path)
+        self.copy_from(rows.hint("rebalance", *FOLDER_COLUMNS))
+
+    def copy_from(self, rows: DataFrame) -> None:
+        """Add rows that are grouped by folder already, such as another archive's, without a shuffle."""
+        rows.sortWithinPartitions(*FOLDER_COLUMNS).write.mode("append").partitionBy("days").parquet(self._path)
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """The distinct rows that the table lacks, null being equal to null.

@@ -24,6 +24,11 @@ def load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "tracker_archive")
 
 
+def load_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The members' profiles and the stores."""
+    return load_table(spark, data_dir, "member_profiles"), load_table(spark, data_dir, "store_locations")
+
+
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded tracker topic."""
     return read_messages(spark, table_path(data_dir, "tracker_messages"))
@@ -41,12 +46,12 @@ def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a lone file that is too small to give every core a split.
+    """Deal out the rows of a lone file that is too small to give even half the cores a split.
 
     Compressed JSON is tiny next to the work of decoding it. Larger inputs are left unshuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     file = SharedPath(rows.sparkSession, path)
-    if file.is_file() and file.size() < cores * _SMALLEST_SPLIT_BYTES:
+    if file.is_file() and file.size() < cores // 2 * _SMALLEST_SPLIT_BYTES:
         return rows.repartition(cores)
     return rows

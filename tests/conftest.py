@@ -1,6 +1,8 @@
 """Fixtures shared by all tests."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -17,11 +19,13 @@ def spark(tmp_path_factory):
     Shuffles keep all their partitions, so keys do span chunks, and the time zone is not UTC.
     """
     settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "4",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "6g")
-    session = local_session(4, settings)
+    session = local_session(os.cpu_count(), settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
@@ -59,3 +63,27 @@ def empty_data(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Realistic tables, and then small ones that are full of ties, nulls and boundary values."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def background():
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, background):
+    """Make a function that runs ``check(**parameters)`` for this case of a parametrized test.
+
+    Small Spark jobs mostly wait, so the first case starts all the selected ones in the background.
+    """
+    pool, outcomes = background
+
+    def run(check: Callable[..., None]) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case.nodeid not in outcomes:
+                outcomes[case.nodeid] = pool.submit(check, **case.callspec.params)
+        outcomes[request.node.nodeid].result()
+
+    return run

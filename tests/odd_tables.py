@@ -11,7 +11,7 @@ from clickwake.schemas import PROFILE_COLUMNS, TRACKER_FIELDS
 
 _MIDNIGHT = datetime(2024, 5, 16)
 
-_MEMBERS = [f"700000000{digit}" for digit in range(8)] + ["会员" * 5, " 700000001", "😀" * 10, "￮" * 10]
+_MEMBERS = [f"700000000{digit}" for digit in range(8)] + ["会员" * 5, " 700000001", "😀" * 10, "\uffee" * 10]
 _GUESTS = [None, "", "guest", "123456789", "😀" * 5]
 _ADDRESSES = ["10.0.0.1", "10.0.0.2", "10.0.0.10", "2001:db8::1", " 10.0.0.1", "", None]
 _DEVICES = ["aa", "bb", "cc", "dd", "ee", "0000", _MEMBERS[1], "", None]
@@ -31,7 +31,7 @@ _FIELD_VALUES = {
     "nettype": ["wifi", "WIFI", "", None],
     "hserecomkey": ["", "", "", None, "s1", "s2"],
     "chansource": ["chat", "", None],
-    "keyword": ["", "Milk  Powder", "\tmilk　powder\n", "奶粉", "CAFÉ", "a b", " ", None],
+    "keyword": ["", "Milk  Powder", "\tmilk\u3000powder\n", "奶粉", "CAFÉ", "a\u00a0b", " ", None],
     "viewparam": ["", '{"sku":"1"}', '"', "a\\tb", None],
     "coordinate": [
         *("32.01,118.0", "32.0,118.0", "32.044,118", "32.046,118,,", " 3.201E1 , +118. ", "40,116"),
@@ -43,7 +43,7 @@ _ODD_CLIENT_TIMES = [None, "", "0", "-1", "1", "9999999999999", "10000000000000"
 _CLOCK_ERRORS_MS = [0, 0, 0, 1, -1, -3_500, 20_000, 20_001, -30_000, -300_000, 300_001, -1_800_000, -86_400_000]
 _BAD_PAYLOADS = [None, "", " \t\n", "null", "17", '[{"appid":1}]', '{"appid":1', "timed out", '{"appid":1} x', "{}"]
 _TEMPERATURES = ["20", "20.5", " 21. ", "2.2E1", "30.5", "30.6", "-127", "85,x", "NaN", "", "21°C", "1e999", "5d"]
-_TEXTS = [None, "", " ", "a  b ", " a", "A\tb\x0bc\fd\r\n", "a b　", "é_1 中文-9", "b b b", "k l m n o p q r s"]
+_TEXTS = [None, "", " ", "a  b ", " a", "A\tb\x0bc\fd\r\n", "a\u00a0b\u3000", "é_1 中文-9", "b b b", "k l m n o p q r s"]
 
 
 def build(seed: int) -> dict[str, list[dict]]:

@@ -69,8 +69,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
-def read_table(data_dir: str, table: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+def read_table(data_dir: str, table: str, *columns: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns) or None).to_pylist()
 
 
 class Inbox:

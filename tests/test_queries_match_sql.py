@@ -15,6 +15,7 @@ STATEMENTS = {
     "lateness_slack_sweep": "traffic/slack_losses",
     "daily_traffic_totals": "traffic/daily_totals",
     "app_traffic_anomalies": "traffic/surges",
+    "device_clock_offsets": "traffic/clock_offsets",
     "decode_tracker_json": "tracker/decoded_events",
     "valid_tracker_events": "tracker/valid_events",
     "stream_platform_events": "tracker/platform_events",
@@ -45,6 +46,10 @@ STATEMENTS = {
     "member_store_distance": "presence/own_store_distances",
     "nearest_store": "presence/hits_by_nearest_store",
     "member_retention": "presence/cohort_retention",
+    "throttle_gap_sweep": "presence/throttle_costs",
+    "fence_radius_sweep": "presence/fence_coverage",
+    "presence_lookup_gaps": "presence/placement_obstacles",
+    "presence_repair": "presence/repaired_presence",
     "job_archive_landing": "archive/landed_folder_sizes",
     "job_archive_scan": "archive/scanned_lines",
     "archive_merge_files": "archive/merge_counts",
@@ -61,6 +66,7 @@ STATEMENTS = {
     "sensor_gap_fill": "sensors/filled_averages",
     "sensor_spikes": "sensors/spikes",
     "stream_sensor_silence": "sensors/silences",
+    "sensor_clean_averages": "sensors/despiked_averages",
     "job_word_count": "words/word_counts",
     "job_token_rate": "words/token_rates",
     "stream_trending_words": "words/trending_words",
@@ -68,12 +74,20 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, query):
-    expected = sql_result(STATEMENTS[query], data_dir)
-    assert expected.num_rows > 0
-    assert_same_table(QUERIES[query](spark, data_dir), expected)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_query_matches_its_statement(spark, sample_data, odd_data, side_by_side, tables, query):
+    def check(tables, query):
+        data_dir = {"sample": sample_data, "odd": odd_data}[tables]
+        expected = sql_result(STATEMENTS[query], data_dir)
+        assert expected.num_rows > 0
+        assert_same_table(QUERIES[query](spark, data_dir), expected)
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, empty_data, query):
-    assert QUERIES[query](spark, empty_data).collect() == []
+def test_empty_tables_give_an_empty_result(spark, empty_data, side_by_side, query):
+    def check(query):
+        assert QUERIES[query](spark, empty_data).collect() == []
+
+    side_by_side(check)
