@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwake.functions.scalars import matches
 from clickwake.operators.hits import TERMS, typed_hits
 from clickwake.operators.projection import with_columns_once
 from clickwake.schemas import MESSAGE_ID, string_columns
@@ -15,25 +16,21 @@ from clickwake.schemas import MESSAGE_ID, string_columns
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
+    "columnNameOfCorruptRecord": "_malformed",
 }
+_JSON_SPACE = " \t\n\r"
+_BLANK = f"[{_JSON_SPACE}]*"
+_EMPTY_OBJECT = rf"{_BLANK}\{{{_BLANK}\}}{_BLANK}"
 
 
 def decode_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``is_event`` and the given tracker fields, as text, to every message."""
-    decoded = with_columns_once(messages, {"_parsed": _parse_sealed(F.col("payload"), fields)})
-    is_event = """
-        _parsed.malformed IS NULL
-        AND size(_parsed.items) = 3
-        AND get(_parsed.items, 0)._seal = string(xxhash64(payload))
-        AND get(_parsed.items, 1) IS NOT NULL
-        AND get(_parsed.items, 2)._seal = get(_parsed.items, 0)._seal
-    """
-    return decoded.selectExpr(
-        "* EXCEPT (_parsed)",
-        f"coalesce({is_event}, false) AS is_event",
-        *(f"get(_parsed.items, 1).{field} AS {field}" for field in fields),
-    )
+    payload, parsed = F.col("payload"), F.col("_parsed")
+    schema = string_columns([*fields, "_seal", "_malformed"])
+    decoded = with_columns_once(messages, {"_parsed": F.from_json(_sealed(payload), schema, _STRICT_JSON)})
+    was_read_to_the_end = parsed["_malformed"].isNull() & (parsed["_seal"] == _seal(payload))
+    is_event = (was_read_to_the_end | matches(payload, _EMPTY_OBJECT)).eqNullSafe(True)
+    return decoded.select("*", is_event.alias("is_event"), *(f"_parsed.{field}" for field in fields)).drop("_parsed")
 
 
 def tracker_events(
@@ -55,7 +52,7 @@ def screen_messages(messages: DataFrame, *required: str, optional: Sequence[str]
     terms = (*required, *optional)
     typed = typed_hits(decode_messages(messages, _fields_for(terms)), optional=terms)
     payload = F.col("payload")
-    reason = F.when(payload.isNull() | ~payload.rlike(r"[^ \t\n\r]"), "empty")
+    reason = F.when(payload.isNull() | matches(payload, _BLANK), "empty")
     reason = reason.when(~F.col("is_event"), "not_object")
     for name in required:
         reason = reason.when(F.col(name).isNull(), f"bad_{TERMS[name].field}")
@@ -71,14 +68,17 @@ def _fields_for(terms: Sequence[str], fields: Sequence[str] = ()) -> list[str]:
     return list(dict.fromkeys([*fields, *(TERMS[name].field for name in terms)]))
 
 
-def _parse_sealed(payload: Column, fields: Sequence[str]) -> Column:
-    """Parse the payload as the middle item of a list, between two seals.
+def _sealed(payload: Column) -> Column:
+    """The payload with one more key, ``_seal``, before its final brace; null if it does not end in one.
 
-    Spark's JSON parser stops after the first value and ignores what follows. Both seals come back,
-    with one item between them, only if the payload was a single value. A seal holds the payload's
-    hash, so a payload cannot bring its own.
+    Spark's JSON parser stops after the first value and ignores what follows, so it finds the seal
+    only if the payload was a single object. The brace is cut off as a byte, which needs no scan.
     """
-    seal = F.concat(F.lit('{"_seal":'), F.xxhash64(payload).cast("string"), F.lit("}"))
-    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]}"))
-    item = string_columns(["_seal", *fields])
-    return F.from_json(sealed, f"items array<struct<{item}>>, malformed string", _STRICT_JSON)
+    text = F.when(payload.endswith("}"), payload).otherwise(F.rtrim(payload, F.lit(_JSON_SPACE)))
+    opened = F.substring(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    return F.when(text.endswith("}"), F.concat(opened, F.lit(',"_seal":"'), _seal(payload), F.lit('"}')))
+
+
+def _seal(payload: Column) -> Column:
+    """The payload's hash, which it cannot contain itself."""
+    return F.xxhash64(payload).cast("string")

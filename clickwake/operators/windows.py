@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwake.functions.times import more_than_apart
+
 _STEPS_PER_BLOCK = 4_096
 
 
@@ -32,6 +34,16 @@ def aggregate_windows(
     return grouped.select(*keys, F.col("window.end").alias("window_end"), *aggregates)
 
 
+def with_window_pairs(rows: DataFrame, time: str, seconds: float) -> DataFrame:
+    """Prepare a table or a stream for aggregating each window together with the one before it.
+
+    Every row is doubled. Grouped by ``window``, a group holds the rows of the window that ends at
+    ``window.end``, which are ``is_current``, and those of the previous one. No self-join is needed.
+    """
+    paired = rows.withColumn("window", F.window(time, duration(2 * seconds), duration(seconds)))
+    return paired.withColumn("is_current", ~more_than_apart(time, "window.end", seconds))
+
+
 def with_trailing_sums(
     series: DataFrame, keys: Sequence[str], step: str, length: int, **values: Column
 ) -> DataFrame:

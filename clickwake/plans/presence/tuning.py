@@ -34,7 +34,10 @@ def fence_coverage(
     """Per store and fence radius: its members with a known position, and those who were ever inside."""
     places = typed_hits(archive, "member", "position").select("userid", "position").distinct()
     measured = with_store_distance(places.join(profiles, "userid"), stores).where("km IS NOT NULL")
-    members = measured.groupBy("storeid", "userid").agg(F.expr("min(km) FILTER (WHERE km > 0) AS closest_km"))
+    # Grouping by the join's key as well would tie a busy store's rows to one task.
+    members = measured.groupBy("userid").agg(
+        F.max("storeid").alias("storeid"), F.expr("min(km) FILTER (WHERE km > 0) AS closest_km")
+    )
     trials = members.withColumn("radius_m", F.explode(F.lit(list(radii_m))))
     is_inside = inside_fence(F.col("closest_km"), F.col("radius_m") / 1000)
     return trials.groupBy("storeid", "radius_m").agg(

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.functions.times import more_than_apart
 from clickwake.operators.messages import quarantined, screen_messages
-from clickwake.operators.windows import duration
+from clickwake.operators.windows import with_window_pairs
 from clickwake.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS
 from clickwake.sources.feeds import Feed
 from clickwake.streaming.job import StreamJob
@@ -26,14 +27,19 @@ def run_quarantine(spark: SparkSession, source: Feed, output: str, *, options: R
 def without_resends(messages: DataFrame, horizon_seconds: float = 600) -> DataFrame:
     """Drop null payloads, and payloads that had already arrived within the horizon.
 
-    Dropped copies extend the horizon too, so each chain of copies is a session window, of which the
-    first message is kept. On a stream it is released when its chain has ended.
+    Time is cut into windows as wide as the horizon. Only a payload's first copy in a window can be
+    new, and it is new unless the last copy of the previous window is too close. On a stream, a
+    message is therefore released when its window closes, and forgotten one window later.
     """
     # Payloads are long and all begin alike, which makes them slow keys. A SHA-256 digest stands in.
-    chains = messages.where("payload IS NOT NULL").withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    chains = chains.groupBy("digest", F.session_window("arrived_at", duration(horizon_seconds)))
-    firsts = chains.agg(F.min(F.struct(*ARRIVAL_ORDER, "payload")).alias("first"))
-    return firsts.select("first.*").select(*MESSAGE_COLUMNS)
+    copies = messages.where("payload IS NOT NULL").withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    copies = with_window_pairs(copies, "arrived_at", horizon_seconds)
+    windows = copies.groupBy("digest", "window").agg(
+        F.min(F.when(F.col("is_current"), F.struct(*ARRIVAL_ORDER, "payload"))).alias("first"),
+        F.max(F.when(~F.col("is_current"), F.col("arrived_at"))).alias("seen_at"),
+    )
+    is_new = F.col("seen_at").isNull() | more_than_apart("seen_at", "first.arrived_at", horizon_seconds)
+    return windows.where(is_new).select("first.*").select(*MESSAGE_COLUMNS)
 
 
 def run_drop_resends(
@@ -46,9 +52,7 @@ def run_drop_resends(
 ) -> DataFrame:
     """Append the messages that are neither redelivered nor resent to ``output/messages``."""
     job = StreamJob(spark, source, output, options)
-    # The extra millisecond keeps a chain open for a copy that arrives exactly on the horizon.
-    messages = job.by_arrival(job.input(), extra_slack_seconds=0.001)
-    return job.run_to_table("messages", without_resends(messages, horizon_seconds))
+    return job.run_to_table("messages", without_resends(job.by_arrival(job.input()), horizon_seconds))
 
 
 def tracker_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

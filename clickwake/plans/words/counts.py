@@ -7,7 +7,7 @@ from clickwake.functions.text import whitespace_tokens, word_token_count, word_t
 from clickwake.functions.times import MINUTE
 from clickwake.operators.projection import with_columns_once
 from clickwake.operators.ranking import top_per_group
-from clickwake.operators.windows import aggregate_windows, duration
+from clickwake.operators.windows import aggregate_windows, with_window_pairs
 from clickwake.sinks.batch_table import BatchTable
 from clickwake.sources.feeds import Feed
 from clickwake.streaming.job import StreamJob
@@ -31,16 +31,11 @@ def token_rates(messages: DataFrame, window_seconds: float = 1) -> DataFrame:
 
 
 def rising_words(lines: DataFrame, window_seconds: int = MINUTE) -> DataFrame:
-    """The words with more ``uses`` in a window than in the one before.
-
-    A sliding window twice as wide holds both counts, so the stream need not be joined to itself.
-    """
-    pair = F.window("arrived_at", duration(2 * window_seconds), duration(window_seconds))
-    is_recent = F.unix_seconds("arrived_at") >= F.unix_seconds("window.end") - window_seconds
+    """The words with more ``uses`` in a window than in the one before."""
     words = lines.select("arrived_at", F.explode(word_tokens(F.col("line"))).alias("word"))
-    words = words.withColumn("window", pair).select("window", "word", is_recent.alias("is_recent"))
+    words = with_window_pairs(words, "arrived_at", window_seconds)
     counts = words.groupBy("window", "word").agg(
-        F.count_if("is_recent").alias("uses"), F.count_if(~F.col("is_recent")).alias("previous_uses")
+        F.count_if("is_current").alias("uses"), F.count_if(~F.col("is_current")).alias("previous_uses")
     )
     return counts.where("uses > previous_uses").selectExpr("window.end AS window_end", "* EXCEPT (window)")
 

@@ -11,6 +11,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression slows the planning of each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each batch runs the same plans again. These let all of a job's queries reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -27,5 +30,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
     }
     return build_session(settings={**local, **(settings or {})})

@@ -12,15 +12,17 @@ from clickwake.schemas import ARCHIVE_LINES, FOLDER_COLUMNS, TRACKER_FIELDS
 
 _DELIMITER = "\t"
 _NULL_MARK = "\\N"
+_BREAK = r"[\t\n\r]"
+_STREAM_LOG = "_spark_metadata"
 
 
 def format_line() -> Column:
     """The archive line of a row of tracker fields. Tabs and line breaks in a value become spaces."""
-    values = F.transform(
-        F.array(*TRACKER_FIELDS),
-        lambda value: F.coalesce(F.regexp_replace(value, "[\t\n\r]", " "), F.lit(_NULL_MARK)),
-    )
-    return F.array_join(values, _DELIMITER)
+    values = F.array(*TRACKER_FIELDS)
+    # Few hits have any, and one search of the whole row is much cheaper than a replacement per field.
+    has_breaks = F.concat_ws("", *TRACKER_FIELDS).rlike(_BREAK)
+    repaired = F.transform(values, lambda value: F.regexp_replace(value, _BREAK, " "))
+    return F.array_join(F.when(has_breaks, repaired).otherwise(values), _DELIMITER, _NULL_MARK)
 
 
 def is_complete(line: Column) -> Column:
@@ -41,19 +43,34 @@ def write_lines(lines: DataFrame, root: str) -> None:
     filed.write.mode("append").partitionBy(*FOLDER_COLUMNS).text(root)
 
 
-def read_lines(
-    spark: SparkSession, root: str, first: str | None = None, last: str | None = None
-) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """The lines of the folders from ``first`` to ``last``; no file outside them is opened.
 
     A bound is ``yyyyMMdd``, ``yyyyMMdd/HH`` or ``yyyyMMdd/HH/mm`` and includes all that it names.
     """
-    if not any(name.startswith("days=") for name in SharedPath(spark, root).names(missing_ok=False)):
+    paths = _paths_to_list(SharedPath(spark, root), first, last)
+    if not paths:
         return spark.createDataFrame([], ARCHIVE_LINES).limit(0)
-    lines = spark.read.schema(ARCHIVE_LINES).option("lineSep", "\n").format("text").load(root)
+    lines = spark.read.schema(ARCHIVE_LINES).options(basePath=root, lineSep="\n").format("text").load(paths)
     folder = F.concat_ws("/", *FOLDER_COLUMNS)
     if first:
         lines = lines.where(folder >= first)
     if last:
         lines = lines.where(F.substring(folder, 1, len(last)) <= last)
     return lines
+
+
+def _paths_to_list(root: SharedPath, first: str | None, last: str | None) -> list[str]:
+    """The folders of the days in range, so that years of other days are not even listed.
+
+    A root that a stream writes to is given whole. Spark then reads its log of finished files instead.
+    """
+    names = root.names(missing_ok=False)
+    days = [name.removeprefix("days=") for name in names if name.startswith("days=")]
+    if first:
+        days = [day for day in days if day >= first.partition("/")[0]]
+    if last:
+        days = [day for day in days if day <= last.partition("/")[0]]
+    if days and _STREAM_LOG in names:
+        return [str(root)]
+    return [f"{root}/days={day}" for day in days]

@@ -20,19 +20,17 @@ _CLASSES = "org.apache.spark.sql.execution.streaming"
 # Windows are closed by the batch after the one that moved the watermark, with or without data.
 _REQUIRED = {f"{_STREAMING}.noDataMicroBatches.enabled": "true"}
 
-# Used unless the session says otherwise. State lives off the heap and is saved incrementally,
-# and a hot key's sessions are merged before they are shuffled.
+# Used unless the session says otherwise: state lives off the heap and is saved incrementally.
 _PREFERRED = {
     f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STREAMING}.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
-# On a mounted disk the default checkpoint writer starts shell commands for every file it renames.
+# On a mounted disk the default checkpoint writer starts shell commands for every file it renames,
+# and Hadoop already keeps a checksum beside each file, so Spark need not write a second one.
 _PREFERRED_ON_MOUNTED_DISKS = {
-    f"{_STREAMING}.checkpointFileManagerClass": (
-        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
+    f"{_STREAMING}.checkpointFileManagerClass": f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager",
+    f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
 }
 
 _POLL_SECONDS = 0.1

@@ -12,7 +12,13 @@ NOT_OBJECTS = [
     '{"ip":"a"}}',
     '{"ip":"a"}]}',
     '{"ip":"a"},{"_seal":0}]}',
-    '{"ip":"a"}],"items":[{},{}',
+    '{"ip":"a","_seal":"0"} }',
+    '{"ip":"a","sdk":{"v":1}',
+    '{"ip":"a}',
+    '{"ip":"a\\}',
+    "{}{}",
+    "{,}",
+    "}",
     '{"ip":"a",}',
     '{"ip":"a',
     '{"ip":"a\n}',
@@ -30,6 +36,8 @@ NOT_OBJECTS = [
 
 IP_OF_OBJECT = {
     "{}": None,
+    " {\t}\n": None,
+    '{"ip":"中文"}': "中文",
     ' {\n"ip" : " a "}\r\n': " a ",
     '{"ip":""}': "",
     '{"ip":"a","ip":"b"}': "b",
@@ -39,7 +47,7 @@ IP_OF_OBJECT = {
     '{"ip":123456789012345678901234567890}': "123456789012345678901234567890",
     '{"ip":true}': "true",
     '{"ip":{"v":[4,"}"]}}': '{"v":[4,"}"]}',
-    '{"ip":"a","_seal":"text","malformed":1,"items":2}': "a",
+    '{"ip":"a","_seal":"text","_malformed":1}': "a",
 }
 
 
