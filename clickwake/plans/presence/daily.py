@@ -19,7 +19,7 @@ from clickwake.scratch import new_folder
 from clickwake.sinks.folder_table import DayRange, FolderTable
 from clickwake.sinks.jdbc_table import JdbcTable
 from clickwake.sources.feeds import Feed
-from clickwake.sources.tables import load_table, read_current, table_path
+from clickwake.sources.tables import read_current, table_path
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import drain_table
@@ -130,6 +130,15 @@ def run_presence_backfill(
     return table.read()
 
 
+def run_presence_import(spark: SparkSession, parquet: str, target: str) -> DataFrame:
+    """Start a presence table at ``target`` with the rows of a plain Parquet table."""
+    table = presence_table(spark, target)
+    if table.exists():
+        raise FileExistsError(target)
+    table.replace(read_current(spark, parquet, schemas.PRESENCE))
+    return table.read()
+
+
 def run_presence_repair(spark: SparkSession, target: str) -> DataFrame:
     """Leave one row for each day and member that has several in the presence table at ``target``.
 
@@ -149,7 +158,7 @@ def lookup_paths(data_dir: str) -> dict[str, str]:
 
 def _copy_of_stored_presence(spark: SparkSession, data_dir: str) -> str:
     target = new_folder(spark, "presence")
-    presence_table(spark, target).replace(load_table(spark, data_dir, "presence_details"))
+    run_presence_import(spark, table_path(data_dir, "presence_details"), target)
     return target
 
 

@@ -23,6 +23,11 @@ def build_session(name: str = "clickwake", settings: Mapping[str, str] | None =
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
     local = {

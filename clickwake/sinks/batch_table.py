@@ -3,9 +3,9 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from clickwake.files import SharedPath
+from clickwake.schemas import column_names
 
 
 class BatchTable:
@@ -24,7 +24,7 @@ class BatchTable:
             return
         # Readers skip folders whose names begin with an underscore.
         draft = self._root / f"_draft-{uuid.uuid4().hex}"
-        rows.select(*StructType.fromDDL(self._schema).names).write.parquet(str(draft))
+        rows.select(*column_names(self._schema)).write.parquet(str(draft))
         draft.rename(final)
 
     def read(self) -> DataFrame:

@@ -18,13 +18,14 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from clickwake.files import SharedPath
+from clickwake.schemas import column_names
 
 Layers = dict[str, list[str]]
 
 _VERSIONS = "_versions"
+_WRITE_PREFIX = "rows-"
 # The "p" keeps an empty partition value from being written as Spark's null partition.
 _PARTITION_PREFIX = "part=p"
 
@@ -44,7 +45,7 @@ class FolderTable:
     """A keyed table in a folder.
 
     Args:
-        schema: The table's columns, as DDL.
+        schema: The table's columns, as DDL with simple types.
         keys: The columns, never null, by which :meth:`upsert` replaces rows.
         partition_by: A SQL expression over the keys that names a row's partition.
         max_layers: How many layers a partition may gather before it is rewritten as one.
@@ -64,13 +65,15 @@ class FolderTable:
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
+        self._columns = column_names(schema)
         self._keys = list(keys)
         self._partition_by = partition_by
+        self._definition = {"schema": schema, "keys": self._keys, "partition_by": partition_by}
         self._max_layers = max_layers
         self._versions_kept = versions_kept
         self._own_versions: deque[tuple[SharedPath, set[str]]] = deque()
         self._own_writes: dict[str, SharedPath] = {}
+        self._refuse_other_content()
 
     @classmethod
     def find(cls, spark: SparkSession, path: str) -> "FolderTable | None":
@@ -100,7 +103,7 @@ class FolderTable:
         return rows.where("NOT _removed").select(*self._columns)
 
     def replace(self, rows: DataFrame, partitions: Container[str] | None = None) -> None:
-        """Let the rows take the place of the given partitions, by default of the whole table."""
+        """Let the rows take the place of the given partitions, which they lie in, or of the whole table."""
         version = _read_version(self._root)
         kept = {} if partitions is None else _without(version["layers"], partitions)
         self._publish(version, {**kept, **self._write(rows, version, F.lit(False))})
@@ -118,22 +121,37 @@ class FolderTable:
         ``rows`` has each key once. Those for which ``removed`` holds only delete their key.
         Returns the partitions that changed.
         """
+        self._merge_crowded_layers()
         version = _read_version(self._root)
         written = self._write(rows, version, F.lit(False) if removed is None else removed)
         layers = dict(version["layers"])
         for partition, folders in written.items():
             layers[partition] = layers.get(partition, []) + folders
         self._publish(version, layers, batch_id)
-        if crowded := {name for name, folders in layers.items() if len(folders) > self._max_layers}:
-            self.replace(self.read(crowded), crowded)
         return set(written)
 
+    def _refuse_other_content(self) -> None:
+        """Fail rather than take a folder that holds something else for an empty table."""
+        version = _read_version(self._root)
+        if version["number"]:
+            if version["definition"] != self._definition:
+                raise ValueError(f"{self._root} holds a different table: {version['definition']}")
+        elif any(not name.startswith(("_", ".", _WRITE_PREFIX)) for name in self._root.names()):
+            raise ValueError(f"{self._root} holds other files; copy their rows into a table in a new folder")
+
+    def _merge_crowded_layers(self) -> None:
+        layers = _read_version(self._root)["layers"]
+        if crowded := {name for name, folders in layers.items() if len(folders) >= self._max_layers}:
+            self.replace(self.read(crowded), crowded)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _version bigint, _removed boolean")
-        return reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
+        rows = reader.parquet(*(f"{self._root}/{folder}" for folder in folders))
+        # The limit tells the optimizer that there are no rows, so it drops the joins with them.
+        return rows if folders else rows.limit(0)
 
     def _write(self, rows: DataFrame, version: dict, removed: Column) -> Layers:
-        name = f"rows-{uuid.uuid4().hex}"
+        name = f"{_WRITE_PREFIX}{uuid.uuid4().hex}"
         folder = self._own_writes[name] = self._root / name
         stored = rows.select(
             *self._columns,
@@ -149,10 +167,12 @@ class FolderTable:
         }
 
     def _publish(self, previous: dict, layers: Layers, batch_id: int | None = None) -> None:
+        if _read_version(self._root)["number"] != previous["number"]:
+            raise RuntimeError(f"another job wrote to {self._root} meanwhile, so this write was not applied")
         version = {
             "number": previous["number"] + 1,
             "batch": previous["batch"] if batch_id is None else batch_id,
-            "definition": {"schema": self._schema, "keys": self._keys, "partition_by": self._partition_by},
+            "definition": self._definition,
             "layers": layers,
         }
         file = self._root / f"{_VERSIONS}/{version['number']:012d}.json"

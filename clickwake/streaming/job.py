@@ -117,7 +117,10 @@ class StreamJob:
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > state.last_batch():
+            saved = state.last_batch()
+            if batch_id < saved:
+                raise RuntimeError(f"the checkpoint in {self._folder} is older than the state kept beside it")
+            if batch_id > saved:
                 state.upsert(step(batch, batch_id), batch_id=batch_id)
             after_save()
 

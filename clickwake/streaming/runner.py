@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickwake.files import SharedPath
 from clickwake.operators.windows import duration
+from clickwake.session import is_local
 from clickwake.streaming.options import Mode, RunOptions
 
 _log = logging.getLogger(__name__)
@@ -33,6 +34,9 @@ _PREFERRED_ON_MOUNTED_DISKS = {
     f"{_STREAMING}.checkpoint.fileChecksum.enabled": "false",
 }
 
+# A cluster may still be gathering its executors when a job starts.
+_FEWEST_ON_A_CLUSTER = 200
+
 _POLL_SECONDS = 0.1
 _settings_lock = threading.Lock()
 
@@ -60,6 +64,9 @@ def run_queries(
 
 def _settings_for(spark: SparkSession, folder: SharedPath) -> dict[str, str]:
     preferred = _PREFERRED | (_PREFERRED_ON_MOUNTED_DISKS if folder.is_mounted() else {})
+    # State partitions are neither merged nor split at run time, so by default they follow the cores.
+    cores = spark.sparkContext.defaultParallelism
+    preferred["spark.sql.shuffle.partitions"] = str(cores if is_local(spark) else max(cores, _FEWEST_ON_A_CLUSTER))
     return {name: spark.conf.get(name, value) for name, value in preferred.items()} | _REQUIRED
 
 

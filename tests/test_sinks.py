@@ -70,6 +70,15 @@ def test_many_upserts_and_removals_act_like_a_dictionary_in_bounded_space(spark,
     assert all(path.exists() for path in earlier_run)
 
 
+def test_a_folder_with_other_content_is_not_taken_for_an_empty_table(spark, tmp_path, rows):
+    rows(("mon", "a", "plain")).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(ValueError, match="other files"):
+        FolderTable(spark, f"{tmp_path}/plain", SCHEMA, KEYS)
+    FolderTable(spark, f"{tmp_path}/notes", SCHEMA, KEYS).replace(rows())
+    with pytest.raises(ValueError, match="different table"):
+        FolderTable(spark, f"{tmp_path}/notes", schemas.PRESENCE, KEYS)
+
+
 def test_a_batch_is_appended_once_and_whole(spark, tmp_path, rows):
     table = BatchTable(spark, str(tmp_path), SCHEMA)
     with pytest.raises(PySparkException, match="broken"):
