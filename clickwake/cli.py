@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickwake import schemas
 from clickwake.plans import catalog
+from clickwake.scratch import temporary_tables
 from clickwake.session import build_session
-from clickwake.sources.feeds import Feed, TableFeed, TextFeed, TopicFeed
+from clickwake.sources.feeds import Feed, TableFeed, TextFeed, TopicDumpFeed, TopicFeed
 from clickwake.streaming.options import Clock, Mode, RunOptions
 
 # How a flag's text becomes a parameter of each type. Any other parameter is a string.
@@ -28,7 +29,13 @@ _PARSERS = {
     Mapping[str, str]: json.loads,
 }
 
-_TABLE_FORMATS = {"messages": schemas.MESSAGES, "lines": schemas.LINES, "profile-updates": schemas.PROFILE_UPDATES}
+_TABLE_FORMATS = {
+    "messages": schemas.MESSAGES,
+    "decoded": schemas.DECODED_MESSAGES,
+    "lines": schemas.LINES,
+    "profile-updates": schemas.PROFILE_UPDATES,
+}
+_FOLDER_FEEDS = {"text": TextFeed, "kafka-dump": TopicDumpFeed}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -36,11 +43,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickwake").setLevel(logging.INFO)
 
-    result = _call(SparkSession.getActiveSession() or build_session(f"clickwake {arguments.name}"), arguments)
-    if arguments.save_to:
-        result.write.parquet(arguments.save_to)
-    elif arguments.show:
-        result.show(arguments.show, truncate=40)
+    spark = SparkSession.getActiveSession() or build_session(f"clickwake {arguments.name}")
+    with temporary_tables(spark):
+        result = _call(spark, arguments)
+        if arguments.save_to:
+            result.write.parquet(arguments.save_to)
+        elif arguments.show:
+            result.show(arguments.show, truncate=40)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -67,7 +76,7 @@ def _add_commands(parser: argparse.ArgumentParser, functions: Mapping[str, catal
 def _add_flags(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is Feed:
         command.add_argument("--source", required=True, help="a file or folder, or the name of a topic")
-        command.add_argument("--source-format", choices=[*_TABLE_FORMATS, "text", "kafka"], required=True)
+        command.add_argument("--source-format", choices=[*_TABLE_FORMATS, *_FOLDER_FEEDS, "kafka"], required=True)
         command.add_argument("--brokers", help="the Kafka bootstrap servers")
         command.add_argument("--disorder-seconds", type=float, help="how far out of order arrival times can be")
         command.add_argument("--batch-limit", type=int, help="the most files or messages per batch")
@@ -105,9 +114,9 @@ def _feed(arguments: argparse.Namespace) -> Feed:
     settings = {"batch_limit": arguments.batch_limit}
     if arguments.disorder_seconds is not None:
         settings["disorder_seconds"] = arguments.disorder_seconds
-    if arguments.source_format == "text":
-        return TextFeed(arguments.source, **settings)
-    if arguments.source_format != "kafka":
+    if arguments.source_format in _FOLDER_FEEDS:
+        return _FOLDER_FEEDS[arguments.source_format](arguments.source, **settings)
+    if arguments.source_format in _TABLE_FORMATS:
         return TableFeed(arguments.source, _TABLE_FORMATS[arguments.source_format], **settings)
     if not arguments.brokers:
         raise SystemExit("--source-format kafka needs --brokers")

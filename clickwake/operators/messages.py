@@ -24,7 +24,12 @@ _EMPTY_OBJECT = rf"{_BLANK}\{{{_BLANK}\}}{_BLANK}"
 
 
 def decode_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``is_event`` and the given tracker fields, as text, to every message."""
+    """Add ``is_event`` and the given tracker fields, as text, to every message.
+
+    Messages that were stored decoded pass through, so any job can read either form.
+    """
+    if "is_event" in messages.columns:
+        return messages
     payload, parsed = F.col("payload"), F.col("_parsed")
     schema = string_columns([*fields, "_seal", "_malformed"])
     decoded = with_columns_once(messages, {"_parsed": F.from_json(_sealed(payload), schema, _STRICT_JSON)})

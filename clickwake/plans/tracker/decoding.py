@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clickwake.functions.identities import PLATFORMS
 from clickwake.functions.scalars import parse_integer
 from clickwake.functions.times import parse_server_time
-from clickwake.operators.messages import tracker_events
+from clickwake.operators.messages import decode_messages, tracker_events
 from clickwake.schemas import MESSAGE_ID, TRACKER_FIELDS
 from clickwake.sources.feeds import Feed
 from clickwake.sources.tables import load_messages
@@ -38,6 +38,16 @@ def platform_events(messages: DataFrame, platform: int) -> DataFrame:
     return chosen.select(*_CLIENT_FIELDS, parse_server_time(F.col("servertime")).alias("servertime"))
 
 
+def run_decode_topic(spark: SparkSession, source: Feed, output: str, *, options: RunOptions = CATCH_UP) -> DataFrame:
+    """Append every message with its decoded fields to ``output/decoded``, as a feed for other jobs.
+
+    Parsing JSON is most of a tracker job's work. Jobs that share this table, read with
+    ``schemas.DECODED_MESSAGES``, parse nothing and read only the columns that they need.
+    """
+    job = StreamJob(spark, source, output, options)
+    return job.run_to_table("decoded", decode_messages(job.input(), TRACKER_FIELDS))
+
+
 def run_platform_events(
     spark: SparkSession,
     source: Feed,

@@ -72,6 +72,7 @@ def column_names(schema: str) -> list[str]:
 
 
 MESSAGES = "partition_id bigint, msg_offset bigint, arrived_at timestamp, payload string"
+DECODED_MESSAGES = f"{MESSAGES}, is_event boolean, {string_columns(TRACKER_FIELDS)}"
 LINES = "line_id bigint, arrived_at timestamp, line string"
 ARCHIVE = string_columns(ARCHIVE_COLUMNS)
 ARCHIVE_LINES = string_columns(("line", *FOLDER_COLUMNS))

@@ -7,10 +7,13 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickwake import schemas
+from clickwake.plans.presence.daily import lookup_paths, run_member_presence
 from clickwake.plans.risk.address_streams import run_attack_episodes, run_ip_traffic
 from clickwake.plans.sensors.silence import run_sensor_silence
 from clickwake.plans.sensors.temperatures import run_sensor_average
 from clickwake.plans.tracker.cleaning import run_drop_resends, run_quarantine
+from clickwake.plans.tracker.decoding import run_decode_topic
 from clickwake.plans.tracker.stream_sql import run_stream_sql
 from clickwake.plans.traffic.apps import run_app_traffic
 from clickwake.plans.traffic.lateness import dropped_events, run_bounded_lateness, stream_bounded_lateness
@@ -21,7 +24,7 @@ from clickwake.sources.tables import load_messages
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, DRAIN, Mode, RunOptions
 from clickwake.streaming.replay import deliver_in_order
-from tests.support import START_MS, Inbox, at, event, line, message, rows_of, sql_rows
+from tests.support import START_MS, Inbox, assert_same_table, at, event, line, message, rows_of, sql_result, sql_rows
 
 YEAR_MS = 365 * 86_400_000
 
@@ -173,6 +176,20 @@ def test_side_outputs_account_for_every_message(spark, odd_data, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/copy")) == messages
 
 
+def test_jobs_can_share_one_decoded_copy_of_the_topic(spark, odd_data, tmp_path):
+    run_decode_topic(spark, TableFeed.of(odd_data, "tracker_messages"), f"{tmp_path}/topic")
+    feed = TableFeed(f"{tmp_path}/topic/decoded", schemas.DECODED_MESSAGES)
+    results = {
+        "traffic/app_traffic": run_app_traffic(spark, feed, f"{tmp_path}/apps", options=DRAIN),
+        "tracker/quarantined_messages": run_quarantine(spark, feed, f"{tmp_path}/screen"),
+        "presence/member_presence": run_member_presence(
+            spark, feed, f"{tmp_path}/presence", options=DRAIN, **lookup_paths(odd_data)
+        ),
+    }
+    for statement, result in results.items():
+        assert_same_table(result, sql_result(statement, odd_data))
+
+
 def test_text_files_arrive_when_they_were_written(spark, tmp_path, output):
     (folder := tmp_path / "lines").mkdir()
     (folder / "first.txt").write_text("hall,20\n\nhall,23\n")
