@@ -6,19 +6,24 @@ the last of its qualifiers. Every decision depends on the one before, so the rul
 but nearly all sightings can be ruled out in parallel before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwake.functions.times import DAY, utc_date_text
 from clickwake.operators.windows import duration
+from clickwake.scratch import materialize, materialize_and_measure
 
 SLOT_SECONDS = 20
 THROTTLE_SECONDS = 300
 
 MEMBER_DAY = ("dt", "userid")
 
+_RUN = (*MEMBER_DAY, "gap_seconds")
+_ENTRY = ("slot_end", "client_ms", "sighting")
+_LONGEST_LIST = 100_000
+
 
 def slot_candidates(
     sightings: DataFrame, clock: str, order: Sequence[str], slot_seconds: int = SLOT_SECONDS
@@ -45,48 +50,80 @@ def throttle(
 ) -> DataFrame:
     """The rows of :func:`slot_candidates` that the throttle accepts.
 
-    ``earlier`` gives the ``client_ms`` last accepted per ``dt`` and ``userid`` in previous slots.
+    ``earlier`` gives the client time last accepted in previous slots, ``last_ms``, per ``dt`` and ``userid``.
     """
-    days, last_ms = member_day_entries(candidates), None
-    if earlier is not None:
-        days, last_ms = days.join(earlier, list(MEMBER_DAY), "left"), F.col("client_ms")
-    return days.select(*MEMBER_DAY, F.inline(accepted_entries(F.col("entries"), gap_seconds, last_ms)))
+    return throttle_at_gaps(candidates, [gap_seconds], earlier).drop("gap_seconds")
 
 
-def member_day_entries(candidates: DataFrame) -> DataFrame:
-    """One row per member and day, with the sorted ``entries`` that some throttle could accept.
+def throttle_at_gaps(
+    candidates: DataFrame, gaps_seconds: Sequence[float], earlier: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`throttle`, for several values of ``gap_seconds`` in one pass. The result is stored.
 
-    A busy member is thinned out in many tasks first: by slot and stretch of client time, of which
-    there are at most 65,536 candidates, and then by slot. So the length of a list follows the
-    number of slots in a day, not the number of sightings.
+    A busy member is thinned out in many tasks first, which leaves about one sighting per slot. Each
+    day is then folded as one short list. A day that is still too long, because the client's clock
+    keeps running backwards, is never collected; it is streamed through a loop instead.
     """
-    survivors = _drop_outdone(_drop_outdone(candidates, F.shiftright("client_ms", 16)))
-    entry = F.struct("slot_end", "client_ms", "sighting")
-    return survivors.groupBy(*MEMBER_DAY).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    # A stretch of 65,536 ms has at most that many candidates, so the first pass sees no large group.
+    contenders = _drop_outdone(_drop_outdone(candidates, F.shiftright("client_ms", 16)))
+    if earlier is None:
+        contenders = contenders.withColumn("last_ms", F.lit(None).cast("bigint"))
+    else:
+        contenders = contenders.join(earlier, list(MEMBER_DAY), "left")
+    fits = F.count("*").over(Window.partitionBy(*MEMBER_DAY)) <= _LONGEST_LIST
+    contenders = contenders.withColumn("fits", fits)
+    each_gap = F.explode(F.lit(list(gaps_seconds)))
+
+    entries = F.sort_array(F.collect_list(F.when(F.col("fits"), F.struct(*_ENTRY)))).alias("entries")
+    days = contenders.groupBy(*MEMBER_DAY, "last_ms", "fits").agg(entries).withColumn("gap_seconds", each_gap)
+    days, too_long = materialize_and_measure(days.withColumn("entries", _fold_list()), F.count_if(~F.col("fits")))
+    accepted = days.select(*_RUN, F.inline("entries"))
+    if too_long:
+        rest = contenders.where("NOT fits").withColumn("gap_seconds", each_gap)
+        accepted = accepted.union(materialize(_fold_stream(rest).select(*_RUN, *_ENTRY)))
+    return accepted
 
 
-def accepted_entries(entries: Column, gap_seconds: float | Column, earlier_ms: Column | None = None) -> Column:
-    """Fold one member's day, starting from the client time accepted before it, if any.
+def _drop_outdone(candidates: DataFrame, *within: Column) -> DataFrame:
+    """Drop sightings that are followed, in their slot, by one with a greater client time.
 
-    Within a slot the entries run from the last sighting to the first, so the first to qualify wins.
+    Whenever such a sighting qualifies, so does the later one, which wins. What remains is one
+    sighting per slot, plus one for each step back that the client's clock never made up for.
     """
+    by_client_time = Window.partitionBy(*MEMBER_DAY, "slot_end", *within).orderBy(F.desc("client_ms"))
+    latest = F.max("sighting").over(by_client_time.rowsBetween(Window.unboundedPreceding, 0))
+    return candidates.withColumn("_latest", latest).where("sighting <=> _latest").drop("_latest")
+
+
+def _fold_list() -> Column:
+    """The accepted ``entries``. Within a slot they run from the last sighting to the first."""
 
     def step(accepted: Column, entry: Column) -> Column:
         last = F.try_element_at(accepted, F.lit(-1))
-        last_ms = F.coalesce(last["client_ms"], F.lit(earlier_ms))
-        qualifies = last_ms.isNull() | (entry["client_ms"] - last_ms > gap_seconds * 1000)
+        last_ms = F.coalesce(last["client_ms"], "last_ms")
+        qualifies = last_ms.isNull() | (entry["client_ms"] - last_ms > F.col("gap_seconds") * 1000)
         slot_is_free = ~last["slot_end"].eqNullSafe(entry["slot_end"])
         return F.when(qualifies & slot_is_free, F.concat(accepted, F.array(entry))).otherwise(accepted)
 
-    return F.aggregate(entries, F.slice(entries, 1, 0), step)
+    return F.aggregate("entries", F.slice("entries", 1, 0), step)
 
 
-def _drop_outdone(candidates: DataFrame, *within: Column) -> DataFrame:
-    """Drop sightings that are followed, in their slot, by one with a greater client time.
+def _fold_stream(contenders: DataFrame) -> DataFrame:
+    """The same fold over sorted rows, in constant memory."""
 
-    Whenever such a sighting qualifies, so does the later one, which wins. What remains is one
-    sighting per slot, plus one for each step back that the client's clock never made up for.
-    """
-    by_client_time = Window.partitionBy(*MEMBER_DAY, "slot_end", *within).orderBy(F.desc("client_ms"))
-    latest = F.max("sighting").over(by_client_time.rowsBetween(Window.unboundedPreceding, 0))
-    return candidates.withColumn("_latest", latest).where("sighting <=> _latest").drop("_latest")
+    def keep_accepted(batches: Iterator) -> Iterator:
+        current_run = last_slot = last_ms = None
+        for batch in batches:
+            verdicts = []
+            for row in batch.drop_columns("sighting").to_pylist():
+                run = row["dt"], row["userid"], row["gap_seconds"]
+                if run != current_run:
+                    current_run, last_slot, last_ms = run, None, row["last_ms"]
+                qualifies = last_ms is None or row["client_ms"] - last_ms > row["gap_seconds"] * 1000
+                verdicts.append(qualifies and row["slot_end"] != last_slot)
+                if verdicts[-1]:
+                    last_slot, last_ms = row["slot_end"], row["client_ms"]
+            yield batch.filter(verdicts)
+
+    in_order = contenders.repartition(*_RUN).sortWithinPartitions(*_RUN, "slot_end", "client_ms")
+    return in_order.mapInArrow(keep_accepted, contenders.schema)

@@ -10,7 +10,7 @@ from clickwake.functions.scalars import non_empty
 from clickwake.functions.times import utc_date
 from clickwake.operators.hits import typed_hits
 from clickwake.operators.members import store_position, with_profile, with_store_distance
-from clickwake.operators.throttle import accepted_entries, member_day_entries
+from clickwake.operators.throttle import MEMBER_DAY, throttle_at_gaps
 from clickwake.plans.presence.daily import archived_candidates
 from clickwake.sources.tables import load_archive, load_lookups
 
@@ -20,9 +20,8 @@ CANDIDATE_RADII_M = (200, 1_000, 5_000, 20_000)
 
 def throttle_costs(archive: DataFrame, gaps_seconds: Sequence[int] = CANDIDATE_GAPS_SECONDS) -> DataFrame:
     """Per day and throttle gap: the members online, the rows written for them, and the most for any one."""
-    days = member_day_entries(archived_candidates(archive))
-    trials = days.withColumn("gap_seconds", F.explode(F.lit(list(gaps_seconds))))
-    trials = trials.withColumn("writes", F.size(accepted_entries(F.col("entries"), F.col("gap_seconds"))))
+    accepted = throttle_at_gaps(archived_candidates(archive), gaps_seconds)
+    trials = accepted.groupBy(*MEMBER_DAY, "gap_seconds").agg(F.count("*").alias("writes"))
     return trials.groupBy("dt", "gap_seconds").agg(
         F.count("*").alias("members"), F.sum("writes").alias("writes"), F.max("writes").alias("most_writes")
     )

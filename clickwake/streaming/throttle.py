@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from clickwake.operators.messages import tracker_events
 from clickwake.operators.throttle import MEMBER_DAY, slot_candidates, throttle
 from clickwake.schemas import ARRIVAL_ORDER
-from clickwake.scratch import materialize
 from clickwake.sinks.folder_table import FolderTable
 from clickwake.streaming.job import StreamJob
 
-_STATE = "dt string, userid string, client_ms bigint"
+_STATE = "dt string, userid string, last_ms bigint"
 
 
 def on_accepted_sightings(
@@ -34,9 +33,9 @@ def on_accepted_sightings(
 
     def step(batch: DataFrame, batch_id: int) -> DataFrame:
         accepted = throttle(batch, gap_seconds, earlier=state.read())
-        accepted = materialize(accepted.select(*MEMBER_DAY, "slot_end", "client_ms", "sighting.*"))
+        accepted = accepted.select(*MEMBER_DAY, "slot_end", "client_ms", "sighting.*")
         handle(accepted, batch_id)
-        return accepted.groupBy(*MEMBER_DAY).agg(F.max("client_ms").alias("client_ms"))
+        return accepted.groupBy(*MEMBER_DAY).agg(F.max("client_ms").alias("last_ms"))
 
     def forget_past_days() -> None:
         state.drop(state.partitions()[:-1])

@@ -90,21 +90,32 @@ def test_trailing_sums_cross_blocks(spark, draw):
     }
 
 
-def test_throttle_equals_a_plain_loop(spark, draw):
-    seconds = sorted(draw.randrange(600) for _ in range(2_000))
-    rows = [
-        (skewed_key(draw), second, turn, second * 5_000 + draw.randrange(-40, 40) * 10_000 + draw.randrange(2))
-        for turn, second in enumerate(seconds)
-    ]
+def assert_throttled_like_a_plain_loop(spark, rows: list[tuple], earlier: dict[str, int]) -> None:
     sightings = spark.createDataFrame(rows, "userid string, second int, turn int, client_ms bigint")
     candidates = slot_candidates(sightings.withColumn("clock", F.timestamp_seconds("second")), "clock", ["turn"])
+    state = spark.createDataFrame(earlier.items(), "userid string, last_ms bigint")
+    state = state.withColumn("dt", F.lit("1970-01-01"))
 
-    expected, last = [], defaultdict(lambda: -math.inf)
+    expected, last = [], defaultdict(lambda: -math.inf, earlier)
     for (userid, _), slot in groupby(sorted(rows), key=lambda row: (row[0], row[1] // 20)):
         if qualifiers := [row for row in slot if row[3] - last[userid] > 300_000]:
             *_, turn, last[userid] = qualifiers[-1]
             expected.append((turn,))
-    assert rows_of(throttle(candidates).select("sighting.turn")) == sorted(expected)
+    assert rows_of(throttle(candidates, earlier=state).select("sighting.turn")) == sorted(expected)
+
+
+def test_throttle_with_unsteady_clocks(spark, draw):
+    seconds = sorted(draw.randrange(600) for _ in range(2_000))
+    rows = [
+        (skewed_key(draw), second, turn, second * 5_000 + draw.randrange(-40, 40) * 10_000 + draw.randrange(2))
+        for turn, second in enumerate(seconds)
+    ]
+    assert_throttled_like_a_plain_loop(spark, rows, earlier={"a": 1_000_000})
+
+
+def test_throttle_with_a_flood_whose_clock_runs_backwards_in_every_slot(spark):
+    flood = [("hot", turn // 1_000, turn, 3_000_000 - turn % 20_000 * 100) for turn in range(120_000)]
+    assert_throttled_like_a_plain_loop(spark, [*flood, ("calm", 0, -1, 5)], earlier={"hot": 1_500_000})
 
 
 def test_nearest_site_is_exact_near_poles_the_date_line_and_in_crowds(spark, draw):
