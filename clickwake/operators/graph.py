@@ -4,16 +4,20 @@ Every iteration is stored in the shared folder, so plans stay short and a lost e
 the tasks it was running. None of them has an iteration limit: each runs until it has its answer.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickwake.operators.running import in_salted_chunks, least, with_group_totals
 from clickwake.scratch import materialize, materialize_and_measure, temporary_tables
 
 _LEVELS_PER_UNION = 32
-_LINKS_PER_PIECE = 100_000
+_LINKS_PER_PIECE = 10_000
+_OWN_PIECE = "pmod(xxhash64(dst), pieces) AS piece"
+_EVERY_PIECE = "explode(sequence(0L, pieces - 1)) AS piece"
 _RANK_STEPS_PER_CHECK = 6
 _ANYWHERE = ""
 
@@ -62,24 +66,59 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search over undirected edges from all ``sources`` (one column, ``node``) at once.
 
-    Returns each reachable ``node``, its ``hops`` and the smallest ``source`` at that distance.
+    Returns each reachable ``node``, its ``hops`` and the smallest ``source`` at that distance. The
+    links are shuffled once, those of a hub in several pieces, and only the frontier moves after that.
     """
     with temporary_tables(edges.sparkSession) as keep:
         links = materialize(_both_ways(edges.distinct()))
-        frontier = materialize(sources.distinct().selectExpr("node", "node AS source", "0 AS hops"))
-        reached = behind = frontier
-        for hops in count(1):
-            stepped = links.join(frontier.withColumnRenamed("node", "src"), "src")
-            found = stepped.groupBy(F.col("dst").alias("node")).agg(F.min("source").alias("source"))
-            # Without direction, a neighbour that is not new lies in one of the last two levels.
-            found = found.join(frontier.union(behind), "node", "left_anti").withColumn("hops", F.lit(hops))
-            behind = frontier
-            frontier, size = materialize_and_measure(found, F.count("*"))
-            if not size:
-                return keep(reached)
-            reached = reached.union(frontier)
-            if hops % _LEVELS_PER_UNION == 0:
-                reached = materialize(reached)
+        hubs, hub_count = materialize_and_measure(
+            links.groupBy("src").agg(_pieces_for(F.count("*"))).where("pieces > 1"), F.count("*")
+        )
+
+        def with_pieces(rows: DataFrame) -> DataFrame:
+            if not hub_count:
+                return rows.withColumn("pieces", F.lit(1))
+            return rows.join(hubs, "src", "left").fillna(1, ["pieces"])
+
+        with _held_by_piece(with_pieces(links).selectExpr("src", "dst", _OWN_PIECE)) as held:
+
+            def neighbours(frontier: DataFrame) -> DataFrame:
+                senders = with_pieces(frontier.withColumnRenamed("node", "src"))
+                stepped = held.join(senders.selectExpr("src", "source", _EVERY_PIECE), ["src", "piece"])
+                return stepped.selectExpr("dst AS node", "source")
+
+            return keep(_search(sources, neighbours))
+
+
+def _search(sources: DataFrame, neighbours: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    frontier = materialize(sources.distinct().selectExpr("node", "node AS source", "0 AS hops"))
+    reached = behind = frontier
+    for hops in count(1):
+        # Without direction, a neighbour that is not new lies in one of the last two levels.
+        nearby = neighbours(frontier).withColumn("hops", F.lit(hops)).union(frontier).union(behind)
+        nearest = nearby.groupBy("node").agg(F.min("source").alias("source"), F.min("hops").alias("hops"))
+        behind = frontier
+        frontier, size = materialize_and_measure(nearest.where(F.col("hops") == hops), F.count("*"))
+        if not size:
+            return reached
+        reached = reached.union(frontier)
+        if hops % _LEVELS_PER_UNION == 0:
+            reached = materialize(reached)
+
+
+def _pieces_for(links: Column) -> Column:
+    """Into how many ``pieces`` a node with so many links has them dealt."""
+    return (F.floor(links / _LINKS_PER_PIECE) + 1).alias("pieces")
+
+
+@contextmanager
+def _held_by_piece(links: DataFrame) -> Iterator[DataFrame]:
+    """Cache stored links, ready to be joined by ``src`` and ``piece`` without another shuffle."""
+    held = links.repartition("src", "piece").sortWithinPartitions("src", "piece").persist()
+    try:
+        yield held
+    finally:
+        held.unpersist()
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -94,17 +133,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     change = F.max(F.when(F.col("node") != _ANYWHERE, F.abs(F.col("rank") - F.col("before"))))
     with temporary_tables(edges.sparkSession) as keep:
         stored = _rank_links(edges)
-        links = stored.repartition("src", "piece").persist()
-        try:
-            ranks = stored.where("pieces IS NOT NULL").selectExpr("src AS node", "1D AS rank", "pieces")
+        ranks = stored.where("pieces IS NOT NULL").selectExpr("src AS node", "1D AS rank", "pieces")
+        with _held_by_piece(stored) as links:
             while True:
                 for _ in range(_RANK_STEPS_PER_CHECK):
                     ranks = _rank_step(ranks, links, damping)
                 ranks, greatest_change = materialize_and_measure(ranks, change)
                 if (greatest_change or 0) <= settled:
                     break
-        finally:
-            links.unpersist()
         ranks = ranks.where(F.col("node") != _ANYWHERE)
         return keep(ranks.select("node", (F.col("rank") / ranks.agg(F.sum("rank")).scalar()).alias("score")))
 
@@ -118,18 +154,14 @@ def _rank_links(edges: DataFrame) -> DataFrame:
     """
     ends = edges.selectExpr("stack(2, src, weight, dst, NULL) AS (node, weight)")
     nodes, size = materialize_and_measure(
-        ends.groupBy("node").agg(
-            F.sum("weight").alias("outflow"),
-            (F.floor(F.count("weight") / _LINKS_PER_PIECE) + 1).alias("pieces"),
-        ),
-        F.count("*"),
+        ends.groupBy("node").agg(F.sum("weight").alias("outflow"), _pieces_for(F.count("weight"))), F.count("*")
     )
     node, anywhere = F.col("node"), F.lit(_ANYWHERE)
     anywhere_pieces = F.lit(size // _LINKS_PER_PIECE + 1)
     extra_node = edges.sparkSession.range(1).select(anywhere.alias("node"), anywhere_pieces.alias("pieces"))
 
     followed = edges.join(nodes.withColumnRenamed("node", "src"), "src").selectExpr(
-        "src", "dst", "weight / outflow AS share", "pmod(xxhash64(dst), pieces) AS piece"
+        "src", "dst", "weight / outflow AS share", _OWN_PIECE
     )
     dead_ends = nodes.where("outflow IS NULL").select(node, anywhere, F.lit(1.0), F.lit(0))
     jumps = nodes.select(anywhere, node, F.lit(1 / max(size, 1)), F.pmod(F.xxhash64(node), anywhere_pieces))
@@ -140,7 +172,7 @@ def _rank_links(edges: DataFrame) -> DataFrame:
 
 
 def _rank_step(ranks: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    senders = ranks.selectExpr("node AS src", "rank", "explode(sequence(0L, pieces - 1)) AS piece")
+    senders = ranks.selectExpr("node AS src", "rank", _EVERY_PIECE)
     received = links.join(senders, ["src", "piece"]).groupBy(F.col("dst").alias("node"))
     return received.agg(
         (1 - damping + damping * F.expr("sum(rank * share)")).alias("rank"),

@@ -61,13 +61,13 @@ def with_profile_on_arrival(sightings: DataFrame, profiles: DataFrame, updates:
 
     ``update_id`` names the update in force, and is null where the starting ``profiles`` still apply.
     """
-    updates = updates.join(sightings, "userid", "left_semi").select(
+    updates = updates.select(
         "userid",
         F.unix_micros("updated_at").alias("micros"),
         "update_id",
         F.struct((~F.col("removed")).alias("has_profile"), *_LOOKED_UP).alias("updated"),
     )
-    updates = latest_per_key(updates, ["userid", "micros"], ["update_id"])
+    updates = latest_per_key(updates, ["userid", "micros"], ["update_id"]).join(sightings, "userid", "left_semi")
     matched = asof_join(sightings.withColumn("micros", F.unix_micros("arrived_at")), updates, ["userid"], "micros")
 
     in_force = {

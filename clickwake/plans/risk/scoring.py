@@ -102,7 +102,9 @@ def _address_pace(archive: DataFrame) -> DataFrame:
     An attacker who changes the device id with every request shows in no other feature.
     """
     hits = archive.where("ip != ''")
-    uses = hits.groupBy("guid", "ip").count().join(_activity(hits, "ip").select("ip", "pace"), "ip")
+    # Spark splits a skewed join only if both sides come straight from a shuffle, not from an aggregate.
+    paces = materialize(_activity(hits, "ip").select("ip", "pace"))
+    uses = hits.groupBy("guid", "ip").count().join(paces, "ip")
     return uses.groupBy("guid").agg(F.expr("sum(count * log1p(pace)) / sum(count) AS address_pace"))
 
 

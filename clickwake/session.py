@@ -9,6 +9,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows the planning of each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Each batch runs the same plans again. These let all of a job's queries reuse the compiled code.

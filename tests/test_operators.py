@@ -147,6 +147,7 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark, draw):
 
 def test_search_finds_the_smallest_of_the_nearest_sources(spark, draw, monkeypatch):
     monkeypatch.setattr(graph, "_LEVELS_PER_UNION", 3)
+    monkeypatch.setattr(graph, "_LINKS_PER_PIECE", 2)
     edges = [(draw.randrange(80), draw.randrange(80)) for _ in range(80)]
     sources = [3, 40, 77, 999]
     result = graph.nearest_sources(
