@@ -21,7 +21,8 @@ def nearest_site(points: DataFrame, sites: DataFrame, site_id: str) -> DataFrame
     Both sides have a ``position``, and the rows of ``points`` are distinct. Ties go to the smallest
     id. The occupied part of the globe is cut into ever finer cells, each keeping those candidates
     of its parent that can be nearest to some point in it. A point is compared only with the few
-    that its finest cell has left, so neither side has to be small.
+    that its finest cell has left, so neither side has to be small. Only the coarsest cells, of which
+    there are fewer than 300, start out with every site.
     """
     points = materialize(points.withColumn("_cell", _cell_of(F.col("position"), _CELL_DEGREES[-1])))
     occupied = materialize(points.select("_cell").distinct())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwake import schemas
 from clickwake.functions.times import window_end
+from clickwake.operators.copies import expand_copies
 from clickwake.operators.running import greatest, in_ordered_chunks, with_preceding
 from clickwake.plans.traffic.apps import MAX_AHEAD_SECONDS, WINDOW_SECONDS, app_hits, is_plausible, timed_events
 from clickwake.schemas import ARRIVAL_ORDER, MESSAGE_ID
@@ -23,7 +24,7 @@ from clickwake.streaming.replay import deliver_in_order
 CANDIDATE_SLACKS_MS = (0, 3_500, 20_000, 60_000, 300_000, 3_600_000)
 
 _WINDOW_HITS = "appid bigint, window_end timestamp, hits bigint"
-_LATE_MESSAGES = f"{schemas.MESSAGES}, appid bigint, window_end timestamp, late_ms bigint"
+_LATE_MESSAGES = f"{schemas.MESSAGES}, copies bigint, appid bigint, window_end timestamp, late_ms bigint"
 
 
 def run_bounded_lateness(
@@ -80,10 +81,14 @@ def event_lateness(messages: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
 def run_late_message_audit(
     spark: SparkSession, messages: str, output: str, *, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
-    """Store the events that a job with no slack loses, with their payloads, in the table at ``output``."""
+    """Store the events that a job with no slack loses, with their payloads, in the table at ``output``.
+
+    A message that was delivered several times is stored once, with its number of ``copies``.
+    """
+    payloads = read_current(spark, messages, schemas.MESSAGES).dropDuplicates(list(MESSAGE_ID))
     late = event_lateness(read_messages(spark, messages), window_seconds).where("late_ms >= 0")
     table = FolderTable(spark, output, _LATE_MESSAGES)
-    table.replace(read_current(spark, messages, schemas.MESSAGES).join(late, list(MESSAGE_ID)))
+    table.replace(payloads.join(late, list(MESSAGE_ID)))
     return table.read()
 
 
@@ -114,7 +119,7 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the app traffic job loses with no slack, and by how much each is late."""
     output = new_folder(spark, "late_messages")
     late = run_late_message_audit(spark, table_path(data_dir, "tracker_messages"), output)
-    return late.select(*MESSAGE_ID, "appid", "window_end", "late_ms")
+    return expand_copies(late.select(*MESSAGE_ID, "appid", "window_end", "late_ms", "copies"))
 
 
 def lateness_slack_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickwake.operators import graph, running
 from clickwake.operators.asof import asof_join
+from clickwake.operators.copies import expand_copies
 from clickwake.operators.learning import fit_probability, ranking_quality
 from clickwake.operators.nearest import nearest_site
 from clickwake.operators.throttle import slot_candidates, throttle
@@ -81,6 +82,12 @@ def test_asof_join_finds_the_nearest_row_within_the_tolerance(spark, draw, forwa
     assert rows_of(result) == [(number, key, time, expected(key, time)) for number, key, time in left]
 
 
+def test_copies_are_restored_exactly(spark):
+    counts = [("a", 1), ("b", 10_000), ("c", 10_001), ("hot", 95_000)]
+    expanded = expand_copies(spark.createDataFrame(counts, "key string, copies bigint"))
+    assert rows_of(expanded.groupBy("key").count()) == counts
+
+
 def test_trailing_sums_cross_blocks(spark, draw):
     series = {edge + step: draw.randrange(9) for edge in (0, 4_096) for step in draw.sample(range(-90, 90), 80)}
     table = spark.createDataFrame([("key", *item) for item in series.items()], "key string, step bigint, value int")

@@ -6,7 +6,8 @@ import pytest
 
 from clickwake.plans.presence.daily import lookup_paths, run_member_presence, run_presence_backfill
 from clickwake.plans.presence.profiles import run_live_profiles, run_profile_merge
-from clickwake.plans.presence.sightings import run_last_seen, run_member_throttle
+from clickwake.plans.presence.sightings import run_last_seen, run_member_throttle, stream_member_throttle
+from clickwake.plans.presence.tuning import throttle_gap_sweep
 from clickwake.plans.presence.visits import run_store_visits
 from clickwake.sinks.folder_table import FolderTable
 from clickwake.sources.tables import table_path
@@ -52,6 +53,12 @@ def test_the_throttle_measures_from_the_last_accepted_sighting(deliver):
     assert [(row.slot_end, row.fronttime - START_MS) for row in accepted] == [(at(20), 5_000), (at(60), 305_001)]
 
 
+def test_the_throttle_gives_the_same_rows_when_days_are_too_long_for_a_list(spark, odd_data, monkeypatch):
+    monkeypatch.setattr("clickwake.operators.throttle._LONGEST_LIST", 5)
+    assert rows_of(stream_member_throttle(spark, odd_data)) == sql_rows("presence/accepted_sightings", odd_data)
+    assert rows_of(throttle_gap_sweep(spark, odd_data)) == sql_rows("presence/throttle_costs", odd_data)
+
+
 def test_the_throttle_forgets_past_days(spark, deliver, tmp_path):
     def remembered():
         return rows_of(FolderTable.find(spark, f"{tmp_path}/output/throttle_state").read().select("dt", "userid"))

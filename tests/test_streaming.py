@@ -16,7 +16,12 @@ from clickwake.plans.tracker.cleaning import run_drop_resends, run_quarantine
 from clickwake.plans.tracker.decoding import run_decode_topic
 from clickwake.plans.tracker.stream_sql import run_stream_sql
 from clickwake.plans.traffic.apps import run_app_traffic
-from clickwake.plans.traffic.lateness import dropped_events, run_bounded_lateness, stream_bounded_lateness
+from clickwake.plans.traffic.lateness import (
+    dropped_events,
+    run_bounded_lateness,
+    run_late_message_audit,
+    stream_bounded_lateness,
+)
 from clickwake.plans.traffic.live_clock import live_clock_windows
 from clickwake.plans.words.counts import run_token_rate, run_word_count
 from clickwake.sources.feeds import TableFeed, TextFeed, TopicDumpFeed, TopicFeed
@@ -89,6 +94,13 @@ def test_hits_and_dropped_events_add_up(spark, odd_data, tmp_path, output):
     assert rows_of(accounted) == [(*row[:2], row.offered) for row in expected]
 
 
+def test_the_late_audit_keeps_payloads_for_repair(spark, tmp_path, output):
+    inbox, late = Inbox(tmp_path), event(32, client_ms=29_999)
+    inbox.deliver(event(1), event(31), late, late)
+    stored = run_late_message_audit(spark, str(inbox.folder), output)
+    assert rows_of(stored.select("payload", "copies", "late_ms")) == [(late["payload"], 2, 1_000)]
+
+
 def test_draining_a_paced_feed_waits_for_its_last_file(spark, tmp_path, output):
     inbox = Inbox(tmp_path, batch_limit=1, disorder_seconds=600)
     for seconds in (70, 10, 20):
