@@ -52,11 +52,14 @@ class SharedPath:
             stream.close()
 
     def publish_text(self, text: str) -> None:
+        self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> None:
         """Create the file so that it appears whole or not at all. It must not exist yet."""
         draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)

@@ -74,6 +74,18 @@ def in_salted_chunks(rows: DataFrame, *spread_by: str) -> DataFrame:
     return rows.withColumn(CHUNK, F.pmod(F.xxhash64(*spread_by), chunks))
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, key_rows: DataFrame | None = None
+) -> DataFrame:
+    """An inner join in which a hot key's rows are scattered by another column. ``table`` has few rows per key.
+
+    A table row is copied only to the chunks that its key occurs in. These are found in ``key_rows``,
+    if that is a cheaper way than ``rows`` to the same keys and ``spread_by`` values.
+    """
+    chunks = in_salted_chunks(rows if key_rows is None else key_rows, spread_by).select(*keys, CHUNK).distinct()
+    return in_salted_chunks(rows, spread_by).join(chunks.join(table, list(keys)), [*keys, CHUNK]).drop(CHUNK)
+
+
 def with_preceding(chunked: DataFrame, keys: Sequence[str], **aggregates: Aggregate) -> DataFrame:
     """Add aggregates over all the key's earlier rows to the output of :func:`in_ordered_chunks`.
 

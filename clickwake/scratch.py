@@ -4,7 +4,7 @@ Lineage is cut by writing Parquet under ``spark.checkpoint.dir``. Such a table o
 executor, and it tells the planner its true size, so later joins broadcast it only if it is small.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,19 +17,23 @@ from clickwake.files import SharedPath
 from clickwake.session import is_local
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "CLICKWAKE_LOCAL_SCRATCH"
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. A single-machine session without one is given one."""
+    """The folder that all executors can reach.
+
+    A cluster has to name one. A single-machine session that does not is given ``$CLICKWAKE_LOCAL_SCRATCH``,
+    or else a folder in its warehouse.
+    """
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickwake-"))
-    return spark.sparkContext.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -37,6 +41,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def new_table_path(spark: SparkSession) -> str:
+    """An unused path for an intermediate table. Inside :func:`temporary_tables` it is removed with the others."""
+    return _table_path(spark, _temporary_folder.get())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them and return the stored table."""
     return _store(rows, _temporary_folder.get())
@@ -72,6 +81,10 @@ def hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
 
 def _store(rows: DataFrame, folder: str | None, reader: SparkSession | None = None) -> DataFrame:
     spark = reader or rows.sparkSession
-    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = _table_path(spark, folder)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _table_path(spark: SparkSession, folder: str | None) -> str:
+    return f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
