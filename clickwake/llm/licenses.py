@@ -12,9 +12,11 @@ from clickwake.llm.expressions import let, whole_text
 from clickwake.llm.known_licenses import known_licenses
 from clickwake.scratch import materialize_and_measure
 
-# Spellings that mean the same in a licence, and the one that stands for each.
+# Spellings that mean the same in a licence, and the one that stands for each. Words are run together
+# later, and "an" keeps "a GPL" apart from "AGPL".
 _SPELLINGS = {
     "&": "and",
+    "a": "an",
     "acknowledgement": "acknowledgment",
     "analyse": "analyze",
     "authorisation": "authorization",
