@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickwake.functions.json_text import as_written, source_members
 from clickwake.functions.scalars import matches
 from clickwake.operators.hits import TERMS, typed_hits
 from clickwake.operators.projection import with_columns_once
@@ -26,6 +27,7 @@ _EMPTY_OBJECT = rf"{_BLANK}\{{{_BLANK}\}}{_BLANK}"
 def decode_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Add ``is_event`` and the given tracker fields, as text, to every message.
 
+    Strings are unescaped, and other values keep the JSON text that they came with.
     Messages that were stored decoded pass through, so any job can read either form.
     """
     if "is_event" in messages.columns:
@@ -35,7 +37,11 @@ def decode_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     decoded = with_columns_once(messages, {"_parsed": F.from_json(_sealed(payload), schema, _STRICT_JSON)})
     was_read_to_the_end = parsed["_malformed"].isNull() & (parsed["_seal"] == _seal(payload))
     is_event = (was_read_to_the_end | matches(payload, _EMPTY_OBJECT)).eqNullSafe(True)
-    return decoded.select("*", is_event.alias("is_event"), *(f"_parsed.{field}" for field in fields)).drop("_parsed")
+    values = {field: f"_parsed.{field}" for field in fields}
+    members = F.when(F.col("is_event"), source_members("payload", list(values.values())))
+    decoded = with_columns_once(decoded, {"is_event": is_event})
+    texts = (f"{as_written('_members', field, value)} AS {field}" for field, value in values.items())
+    return with_columns_once(decoded, {"_members": members}).selectExpr("*", *texts).drop("_parsed", "_members")
 
 
 def tracker_events(
@@ -49,13 +55,15 @@ def tracker_events(
     return typed_hits(events.where("is_event").drop("is_event"), *required, optional=optional)
 
 
-def screen_messages(messages: DataFrame, *required: str, optional: Sequence[str] = ()) -> DataFrame:
+def screen_messages(
+    messages: DataFrame, *required: str, optional: Sequence[str] = (), fields: Sequence[str] = ()
+) -> DataFrame:
     """Add the ``reason`` why :func:`tracker_events` leaves a message out; null if it does not.
 
     It is the first that applies of 'empty', 'not_object' and 'bad_FIELD' for each required term.
     """
     terms = (*required, *optional)
-    typed = typed_hits(decode_messages(messages, _fields_for(terms)), optional=terms)
+    typed = typed_hits(decode_messages(messages, _fields_for(terms, fields)), optional=terms)
     payload = F.col("payload")
     reason = F.when(payload.isNull() | matches(payload, _BLANK), "empty")
     reason = reason.when(~F.col("is_event"), "not_object")
@@ -69,7 +77,7 @@ def quarantined(screened: DataFrame) -> DataFrame:
     return screened.where("reason IS NOT NULL").select(*MESSAGE_ID, "arrived_at", "reason", "payload")
 
 
-def _fields_for(terms: Sequence[str], fields: Sequence[str] = ()) -> list[str]:
+def _fields_for(terms: Sequence[str], fields: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*fields, *(TERMS[name].field for name in terms)]))
 
 

@@ -46,6 +46,12 @@ IP_OF_OBJECT = {
     '{"\\u0069p":"\\u4e2d\\n"}': "中\n",
     '{"ip":123456789012345678901234567890}': "123456789012345678901234567890",
     '{"ip":true}': "true",
+    '{"ip":12345678.0}': "12345678.0",
+    '{"ip" : 1e400 }': "1e400",
+    '{"ip":-0}': "-0",
+    '{"ip":"1.50","os":[1.50]}': "1.50",
+    '{"ip":1.10,"sdk":{"ip":2.20},"\\u0069p":0.12345678901234567890123}': "0.12345678901234567890123",
+    '{"os":",\\"ip\\":[","ip":{ "a" : [1.0, "\\u4e2d\\\\", {}] },"z":[[]]}': '{ "a" : [1.0, "\\u4e2d\\\\", {}] }',
     '{"ip":{"v":[4,"}"]}}': '{"v":[4,"}"]}',
     '{"ip":"a","_seal":"text","_malformed":1}': "a",
 }
