@@ -6,12 +6,13 @@ the last of its qualifiers. Every decision depends on the one before, so the rul
 but nearly all sightings can be ruled out in parallel before it.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwake.functions.times import DAY, utc_date_text
+from clickwake.operators.running import CHUNK, in_ordered_chunks
 from clickwake.operators.windows import duration
 from clickwake.scratch import materialize, materialize_and_measure
 
@@ -21,8 +22,7 @@ THROTTLE_SECONDS = 300
 MEMBER_DAY = ("dt", "userid")
 
 _RUN = (*MEMBER_DAY, "gap_seconds")
-_ENTRY = ("slot_end", "client_ms", "sighting")
-_LONGEST_LIST = 100_000
+_STEPS_PER_UNION = 32
 
 
 def slot_candidates(
@@ -60,70 +60,59 @@ def throttle_at_gaps(
 ) -> DataFrame:
     """Like :func:`throttle`, for several values of ``gap_seconds`` in one pass. The result is stored.
 
-    A busy member is thinned out in many tasks first, which leaves about one sighting per slot. Each
-    day is then folded as one short list. A day that is still too long, because the client's clock
-    keeps running backwards, is never collected; it is streamed through a loop instead.
+    Sightings are thinned out first, which leaves about one per slot. The rest of a member's day is cut
+    into ordered chunks of bounded size. Each step folds the next chunk of every day, and carries the
+    last accepted slot and time on. Nearly every day is one chunk; a flood simply takes more steps.
     """
-    # A stretch of 65,536 ms has at most that many candidates, so the first pass sees no large group.
-    contenders = _drop_outdone(_drop_outdone(candidates, F.shiftright("client_ms", 16)))
+    chunks = in_ordered_chunks(_drop_outdone(candidates), MEMBER_DAY, ["slot_end", F.desc("sighting")])
+    by_chunk = Window.partitionBy(*MEMBER_DAY).orderBy(CHUNK)
+    steps = chunks.select(*MEMBER_DAY, CHUNK).distinct().withColumn("step", F.row_number().over(by_chunk))
+    # In descending order, slots run forwards and each slot's sightings backwards.
+    entry = F.struct((-F.unix_micros("slot_end")).alias("countdown"), "sighting", "slot_end", "client_ms")
+    lists = chunks.groupBy(*MEMBER_DAY, CHUNK).agg(F.sort_array(F.collect_list(entry), asc=False).alias("entries"))
+    lists = lists.join(steps, [*MEMBER_DAY, CHUNK]).withColumn("gap_seconds", F.explode(F.lit(list(gaps_seconds))))
     if earlier is None:
-        contenders = contenders.withColumn("last_ms", F.lit(None).cast("bigint"))
+        lists = lists.withColumn("last_ms", F.lit(None).cast("bigint"))
     else:
-        contenders = contenders.join(earlier, list(MEMBER_DAY), "left")
-    fits = F.count("*").over(Window.partitionBy(*MEMBER_DAY)) <= _LONGEST_LIST
-    contenders = contenders.withColumn("fits", fits)
-    each_gap = F.explode(F.lit(list(gaps_seconds)))
-
-    entries = F.sort_array(F.collect_list(F.when(F.col("fits"), F.struct(*_ENTRY)))).alias("entries")
-    days = contenders.groupBy(*MEMBER_DAY, "last_ms", "fits").agg(entries).withColumn("gap_seconds", each_gap)
-    days, too_long = materialize_and_measure(days.withColumn("entries", _fold_list()), F.count_if(~F.col("fits")))
-    accepted = days.select(*_RUN, F.inline("entries"))
-    if too_long:
-        rest = contenders.where("NOT fits").withColumn("gap_seconds", each_gap)
-        accepted = accepted.union(materialize(_fold_stream(rest).select(*_RUN, *_ENTRY)))
-    return accepted
-
-
-def _drop_outdone(candidates: DataFrame, *within: Column) -> DataFrame:
-    """Drop sightings that are followed, in their slot, by one with a greater client time.
-
-    Whenever such a sighting qualifies, so does the later one, which wins. What remains is one
-    sighting per slot, plus one for each step back that the client's clock never made up for.
+        lists = lists.join(earlier, list(MEMBER_DAY), "left")
+
+    lists = lists.withColumn("last_slot", F.lit(None).cast("timestamp"))
+    lists, last_step = materialize_and_measure(_fold(lists, step=1), F.max("step"))
+    accepted = folded = lists.where("step = 1")
+    for step in range(2, (last_step or 1) + 1):
+        waiting = lists.where(F.col("step") == step).drop("last_slot", "last_ms")
+        folded = materialize(_fold(waiting.join(folded.select(*_RUN, "last_slot", "last_ms"), list(_RUN)), step))
+        accepted = accepted.unionByName(folded)
+        if step % _STEPS_PER_UNION == 0:
+            accepted = materialize(accepted)
+    return accepted.select(*_RUN, F.inline("entries")).select(*_RUN, "slot_end", "client_ms", "sighting")
+
+
+def _drop_outdone(candidates: DataFrame) -> DataFrame:
+    """Drop sightings that are followed, in their slot, by one with a slightly greater client time.
+
+    Whenever such a sighting qualifies, so does the later one, which wins. Times are compared within
+    stretches of 65,536 ms, so no group has more than that many candidates.
     """
-    by_client_time = Window.partitionBy(*MEMBER_DAY, "slot_end", *within).orderBy(F.desc("client_ms"))
+    stretch = F.shiftright("client_ms", 16)
+    by_client_time = Window.partitionBy(*MEMBER_DAY, "slot_end", stretch).orderBy(F.desc("client_ms"))
     latest = F.max("sighting").over(by_client_time.rowsBetween(Window.unboundedPreceding, 0))
     return candidates.withColumn("_latest", latest).where("sighting <=> _latest").drop("_latest")
 
 
-def _fold_list() -> Column:
-    """The accepted ``entries``. Within a slot they run from the last sighting to the first."""
+def _fold(lists: DataFrame, step: int) -> DataFrame:
+    """Leave only the accepted ``entries`` in the lists of one step, and move ``last_slot`` and ``last_ms`` on."""
+
+    def last(accepted: Column, field: str, before: str) -> Column:
+        return F.coalesce(F.try_element_at(accepted, F.lit(-1))[field], before)
 
-    def step(accepted: Column, entry: Column) -> Column:
-        last = F.try_element_at(accepted, F.lit(-1))
-        last_ms = F.coalesce(last["client_ms"], "last_ms")
+    def offer(accepted: Column, entry: Column) -> Column:
+        last_ms = last(accepted, "client_ms", "last_ms")
         qualifies = last_ms.isNull() | (entry["client_ms"] - last_ms > F.col("gap_seconds") * 1000)
-        slot_is_free = ~last["slot_end"].eqNullSafe(entry["slot_end"])
+        slot_is_free = ~last(accepted, "slot_end", "last_slot").eqNullSafe(entry["slot_end"])
         return F.when(qualifies & slot_is_free, F.concat(accepted, F.array(entry))).otherwise(accepted)
 
-    return F.aggregate("entries", F.slice("entries", 1, 0), step)
-
-
-def _fold_stream(contenders: DataFrame) -> DataFrame:
-    """The same fold over sorted rows, in constant memory."""
-
-    def keep_accepted(batches: Iterator) -> Iterator:
-        current_run = last_slot = last_ms = None
-        for batch in batches:
-            verdicts = []
-            for row in batch.drop_columns("sighting").to_pylist():
-                run = row["dt"], row["userid"], row["gap_seconds"]
-                if run != current_run:
-                    current_run, last_slot, last_ms = run, None, row["last_ms"]
-                qualifies = last_ms is None or row["client_ms"] - last_ms > row["gap_seconds"] * 1000
-                verdicts.append(qualifies and row["slot_end"] != last_slot)
-                if verdicts[-1]:
-                    last_slot, last_ms = row["slot_end"], row["client_ms"]
-            yield batch.filter(verdicts)
-
-    in_order = contenders.repartition(*_RUN).sortWithinPartitions(*_RUN, "slot_end", "client_ms")
-    return in_order.mapInArrow(keep_accepted, contenders.schema)
+    entries = F.col("entries")
+    accepted = F.when(F.col("step") == step, F.aggregate(entries, F.slice(entries, 1, 0), offer)).otherwise(entries)
+    carried = {"last_slot": last(entries, "slot_end", "last_slot"), "last_ms": last(entries, "client_ms", "last_ms")}
+    return lists.withColumn("entries", accepted).withColumns(carried)
