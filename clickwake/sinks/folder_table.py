@@ -5,7 +5,7 @@ takes effect when one small file, which lists the folders of each partition, is
 ``_versions``. A write that fails earlier leaves the table as it was.
 
 An upsert writes only its own rows, and readers lay them over the older ones. A partition is
-rewritten once it has gathered too many such layers. One job at a time may write to a table.
+rewritten, one per upsert, once it has gathered too many such layers. One job at a time may write to a table.
 """
 
 import json
@@ -41,6 +41,11 @@ class DayRange:
         return self.first.isoformat() <= partition <= self.last.isoformat()
 
 
+def hash_bucket(key: str, buckets: int = 8) -> str:
+    """A ``partition_by`` that spreads keys evenly, so that a table is rewritten a part at a time."""
+    return f"string(pmod(xxhash64({key}), {buckets}))"
+
+
 class FolderTable:
     """A keyed table in a folder.
 
@@ -73,6 +78,7 @@ class FolderTable:
         self._versions_kept = versions_kept
         self._own_versions: deque[tuple[SharedPath, set[str]]] = deque()
         self._own_writes: dict[str, SharedPath] = {}
+        self._known = _read_version(self._root)
         self._refuse_other_content()
 
     @classmethod
@@ -82,35 +88,43 @@ class FolderTable:
         return cls(spark, path, **version["definition"]) if version["number"] else None
 
     def exists(self) -> bool:
-        return _read_version(self._root)["number"] > 0
+        return self._version()["number"] > 0
 
     def partitions(self) -> list[str]:
-        return sorted(_read_version(self._root)["layers"])
+        return sorted(self._version()["layers"])
 
     def last_batch(self) -> int:
         """The latest ``batch_id`` given to :meth:`upsert`, or -1."""
-        return _read_version(self._root)["batch"]
+        return self._version()["batch"]
+
+    def read(self, partitions: Container[str] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of the given partitions, by default of all.
+
+        With ``keys``, a table of key columns, only rows that match one of its rows are merged and
+        returned. A few keys then cost a scan of the table, but no shuffle of it.
+        """
+
+        def scan(folders: list[str]) -> DataFrame:
+            return self._scan(folders) if keys is None else self._scan(folders).join(keys, keys.columns, "left_semi")
 
-    def read(self, partitions: Container[str] | None = None) -> DataFrame:
-        """The current rows of the given partitions, by default of all."""
-        layers = _read_version(self._root)["layers"]
+        layers = self._version()["layers"]
         chosen = [folders for name, folders in layers.items() if partitions is None or name in partitions]
-        rows = self._scan([folders[0] for folders in chosen])
+        rows = scan([folders[0] for folders in chosen])
         if newer := [folder for folders in chosen for folder in folders[1:]]:
             newest = F.max_by(F.struct(*rows.columns), "_version").alias("row")
-            changes = self._scan(newer).groupBy(*self._keys).agg(newest).select("row.*")
-            rows = rows.join(self._scan(newer), self._keys, "left_anti").unionByName(changes)
+            changes = scan(newer).groupBy(*self._keys).agg(newest).select("row.*")
+            rows = rows.join(scan(newer), self._keys, "left_anti").unionByName(changes)
         return rows.where("NOT _removed").select(*self._columns)
 
     def replace(self, rows: DataFrame, partitions: Container[str] | None = None) -> None:
         """Let the rows take the place of the given partitions, which they lie in, or of the whole table."""
-        version = _read_version(self._root)
+        version = self._version()
         kept = {} if partitions is None else _without(version["layers"], partitions)
         self._publish(version, {**kept, **self._write(rows, version, F.lit(False))})
 
     def drop(self, partitions: Container[str]) -> None:
         """Take partitions out of the table."""
-        version = _read_version(self._root)
+        version = self._version()
         kept = _without(version["layers"], partitions)
         if kept != version["layers"]:
             self._publish(version, kept)
@@ -122,7 +136,7 @@ class FolderTable:
         Returns the partitions that changed.
         """
         self._merge_crowded_layers()
-        version = _read_version(self._root)
+        version = self._version()
         written = self._write(rows, version, F.lit(False) if removed is None else removed)
         layers = dict(version["layers"])
         for partition, folders in written.items():
@@ -132,7 +146,7 @@ class FolderTable:
 
     def _refuse_other_content(self) -> None:
         """Fail rather than take a folder that holds something else for an empty table."""
-        version = _read_version(self._root)
+        version = self._version()
         if version["number"]:
             if version["definition"] != self._definition:
                 raise ValueError(f"{self._root} holds a different table: {version['definition']}")
@@ -140,9 +154,17 @@ class FolderTable:
             raise ValueError(f"{self._root} holds other files; copy their rows into a table in a new folder")
 
     def _merge_crowded_layers(self) -> None:
-        layers = _read_version(self._root)["layers"]
-        if crowded := {name for name, folders in layers.items() if len(folders) >= self._max_layers}:
-            self.replace(self.read(crowded), crowded)
+        layers = self._version()["layers"]
+        if crowded := [name for name, folders in layers.items() if len(folders) >= self._max_layers]:
+            fullest = [max(crowded, key=lambda name: len(layers[name]))]
+            self.replace(self.read(fullest), fullest)
+
+    def _version(self) -> dict:
+        """The newest version. The folder of versions is listed only if another job has written since."""
+        known = self._known["number"]
+        if _version_file(self._root, known + 1).exists() or not _version_file(self._root, known).exists():
+            self._known = _read_version(self._root)
+        return self._known
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _version bigint, _removed boolean")
@@ -167,7 +189,7 @@ class FolderTable:
         }
 
     def _publish(self, previous: dict, layers: Layers, batch_id: int | None = None) -> None:
-        if _read_version(self._root)["number"] != previous["number"]:
+        if self._version()["number"] != previous["number"]:
             raise RuntimeError(f"another job wrote to {self._root} meanwhile, so this write was not applied")
         version = {
             "number": previous["number"] + 1,
@@ -175,8 +197,9 @@ class FolderTable:
             "definition": self._definition,
             "layers": layers,
         }
-        file = self._root / f"{_VERSIONS}/{version['number']:012d}.json"
+        file = _version_file(self._root, version["number"])
         file.publish_text(json.dumps(version))
+        self._known = version
         writes = {folder.partition("/")[0] for folders in layers.values() for folder in folders}
         self._own_versions.append((file, writes))
         self._remove_own_superseded_files()
@@ -196,6 +219,10 @@ def _without(layers: Layers, partitions: Container[str]) -> Layers:
     return {name: folders for name, folders in layers.items() if name not in partitions}
 
 
+def _version_file(root: SharedPath, number: int) -> SharedPath:
+    return root / f"{_VERSIONS}/{number:012d}.json"
+
+
 def _read_version(root: SharedPath) -> dict:
     """The newest version file; a table without one is empty."""
     folder = root / _VERSIONS

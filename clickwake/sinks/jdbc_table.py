@@ -1,14 +1,16 @@
 """A table in a relational database whose rows can be replaced by key, all or nothing."""
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_COPY_ID = "COPY_ID"
+_COPY_ID = "copy_id"
 
 
 class JdbcTable:
@@ -18,11 +20,10 @@ class JdbcTable:
     table in parallel, and one transaction then moves its rows into the target.
 
     Args:
-        url: JDBC URL of a database that understands standard SQL and double-quoted names.
+        url: JDBC URL of a database that understands standard SQL.
         keys: The text columns, never null, by which :meth:`upsert` replaces rows.
         properties: Connection properties, such as the user and password.
-        max_connections: How many tasks may write at once.
-        key_type: The type that holds a key in the staging table.
+        max_connections: How many tasks may read or write at once.
     """
 
     def __init__(
@@ -33,7 +34,6 @@ class JdbcTable:
         keys: Sequence[str],
         properties: Mapping[str, str] | None = None,
         max_connections: int = 16,
-        key_type: str = "VARCHAR(2000)",
     ):
         self._spark = spark
         self._url = url
@@ -41,42 +41,56 @@ class JdbcTable:
         self._keys = list(keys)
         self._properties = dict(properties or {})
         self._max_connections = max_connections
-        self._key_type = key_type
 
-    def read(self, predicates: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, with one task per SQL predicate if any are given."""
-        rows = self._spark.read.jdbc(
-            self._url, self._table, predicates=predicates, properties=self._properties
-        )
-        return rows.toDF(*(name.lower() for name in rows.columns))
+    def read(self) -> DataFrame:
+        """The table's rows. Each value of the first key, such as a day, is read by a query of its own."""
+        key = self._keys[0]
+        read = partial(self._spark.read.jdbc, self._url, properties=self._properties)
+        values = read(f"(SELECT DISTINCT {key} FROM {self._table}) k").dropna().collect()
+        rows = read(self._table, predicates=[*(f"{key} = '{_escaped(row[0])}'" for row in values), f"{key} IS NULL"])
+        return rows.toDF(*(name.lower() for name in rows.columns)).coalesce(self._max_connections)
 
     def upsert(self, rows: DataFrame) -> None:
         """Let each row take the place of all stored rows with its key. ``rows`` has each key once."""
-        with self._staged(rows) as staging:
-            self._transact(self._delete_replaced(staging), self._insert_staged(staging, rows.columns))
+        # Spark binds a null text as its own idea of a text type, which some databases refuse for the
+        # column's real one. So a null is staged as '' beside a flag.
+        texts = [name for name, kind in rows.dtypes if kind == "string" and name not in self._keys]
+        flags = {name: f"has_value_{number}" for number, name in enumerate(texts)}
+        with self._staged(rows, flags) as staging:
+            self._transact(self._delete_replaced(staging), self._insert_staged(staging, rows.columns, flags))
+
+    def column_types(self) -> dict[str, str]:
+        """Each column's type in the database's own words. Staging tables get the same."""
+        with self._connection() as connection:
+            columns = connection.createStatement().executeQuery(f"SELECT * FROM {self._table} WHERE 1 = 0")
+            described = columns.getMetaData()
+            numbers = range(1, described.getColumnCount() + 1)
+            return {described.getColumnName(number).lower(): _type_of(described, number) for number in numbers}
 
     def _delete_replaced(self, staging: str) -> str:
-        same_key = " AND ".join(f's."{key}" = {self._table}.{key}' for key in self._keys)
+        same_key = " AND ".join(f"s.{key} = {self._table}.{key}" for key in self._keys)
         return f"DELETE FROM {self._table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same_key})"
 
-    def _insert_staged(self, staging: str, columns: Sequence[str]) -> str:
-        values = ", ".join(f's."{name}"' for name in columns)
-        keys = ", ".join(f'"{key}"' for key in self._keys)
+    def _insert_staged(self, staging: str, columns: Sequence[str], flags: Mapping[str, str]) -> str:
+        values = (f"CASE WHEN s.{flags[c]} = 1 THEN s.{c} END" if c in flags else f"s.{c}" for c in columns)
         return (
-            f"INSERT INTO {self._table} ({', '.join(columns)}) SELECT {values} FROM {staging} s "
-            f'WHERE s."{_COPY_ID}" IN (SELECT MIN("{_COPY_ID}") FROM {staging} GROUP BY {keys})'
+            f"INSERT INTO {self._table} ({', '.join(columns)}) SELECT {', '.join(values)} FROM {staging} s "
+            f"WHERE s.{_COPY_ID} IN (SELECT MIN({_COPY_ID}) FROM {staging} GROUP BY {', '.join(self._keys)})"
         )
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
+    def _staged(self, rows: DataFrame, flags: Mapping[str, str]) -> Iterator[str]:
         staging = f"staging_{uuid.uuid4().hex[:20]}"
         # A task that is retried after its commit stages its rows twice. Spark's uuid() would
         # repeat itself in the retry; this one tells the copies apart, so that one can be chosen.
         copy_id = F.java_method(F.lit("java.util.UUID"), F.lit("randomUUID"))
-        staged = rows.withColumn(_COPY_ID, copy_id)
-        types = ", ".join(f"{name} {self._key_type}" for name in (*self._keys, _COPY_ID))
-        creator = staged.limit(0).write.option("createTableColumnTypes", types)
-        creator.jdbc(self._url, staging, properties=self._properties)
+        added = {flag: F.isnotnull(name).cast("int") for name, flag in flags.items()} | {_COPY_ID: copy_id}
+        staged = rows.withColumns(added).fillna("", list(flags))
+
+        target = self.column_types()
+        types = {name: target[name] for name in rows.columns} | dict.fromkeys(flags.values(), "INTEGER")
+        definition = "".join(f"{name} {kind}, " for name, kind in types.items())
+        self._transact(f"CREATE TABLE {staging} ({definition}{_COPY_ID} VARCHAR(36))")
         try:
             loader = staged.write.option("numPartitions", self._max_connections)
             loader.jdbc(self._url, staging, mode="append", properties=self._properties)
@@ -85,11 +99,21 @@ class JdbcTable:
             self._transact(f"DROP TABLE {staging}")
 
     def _transact(self, *statements: str) -> None:
-        connection = self._connect()
-        try:
-            connection.setAutoCommit(False)
+        with self._connection() as connection:
             for statement in statements:
                 connection.createStatement().executeUpdate(statement)
+
+    @contextmanager
+    def _connection(self) -> Iterator[Any]:
+        """A connection whose work is one transaction."""
+        java = self._spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self._properties.items():
+            properties.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self._url, properties)
+        try:
+            connection.setAutoCommit(False)
+            yield connection
             connection.commit()
         except Exception:
             connection.rollback()
@@ -97,9 +121,15 @@ class JdbcTable:
         finally:
             connection.close()
 
-    def _connect(self) -> Any:
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self._properties.items():
-            properties.setProperty(name, value)
-        return java.sql.DriverManager.getConnection(self._url, properties)
+
+def _type_of(described: Any, number: int) -> str:
+    name, size = described.getColumnTypeName(number), described.getPrecision(number)
+    if size and re.fullmatch(r"(?i)n?(var)?char(acter)?2?", name):
+        return f"{name}({size})"
+    if size and re.fullmatch(r"(?i)decimal|numeric|number", name):
+        return f"{name}({size}, {described.getScale(number)})"
+    return name
+
+
+def _escaped(text: str) -> str:
+    return text.replace("'", "''")

@@ -98,6 +98,21 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(map(row._make, zip(*columns)), key=_sort_key)
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows crossed a shuffle when the DataFrame was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """What one of the library's SQL statements gives in DuckDB."""
     with duckdb.connect() as database:

@@ -18,7 +18,7 @@ from clickwake.sinks.folder_table import FolderTable
 from clickwake.sinks.jdbc_table import JdbcTable
 from clickwake.sources.feeds import TableFeed
 from clickwake.streaming.options import DRAIN
-from tests.support import assert_same_table, rows_of, sql_result
+from tests.support import assert_same_table, rows_of, shuffled_rows, sql_result
 
 SCHEMA = "dt string, userid string, note string"
 KEYS = ["dt", "userid"]
@@ -70,6 +70,20 @@ def test_many_upserts_and_removals_act_like_a_dictionary_in_bounded_space(spark,
     assert all(path.exists() for path in earlier_run)
 
 
+def test_reading_a_few_keys_shuffles_as_little_of_a_large_table_as_of_a_small_one(spark, tmp_path, rows):
+    keys = materialize(rows(("mon", "7", None), ("mon", "8", None)).select(*KEYS))
+
+    def shuffled(size: int) -> int:
+        table = FolderTable(spark, f"{tmp_path}/{size}", SCHEMA, KEYS, partition_by="dt")
+        for note in "abc":
+            table.upsert(spark.range(size).selectExpr("'mon' AS dt", "string(id) AS userid", f"'{note}' AS note"))
+        chosen = table.read(keys=keys)
+        assert sorted(chosen.collect()) == [("mon", "7", "c"), ("mon", "8", "c")]
+        return shuffled_rows(chosen)
+
+    assert shuffled(100_000) == shuffled(1_000) <= 4
+
+
 def test_a_folder_with_other_content_is_not_taken_for_an_empty_table(spark, tmp_path, rows):
     rows(("mon", "a", "plain")).write.parquet(f"{tmp_path}/plain")
     with pytest.raises(ValueError, match="other files"):
@@ -135,6 +149,16 @@ def test_a_relational_upsert_is_one_transaction(spark, database, rows):
     assert spark.read.jdbc(url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') names").count() == 1
 
 
+def test_staging_columns_take_the_types_of_the_target(spark, database, rows, monkeypatch):
+    url = database("CREATE TABLE notes (dt CHAR(3), userid VARCHAR(9), note VARCHAR(8000))")
+    statements, transact = [], JdbcTable._transact
+    monkeypatch.setattr(JdbcTable, "_transact", lambda table, *sql: statements.extend(sql) or transact(table, *sql))
+    table, expected = JdbcTable(spark, url, "notes", KEYS), [("m'n", "a", "x" * 7_000), ("tue", "a", "")]
+    table.upsert(rows(*expected))
+    assert "(dt CHAR(3), userid VARCHAR(9), note VARCHAR(8000), " in statements[0]
+    assert rows_of(table.read()) == expected
+
+
 def test_the_presence_job_can_write_to_a_relational_table(spark, database, odd_data, tmp_path):
     url = database(f"CREATE TABLE presence_details ({schemas.PRESENCE.replace('string', 'VARCHAR(99)')})")
     feed = TableFeed.of(odd_data, "tracker_messages")
