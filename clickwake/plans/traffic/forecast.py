@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickwake.functions.times import HOUR, window_number
 from clickwake.operators.hits import on_server_days, typed_hits
-from clickwake.scratch import materialize_and_measure
+from clickwake.scratch import materialize, materialize_and_measure
 from clickwake.sinks.reports import report
 from clickwake.sources.tables import load_archive
 
@@ -16,32 +16,39 @@ FORECAST_DAY = date(2024, 5, 16)
 _EPOCH = date(1970, 1, 1)
 # An app's own daily rhythm weighs as much as the site's once it rests on this many hits.
 _HITS_FOR_OWN_RHYTHM = 100_000
+_WEIGHT_OF_MEAN = 0.1
 
 
-def hourly_forecast(archive: DataFrame, day: date, history_days: int = 28) -> DataFrame:
+def hourly_forecast(archive: DataFrame, day: date) -> DataFrame:
     """Per app and hour of ``day``: the ``forecast``, and the ``actual`` and ``previous_day`` hits.
 
-    The forecast is the hour's median over recent days, which floods do not move. A small app's
-    medians are mostly noise, so they are blended with the whole site's, scaled to the app's volume.
+    Every earlier day counts, by the site's traffic on it, so days that only stray clocks name weigh next
+    to nothing. The forecast is mostly the hour's median, which floods do not move, and partly its mean,
+    which remembers rare traffic. A small app's own figures are mostly noise, so they are blended with
+    the whole site's, scaled to the app's volume.
     """
-    counts, oldest = materialize_and_measure(_hourly_counts(archive, day), F.max("age"))
-    days = min(oldest or 1, history_days)
-
-    apps = counts.where("age > 0").select("appid").distinct()
-    grid = apps.selectExpr("appid", "explode(sequence(0L, 23L)) AS hour")
-    grid = grid.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days))))
-    filled = grid.join(counts, ["appid", "hour", "age"], "left").fillna(0, ["hits"])
-    hours = filled.groupBy("appid", "hour").agg(
-        F.expr("median(hits) FILTER (WHERE age > 0) AS usual"),
-        F.expr("sum(hits) FILTER (WHERE age > 0) AS history"),
-        F.expr("sum(hits) FILTER (WHERE age = 1) AS previous_day"),
-        F.expr("sum(hits) FILTER (WHERE age = 0) AS actual"),
+    counts = materialize(_hourly_counts(archive, day))
+    weights = counts.where("age > 0").groupBy("age").agg(F.sum("hits").alias("weight"))
+    weights, site_volume = materialize_and_measure(weights, F.coalesce(F.sum("weight"), F.lit(1)))
+    seen = counts.join(weights, "age", "left").fillna(0, ["weight"])
+
+    # All the days on which an hour had no hit are one more row.
+    grid = counts.where("age > 0").select("appid").distinct().selectExpr("appid", "explode(sequence(0L, 23L)) AS hour")
+    seen = grid.join(seen, ["appid", "hour"], "left").fillna(0, ["hits", "weight"])
+    quiet = seen.groupBy("appid", "hour").agg((site_volume - F.sum("weight")).alias("weight"), F.lit(0).alias("hits"))
+    hours = seen.unionByName(quiet, allowMissingColumns=True).groupBy("appid", "hour")
+    median, mean = F.percentile("hits", 0.5, F.col("weight")), F.sum(F.col("weight") / site_volume * F.col("hits"))
+    hours = hours.agg(
+        ((1 - _WEIGHT_OF_MEAN) * median + _WEIGHT_OF_MEAN * mean).alias("usual"),
+        F.expr("sum(if(age > 0, hits, 0)) AS history"),
+        F.expr("sum(if(age = 1, hits, 0)) AS previous_day"),
+        F.expr("sum(if(age = 0, hits, 0)) AS actual"),
     )
-    hours, site_volume = materialize_and_measure(hours, F.sum("history"))
+    hours = materialize(hours)
 
     site = hours.groupBy("hour").agg(F.sum("usual").alias("site_usual"))
     volume = F.sum("history").over(Window.partitionBy("appid"))
-    borrowed = F.col("site_usual") * volume / (site_volume or 1)
+    borrowed = F.col("site_usual") * volume / site_volume
     own_weight = volume / (volume + _HITS_FOR_OWN_RHYTHM)
     return hours.join(site, "hour").select(
         "appid",

@@ -15,7 +15,7 @@ from clickwake.plans.risk import address_reports, links, scoring
 from clickwake.plans.traffic import audience, forecast, monitoring
 from clickwake.sources.tables import load_archive, load_table, table_path
 from tests import brute_force
-from tests.support import read_table, rows_of, sql_rows
+from tests.support import read_table, rows_of, sql_rows, write_tables
 
 DAY = date(2024, 5, 16)
 
@@ -156,6 +156,20 @@ def test_forecast_beats_repeating_the_previous_day(spark, large_data):
     assert sum(abs(row.forecast - row.actual) for row in hours) <= naive_error
 
 
+def test_the_forecast_learns_from_all_of_sixty_days(spark, tmp_path):
+    def noon_forecast(old_hits: int) -> float:
+        hits = [
+            {"appid": "1", "servertime": f"{DAY - timedelta(age)} 12:30:00"}
+            for age in range(1, 61)
+            for _ in range(old_hits if age > 28 else 2)
+        ]
+        archive = load_archive(spark, write_tables(tmp_path / str(old_hits), tracker_archive=hits))
+        return rows_of(forecast.hourly_forecast(archive, DAY))[12].forecast
+
+    assert noon_forecast(2) == pytest.approx(2)
+    assert 9 < noon_forecast(10) < 10
+
+
 def test_return_scores_rank_the_target_day(spark, large_data):
     days = defaultdict(set)
     for userid, day in sql_rows("presence/member_days", large_data):
