@@ -31,8 +31,8 @@ def merge_lines(lines: DataFrame, target: str, quarantine: str) -> DataFrame:
     complete, broken = lines.where(is_complete(F.col("line"))), lines.where(~is_complete(F.col("line")))
     before = materialize(_folder_counts(archive.read()))
 
-    rejects.append(rejects.missing(broken.groupBy("line", *FOLDER_COLUMNS).agg(F.count("*").alias("copies"))))
-    archive.append(archive.missing(parse_lines(complete)))
+    rejects.add_missing(broken.groupBy("line", *FOLDER_COLUMNS).agg(F.count("*").alias("copies")))
+    archive.add_missing(parse_lines(complete))
 
     counts = _side_by_side(
         rows_before=before,
@@ -65,7 +65,7 @@ def run_archive_refile(spark: SparkSession, archive: str, target: str) -> DataFr
     hits = typed_hits(read_current(spark, archive, schemas.ARCHIVE), optional=["server_time"])
     hits = hits.withColumn("home", _home_folder())
     repaired = ArchiveTable(spark, target)
-    repaired.append(repaired.missing(hits.select(*TRACKER_FIELDS, "home.*")))
+    repaired.add_missing(hits.select(*TRACKER_FIELDS, "home.*"))
 
     routes = materialize(hits.groupBy(*FOLDER_COLUMNS, "home").count())
     moves = routes.where(F.col("home") != F.struct(*FOLDER_COLUMNS))

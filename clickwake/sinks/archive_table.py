@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from clickwake import schemas
 from clickwake.files import SharedPath
 from clickwake.schemas import FOLDER_COLUMNS
+from clickwake.scratch import materialize_and_measure
+
+_ROWS_PER_BUCKET = 500_000
 
 
 class ArchiveTable:
@@ -21,26 +24,25 @@ class ArchiveTable:
         """The rows stored at this moment; later additions do not show in the result."""
         return self._spark.read.schema(self._schema).parquet(self._path)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, kept together by folder. A busy folder is split among several tasks."""
-        self.copy_from(rows.hint("rebalance", *FOLDER_COLUMNS))
-
     def copy_from(self, rows: DataFrame) -> None:
         """Add rows that are grouped by folder already, such as another archive's, without a shuffle."""
         rows.sortWithinPartitions(*FOLDER_COLUMNS).write.mode("append").partitionBy("days").parquet(self._path)
 
+    def add_missing(self, rows: DataFrame) -> None:
+        """Add the distinct rows that the table lacks, null being equal to null, so a load is safe to repeat."""
+        self.copy_from(self.missing(rows))
+
     def missing(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows that the table lacks, null being equal to null.
+        """Those rows, grouped by folder. Only the folders that they belong to are compared.
 
-        Appending these makes a load safe to repeat. Only the folders that the rows belong to are
-        compared, and by grouping rather than joining, so that copies collapse before the shuffle.
+        One shuffle serves both the comparison and the layout of the files. It cuts a busy folder into
+        buckets by the rows' hashes, so equal rows still meet.
         """
-        stored = self.read()
-        if stored.isEmpty():
-            return rows.distinct()
-        folders = rows.select(*FOLDER_COLUMNS).distinct()
-        days = [row.days for row in folders.select("days").distinct().collect()]
-        stored = stored.where(F.col("days").isin(days)).join(folders, list(FOLDER_COLUMNS), "left_semi")
+        buckets = F.ceil(F.count("*") / _ROWS_PER_BUCKET).alias("buckets")
+        folders, days = materialize_and_measure(rows.groupBy(*FOLDER_COLUMNS).agg(buckets), F.collect_set("days"))
+        stored = self.read().where(F.col("days").isin(days))
         both = rows.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
-        verdicts = both.groupBy(*rows.columns).agg(F.bool_or("stored").alias("stored"))
-        return verdicts.where(~F.col("stored")).drop("stored")
+        bucket = F.pmod(F.xxhash64(*rows.columns), "buckets")
+        both = both.join(folders, list(FOLDER_COLUMNS)).withColumn("bucket", bucket)
+        copies = both.repartition(*FOLDER_COLUMNS, "bucket").groupBy(*rows.columns, "bucket")
+        return copies.agg(F.bool_or("stored").alias("stored")).where("NOT stored").select(*rows.columns)
