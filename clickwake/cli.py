@@ -27,6 +27,7 @@ _PARSERS = {
     date: date.fromisoformat,
     Sequence[str]: lambda text: text.split(","),
     Mapping[str, str]: json.loads,
+    Mapping[str, str] | None: json.loads,
 }
 
 _TABLE_FORMATS = {

@@ -30,9 +30,6 @@ class SharedPath:
         """Whether the operating system serves this path, as opposed to HDFS or an object store."""
         return self._system.getUri().getScheme() == "file"
 
-    def size(self) -> int:
-        return self._system.getFileStatus(self._path).getLen()
-
     def names(self, missing_ok: bool = True) -> list[str]:
         """The sorted names in this folder."""
         if not self.exists():

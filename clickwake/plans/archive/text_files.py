@@ -3,23 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickwake.files import SharedPath
 from clickwake.functions.times import archive_folder
-from clickwake.operators.messages import quarantined, screen_messages, tracker_events
-from clickwake.schemas import FOLDER_COLUMNS, TRACKER_FIELDS
+from clickwake.operators.messages import quarantined, screen_messages
+from clickwake.schemas import ARRIVAL_ORDER, FOLDER_COLUMNS, TRACKER_FIELDS
 from clickwake.scratch import new_folder
 from clickwake.sources.feeds import Feed
 from clickwake.sources.tables import load_table
-from clickwake.sources.text_archive import format_line, parse_lines, read_lines, write_lines
+from clickwake.sources.text_archive import format_line, parse_lines, publish_lines, read_lines, write_lines
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import drain_table
 
 
-def filed_lines(messages: DataFrame) -> DataFrame:
-    """Each event's archive line, in the folder of its server time or, lacking one, of its arrival."""
-    events = tracker_events(messages, optional=["server_time"], fields=TRACKER_FIELDS)
-    filed = events.withColumns(archive_folder(F.coalesce("server_time", "arrived_at")))
-    return filed.select(format_line().alias("line"), *FOLDER_COLUMNS)
+def filed_messages(messages: DataFrame) -> DataFrame:
+    """Each event as an archive ``line``, in the folder of its server time or, lacking one, of its arrival.
+
+    Any other message has its ``reason`` and ``payload`` instead.
+    """
+    screened = screen_messages(messages, optional=["server_time"], fields=TRACKER_FIELDS)
+    is_event = F.col("is_event")
+    content = {"line": F.when(is_event, format_line()), "payload": F.when(~is_event, F.col("payload"))}
+    filed = screened.withColumns(content | archive_folder(F.coalesce("server_time", "arrived_at")))
+    return filed.select(*ARRIVAL_ORDER, "reason", *content, *FOLDER_COLUMNS)
 
 
 def run_archive_landing(
@@ -32,14 +38,20 @@ def run_archive_landing(
 ) -> DataFrame:
     """Append the stream's events to the text archive, by default in ``output/archive``.
 
-    Other messages go to ``output/quarantine``. Spark logs the files of each finished batch in the
-    archive's root and reads only those, so a restart neither loses nor doubles a line.
+    Other messages go to ``output/quarantine``. Each batch is published once, so a restart neither loses
+    nor doubles a line, and the root may also hold stored history and other jobs' lines.
     """
     job = StreamJob(spark, source, output, options)
     root = archive_root or job.path("archive")
-    messages = job.input()
-    job.append("quarantine", quarantined(screen_messages(messages)))
-    job.append("archive", filed_lines(messages), root, file_format="text", partition_by=FOLDER_COLUMNS)
+    SharedPath(spark, root).make_folder()
+    filed = filed_messages(job.input())
+    quarantine = job.table("quarantine", quarantined(filed).schema.toDDL())
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        quarantine.append(quarantined(batch), batch_id)
+        publish_lines(batch.where("reason IS NULL"), root, f"{job.identity}-{batch_id}")
+
+    job.each_batch("archive", filed, land)
     job.run()
     return read_lines(spark, root)
 

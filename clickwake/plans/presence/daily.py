@@ -1,6 +1,6 @@
 """The presence table: one row per member and day online, from the last sighting the throttle accepted."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,6 @@ from clickwake.functions.identities import age_band
 from clickwake.functions.scalars import parse_integer
 from clickwake.operators.hits import on_server_days, typed_hits
 from clickwake.operators.members import with_profile, with_store_distance
-from clickwake.operators.messages import quarantined, screen_messages
 from clickwake.operators.ranking import latest_per_key
 from clickwake.operators.throttle import MEMBER_DAY, THROTTLE_SECONDS, slot_candidates, throttle
 from clickwake.scratch import new_folder
@@ -23,7 +22,7 @@ from clickwake.sources.tables import read_current, table_path
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import drain_table
-from clickwake.streaming.throttle import on_accepted_sightings
+from clickwake.streaming.throttle import on_accepted_sightings, sighting_stream
 
 _ONLINE = 1
 _COLUMNS = schemas.column_names(schemas.PRESENCE)
@@ -61,16 +60,13 @@ def on_presence_rows(
 
     The profile and store tables are read anew for every batch.
     """
-    messages = job.input()
-    screened = screen_messages(messages, "client_ms", optional=["member"])
-    job.append("quarantine", quarantined(screened.where("NOT is_event OR member IS NOT NULL")))
 
     def enrich(accepted: DataFrame, _: int) -> None:
         current_profiles = read_current(job.spark, profiles, schemas.PROFILES)
         current_stores = read_current(job.spark, stores, schemas.STORES)
         handle(presence_rows(accepted, current_profiles, current_stores, radius_km))
 
-    on_accepted_sightings(job, messages, throttle_seconds, enrich)
+    on_accepted_sightings(job, sighting_stream(job, quarantine=True), throttle_seconds, enrich)
 
 
 def run_member_presence(
@@ -82,6 +78,7 @@ def run_member_presence(
     stores: str,
     target: str | None = None,
     jdbc_table: str = "presence_details",
+    jdbc_properties: Mapping[str, str] | None = None,
     throttle_seconds: float = THROTTLE_SECONDS,
     radius_km: float = FENCE_RADIUS_KM,
     options: RunOptions = CATCH_UP,
@@ -89,12 +86,13 @@ def run_member_presence(
     """Keep the presence table up to date from the tracker stream, one transaction per batch.
 
     ``target`` is a folder, by default ``output/presence``, or the JDBC URL of a database that has
-    ``jdbc_table``. Rows it already has stay unless their day and member come up. Unreadable
-    messages, and members' events without a client time, go to ``output/quarantine``.
+    ``jdbc_table``; the user and password go in ``jdbc_properties``. Rows it already has stay unless their
+    day and member come up. Unreadable messages, and members' events without a client time, go to
+    ``output/quarantine``. A sighting shows once its slot and the feed's disorder have passed.
     """
     job = StreamJob(spark, source, output, options)
     if target and target.startswith("jdbc:"):
-        table = JdbcTable(spark, target, jdbc_table, MEMBER_DAY)
+        table = JdbcTable(spark, target, jdbc_table, MEMBER_DAY, jdbc_properties)
     else:
         table = presence_table(spark, target or job.path("presence"))
     on_presence_rows(job, profiles, stores, throttle_seconds, radius_km, table.upsert)

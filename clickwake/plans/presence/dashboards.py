@@ -10,10 +10,10 @@ from clickwake.functions.times import MINUTE
 from clickwake.operators.members import with_profile
 from clickwake.operators.messages import tracker_events
 from clickwake.operators.ranking import top_per_group
-from clickwake.operators.throttle import THROTTLE_SECONDS
+from clickwake.operators.throttle import MEMBER_DAY, THROTTLE_SECONDS
 from clickwake.operators.windows import aggregate_windows
 from clickwake.plans.presence.daily import lookup_paths, on_presence_rows, presence_table
-from clickwake.sinks.batch_table import BatchTable
+from clickwake.scratch import materialize, materialize_and_measure
 from clickwake.sinks.folder_table import FolderTable
 from clickwake.sources.feeds import Feed
 from clickwake.sources.tables import load_table, read_current, table_path
@@ -22,7 +22,7 @@ from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import drain_table
 
 _SUMMARY_GROUP = ("dt", "storeid", "usertyper")
-_SUMMARY = f"{schemas.string_columns(_SUMMARY_GROUP)}, members bigint, in_store bigint, advisors bigint"
+_SUMMARY = f"{schemas.string_columns([*_SUMMARY_GROUP, 'cell'])}, members bigint, in_store bigint, advisors bigint"
 _ONLINE = "storeid string, window_end timestamp, members bigint"
 
 
@@ -48,19 +48,28 @@ def run_store_presence(
 ) -> DataFrame:
     """Keep the presence table in ``output/presence`` and its summary in ``output/summary``.
 
-    After each batch the days that it changed are summarised again, so a replay changes nothing.
+    A batch summarises again only the groups that its members join or leave. The summary is written
+    first, while the groups that they leave can still be looked up, so a replay changes nothing.
     """
     job = StreamJob(spark, source, output, options)
     presence = presence_table(spark, job.path("presence"))
-    summary = FolderTable(spark, job.path("summary"), _SUMMARY, partition_by="dt")
+    summary = FolderTable(spark, job.path("summary"), _SUMMARY, ["dt", "cell"], partition_by="dt")
+    # A store can be null, and a key cannot.
+    cell = F.to_json(F.struct("storeid", "usertyper"))
 
     def update(rows: DataFrame) -> None:
-        days = presence.upsert(rows)
-        summary.replace(store_summary(presence.read(days)), days)
+        rows, days = materialize_and_measure(rows, F.collect_set("dt"))
+        members = rows.select(*MEMBER_DAY)
+        touched = materialize(rows.union(presence.read(days, members)).select("dt", cell.alias("cell")).distinct())
+        others = presence.read(days).join(members, list(MEMBER_DAY), "left_anti").withColumn("cell", cell)
+        others = others.join(touched, ["dt", "cell"], "left_semi").drop("cell")
+        counted = store_summary(rows.unionByName(others)).withColumn("cell", cell)
+        summary.upsert(touched.join(counted, ["dt", "cell"], "left"), removed=F.isnull("members"))
+        presence.upsert(rows)
 
     on_presence_rows(job, profiles, stores, throttle_seconds, radius_km, update)
     job.run()
-    return summary.read()
+    return summary.read().drop("cell")
 
 
 def run_members_online(
@@ -78,8 +87,8 @@ def run_members_online(
     The stream reduces hits to one row per member and window, and only those are looked up.
     """
     job = StreamJob(spark, source, output, options)
-    table = BatchTable(spark, job.path("online"), _ONLINE)
-    events = job.by_arrival(tracker_events(job.input(), "member"))
+    table = job.table("online", _ONLINE)
+    events = tracker_events(job.by_arrival(job.input(), slide_seconds), "member")
     online = aggregate_windows(
         events, "arrived_at", window_seconds, ["userid"], slide_seconds=slide_seconds, hits=F.count("*")
     )

@@ -9,14 +9,13 @@ from clickwake.operators.members import with_profile, with_profile_defaults
 from clickwake.operators.ranking import latest_per_key
 from clickwake.operators.throttle import MEMBER_DAY, THROTTLE_SECONDS
 from clickwake.scratch import materialize
-from clickwake.sinks.batch_table import BatchTable
-from clickwake.sinks.folder_table import FolderTable
+from clickwake.sinks.folder_table import FolderTable, hash_bucket
 from clickwake.sources.feeds import Feed
 from clickwake.sources.tables import read_current, table_path
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import drain_table
-from clickwake.streaming.throttle import on_accepted_sightings
+from clickwake.streaming.throttle import on_accepted_sightings, sighting_stream
 
 # The log is not in time order: of a member's updates, the greatest in these columns decides.
 _PRECEDENCE = ("updated_at", "update_id")
@@ -38,14 +37,14 @@ def run_profile_merge(
     update is remembered, removals included, so an older write that comes late revives no one.
     """
     job = StreamJob(spark, source, output, options)
-    table = FolderTable(spark, job.path("profiles"), schemas.PROFILES, ["userid"])
+    table = FolderTable(spark, job.path("profiles"), schemas.PROFILES, ["userid"], hash_bucket("userid"))
     if not table.exists():
         table.replace(read_current(spark, profiles, schemas.PROFILES))
-    deciding = FolderTable(spark, job.path("deciding_updates"), _DECIDING_UPDATES, ["userid"])
+    deciding = FolderTable(spark, job.path("deciding_updates"), _DECIDING_UPDATES, ["userid"], hash_bucket("userid"))
 
     def merge(updates: DataFrame, _: int) -> DataFrame:
         rank = F.struct(*_PRECEDENCE)
-        standing = deciding.read().select("userid", rank.alias("standing"))
+        standing = deciding.read(keys=updates.select("userid")).select("userid", rank.alias("standing"))
         offered = latest_per_key(updates, ["userid"], _PRECEDENCE).join(standing, "userid", "left")
         newer = materialize(offered.where(F.col("standing").isNull() | (rank > F.col("standing"))))
         table.upsert(newer, removed=F.col("removed"))
@@ -67,7 +66,7 @@ def with_profile_on_arrival(sightings: DataFrame, profiles: DataFrame, updates:
         "update_id",
         F.struct((~F.col("removed")).alias("has_profile"), *_LOOKED_UP).alias("updated"),
     )
-    updates = latest_per_key(updates, ["userid", "micros"], ["update_id"]).join(sightings, "userid", "left_semi")
+    updates = latest_per_key(updates.join(sightings, "userid", "left_semi"), ["userid", "micros"], ["update_id"])
     matched = asof_join(sightings.withColumn("micros", F.unix_micros("arrived_at")), updates, ["userid"], "micros")
 
     in_force = {
@@ -93,7 +92,7 @@ def run_live_profiles(
     The log of ``updates`` is read anew for every batch, so changes need no restart.
     """
     job = StreamJob(spark, source, output, options)
-    table = BatchTable(spark, job.path("sightings"), _ENRICHED)
+    table = job.table("sightings", _ENRICHED)
 
     def enrich(accepted: DataFrame, batch_id: int) -> None:
         enriched = with_profile_on_arrival(
@@ -103,7 +102,7 @@ def run_live_profiles(
         )
         table.append(enriched, batch_id)
 
-    on_accepted_sightings(job, job.input(), throttle_seconds, enrich)
+    on_accepted_sightings(job, sighting_stream(job), throttle_seconds, enrich)
     job.run()
     return table.read()
 

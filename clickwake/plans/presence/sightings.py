@@ -8,13 +8,12 @@ from clickwake.functions.times import DAY, micros_between, utc_date_text
 from clickwake.operators.messages import tracker_events
 from clickwake.operators.throttle import MEMBER_DAY, THROTTLE_SECONDS
 from clickwake.operators.windows import duration
-from clickwake.sinks.batch_table import BatchTable
 from clickwake.sinks.folder_table import FolderTable
 from clickwake.sources.feeds import Feed
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import drain_table
-from clickwake.streaming.throttle import on_accepted_sightings
+from clickwake.streaming.throttle import on_accepted_sightings, sighting_stream
 
 _ACCEPTED = "dt string, userid string, slot_end timestamp, fronttime bigint, partition_id bigint, msg_offset bigint"
 _LAST_SEEN = "dt string, userid string, last_seen bigint, written_at timestamp, heard_at timestamp"
@@ -30,12 +29,12 @@ def run_member_throttle(
 ) -> DataFrame:
     """Append each sighting that the throttle accepts to ``output/accepted``."""
     job = StreamJob(spark, source, output, options)
-    table = BatchTable(spark, job.path("accepted"), _ACCEPTED)
+    table = job.table("accepted", _ACCEPTED)
 
     def store(accepted: DataFrame, batch_id: int) -> None:
         table.append(accepted.withColumnRenamed("client_ms", "fronttime"), batch_id)
 
-    on_accepted_sightings(job, job.input(), throttle_seconds, store)
+    on_accepted_sightings(job, sighting_stream(job), throttle_seconds, store)
     job.run()
     return table.read()
 
@@ -79,9 +78,9 @@ def run_last_seen(
     """
     job = StreamJob(spark, source, output, options)
     table = FolderTable(spark, job.path("last_seen"), _LAST_SEEN, MEMBER_DAY, partition_by="dt")
-    sightings = tracker_events(job.input(), "member", "client_ms")
-    times = last_seen_times(job.by_arrival(sightings, extra_slack_seconds=lifetime_seconds))
-    job.each_batch("last_seen", times, lambda changed, _: table.upsert(changed), output_mode="update")
+    messages = job.by_arrival(job.input(), DAY, extra_slack_seconds=lifetime_seconds)
+    times = last_seen_times(tracker_events(messages, "member", "client_ms"))
+    job.each_batch("last_seen", times, lambda changed, _: table.upsert(changed), updates=True)
     job.run()
     return with_expiry(table.read(), lifetime_seconds)
 

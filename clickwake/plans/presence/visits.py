@@ -13,8 +13,7 @@ from clickwake.operators.running import in_ordered_chunks, last, total, with_pre
 from clickwake.plans.presence.daily import lookup_paths
 from clickwake.schemas import ARRIVAL_ORDER
 from clickwake.scratch import materialize
-from clickwake.sinks.batch_table import BatchTable
-from clickwake.sinks.folder_table import FolderTable
+from clickwake.sinks.folder_table import FolderTable, hash_bucket
 from clickwake.sources.feeds import Feed
 from clickwake.sources.tables import read_current
 from clickwake.streaming.job import StreamJob
@@ -23,6 +22,8 @@ from clickwake.streaming.replay import drain_table
 
 _VISITS = "userid string, visit_no int, storeid string, entered_at timestamp, last_inside_at timestamp, hits bigint"
 _LATEST_VISITS = f"{_VISITS}, is_open boolean"
+_OPEN = "open"
+_MOMENT_SECONDS = 0.001
 
 
 def fence_events(located: DataFrame, profiles: DataFrame, stores: DataFrame, radius_km: float) -> DataFrame:
@@ -85,33 +86,39 @@ def run_store_visits(
     """Append each visit to ``output/visits`` once the member has left or has paused for too long.
 
     Events wait in Spark's state store, where redeliveries merge, until none can come before them.
-    Each member's latest visit is carried in ``output/latest_visits``; draining closes the open ones.
+    ``output/latest_visits`` carries the open visits, which draining closes, apart from each member's
+    last closed one. Of those, a batch merges only its own members' rows.
     """
     job = StreamJob(spark, source, output, options)
-    table = BatchTable(spark, job.path("visits"), _VISITS)
-    state = FolderTable(spark, job.path("latest_visits"), _LATEST_VISITS, ["userid"])
-    # The extra millisecond keeps the newest moment open for further events of the same time.
-    located = job.by_arrival(tracker_events(job.input(), "member", "position"), extra_slack_seconds=0.001)
+    table = job.table("visits", _VISITS)
+    apart = f"if(is_open, '{_OPEN}', {hash_bucket('userid')})"
+    state = FolderTable(spark, job.path("latest_visits"), _LATEST_VISITS, ["userid", "is_open"], apart)
+    # The extra moment keeps the newest time open for further events.
+    messages = job.by_arrival(job.input(), 0, extra_slack_seconds=_MOMENT_SECONDS)
+    located = tracker_events(messages, "member", "position")
     settled = located.groupBy("userid", "position", *ARRIVAL_ORDER).count()
 
     def step(batch: DataFrame, batch_id: int) -> DataFrame:
         lookups = read_current(spark, profiles, schemas.PROFILES), read_current(spark, stores, schemas.STORES)
         events = materialize(fence_events(batch, *lookups, radius_km))
-        stored = state.read()
-        returning = stored.where("NOT is_open").join(events.select("userid").distinct(), "userid", "left_semi")
-        visits = materialize(extend_visits(events, stored.where("is_open").union(returning), max_pause_seconds))
+        ongoing = state.read([_OPEN])
+        closed = state.read(set(state.partitions()) - {_OPEN}, keys=events.select("userid"))
+        returning = closed.join(ongoing, "userid", "left_anti")
+        visits = materialize(extend_visits(events, ongoing.unionByName(returning), max_pause_seconds))
 
         now = batch.agg(F.max("arrived_at")).scalar()
         is_open = ~F.col("has_left") & ~more_than_apart("last_inside_at", now, max_pause_seconds)
         latest = materialize(latest_per_key(visits, ["userid"], ["visit_no"]).withColumn("is_open", is_open))
         ended = visits.where("NOT was_closed").join(latest.where("is_open"), ["userid", "visit_no"], "left_anti")
         table.append(ended, batch_id)
-        return latest
+        just_closed = latest.where("NOT is_open").join(ongoing, "userid", "left_semi")
+        released = just_closed.withColumns({"is_open": F.lit(True), "released": F.lit(True)})
+        return latest.withColumn("released", F.lit(False)).unionByName(released)
 
-    job.each_batch_with_state("visits", settled, state, step)
+    job.each_batch_with_state("visits", settled, state, step, removed=F.col("released"))
     job.run()
     if options.mode == Mode.DRAIN:
-        table.append(state.read().where("is_open"), state.last_batch() + 1)
+        table.append(state.read([_OPEN]), state.last_batch() + 1)
     return table.read()
 
 

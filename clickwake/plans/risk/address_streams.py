@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.functions.times import MINUTE
-from clickwake.operators.messages import quarantined, screen_messages, tracker_events
+from clickwake.operators.messages import tracker_events
 from clickwake.operators.windows import aggregate_windows, duration
 from clickwake.sources.feeds import Feed
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import drain_table
+from clickwake.streaming.screening import screened_input
 
 
 def ip_hits(events: DataFrame, window_seconds: float = MINUTE) -> DataFrame:
@@ -62,9 +63,7 @@ def run_ip_traffic(
     Messages that are not events or have no valid server time go to ``output/quarantine``.
     """
     job = StreamJob(spark, source, output, options)
-    messages = job.input()
-    job.append("quarantine", quarantined(screen_messages(messages, "server_time")))
-    events = job.by_arrival(tracker_events(messages, "server_time", fields=["ip"]))
+    events = job.by_arrival(screened_input(job, "server_time", fields=["ip"]), window_seconds).where("reason IS NULL")
     return job.run_to_table("ip_traffic", ip_hits(events, window_seconds))
 
 
@@ -78,7 +77,7 @@ def run_busiest_ip(
 ) -> DataFrame:
     """Append each window's busiest address to ``output/busiest_ip`` when the window closes."""
     job = StreamJob(spark, source, output, options)
-    events = job.by_arrival(tracker_events(job.input(), "server_time", fields=["ip"]))
+    events = tracker_events(job.by_arrival(job.input(), window_seconds), "server_time", fields=["ip"])
     return job.run_to_table("busiest_ip", busiest_ips(events, window_seconds))
 
 
@@ -87,7 +86,7 @@ def run_attack_episodes(
 ) -> DataFrame:
     """Append one alert to ``output/alerts`` for each run of minutes that an address spends at the limit."""
     job = StreamJob(spark, source, output, options)
-    events = job.by_arrival(tracker_events(job.input(), "address"))
+    events = tracker_events(job.by_arrival(job.input(), MINUTE), "address")
     return job.run_to_table("alerts", attack_episodes(events, rate_limit))
 
 

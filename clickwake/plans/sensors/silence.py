@@ -51,7 +51,7 @@ def run_sensor_silence(
     rooms = FolderTable(spark, job.path("rooms"), _ROOMS, ["room"])
 
     # No silence fits in a window narrower than the limit, so its first and last times stand for it.
-    readings = job.by_arrival(sensor_readings(job.input()))
+    readings = sensor_readings(job.by_arrival(job.input(), limit_seconds / 2))
     span = {"first_at": F.min("arrived_at"), "last_at": F.max("arrived_at")}
     spans = aggregate_windows(readings, "arrived_at", limit_seconds / 2, ["room"], **span)
 

@@ -7,6 +7,7 @@ from clickwake.functions.times import MINUTE, window_number
 from clickwake.operators.readings import decode_readings, rejected_lines, sensor_readings
 from clickwake.operators.running import with_median
 from clickwake.operators.windows import aggregate_windows
+from clickwake.scratch import materialize
 from clickwake.sources.feeds import Feed
 from clickwake.sources.tables import load_table
 from clickwake.streaming.job import StreamJob
@@ -62,14 +63,19 @@ def filled_averages(readings: DataFrame, max_gap: int = 6, window_seconds: int =
 
 
 def with_spike_flag(readings: DataFrame, min_readings: int = 5, max_deviation: float = 10) -> DataFrame:
-    """Add the ``median`` of each room and minute, and ``is_spike`` for readings too far from it.
+    """Add ``is_spike`` for readings too far from the ``median`` of their room and minute.
 
-    A minute with fewer than ``min_readings`` has no spikes.
+    A minute with fewer than ``min_readings`` has no spikes, and nor has one whose readings all lie
+    within ``max_deviation`` of each other. Only the few others are sorted; elsewhere the median is null.
     """
+    keys = ["room", "minute"]
     by_minute = readings.withColumn("minute", window_number("arrived_at", MINUTE))
-    judged = with_median(by_minute, ["room", "minute"], "temperature", row_id="line_id")
-    is_far = F.abs(F.col("temperature") - F.col("median")) > max_deviation
-    return judged.withColumn("is_spike", (F.col("group_size") >= min_readings) & is_far)
+    can_hold_spike = (F.count("*") >= min_readings) & (F.max("temperature") - F.min("temperature") > max_deviation)
+    suspects = materialize(by_minute.groupBy(*keys).agg(can_hold_spike.alias("suspect")).where("suspect").select(*keys))
+    judged = with_median(materialize(by_minute.join(suspects, keys, "left_semi")), keys, "temperature", "line_id")
+    judged = judged.withColumn("is_spike", F.abs(F.col("temperature") - F.col("median")) > max_deviation)
+    calm = by_minute.join(suspects, keys, "left_anti").withColumn("is_spike", F.lit(False))
+    return judged.drop("group_size").unionByName(calm, allowMissingColumns=True)
 
 
 def despiked_averages(flagged: DataFrame, window_seconds: float = WINDOW_SECONDS) -> DataFrame:
@@ -100,7 +106,8 @@ def run_sensor_average(
     job = StreamJob(spark, source, output, options)
     lines = job.input()
     job.append("quarantine", rejected_lines(lines))
-    return job.run_to_table("averages", room_averages(job.by_arrival(sensor_readings(lines)), window_seconds))
+    readings = sensor_readings(job.by_arrival(lines, window_seconds))
+    return job.run_to_table("averages", room_averages(readings, window_seconds))
 
 
 def run_sensor_statistics(
@@ -114,7 +121,7 @@ def run_sensor_statistics(
 ) -> DataFrame:
     """Append each room's temperature range, mean and spread per sliding window to ``output/statistics``."""
     job = StreamJob(spark, source, output, options)
-    readings = job.by_arrival(sensor_readings(job.input()))
+    readings = sensor_readings(job.by_arrival(job.input(), slide_seconds))
     return job.run_to_table("statistics", room_statistics(readings, window_seconds, slide_seconds))
 
 

@@ -1,17 +1,22 @@
 """Jobs that stand between the raw topic and its consumers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwake.functions.times import more_than_apart
 from clickwake.operators.messages import quarantined, screen_messages
-from clickwake.operators.windows import with_window_pairs
-from clickwake.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS
+from clickwake.operators.windows import duration
+from clickwake.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS, MESSAGES
+from clickwake.scratch import materialize
+from clickwake.sinks.folder_table import FolderTable
 from clickwake.sources.feeds import Feed
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import drain_table
 
+_SPAN_SECONDS = 20
+_SEEN = "digest binary, period bigint, last_at timestamp"
+
 
 def run_quarantine(spark: SparkSession, source: Feed, output: str, *, options: RunOptions = CATCH_UP) -> DataFrame:
     """Sort messages into ``output/clean`` and, with the reason, ``output/quarantine``.
@@ -20,26 +25,35 @@ def run_quarantine(spark: SparkSession, source: Feed, output: str, *, options: R
     """
     job = StreamJob(spark, source, output, options)
     screened = screen_messages(job.input(), "client_ms", "app", "server_time")
-    job.append("clean", screened.where("reason IS NULL").select(*MESSAGE_COLUMNS))
-    return job.run_to_table("quarantine", quarantined(screened))
+    clean, quarantine = job.table("clean", MESSAGES), job.table("quarantine", quarantined(screened).schema.toDDL())
 
+    def sort(batch: DataFrame, batch_id: int) -> None:
+        clean.append(batch.where("reason IS NULL"), batch_id)
+        quarantine.append(quarantined(batch), batch_id)
 
-def without_resends(messages: DataFrame, horizon_seconds: float = 600) -> DataFrame:
-    """Drop null payloads, and payloads that had already arrived within the horizon.
+    job.each_batch("screened", screened.select(*MESSAGE_COLUMNS, "reason"), sort)
+    job.run()
+    return quarantine.read()
 
-    Time is cut into windows as wide as the horizon. Only a payload's first copy in a window can be
-    new, and it is new unless the last copy of the previous window is too close. On a stream, a
-    message is therefore released when its window closes, and forgotten one window later.
-    """
+
+def payload_spans(messages: DataFrame, span_seconds: float) -> DataFrame:
+    """Per payload and short window: the first message, its ``digest``, and the ``last_at`` of any copy."""
     # Payloads are long and all begin alike, which makes them slow keys. A SHA-256 digest stands in.
     copies = messages.where("payload IS NOT NULL").withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    copies = with_window_pairs(copies, "arrived_at", horizon_seconds)
-    windows = copies.groupBy("digest", "window").agg(
-        F.min(F.when(F.col("is_current"), F.struct(*ARRIVAL_ORDER, "payload"))).alias("first"),
-        F.max(F.when(~F.col("is_current"), F.col("arrived_at"))).alias("seen_at"),
-    )
-    is_new = F.col("seen_at").isNull() | more_than_apart("seen_at", "first.arrived_at", horizon_seconds)
-    return windows.where(is_new).select("first.*").select(*MESSAGE_COLUMNS)
+    spans = copies.groupBy("digest", F.window("arrived_at", duration(span_seconds)))
+    first = F.min(F.struct(*ARRIVAL_ORDER, "payload"))
+    return spans.agg(first.alias("first"), F.max("arrived_at").alias("last_at")).select("digest", "first.*", "last_at")
+
+
+def without_resends(spans: DataFrame, seen: DataFrame, horizon_seconds: float) -> DataFrame:
+    """The :func:`payload_spans` that no other, nor a ``last_at`` that was ``seen`` before, precedes within the horizon.
+
+    Only digests and times are put in order. The few resends are then taken out of the messages.
+    """
+    times = spans.select("digest", "last_at", "arrived_at").unionByName(seen, allowMissingColumns=True)
+    before = F.lag("last_at").over(Window.partitionBy("digest").orderBy("last_at"))
+    resends = times.withColumn("before", before).where(~more_than_apart("before", "arrived_at", horizon_seconds))
+    return spans.join(materialize(resends.select("digest", "arrived_at")), ["digest", "arrived_at"], "left_anti")
 
 
 def run_drop_resends(
@@ -50,9 +64,26 @@ def run_drop_resends(
     horizon_seconds: float = 600,
     options: RunOptions = CATCH_UP,
 ) -> DataFrame:
-    """Append the messages that are neither redelivered nor resent to ``output/messages``."""
+    """Append the messages that are neither null, redelivered nor resent to ``output/messages``.
+
+    A message is released within 20 seconds of the watermark passing it. After that, only its payload's
+    digest and last arrival are kept, in ``output/seen``, for one to two horizons.
+    """
     job = StreamJob(spark, source, output, options)
-    return job.run_to_table("messages", without_resends(job.by_arrival(job.input()), horizon_seconds))
+    table = job.table("messages", MESSAGES)
+    state = FolderTable(spark, job.path("seen"), _SEEN, ["digest", "period"], partition_by="period")
+    span_seconds, horizon_ms = min(_SPAN_SECONDS, horizon_seconds), round(horizon_seconds * 1000)
+
+    def step(spans: DataFrame, batch_id: int) -> DataFrame:
+        table.append(without_resends(spans, state.read(keys=spans.select("digest")), horizon_seconds), batch_id)
+        period = F.floor(F.unix_millis("last_at") / horizon_ms).alias("period")
+        return spans.groupBy("digest", period).agg(F.max("last_at").alias("last_at"))
+
+    spans = payload_spans(job.by_arrival(job.input(), span_seconds), span_seconds)
+    job.each_batch_with_state("spans", spans, state, step)
+    job.expire(state, lambda period: (int(period) + 2) * horizon_ms + round(span_seconds * 1000))
+    job.run()
+    return table.read()
 
 
 def tracker_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

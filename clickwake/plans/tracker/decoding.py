@@ -1,5 +1,7 @@
 """Typed views of the raw tracker topic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,14 +9,15 @@ from clickwake.functions.identities import PLATFORMS
 from clickwake.functions.scalars import parse_integer
 from clickwake.functions.times import parse_server_time
 from clickwake.operators.messages import decode_messages, tracker_events
-from clickwake.schemas import MESSAGE_ID, TRACKER_FIELDS
+from clickwake.schemas import DECODED_MESSAGES, MESSAGE_ID, TRACKER_FIELDS
 from clickwake.sources.feeds import Feed
 from clickwake.sources.tables import load_messages
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import drain_table
 
-_VIEW_FIELDS = ("platformid", "search", "coordinate", "devicetype", "platform", "userid", "ip", "servertime")
+VIEW_FIELDS = "appid platformid search coordinate devicetype platform userid ip servertime fronttime guid".split()
+
 _CLIENT_FIELDS = ("ip", "nettype", "devicetype", "coordinate", "platform")
 
 
@@ -24,11 +27,11 @@ def decoded_events(messages: DataFrame) -> DataFrame:
     return events.withColumn("fronttime", parse_integer(F.col("fronttime"), default=0))
 
 
-def valid_events(messages: DataFrame) -> DataFrame:
-    """The events that have an app and a client time, with those two typed and nine more fields."""
-    events = tracker_events(messages, "app", "client_ms", fields=[*_VIEW_FIELDS, "guid"])
-    client_time = F.timestamp_millis("client_ms").alias("fronttime")
-    return events.select(F.col("app").alias("appid"), *_VIEW_FIELDS, client_time, "guid")
+def valid_events(messages: DataFrame, fields: Sequence[str] = VIEW_FIELDS) -> DataFrame:
+    """The events that have an app and a client time: those two typed, some ``fields`` and ``arrived_at``."""
+    events = tracker_events(messages, "app", "client_ms", fields=fields)
+    typed = events.withColumns({"appid": F.col("app"), "fronttime": F.timestamp_millis("client_ms")})
+    return typed.select(*dict.fromkeys([*fields, "appid", "fronttime"]), "arrived_at")
 
 
 def platform_events(messages: DataFrame, platform: int) -> DataFrame:
@@ -45,7 +48,9 @@ def run_decode_topic(spark: SparkSession, source: Feed, output: str, *, options:
     ``schemas.DECODED_MESSAGES``, parse nothing and read only the columns that they need.
     """
     job = StreamJob(spark, source, output, options)
-    return job.run_to_table("decoded", decode_messages(job.input(), TRACKER_FIELDS))
+    job.copy("decoded", decode_messages(job.input(), TRACKER_FIELDS))
+    job.run()
+    return spark.read.schema(DECODED_MESSAGES).parquet(job.path("decoded"))
 
 
 def run_platform_events(
@@ -68,7 +73,7 @@ def decode_tracker_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_tracker_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed view of the events that can be placed in client time."""
-    return valid_events(load_messages(spark, data_dir))
+    return valid_events(load_messages(spark, data_dir)).drop("arrived_at")
 
 
 def stream_platform_events(spark: SparkSession, data_dir: str) -> DataFrame:

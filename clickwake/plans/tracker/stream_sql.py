@@ -1,20 +1,22 @@
-"""Ad hoc SQL over the decoded tracker stream."""
+"""Ad hoc SQL over the decoded tracker stream, by arrival or by client time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickwake.functions.times import MINUTE, more_than_apart
 from clickwake.operators.messages import tracker_events
+from clickwake.operators.statements import chain_statements, columns_named
+from clickwake.plans.tracker.decoding import VIEW_FIELDS, valid_events
+from clickwake.plans.traffic.apps import MAX_AHEAD_SECONDS
 from clickwake.schemas import TRACKER_FIELDS
 from clickwake.sources.feeds import Feed
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import drain_table
 
-EVENTS_TABLE = "tracker_stream"
-
 NETWORK_MIX_STATEMENTS = {
-    "connections": f"SELECT ip, nettype, platform, arrived_at FROM {EVENTS_TABLE}",
+    "connections": "SELECT ip, nettype, platform, arrived_at FROM tracker_stream",
     "network_mix": """
         SELECT platform, nettype, window.end AS window_end, count(*) AS hits, count(ip) AS cip
         FROM connections
@@ -22,38 +24,63 @@ NETWORK_MIX_STATEMENTS = {
     """,
 }
 
+APP_ADDRESS_STATEMENTS = {
+    "app_hits": "SELECT appid, ip, fronttime FROM valid_events",
+    "app_windows": """
+        SELECT appid, window.end AS window_end, count(*) AS hits, count(ip) AS cip
+        FROM app_hits
+        GROUP BY appid, window(fronttime, '30 seconds')
+    """,
+}
 
-def chain_statements(events: DataFrame, statements: Mapping[str, str]) -> DataFrame:
-    """The result of the last statement. Each can read ``tracker_stream`` and earlier results by name.
 
-    The names are local to the chain, so they never clash with the session's own views.
+def run_stream_sql(
+    spark: SparkSession,
+    source: Feed,
+    output: str,
+    *,
+    statements: Mapping[str, str],
+    window_seconds: float = MINUTE,
+    options: RunOptions = CATCH_UP,
+) -> DataFrame:
+    """Run chained SQL statements over the events and append the last result to ``output/result``.
+
+    ``tracker_stream`` has the tracker's fields as text, and ``arrived_at``, by whose windows a statement
+    may aggregate. Only the fields that the statements name are decoded. ``window_seconds`` tells how
+    often their windows end, for pacing the live clock and for recognising late rows.
     """
-    if not statements:
-        raise ValueError("at least one statement is needed")
-    steps = ", ".join(f"`{name}` AS (\n{text.strip().rstrip(';')}\n)" for name, text in statements.items())
-    chain = f"{steps} SELECT * FROM `{list(statements)[-1]}`".replace("{", "{{").replace("}", "}}")
-    return events.sparkSession.sql(f"WITH {EVENTS_TABLE} AS (SELECT * FROM {{events}}), {chain}", events=events)
+    job = StreamJob(spark, source, output, options)
+    fields = columns_named(statements, TRACKER_FIELDS)
+    events = tracker_events(job.by_arrival(job.input(), window_seconds), fields=fields).select(*fields, "arrived_at")
+    return job.run_to_table("result", chain_statements("tracker_stream", events, statements))
 
 
-def run_stream_sql(
+def run_event_time_sql(
     spark: SparkSession,
     source: Feed,
     output: str,
     *,
     statements: Mapping[str, str],
-    fields: Sequence[str] = TRACKER_FIELDS,
+    slack_seconds: float = 0,
     options: RunOptions = CATCH_UP,
 ) -> DataFrame:
-    """Run chained SQL statements over the events and append the last result to ``output/result``.
+    """Run chained SQL statements over the valid events and append the last result to ``output/result``.
 
-    ``tracker_stream`` has the tracker ``fields`` as text, and ``arrived_at``, by whose windows a
-    statement may aggregate. Naming fewer fields makes decoding cheaper.
+    ``valid_events`` has the events with an app and a client time, in eleven columns. A window of its
+    ``fronttime`` closes when a plausible client time is ``slack_seconds`` past its end.
     """
     job = StreamJob(spark, source, output, options)
-    events = tracker_events(job.input(), fields=fields).select(*fields, "arrived_at")
-    return job.run_to_table("result", chain_statements(job.by_arrival(events), statements))
+    events = valid_events(job.input(), columns_named(statements, VIEW_FIELDS))
+    is_plausible = ~more_than_apart("arrived_at", "fronttime", MAX_AHEAD_SECONDS)
+    events = job.by_event_time(events, "fronttime", slack_seconds, is_plausible).drop("arrived_at")
+    return job.run_to_table("result", chain_statements("valid_events", events, statements))
 
 
 def sql_over_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits per platform, network type and minute, from two chained SQL statements on the stream."""
     return drain_table(run_stream_sql, spark, data_dir, "tracker_messages", statements=NETWORK_MIX_STATEMENTS)
+
+
+def sql_over_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's hits, and those with an address, per 30 seconds of client time, from two chained statements."""
+    return drain_table(run_event_time_sql, spark, data_dir, "tracker_messages", statements=APP_ADDRESS_STATEMENTS)

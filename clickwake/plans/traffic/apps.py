@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickwake import schemas
 from clickwake.functions.times import DAY, HOUR, MINUTE, more_than_apart, window_end
 from clickwake.operators.hits import typed_hits
-from clickwake.operators.messages import quarantined, screen_messages, tracker_events
+from clickwake.operators.messages import tracker_events
 from clickwake.operators.windows import aggregate_windows
 from clickwake.scratch import new_folder
 from clickwake.sinks.folder_table import FolderTable
@@ -17,6 +17,7 @@ from clickwake.sources.tables import read_current, table_path
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import drain_table
+from clickwake.streaming.screening import screened_input
 
 WINDOW_SECONDS = 30
 MAX_AHEAD_SECONDS = 20
@@ -60,9 +61,8 @@ def run_app_traffic(
     are not events, or lack an app or a client time, go to ``output/quarantine``.
     """
     job = StreamJob(spark, source, output, options)
-    messages = job.input()
-    job.append("quarantine", quarantined(screen_messages(messages, "client_ms", "app")))
-    events = job.by_event_time(timed_events(messages), "client_time", slack_seconds, is_plausible())
+    events = client_timed(screened_input(job, "client_ms", "app").where("reason IS NULL"))
+    events = job.by_event_time(events, "client_time", slack_seconds, is_plausible())
     return job.run_to_table("app_traffic", app_hits(events, window_seconds))
 
 

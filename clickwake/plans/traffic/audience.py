@@ -68,9 +68,9 @@ def run_app_visitors(
     The state is two sketches per app and window, however large the crowd.
     """
     job = StreamJob(spark, source, output, options)
-    events = tracker_events(job.input(), "app", optional=["address", "device"])
+    events = tracker_events(job.by_arrival(job.input(), window_seconds), "app", optional=["address", "device"])
     visitors = aggregate_windows(
-        job.by_arrival(events.withColumn("appid", F.col("app"))),
+        events.withColumn("appid", F.col("app")),
         "arrived_at",
         window_seconds,
         ["appid"],

@@ -11,13 +11,13 @@ from clickwake.operators.copies import expand_copies
 from clickwake.operators.running import greatest, in_ordered_chunks, with_preceding
 from clickwake.plans.traffic.apps import MAX_AHEAD_SECONDS, WINDOW_SECONDS, app_hits, is_plausible, timed_events
 from clickwake.schemas import ARRIVAL_ORDER, MESSAGE_ID
-from clickwake.scratch import new_folder
+from clickwake.scratch import materialize, new_folder
 from clickwake.sinks.batch_table import BatchTable
 from clickwake.sinks.folder_table import FolderTable
 from clickwake.sinks.reports import report
 from clickwake.sources.feeds import Feed, TableFeed
-from clickwake.sources.tables import load_messages, read_current, read_messages, table_path
-from clickwake.streaming.job import StreamJob
+from clickwake.sources.tables import load_messages, read_current, table_path
+from clickwake.streaming.job import StreamJob, computed_once
 from clickwake.streaming.options import CATCH_UP, RunOptions
 from clickwake.streaming.replay import deliver_in_order
 
@@ -44,8 +44,9 @@ def run_bounded_lateness(
     :func:`dropped_events` tells exactly what was lost.
     """
     job = StreamJob(spark, source, output, options)
-    events = timed_events(job.input()).where(is_plausible(max_ahead_seconds)).select("appid", "client_time")
-    offered = BatchTable(spark, job.path("offered"), _WINDOW_HITS)
+    events = timed_events(job.input()).where(is_plausible(max_ahead_seconds))
+    events = computed_once(events.select("appid", "client_time"))
+    offered = job.table("offered", _WINDOW_HITS)
 
     def tally(batch: DataFrame, batch_id: int) -> None:
         offered.append(app_hits(batch, window_seconds), batch_id)
@@ -58,7 +59,7 @@ def run_bounded_lateness(
 def dropped_events(spark: SparkSession, output: str) -> DataFrame:
     """How many events :func:`run_bounded_lateness` has ``dropped``, per app and closed window."""
     offered = BatchTable(spark, f"{output}/offered", _WINDOW_HITS).read()
-    emitted = spark.read.schema(_WINDOW_HITS).parquet(f"{output}/app_traffic")
+    emitted = BatchTable(spark, f"{output}/app_traffic", _WINDOW_HITS).read()
     closed = offered.where(F.col("window_end") <= emitted.agg(F.max("window_end")).scalar())
     balance = closed.union(emitted.withColumn("hits", -F.col("hits")))
     return balance.groupBy("appid", "window_end").agg(F.sum("hits").alias("dropped")).where("dropped > 0")
@@ -85,8 +86,10 @@ def run_late_message_audit(
 
     A message that was delivered several times is stored once, with its number of ``copies``.
     """
-    payloads = read_current(spark, messages, schemas.MESSAGES).dropDuplicates(list(MESSAGE_ID))
-    late = event_lateness(read_messages(spark, messages), window_seconds).where("late_ms >= 0")
+    recorded = read_current(spark, messages, schemas.MESSAGES)
+    # Once it is stored, Spark knows how few events are late, and picks their payloads without a shuffle.
+    late = materialize(event_lateness(recorded, window_seconds).where("late_ms >= 0"))
+    payloads = recorded.join(late, list(MESSAGE_ID), "left_semi").dropDuplicates(list(MESSAGE_ID))
     table = FolderTable(spark, output, _LATE_MESSAGES)
     table.replace(payloads.join(late, list(MESSAGE_ID)))
     return table.read()

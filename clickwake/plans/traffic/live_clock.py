@@ -11,20 +11,17 @@ from clickwake.sources.feeds import Feed, TableFeed
 from clickwake.streaming.options import Clock, Mode, RunOptions
 
 
-def count_until_idle(
-    spark: SparkSession, messages: Feed, lines: Feed, output: str, window_seconds: float = 1
-) -> DataFrame:
+def count_until_idle(spark: SparkSession, messages: Feed, lines: Feed, output: str) -> DataFrame:
     """Run the three counts live until their feeds are idle and the clock has closed every window.
 
     Returns one row per ``counter`` ('ip', 'token' or 'word'), ``item`` and window, with its
     ``total``. Nothing is drained, so the same ``output`` can be used again when there is more.
     """
-    options = RunOptions(Mode.LIVE, Clock.LIVE, interval_seconds=window_seconds / 2, stop_when_idle=True)
-    settings = {"window_seconds": window_seconds, "options": options}
+    options = RunOptions(Mode.LIVE, Clock.LIVE, interval_seconds=1, stop_when_idle=True)
     with ThreadPoolExecutor() as jobs:
-        ips = jobs.submit(run_ip_traffic, spark, messages, f"{output}/ips", **settings)
-        tokens = jobs.submit(run_token_rate, spark, messages, f"{output}/tokens", **settings)
-        words = jobs.submit(run_word_count, spark, lines, f"{output}/words", **settings)
+        ips = jobs.submit(run_ip_traffic, spark, messages, f"{output}/ips", options=options)
+        tokens = jobs.submit(run_token_rate, spark, messages, f"{output}/tokens", options=options)
+        words = jobs.submit(run_word_count, spark, lines, f"{output}/words", options=options)
     return (
         ips.result()
         .selectExpr("'ip' AS counter", "ip AS item", "window_end", "cip AS total")
@@ -34,6 +31,9 @@ def count_until_idle(
 
 
 def live_clock_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Address, token and word counts per second of the machine's clock, closed while the feeds are idle."""
+    """Addresses per minute, tokens per second and words per five seconds of the machine's clock.
+
+    The windows close while the feeds are idle, so this takes until the minute is over.
+    """
     messages, lines = TableFeed.of(data_dir, "tracker_messages"), TableFeed.of(data_dir, "text_lines")
     return count_until_idle(spark, messages, lines, new_folder(spark, "live_clock"))

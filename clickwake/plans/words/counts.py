@@ -8,7 +8,6 @@ from clickwake.functions.times import MINUTE
 from clickwake.operators.projection import with_columns_once
 from clickwake.operators.ranking import top_per_group
 from clickwake.operators.windows import aggregate_windows, with_window_pairs
-from clickwake.sinks.batch_table import BatchTable
 from clickwake.sources.feeds import Feed
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP, RunOptions
@@ -50,7 +49,7 @@ def run_word_count(
 ) -> DataFrame:
     """Append the word counts of each window of a line feed to ``output/word_counts``."""
     job = StreamJob(spark, source, output, options)
-    return job.run_to_table("word_counts", word_counts(job.by_arrival(job.input()), window_seconds))
+    return job.run_to_table("word_counts", word_counts(job.by_arrival(job.input(), window_seconds), window_seconds))
 
 
 def run_token_rate(
@@ -67,8 +66,8 @@ def run_token_rate(
     The unchanged copies go to ``raw_output``, by default ``output/raw``.
     """
     job = StreamJob(spark, source, output, options)
-    job.append("raw", source.stream(spark), raw_output)
-    return job.run_to_table("token_rate", token_rates(job.by_arrival(job.input()), window_seconds))
+    job.copy("raw", source.stream(spark), raw_output)
+    return job.run_to_table("token_rate", token_rates(job.by_arrival(job.input(), window_seconds), window_seconds))
 
 
 def run_trending_words(
@@ -82,13 +81,13 @@ def run_trending_words(
 ) -> DataFrame:
     """Append the words whose use rose most to ``output/trends`` as each window closes."""
     job = StreamJob(spark, source, output, options)
-    table = BatchTable(spark, job.path("trends"), _TRENDS)
+    table = job.table("trends", _TRENDS)
 
     def rank(closed: DataFrame, batch_id: int) -> None:
         order = [F.col("previous_uses") - F.col("uses"), "word"]
         table.append(top_per_group(closed, ["window_end"], order, places), batch_id)
 
-    job.each_batch("trends", rising_words(job.by_arrival(job.input()), window_seconds), rank)
+    job.each_batch("trends", rising_words(job.by_arrival(job.input(), window_seconds), window_seconds), rank)
     job.run()
     return table.read()
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from clickwake import schemas
 from clickwake.files import SharedPath
-from clickwake.sources.tables import spread_small_file, table_path
+from clickwake.sources.tables import table_path
 
 _BROKER_RECORDS = "value binary, partition int, offset bigint, timestamp timestamp"
 
@@ -53,7 +53,7 @@ class TableFeed:
             return reader.parquet(self.path)
         # The file source takes folders and patterns, so a lone file is named by a pattern.
         folder, slash, name = self.path.rpartition("/")
-        return spread_small_file(reader.parquet(f"{folder}{slash}{{{name}}}"), self.path)
+        return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 @dataclass(frozen=True)

@@ -3,12 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickwake import schemas
-from clickwake.files import SharedPath
 from clickwake.sinks.folder_table import FolderTable
 
-# Spark does not cut a file into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -31,27 +27,10 @@ def load_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded tracker topic."""
-    return read_messages(spark, table_path(data_dir, "tracker_messages"))
-
-
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Recorded tracker messages, ready to be decoded on all cores."""
-    return spread_small_file(spark.read.schema(schemas.MESSAGES).parquet(path), path)
+    return load_table(spark, data_dir, "tracker_messages")
 
 
 def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What a Parquet table or a :class:`FolderTable` holds right now."""
     table = FolderTable.find(spark, path)
     return table.read() if table else spark.read.schema(schema).parquet(path)
-
-
-def spread_small_file(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of a lone file that is too small to give even half the cores a split.
-
-    Compressed JSON is tiny next to the work of decoding it. Larger inputs are left unshuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    file = SharedPath(rows.sparkSession, path)
-    if file.is_file() and file.size() < cores // 2 * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows

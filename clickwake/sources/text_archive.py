@@ -4,6 +4,8 @@ There is no quoting or escaping, and '' differs from null. Spark's CSV reader dr
 treats quotes specially, so the files are read as plain text and cut here.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,6 @@ from clickwake.schemas import ARCHIVE_LINES, FOLDER_COLUMNS, TRACKER_FIELDS
 _DELIMITER = "\t"
 _NULL_MARK = "\\N"
 _BREAK = r"[\t\n\r]"
-_STREAM_LOG = "_spark_metadata"
 
 
 def format_line() -> Column:
@@ -43,6 +44,33 @@ def write_lines(lines: DataFrame, root: str) -> None:
     filed.write.mode("append").partitionBy(*FOLDER_COLUMNS).text(root)
 
 
+def publish_lines(lines: DataFrame, root: str, delivery: str) -> None:
+    """Like :func:`write_lines`, but once for each name of a ``delivery``, however often it is tried.
+
+    The files are written aside and committed by one rename. They are then moved into their folders,
+    which another try completes. What is left of the delivery is its receipt, in ``_deliveries``.
+    """
+    archive = SharedPath(lines.sparkSession, root)
+    committed = archive / f"_deliveries/{delivery}"
+    if not committed.exists():
+        draft = archive / f"_deliveries/draft-{uuid.uuid4().hex}"
+        write_lines(lines, str(draft))
+        draft.rename(committed)
+    _move_into(committed, archive)
+
+
+def _move_into(source: SharedPath, target: SharedPath) -> None:
+    """Merge one folder tree into another. Spark gives the files of each write names of their own."""
+    for name in source.names():
+        if name.startswith("_"):
+            continue
+        if (source / name).is_file():
+            (source / name).rename(target / name)
+        else:
+            (target / name).make_folder()
+            _move_into(source / name, target / name)
+
+
 def read_lines(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
     """The lines of the folders from ``first`` to ``last``; no file outside them is opened.
 
@@ -61,16 +89,11 @@ def read_lines(spark: SparkSession, root: str, first: str | None = None, last: s
 
 
 def _paths_to_list(root: SharedPath, first: str | None, last: str | None) -> list[str]:
-    """The folders of the days in range, so that years of other days are not even listed.
-
-    A root that a stream writes to is given whole. Spark then reads its log of finished files instead.
-    """
+    """The folders of the days in range, so that years of other days are not even listed."""
     names = root.names(missing_ok=False)
     days = [name.removeprefix("days=") for name in names if name.startswith("days=")]
     if first:
         days = [day for day in days if day >= first.partition("/")[0]]
     if last:
         days = [day for day in days if day <= last.partition("/")[0]]
-    if days and _STREAM_LOG in names:
-        return [str(root)]
     return [f"{root}/days={day}" for day in days]

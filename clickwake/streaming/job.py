@@ -1,29 +1,45 @@
 """A streaming job: one feed, its outputs, and a folder that holds its tables and checkpoints."""
 
-from collections.abc import Callable, Sequence
+import json
+import math
+import uuid
+from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickwake.files import SharedPath
 from clickwake.operators.windows import duration
 from clickwake.scratch import hand_over, temporary_tables
+from clickwake.sinks.batch_table import BatchTable
 from clickwake.sinks.folder_table import FolderTable
 from clickwake.sources.feeds import Feed
 from clickwake.streaming.options import Clock, Mode, RunOptions
 from clickwake.streaming.runner import run_queries
 
 _END_OF_TIME = "9999-12-31T00:00:00Z"
+_USUAL_INTERVAL_MS = 20_000
 _PROGRESS = "_progress"
 _IS_TICK = "_is_tick"
+_LATE = "late"
+
+
+class _Output(NamedTuple):
+    rows: DataFrame
+    handle: Callable[[DataFrame, int], object]
 
 
 class StreamJob:
     """Collects the outputs of a job and runs them.
 
-    Each output is a streaming query with its own checkpoint under ``folder``, so running a job
-    again with the same folder resumes it.
+    Outputs share one streaming query, and so the same batches. Its checkpoint lies under ``folder``,
+    so running a job again with the same folder resumes it.
+
+    Attributes:
+        identity: Tells this job from all others, for as long as its checkpoint lives.
     """
 
     def __init__(self, spark: SparkSession, source: Feed, folder: str, options: RunOptions):
@@ -31,8 +47,20 @@ class StreamJob:
         self._source = source
         self._folder = SharedPath(spark, folder)
         self._options = options
-        self._end_signals = self._folder / "_checkpoints/end_of_input"
-        self._writers: list[DataStreamWriter] = []
+        self._checkpoints = self._folder / "_checkpoints"
+        self._end_signals = self._checkpoints / "end_of_input"
+        self._feed = source.stream(spark)
+        self._outputs: dict[str, _Output] = {}
+        self._output_mode = "append"
+        self._own_queries: list[DataStreamWriter] = []
+        self._timers: list[Callable[[int], object]] = []
+        self._step_ms: int | None = None
+
+        name = self._checkpoints / "identity"
+        if not name.exists():
+            name.publish_text(uuid.uuid4().hex)
+        self.identity = name.read_text()
+        self._claim(self._folder)
 
     def path(self, name: str) -> str:
         """Where the job keeps the table of that name."""
@@ -40,19 +68,23 @@ class StreamJob:
 
     def input(self) -> DataFrame:
         """The feed's rows, with ``arrived_at`` on the job's clock."""
-        rows = self._source.stream(self.spark)
         if self._options.clock == Clock.LIVE:
-            return rows.withColumn("arrived_at", F.current_timestamp())
-        return rows
+            return self._feed.withColumn("arrived_at", F.current_timestamp())
+        return self._feed
 
-    def by_arrival(self, rows: DataFrame, extra_slack_seconds: float = 0) -> DataFrame:
-        """Let windows of ``arrived_at`` close once the feed can have no more rows for them."""
+    def by_arrival(self, rows: DataFrame, step_seconds: float, extra_slack_seconds: float = 0) -> DataFrame:
+        """Let windows of ``arrived_at``, one of which ends every ``step_seconds``, close when they are complete.
+
+        Give this all of the feed's rows and filter afterwards, so that any traffic moves time on. A row
+        that comes after a window of its own has closed is kept, as it came, in the table ``late``. A step
+        of 0 is for jobs that group by the time itself.
+        """
+        self._step_ms = round(step_seconds * 1000)
         if self._options.clock == Clock.RECORDED:
             ticks, slack = self._end_tick(), self._source.disorder_seconds
         else:
             ticks, slack = self._end_tick().union(self._clock_ticks()), 0
-        ticks = ticks.toDF("arrived_at")
-        return _with_watermark(rows, ticks, "arrived_at", slack + extra_slack_seconds)
+        return self._with_watermark(rows, ticks, "arrived_at", slack + extra_slack_seconds, F.lit(True))
 
     def by_event_time(self, rows: DataFrame, time: str, slack_seconds: float, trusted: Column) -> DataFrame:
         """Let windows of ``time`` close once a trusted row is ``slack_seconds`` past their end.
@@ -60,45 +92,40 @@ class StreamJob:
         The other rows are counted in their own windows too, but do not move the watermark. A single
         client whose clock is a year ahead would otherwise make all real traffic late.
         """
-        progress = F.when(trusted, F.col(time)).otherwise(F.timestamp_seconds(F.lit(0)))
-        ticks = self._end_tick().toDF(_PROGRESS)
-        marked = _with_watermark(rows.withColumn(_PROGRESS, progress), ticks, _PROGRESS, slack_seconds)
-        # Spark recognises the column that a watermark applies to by its metadata.
-        return marked.withMetadata(time, marked.schema[_PROGRESS].metadata).drop(_PROGRESS)
+        return self._with_watermark(rows, self._end_tick(), time, slack_seconds, trusted)
 
-    def append(
-        self,
-        name: str,
-        rows: DataFrame,
-        path: str | None = None,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-    ) -> None:
-        """Add an output that appends each row exactly once to a table, by default ``path(name)``."""
-        writer = rows.writeStream.format(file_format).option("path", path or self.path(name))
-        self._add(name, writer.partitionBy(*partition_by) if partition_by else writer)
+    def append(self, name: str, rows: DataFrame) -> BatchTable:
+        """Add an output that appends each row exactly once to the table at ``path(name)``."""
+        table = self.table(name, rows.schema.toDDL())
+        self._outputs[name] = _Output(rows, table.append)
+        return table
+
+    def table(self, name: str, schema: str, path: str | None = None) -> BatchTable:
+        """A table for this job's batches, by default at ``path(name)``."""
+        if path:
+            self._claim(SharedPath(self.spark, path))
+        return BatchTable(self.spark, path or self.path(name), schema)
+
+    def copy(self, name: str, rows: DataFrame, path: str | None = None) -> None:
+        """Add a query of its own that writes a bulky, stateless stream straight to a table that can feed other jobs."""
+        if path:
+            self._claim(SharedPath(self.spark, path))
+        writer = rows.writeStream.format("parquet").option("path", path or self.path(name))
+        self._own_queries.append(writer.option("checkpointLocation", str(self._checkpoints / name)))
 
     def each_batch(
-        self,
-        name: str,
-        rows: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        output_mode: str = "append",
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], object], updates: bool = False
     ) -> None:
         """Add an output that calls ``handle(batch, batch_id)`` for every batch that has rows.
 
         The batch is stored first, so the stream's stateful steps run once however often it is read,
         and the handler gets ordinary batch planning with adaptive skew handling. After a failure
-        the last batch is handled again, so handlers must be safe to repeat.
+        the last batch is handled again, so handlers must be safe to repeat. With ``updates``, the job's
+        aggregates are handed on whenever they change, and not once when their windows close.
         """
-
-        def store_and_handle(batch: DataFrame, batch_id: int) -> None:
-            with temporary_tables(self.spark):
-                stored = hand_over(batch, self.spark)
-                if not stored.isEmpty():
-                    handle(stored, batch_id)
-
-        self._add(name, rows.writeStream.outputMode(output_mode).foreachBatch(store_and_handle))
+        self._outputs[name] = _Output(rows, handle)
+        if updates:
+            self._output_mode = "update"
 
     def each_batch_with_state(
         self,
@@ -106,14 +133,14 @@ class StreamJob:
         rows: DataFrame,
         state: FolderTable,
         step: Callable[[DataFrame, int], DataFrame],
-        after_save: Callable[[], None] = lambda: None,
+        removed: Column | None = None,
     ) -> None:
         """Like :meth:`each_batch`, for a ``step`` that carries keyed state from batch to batch.
 
-        The step reads ``state``, writes its outputs and returns the state rows that changed. They
-        are saved last, together with the batch id, so a batch that is replayed either finds the
-        state it first saw or is skipped. Unlike a per-key state function, a step is a whole Spark
-        plan and can spread one key's rows over many tasks. ``after_save`` is the place to expire state.
+        The step reads ``state``, writes its outputs and returns the state rows that changed or are
+        ``removed``. They are saved last, together with the batch id, so a batch that is replayed either
+        finds the state it first saw or is skipped. Unlike a per-key state function, a step is a whole
+        Spark plan and can spread one key's rows over many tasks.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -121,33 +148,107 @@ class StreamJob:
             if batch_id < saved:
                 raise RuntimeError(f"the checkpoint in {self._folder} is older than the state kept beside it")
             if batch_id > saved:
-                state.upsert(step(batch, batch_id), batch_id=batch_id)
-            after_save()
+                state.upsert(step(batch, batch_id), removed, batch_id)
 
         self.each_batch(name, rows, handle)
 
+    def expire(self, state: FolderTable, end_ms: Callable[[str], int]) -> None:
+        """Drop each partition of ``state`` once the watermark reaches its end, in any batch, with rows or without."""
+        self._timers.append(lambda now_ms: state.drop([name for name in state.partitions() if end_ms(name) <= now_ms]))
+
     def run(self) -> None:
         """Run all outputs, and return when the run ends as the options say."""
         signal = self._end_signals / "drained"
         draining = self._options.mode == Mode.DRAIN
-        if signal.exists():
-            if not draining:
-                raise ValueError(f"the job in {self._folder} was drained; start anew in another folder")
-        elif draining and self._end_signals.exists():
+        if signal.exists() and not draining:
+            raise ValueError(f"the job in {self._folder} was drained; start anew in another folder")
+        writers = [self._shared_query(), *self._own_queries] if self._outputs else self._own_queries
+        interval = self._interval_seconds()
+        if draining and self._end_signals.exists() and not signal.exists():
             if self._source.batch_limit:
                 # The signal must not overtake rows that are still waiting for a later batch.
-                run_queries(self.spark, self._writers, self._folder, self._options)
+                run_queries(self.spark, writers, self._folder, self._options, interval)
             signal.publish_text("drained\n")
-        run_queries(self.spark, self._writers, self._folder, self._options)
+        run_queries(self.spark, writers, self._folder, self._options, interval)
 
     def run_to_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Append ``rows`` to the table ``name``, run all outputs and return that table."""
-        self.append(name, rows)
+        table = self.append(name, rows)
         self.run()
-        return self.spark.read.schema(rows.schema.toDDL()).parquet(self.path(name))
+        return table.read()
+
+    def _shared_query(self) -> DataStreamWriter:
+        """One query whose rows have a struct for each output, of which one is not null."""
+        # A new job that is drained holds its watermark to the end, so nothing can be late for it.
+        can_be_late = self._options.mode != Mode.DRAIN or (self._checkpoints / "main").exists()
+        if self._step_ms is not None and self._options.clock == Clock.RECORDED and can_be_late:
+            self.append(_LATE, self._feed)
+
+        def dispatch(batch: DataFrame, batch_id: int) -> None:
+            if _LATE in self._outputs:
+                batch = batch.where(F.isnull(_LATE) | self._was_closed(f"{_LATE}.arrived_at", batch_id))
+            sizes = Observation()
+            with temporary_tables(self.spark):
+                stored = hand_over(batch.observe(sizes, *(F.count(n).alias(n) for n in self._outputs)), self.spark)
+                for name, output in self._outputs.items():
+                    if sizes.get[name]:
+                        output.handle(stored.where(F.isnotnull(name)).select(f"{name}.*"), batch_id)
+            for timer in self._timers:
+                timer(self._watermark_ms(batch_id))
+
+        wrapped = (output.rows.select(F.struct("*").alias(name)) for name, output in self._outputs.items())
+        merged = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), wrapped)
+        writer = merged.writeStream.outputMode(self._output_mode).foreachBatch(dispatch)
+        return writer.option("checkpointLocation", str(self._checkpoints / "main"))
+
+    def _was_closed(self, time: str, batch_id: int) -> Column:
+        """Whether a time's first window is closed to a batch. Spark goes by the watermark of the batch before."""
+        micros, step = F.unix_micros(time), self._step_ms * 1000
+        end = micros - F.pmod(micros, step) + step if step else micros
+        return end <= self._watermark_ms(batch_id - 1) * 1000
+
+    def _watermark_ms(self, batch_id: int) -> int:
+        """The watermark that a batch ran with, from the checkpoint's log of offsets."""
+        if batch_id < 0:
+            return 0
+        _, metadata, *_ = (self._checkpoints / f"main/offsets/{batch_id}").read_text().splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]
+
+    def _with_watermark(
+        self, rows: DataFrame, ticks: DataFrame, time: str, slack_seconds: float, trusted: Column
+    ) -> DataFrame:
+        """Watermark the rows, letting ticks move time on where no row does.
+
+        While a backlog is drained no row moves it, so neither their order nor the size of batches makes
+        one late. Spark never pushes a filter below ``observe``, so the ticks and all rows reach the
+        watermark whatever conditions follow.
+        """
+        moves_time = trusted & F.lit(self._options.mode != Mode.DRAIN)
+        progress = F.when(moves_time, F.col(time)).otherwise(F.timestamp_seconds(F.lit(0)))
+        ticks = ticks.toDF(_PROGRESS).withColumn(_IS_TICK, F.lit(True))
+        merged = rows.withColumn(_PROGRESS, progress).unionByName(ticks, allowMissingColumns=True)
+        is_row = F.isnull(_IS_TICK)
+        marked = merged.withWatermark(_PROGRESS, duration(slack_seconds))
+        marked = marked.observe("watermarked", F.count_if(is_row).alias("rows")).where(is_row)
+        # Spark recognises the column that a watermark applies to by its metadata.
+        return marked.withMetadata(time, marked.schema[_PROGRESS].metadata).drop(_PROGRESS, _IS_TICK)
+
+    def _interval_seconds(self) -> float:
+        """The time between live batches. The live clock stamps a batch once, so each window needs whole batches."""
+        chosen = self._options.interval_seconds
+        if self._options.clock == Clock.RECORDED or not self._step_ms:
+            return chosen or _USUAL_INTERVAL_MS / 1000
+        if chosen and self._step_ms % round(chosen * 1000):
+            raise ValueError(f"on the live clock, the interval must divide the windows' {self._step_ms / 1000:g} s")
+        return chosen or math.gcd(self._step_ms, _USUAL_INTERVAL_MS) / 1000
 
-    def _add(self, name: str, writer: DataStreamWriter) -> None:
-        self._writers.append(writer.option("checkpointLocation", self.path(f"_checkpoints/{name}")))
+    def _claim(self, folder: SharedPath) -> None:
+        """Refuse a folder that holds another job's batches. Ours have the same ids and would be skipped."""
+        owner = folder / "_owner"
+        if not owner.exists() and not (folder / "_spark_metadata").exists():
+            owner.publish_text(self.identity)
+        if not owner.exists() or owner.read_text() != self.identity:
+            raise ValueError(f"{folder} was written under another checkpoint; choose a new folder")
 
     def _end_tick(self) -> DataFrame:
         """A stream that stays empty until the job is drained, and then shows the end of time."""
@@ -161,13 +262,11 @@ class StreamJob:
         return beats.load().select(F.current_timestamp())
 
 
-def _with_watermark(rows: DataFrame, ticks: DataFrame, time: str, slack_seconds: float) -> DataFrame:
-    """Watermark the rows, letting ticks move time on where no row does.
+def computed_once(rows: DataFrame) -> DataFrame:
+    """Rows that several outputs of a job can use at the cost of one. Keep them narrow.
 
-    Spark never pushes a filter below ``observe``, so the ticks reach the watermark before they are
-    filtered out again, whatever conditions follow.
+    Spark computes each branch of a plan afresh, but lets branches share a shuffle. The rows cross it
+    in one struct, so that no branch's filter or choice of columns sets its copy apart.
     """
-    merged = rows.unionByName(ticks.withColumn(_IS_TICK, F.lit(True)), allowMissingColumns=True)
-    marked = merged.withWatermark(time, duration(slack_seconds))
-    is_row = F.col(_IS_TICK).isNull()
-    return marked.observe("watermarked", F.count_if(is_row).alias("rows")).where(is_row).drop(_IS_TICK)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.select(F.struct("*").alias("row")).repartition(tasks).select(F.inline(F.array("row")))

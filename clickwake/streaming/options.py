@@ -8,8 +8,9 @@ class Mode(StrEnum):
     """When a run ends.
 
     ``LIVE`` goes on until it is stopped. ``CATCH_UP`` takes what the feed holds and ends, leaving
-    open windows in the checkpoint for the next run. ``DRAIN`` does the same and then closes every
-    window, which finishes the job for good: use it for a backlog or to retire a job.
+    open windows in the checkpoint for the next run. ``DRAIN`` keeps windows open until it has read
+    everything, so the rows may come in any order, and then closes them all. That finishes the job for
+    good: use it for a backlog or to retire a job.
     """
 
     LIVE = "live"
@@ -33,13 +34,14 @@ class RunOptions:
     """The settings of one run.
 
     Attributes:
-        interval_seconds: The time between the batches of a live run.
+        interval_seconds: The time between the batches of a live run, by default 20 seconds. On the live
+            clock it has to divide the windows' width, and the default is shortened until it does.
         stop_when_idle: End a live run once the feed has nothing new and no window is open.
     """
 
     mode: Mode = Mode.CATCH_UP
     clock: Clock = Clock.RECORDED
-    interval_seconds: float = 20
+    interval_seconds: float | None = None
     stop_when_idle: bool = False
 
 

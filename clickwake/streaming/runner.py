@@ -1,6 +1,5 @@
 """Starts a job's streaming queries together and sees them through to the end."""
 
-import logging
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -13,8 +12,6 @@ from clickwake.operators.windows import duration
 from clickwake.session import is_local
 from clickwake.streaming.options import Mode, RunOptions
 
-_log = logging.getLogger(__name__)
-
 _STREAMING = "spark.sql.streaming"
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
@@ -42,11 +39,15 @@ _settings_lock = threading.Lock()
 
 
 def run_queries(
-    spark: SparkSession, writers: Sequence[DataStreamWriter], folder: SharedPath, options: RunOptions
+    spark: SparkSession,
+    writers: Sequence[DataStreamWriter],
+    folder: SharedPath,
+    options: RunOptions,
+    interval_seconds: float,
 ) -> None:
     """Run the queries side by side. If one fails, the others are stopped and its error is raised."""
     live = options.mode == Mode.LIVE
-    trigger = {"processingTime": duration(options.interval_seconds)} if live else {"availableNow": True}
+    trigger = {"processingTime": duration(interval_seconds)} if live else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
         with _settings_lock, _session_settings(spark, _settings_for(spark, folder)):
@@ -58,8 +59,6 @@ def run_queries(
     finally:
         for query in queries:
             query.stop()
-    if any(_dropped_late_rows(query) for query in queries):
-        _log.warning("The job in %s dropped rows that came after their windows had closed", folder)
 
 
 def _settings_for(spark: SparkSession, folder: SharedPath) -> dict[str, str]:
@@ -94,8 +93,3 @@ def _is_idle(query: StreamingQuery) -> bool:
         return False
     # The first source is the feed. A live clock always has a tick waiting, which is not work.
     return progress.sources[0].numInputRows == 0 or not query.status["isDataAvailable"]
-
-
-def _dropped_late_rows(query: StreamingQuery) -> bool:
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    return any(operator.numRowsDroppedByWatermark for operator in operators)

@@ -1,43 +1,56 @@
 """The member throttle on a stream."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwake.functions.times import DAY
 from clickwake.operators.messages import tracker_events
-from clickwake.operators.throttle import MEMBER_DAY, slot_candidates, throttle
+from clickwake.operators.throttle import MEMBER_DAY, SLOT_SECONDS, slot_candidates, throttle
 from clickwake.schemas import ARRIVAL_ORDER
 from clickwake.sinks.folder_table import FolderTable
 from clickwake.streaming.job import StreamJob
+from clickwake.streaming.screening import screened_input
 
 _STATE = "dt string, userid string, last_ms bigint"
 
 
+def sighting_stream(job: StreamJob, quarantine: bool = False) -> DataFrame:
+    """A job's sightings, in slots that any message's arrival can close.
+
+    With ``quarantine``, unreadable messages and members' events without a client time are kept.
+    """
+    if not quarantine:
+        return tracker_events(job.by_arrival(job.input(), SLOT_SECONDS), "member", "client_ms", fields=["coordinate"])
+    concerns = "NOT is_event OR member IS NOT NULL"
+    screened = screened_input(job, "client_ms", optional=["member"], fields=["coordinate"], concerns=concerns)
+    sightings = job.by_arrival(screened, SLOT_SECONDS).where("reason IS NULL AND member IS NOT NULL")
+    return sightings.withColumnRenamed("member", "userid")
+
+
 def on_accepted_sightings(
-    job: StreamJob, messages: DataFrame, gap_seconds: float, handle: Callable[[DataFrame, int], None]
+    job: StreamJob, sightings: DataFrame, gap_seconds: float, handle: Callable[[DataFrame, int], None]
 ) -> None:
-    """Add an output to the job that calls ``handle(accepted, batch_id)`` for every batch.
+    """Add an output to the job that calls ``handle(accepted, batch_id)`` for every batch of a :func:`sighting_stream`.
 
     ``accepted`` has ``dt``, ``userid``, ``slot_end``, ``client_ms``, the message's place in arrival
     order and its ``coordinate``. A slot waits in Spark's state store until it is complete, so batch
     boundaries change nothing.
 
-    The last accepted times are carried in the job's ``throttle_state`` table. Slots are released in
-    order, so a day is forgotten as soon as the next one has begun. That is at most 24 hours after
-    any of its entries was written.
+    The last accepted times are carried in the job's ``throttle_state`` table, of which a batch merges
+    only its own members' rows. A day is forgotten when the watermark reaches its end, so at most 24
+    hours of the job's clock after any write to it, whether or not a member has been seen since.
     """
-    sightings = tracker_events(messages, "member", "client_ms", fields=["coordinate"])
-    candidates = slot_candidates(job.by_arrival(sightings), "arrived_at", [*ARRIVAL_ORDER, "coordinate"])
+    candidates = slot_candidates(sightings, "arrived_at", [*ARRIVAL_ORDER, "coordinate"])
     state = FolderTable(job.spark, job.path("throttle_state"), _STATE, MEMBER_DAY, partition_by="dt")
 
     def step(batch: DataFrame, batch_id: int) -> DataFrame:
-        accepted = throttle(batch, gap_seconds, earlier=state.read())
+        accepted = throttle(batch, gap_seconds, earlier=state.read(keys=batch.select(*MEMBER_DAY)))
         accepted = accepted.select(*MEMBER_DAY, "slot_end", "client_ms", "sighting.*")
         handle(accepted, batch_id)
         return accepted.groupBy(*MEMBER_DAY).agg(F.max("client_ms").alias("last_ms"))
 
-    def forget_past_days() -> None:
-        state.drop(state.partitions()[:-1])
-
-    job.each_batch_with_state("throttle", candidates, state, step, after_save=forget_past_days)
+    job.each_batch_with_state("throttle", candidates, state, step)
+    job.expire(state, lambda day: int(datetime.fromisoformat(day).replace(tzinfo=UTC).timestamp() + DAY) * 1000)

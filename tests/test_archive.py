@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from clickwake.files import SharedPath
 from clickwake.operators.messages import tracker_events
 from clickwake.plans.archive.maintenance import run_archive_merge, run_archive_refile
 from clickwake.plans.archive.text_files import run_archive_landing, run_archive_scan
@@ -12,8 +13,9 @@ from clickwake.plans.traffic.apps import run_app_traffic_backfill
 from clickwake.schemas import TRACKER_FIELDS
 from clickwake.sinks.archive_table import ArchiveTable
 from clickwake.sources.tables import load_archive, load_messages, load_table, table_path
-from clickwake.sources.text_archive import write_lines
-from tests.support import Inbox, assert_same_table, read_table, rows_of, sql_result, sql_rows
+from clickwake.sources.text_archive import publish_lines, read_lines, write_lines
+from tests.support import Inbox, assert_same_table, event, read_table, rows_of, sql_result, sql_rows
+from tests.test_restarts import forget_last_commits
 
 
 def data_files(folder: Path) -> dict[Path, int]:
@@ -41,6 +43,41 @@ def test_landed_events_are_read_back_unchanged_but_for_line_breaks(spark, odd_da
     assert spark.read.parquet(f"{tmp_path}/output/quarantine").count() == len(messages) - len(events)
 
 
+def test_history_and_two_jobs_share_a_root_and_a_replay_adds_nothing(spark, odd_data, delivery, tmp_path):
+    history, inbox = sql_rows("archive/scanned_lines", odd_data), Inbox(tmp_path)
+    for part in range(3):
+        inbox.deliver(event(part, ip="landed"))
+    for job in ("first", "second", "second"):
+        run_archive_landing(spark, inbox.feed, f"{tmp_path}/{job}", archive_root=delivery)
+        forget_last_commits(tmp_path / job)
+
+    scanned = rows_of(run_archive_scan(spark, delivery))
+    assert [row for row in scanned if row.ip != "landed"] == history
+    assert len(scanned) == len(history) + 6
+    assert len(list(Path(delivery, "days=20240517/hours=12/ten_min=00").glob("part-*"))) == 2
+
+
+def test_a_delivery_that_fails_midway_is_completed_by_the_next_try(spark, odd_data, tmp_path, monkeypatch):
+    lines, rename, renamed = load_table(spark, odd_data, "archive_lines"), SharedPath.rename, []
+
+    def fail_the_third(source, target):
+        renamed.append(source)
+        if len(renamed) == 3:
+            raise OSError("made-up failure")
+        rename(source, target)
+
+    monkeypatch.setattr(SharedPath, "rename", fail_the_third)
+    with pytest.raises(OSError, match="made-up"):
+        publish_lines(lines, str(tmp_path), "delivery")
+    publish_lines(lines, str(tmp_path), "delivery")
+    assert rows_of(read_lines(spark, str(tmp_path))) == rows_of(lines)
+
+
+def test_whole_rows_are_shuffled_once_to_be_compared_and_filed(spark, odd_data, tmp_path, capsys):
+    ArchiveTable(spark, str(tmp_path)).missing(load_archive(spark, odd_data)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
 def test_a_scan_opens_no_file_outside_its_range(spark, odd_data, delivery):
     # Made-up corrupt files, which would fail the scan if it opened them.
     for folder in ("days=20240515/hours=23/ten_min=40", "days=20240516/hours=01/ten_min=00"):
@@ -60,7 +97,7 @@ def test_a_missing_archive_is_an_error(spark, tmp_path):
 
 def test_a_second_load_adds_nothing_and_no_load_touches_stored_files(spark, odd_data, delivery, tmp_path):
     target, quarantine = tmp_path / "archive", str(tmp_path / "quarantine")
-    ArchiveTable(spark, str(target)).append(load_archive(spark, odd_data))
+    ArchiveTable(spark, str(target)).copy_from(load_archive(spark, odd_data))
     before = data_files(target)
 
     first = run_archive_merge(spark, delivery, str(target), quarantine=quarantine)

@@ -5,11 +5,13 @@ from datetime import date
 import pytest
 
 from clickwake.plans.presence.daily import lookup_paths, run_member_presence, run_presence_backfill
+from clickwake.plans.presence.dashboards import run_store_presence
 from clickwake.plans.presence.profiles import run_live_profiles, run_profile_merge
 from clickwake.plans.presence.sightings import run_last_seen, run_member_throttle, stream_member_throttle
 from clickwake.plans.presence.tuning import throttle_gap_sweep
 from clickwake.plans.presence.visits import run_store_visits
 from clickwake.sinks.folder_table import FolderTable
+from clickwake.sources.feeds import TableFeed
 from clickwake.sources.tables import table_path
 from clickwake.streaming.options import CATCH_UP, DRAIN
 from tests.support import MEMBER, START_MS, Inbox, at, event, message, rows_of, sql_rows, write_tables
@@ -53,8 +55,9 @@ def test_the_throttle_measures_from_the_last_accepted_sighting(deliver):
     assert [(row.slot_end, row.fronttime - START_MS) for row in accepted] == [(at(20), 5_000), (at(60), 305_001)]
 
 
-def test_the_throttle_gives_the_same_rows_when_days_are_too_long_for_a_list(spark, odd_data, monkeypatch):
-    monkeypatch.setattr("clickwake.operators.throttle._LONGEST_LIST", 5)
+def test_the_throttle_gives_the_same_rows_when_days_span_many_chunks(spark, odd_data, monkeypatch):
+    monkeypatch.setattr("clickwake.operators.running._CHUNK_BITS", 3)
+    monkeypatch.setattr("clickwake.operators.throttle._STEPS_PER_UNION", 3)
     assert rows_of(stream_member_throttle(spark, odd_data)) == sql_rows("presence/accepted_sightings", odd_data)
     assert rows_of(throttle_gap_sweep(spark, odd_data)) == sql_rows("presence/throttle_costs", odd_data)
 
@@ -69,11 +72,32 @@ def test_the_throttle_forgets_past_days(spark, deliver, tmp_path):
     assert remembered() == [("2024-05-18", OTHER_MEMBER)]
 
 
+def test_by_default_guests_alone_release_a_member_and_expire_the_state(spark, lookups, tmp_path):
+    inbox, output = Inbox(tmp_path), f"{tmp_path}/output"
+
+    def online_after(*rows):
+        inbox.deliver(*rows)
+        return [row.userid for row in rows_of(run_member_presence(spark, TableFeed(inbox.feed.path), output, **lookups))]
+
+    assert online_after(sighting(0), event(619)) == []
+    assert online_after(event(620)) == [MEMBER]
+    state = FolderTable.find(spark, f"{output}/throttle_state")
+    assert state.read().count() == 1
+    assert online_after(event(DAY)) == [MEMBER]
+    assert state.read().isEmpty()
+
+
+def test_a_member_who_changes_store_leaves_the_old_group_of_the_summary(deliver, lookups, tmp_path):
+    assert [row.storeid for row in deliver(run_store_presence, sighting(0), event(20), **lookups)] == ["0001"]
+    moved = lookup_paths(write_tables(tmp_path / "later", member_profiles=[{"userid": MEMBER}]))
+    assert deliver(run_store_presence, sighting(400), event(420), **moved) == [("2024-05-17", None, "4", 1, 0, 0)]
+
+
 def test_last_seen_only_moves_forward_and_its_state_is_released(spark, deliver, tmp_path):
     deliver(run_last_seen, sighting(0, 9_000))
     assert deliver(run_last_seen, sighting(5, 8_000)) == [(f"CURT_20240517_{MEMBER}", START_MS + 9_000, at(0), False)]
     assert [row.expired for row in deliver(run_last_seen, sighting(2 * DAY))] == [True, False]
-    assert spark.read.format("statestore").load(f"{tmp_path}/output/_checkpoints/last_seen").count() == 1
+    assert spark.read.format("statestore").load(f"{tmp_path}/output/_checkpoints/main").count() == 1
 
 
 def test_presence_quarantines_only_what_concerns_it(spark, deliver, lookups, tmp_path):

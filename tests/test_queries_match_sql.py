@@ -22,6 +22,8 @@ STATEMENTS = {
     "tracker_quarantine": "tracker/quarantined_messages",
     "stream_drop_resends": "tracker/messages_without_resends",
     "sql_over_stream": "tracker/network_mix",
+    "sql_over_event_time": "tracker/app_address_hits",
+    "sql_over_sensors": "sensors/room_readings",
     "topic_offset_audit": "tracker/offset_audit",
     "topic_archive_reconcile": "tracker/reconciliation",
     "job_ip_traffic": "risk/ip_traffic",

@@ -5,9 +5,12 @@ from pathlib import Path
 import pytest
 
 from clickwake.plans import catalog
+from clickwake.plans.archive.text_files import folder_sizes
+from clickwake.plans.sensors import sensor_sql
+from clickwake.plans.tracker import stream_sql
 from clickwake.sources.tables import table_path
 from clickwake.streaming.options import CATCH_UP, DRAIN
-from tests.support import Inbox, assert_same_table, read_table, sql_result
+from tests.support import Inbox, assert_same_table, event, read_table, rows_of, sql_result
 
 JOBS = catalog.jobs()
 
@@ -21,6 +24,9 @@ CASES = {
     "token_rate": ("tracker_messages", "words/token_rates"),
     "quarantine": ("tracker_messages", "tracker/quarantined_messages"),
     "drop_resends": ("tracker_messages", "tracker/messages_without_resends"),
+    "platform_events": ("tracker_messages", "tracker/platform_events"),
+    "stream_sql": ("tracker_messages", "tracker/network_mix"),
+    "archive_landing": ("tracker_messages", "archive/landed_folder_sizes"),
     "member_throttle": ("tracker_messages", "presence/accepted_sightings"),
     "last_seen": ("tracker_messages", "presence/last_seen"),
     "member_presence": ("tracker_messages", "presence/member_presence", "profiles", "stores"),
@@ -30,12 +36,26 @@ CASES = {
     "live_profiles": ("tracker_messages", "presence/profiles_on_arrival", "profiles", "updates"),
     "profile_merge": ("profile_updates", "presence/merged_profiles", "profiles"),
     "sensor_average": ("sensor_lines", "sensors/room_averages"),
+    "sensor_sql": ("sensor_lines", "sensors/room_readings"),
     "sensor_statistics": ("sensor_lines", "sensors/room_statistics"),
     "sensor_silence": ("sensor_lines", "sensors/silences"),
     "word_count": ("text_lines", "words/word_counts"),
     "trending_words": ("text_lines", "words/trending_words"),
 }
 
+STATEMENTS = {
+    "stream_sql": stream_sql.NETWORK_MIX_STATEMENTS,
+    "event_time_sql": stream_sql.APP_ADDRESS_STATEMENTS,
+    "sensor_sql": sensor_sql.ROOM_STATEMENTS,
+}
+
+# Jobs whose windows close by client time, and their statements.
+EVENT_TIME_CASES = {
+    "app_traffic": ("tracker_messages", "traffic/app_traffic"),
+    "total_hits": ("tracker_messages", "traffic/total_hits"),
+    "event_time_sql": ("tracker_messages", "tracker/app_address_hits"),
+}
+
 
 def forget_last_commits(output: Path) -> None:
     """Leave the checkpoints as a crash does that comes after a batch's output but before its commit."""
@@ -50,21 +70,55 @@ def test_stops_and_a_replayed_batch_change_nothing(spark, odd_data, tmp_path_fac
     side_by_side(lambda job: check_restarts(spark, odd_data, tmp_path_factory.mktemp(job), job))
 
 
-def check_restarts(spark, odd_data: str, folder: Path, job: str) -> None:
-    table, statement, *lookups = CASES[job]
-    inbox, output = Inbox(folder, table), folder / "output"
-    paths = {name: table_path(odd_data, LOOKUPS[name]) for name in lookups}
+@pytest.mark.parametrize("job", [*EVENT_TIME_CASES, "bounded_lateness", "app_visitors"])
+def test_events_that_are_on_time_survive_stops_and_a_replayed_batch(spark, tmp_path_factory, side_by_side, job):
+    def check(job):
+        rows = [event(7 * n, appid=str(1 + n % 3), ip=f"10.0.0.{n % 40}", guid=f"g{n % 9}") for n in range(300)]
+        inbox, run = job_on_inbox(spark, "", tmp_path_factory.mktemp(job), job)
+        inbox.deliver(*rows)
+        interrupted = with_interruptions(rows, *job_on_inbox(spark, "", tmp_path_factory.mktemp(job), job))
+        assert rows_of(interrupted) == rows_of(run(DRAIN))
+        assert sum(row.hits for row in rows_of(interrupted)) == len(rows)
+
+    side_by_side(check)
+
+
+@pytest.mark.parametrize("job", ["ip_traffic", "member_throttle", "app_traffic", "drop_resends"])
+def test_a_shuffled_backlog_loses_nothing_in_small_batches(spark, odd_data, tmp_path_factory, side_by_side, job):
+    def check(job):
+        table, statement = (CASES | EVENT_TIME_CASES)[job]
+        inbox, run = job_on_inbox(spark, odd_data, tmp_path_factory.mktemp(job), job, batch_limit=1)
+        for part in range(4):
+            inbox.deliver(*read_table(odd_data, table)[part::4])
+        assert_same_table(run(DRAIN), sql_result(statement, odd_data))
+
+    side_by_side(check)
 
+
+def check_restarts(spark, odd_data: str, folder: Path, job: str) -> None:
+    table, statement, *_ = CASES[job]
     # The cuts fall in the midst of windows and of rows with equal times. Profile updates stay shuffled.
     rows = sorted(read_table(odd_data, table), key=lambda row: row.get("arrived_at", 0))
-    first, second = len(rows) * 2 // 5, len(rows) * 3 // 5
+    result = with_interruptions(rows, *job_on_inbox(spark, odd_data, folder, job))
+    assert_same_table(folder_sizes(result) if job == "archive_landing" else result, sql_result(statement, odd_data))
+
 
+def job_on_inbox(spark, data_dir: str, folder: Path, job: str, **feed_settings):
+    """An inbox, and a function that runs the job on it with the given options."""
+    table, _, *lookups = CASES.get(job, ("tracker_messages", None))
+    inbox = Inbox(folder, table, **feed_settings)
+    parameters = {name: table_path(data_dir, LOOKUPS[name]) for name in lookups}
+    if job in STATEMENTS:
+        parameters["statements"] = STATEMENTS[job]
+    return inbox, lambda options: JOBS[job](spark, inbox.feed, f"{folder}/output", options=options, **parameters)
+
+
+def with_interruptions(rows: list[dict], inbox: Inbox, run):
+    first, second = len(rows) * 2 // 5, len(rows) * 3 // 5
     inbox.deliver(*rows[:first])
-    JOBS[job](spark, inbox.feed, str(output), options=CATCH_UP, **paths)
+    run(CATCH_UP)
     inbox.deliver(*rows[first:second])
-    JOBS[job](spark, inbox.feed, str(output), options=CATCH_UP, **paths)
-    forget_last_commits(output)
+    run(CATCH_UP)
+    forget_last_commits(inbox.folder.parent / "output")
     inbox.deliver(*rows[second:])
-    result = JOBS[job](spark, inbox.feed, str(output), options=DRAIN, **paths)
-
-    assert_same_table(result, sql_result(statement, odd_data))
+    return run(DRAIN)

@@ -6,15 +6,18 @@ from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from clickwake import schemas
+from clickwake.operators.statements import columns_named
 from clickwake.plans.presence.daily import lookup_paths, run_member_presence
 from clickwake.plans.risk.address_streams import run_attack_episodes, run_ip_traffic
+from clickwake.plans.sensors.sensor_sql import run_sensor_sql
 from clickwake.plans.sensors.silence import run_sensor_silence
 from clickwake.plans.sensors.temperatures import run_sensor_average
 from clickwake.plans.tracker.cleaning import run_drop_resends, run_quarantine
 from clickwake.plans.tracker.decoding import run_decode_topic
-from clickwake.plans.tracker.stream_sql import run_stream_sql
+from clickwake.plans.tracker.stream_sql import NETWORK_MIX_STATEMENTS, run_stream_sql
 from clickwake.plans.traffic.apps import run_app_traffic
 from clickwake.plans.traffic.lateness import (
     dropped_events,
@@ -24,10 +27,11 @@ from clickwake.plans.traffic.lateness import (
 )
 from clickwake.plans.traffic.live_clock import live_clock_windows
 from clickwake.plans.words.counts import run_token_rate, run_word_count
+from clickwake.sinks.folder_table import FolderTable
 from clickwake.sources.feeds import TableFeed, TextFeed, TopicDumpFeed, TopicFeed
 from clickwake.sources.tables import load_messages
 from clickwake.streaming.job import StreamJob
-from clickwake.streaming.options import CATCH_UP, DRAIN, Mode, RunOptions
+from clickwake.streaming.options import CATCH_UP, DRAIN, Clock, Mode, RunOptions
 from clickwake.streaming.replay import deliver_in_order
 from tests.support import START_MS, Inbox, assert_same_table, at, event, line, message, rows_of, sql_result, sql_rows
 
@@ -108,6 +112,53 @@ def test_draining_a_paced_feed_waits_for_its_last_file(spark, tmp_path, output):
     assert rows_of(run_ip_traffic(spark, inbox.feed, output, options=DRAIN)) == [("a", at(60), 2), ("a", at(120), 1)]
 
 
+def test_a_row_is_either_counted_or_kept_as_late(spark, script, output):
+    deliver = script(run_ip_traffic)
+    deliver(event(10, ip="a"), event(70, ip="a"))
+    late, behind_but_in_time = event(59.999, ip="a"), event(60, ip="a")
+    deliver(late, behind_but_in_time)
+    assert deliver(late, options=DRAIN) == [("a", at(60), 1), ("a", at(120), 2)]
+    assert rows_of(spark.read.parquet(f"{output}/late").drop("batch")) == [tuple(late.values())] * 2
+
+
+def test_the_quarantine_and_the_result_share_one_reading_of_each_message(spark, tmp_path, output):
+    inbox, readings = Inbox(tmp_path), spark.sparkContext.accumulator(0)
+    inbox.deliver(event(1), event(2), message(3, "{cut"))
+
+    class CountedFeed(TableFeed):
+        def stream(self, spark):
+            counted = F.udf(lambda payload: readings.add(1) or payload).asNondeterministic()
+            return super().stream(spark).withColumn("payload", counted("payload"))
+
+    assert rows_of(run_app_traffic(spark, CountedFeed(str(inbox.folder)), output, options=DRAIN)) == [(1, at(30), 2)]
+    assert spark.read.parquet(f"{output}/quarantine").count() == 1
+    assert readings.value == 3
+
+
+def test_a_table_of_another_checkpoint_is_refused(spark, tmp_path):
+    inbox, copy = Inbox(tmp_path), f"{tmp_path}/copy"
+    inbox.deliver(event(1))
+    run_token_rate(spark, inbox.feed, f"{tmp_path}/first", raw_output=copy)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run_token_rate(spark, inbox.feed, f"{tmp_path}/second", raw_output=copy)
+    (tmp_path / "first/_checkpoints").rename(tmp_path / "old_checkpoints")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run_token_rate(spark, inbox.feed, f"{tmp_path}/first")
+
+
+def test_on_the_live_clock_every_window_has_whole_batches(spark, tmp_path, monkeypatch):
+    intervals, live = [], RunOptions(Mode.LIVE, Clock.LIVE)
+    monkeypatch.setattr("clickwake.streaming.job.run_queries", lambda *arguments: intervals.append(arguments[-1]))
+    messages, lines = Inbox(tmp_path).feed, Inbox(tmp_path, "text_lines").feed
+    run_token_rate(spark, messages, f"{tmp_path}/a", options=live)
+    run_word_count(spark, lines, f"{tmp_path}/b", options=live)
+    run_ip_traffic(spark, messages, f"{tmp_path}/c", options=live)
+    run_word_count(spark, lines, f"{tmp_path}/d", options=RunOptions(Mode.LIVE))
+    assert intervals == [1, 5, 20, 20]
+    with pytest.raises(ValueError, match="must divide"):
+        run_word_count(spark, lines, f"{tmp_path}/e", options=RunOptions(Mode.LIVE, Clock.LIVE, interval_seconds=20))
+
+
 def test_a_drained_job_refuses_to_go_on(script):
     deliver = script(run_word_count, "text_lines")
     assert deliver(line(0, "a"), options=DRAIN) == deliver(options=DRAIN) == [("a", at(5), 1)]
@@ -120,7 +171,7 @@ def test_one_failing_output_stops_the_job(spark, tmp_path, output):
     inbox.deliver(event(0))
     settings = spark.conf.getAll
     job = StreamJob(spark, inbox.feed, output, RunOptions(Mode.LIVE, interval_seconds=0.1))
-    job.append("copy", job.input())
+    job.copy("copy", job.input())
     job.each_batch("broken", job.input(), lambda batch, batch_id: 1 / 0)
     with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
         job.run()
@@ -162,6 +213,15 @@ def test_a_resend_exactly_on_the_horizon_is_dropped_after_a_stop(script):
     assert [row[2:] for row in kept] == [(at(0), "a"), (at(600), "b"), (at(1_800.001), "a")]
 
 
+def test_a_new_payload_is_released_at_once_and_forgotten_after_the_horizon(spark, script, output):
+    deliver = script(run_drop_resends)
+    assert [row.payload for row in deliver(message(0, "a"), message(20, None))] == ["a"]
+    seen = FolderTable.find(spark, f"{output}/seen")
+    assert rows_of(seen.read().select("last_at")) == [(at(0),)]
+    deliver(message(1_220, None))
+    assert seen.read().isEmpty()
+
+
 def test_a_silence_is_reported_before_it_ends_and_completed_after(script):
     deliver = script(run_sensor_silence, "sensor_lines")
     others = [line(seconds, "hall,20") for seconds in range(0, 301, 30)]
@@ -175,15 +235,26 @@ def test_sql_filters_do_not_keep_windows_open(script):
         "ios": "SELECT arrived_at FROM tracker_stream WHERE platform RLIKE '0{1}3' AND year(arrived_at) = 2024;",
         "load": "SELECT window.end, count(*) AS hits FROM ios GROUP BY window(arrived_at, '10 seconds')",
     }
-    deliver = script(run_stream_sql, statements=statements, fields=["platform"])
+    deliver = script(run_stream_sql, statements=statements)
     assert deliver(event(1, platform="03"), event(11, platform="04")) == [(at(10), 1)]
     assert deliver(event(12, platform="03"), options=DRAIN) == [(at(10), 1), (at(20), 1)]
 
 
+def test_sql_decodes_only_the_fields_that_it_can_read():
+    assert columns_named(NETWORK_MIX_STATEMENTS, schemas.TRACKER_FIELDS) == ["ip", "platform", "nettype"]
+    assert len(columns_named({"all": "SELECT t.* FROM tracker_stream t"}, schemas.TRACKER_FIELDS)) == 31
+
+
+def test_a_plain_selection_of_readings_needs_no_window(script):
+    deliver = script(run_sensor_sql, "sensor_lines", statements={"hot": "SELECT * FROM sensors WHERE temperature > 30"})
+    assert deliver(line(1, "hall,31"), line(2, "hall,30"), line(3, "hall")) == [("hall", 31.0, at(1))]
+
+
 def test_side_outputs_account_for_every_message(spark, odd_data, tmp_path):
     feed, messages = TableFeed.of(odd_data, "tracker_messages"), rows_of(load_messages(spark, odd_data))
     faulty = run_quarantine(spark, feed, f"{tmp_path}/screen")
-    assert rows_of(spark.read.parquet(f"{tmp_path}/screen/clean").union(faulty.drop("reason"))) == messages
+    clean = spark.read.parquet(f"{tmp_path}/screen/clean").drop("batch")
+    assert rows_of(clean.union(faulty.drop("reason"))) == messages
     run_token_rate(spark, feed, f"{tmp_path}/tokens", raw_output=f"{tmp_path}/copy")
     assert rows_of(spark.read.parquet(f"{tmp_path}/copy")) == messages
 
@@ -207,7 +278,7 @@ def test_text_files_arrive_when_they_were_written(spark, tmp_path, output):
     (folder / "first.txt").write_text("hall,20\n\nhall,23\n")
     os.utime(folder / "first.txt", (START_MS / 1000 + 3,) * 2)
     assert rows_of(run_sensor_average(spark, TextFeed(str(folder)), output, options=DRAIN)) == [("hall", at(10), 21.5)]
-    assert rows_of(spark.read.parquet(f"{output}/quarantine")) == [(at(3), "", "empty")]
+    assert rows_of(spark.read.parquet(f"{output}/quarantine").drop("batch")) == [(at(3), "", "empty")]
 
 
 def test_broker_records_become_messages(spark, tmp_path, output):
