@@ -15,7 +15,6 @@ from clickwake.llm.expressions import whole_text
 from clickwake.llm.stored import LOCATOR_TYPE, StoredRows, locator
 from clickwake.operators.running import in_salted_chunks, join_salted, least, row_count, with_group_totals
 from clickwake.scratch import materialize, new_table_path
-from clickwake.sinks.batch_table import BatchTable
 from clickwake.sources.feeds import TableFeed
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP
@@ -53,16 +52,18 @@ def deduplicate_stream(
     entry = f"doc_id {schema['doc_id'].dataType.simpleString()}, locator {LOCATOR_TYPE}, digest binary"
 
     # Texts are read and hashed once, into a ledger. The stateful stream moves nothing but its entries.
-    hashing = StreamJob(spark, TableFeed(source, schema.toDDL(), batch_limit=files_per_batch), output, CATCH_UP)
-    hashing.run_to_table("ledger", hashing.input().select("doc_id", locator(), digest(normalized())).toDF(*_ENTRY))
+    feed = TableFeed(source, schema.toDDL(), batch_limit=files_per_batch)
+    hashing = StreamJob(spark, feed, f"{output}/hashing", CATCH_UP)
+    hashing.copy("ledger", hashing.input().select("doc_id", locator(), digest(normalized())).toDF(*_ENTRY))
+    hashing.run()
 
     job = StreamJob(spark, TableFeed(hashing.path("ledger"), entry, batch_limit=files_per_batch), output, CATCH_UP)
-    decisions = BatchTable(spark, job.path("decisions"), f"{entry}, variant string")
+    decisions = job.table("decisions", f"{entry}, variant string")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
         decisions.append(_verify(batch, documents), batch_id)
 
-    job.each_batch("originals", _with_state_updates(job.input()), decide, output_mode="update")
+    job.each_batch("originals", _with_state_updates(job.input()), decide, updates=True)
     job.run()
     return _verdicts(decisions.read())
 
