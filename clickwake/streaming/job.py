@@ -179,10 +179,10 @@ class StreamJob:
 
     def _shared_query(self) -> DataStreamWriter:
         """One query whose rows have a struct for each output, of which one is not null."""
-        # A new job that is drained holds its watermark to the end, so nothing can be late for it.
-        can_be_late = self._options.mode != Mode.DRAIN or (self._checkpoints / "main").exists()
-        if self._step_ms is not None and self._options.clock == Clock.RECORDED and can_be_late:
-            self.append(_LATE, self._feed)
+        if self._step_ms is not None and self._options.clock == Clock.RECORDED:
+            # A new job that is drained holds its watermark to the end, and need not look for late rows.
+            can_be_late = self._options.mode != Mode.DRAIN or (self._checkpoints / "main").exists()
+            self.append(_LATE, self._feed.where(F.lit(can_be_late)))
 
         def dispatch(batch: DataFrame, batch_id: int) -> None:
             if _LATE in self._outputs:
