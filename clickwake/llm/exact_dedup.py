@@ -54,7 +54,8 @@ def deduplicate_stream(
     # Texts are read and hashed once, into a ledger. The stateful stream moves nothing but its entries.
     feed = TableFeed(source, schema.toDDL(), batch_limit=files_per_batch)
     hashing = StreamJob(spark, feed, f"{output}/hashing", CATCH_UP)
-    hashing.copy("ledger", hashing.input().select("doc_id", locator(), digest(normalized())).toDF(*_ENTRY))
+    rows = hashing.input()
+    hashing.copy("ledger", rows.select("doc_id", locator(rows), digest(normalized())).toDF(*_ENTRY))
     hashing.run()
 
     job = StreamJob(spark, TableFeed(hashing.path("ledger"), entry, batch_limit=files_per_batch), output, CATCH_UP)
@@ -88,7 +89,7 @@ def _verify(batch: DataFrame, documents: StoredRows) -> DataFrame:
     hits = materialize(join_salted(entries, originals, ["digest"], "locator").where("locator != original"))
 
     wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
-    texts = materialize(documents.fetch(wanted).select("locator", normalized().alias("variant")))
+    texts = materialize(documents.fetch(wanted).select("locator", normalized("content.text").alias("variant")))
     own = hits.select("locator", "original").join(texts, "locator")
     compared = join_salted(own, texts.toDF("original", "expected"), ["original"], "locator", key_rows=hits)
     collisions = materialize(compared.where("variant != expected").select("locator", "variant"))

@@ -57,7 +57,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """
     stored = StoredRows.of(documents)
     rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "locator")
-    groups = near_duplicate_groups(stored.read().select(rank.alias("doc_id"), "text"), shingle_words, max_distance)
+    ranked = stored.read().select("content.doc_id", "content.text", "locator").withColumn("doc_id", rank)
+    groups = near_duplicate_groups(ranked, shingle_words, max_distance)
     return stored.without(groups.where("doc_id.locator != component_id.locator").select("doc_id.locator"))
 
 

@@ -20,33 +20,39 @@ LOCATOR_TYPE = "struct<file: string, row: bigint>"
 _MOST_BITMAPS_BROADCAST = 50_000
 
 
-def locator() -> Column:
+def locator(rows: DataFrame) -> Column:
     """Each row's locator, in a table or stream that is read straight from Parquet files."""
-    return F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    origin = rows.metadataColumn("_metadata")
+    return F.struct(origin["file_path"].alias("file"), origin["row_index"].alias("row"))
 
 
 @dataclass(frozen=True)
 class StoredRows:
-    """A Parquet file or folder whose files never change. ``names`` are the columns' names for readers."""
+    """A Parquet file, or a folder whose files never change."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    names: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, rows: DataFrame) -> "StoredRows":
-        """Store rows in the shared folder. Only ``doc_id`` and ``text`` keep their names there, so none clash."""
-        stored = rows.toDF(*(name if name in ("doc_id", "text") else f"c{n}" for n, name in enumerate(rows.columns)))
-        path = new_table_path(rows.sparkSession)
-        stored.write.parquet(path)
-        return cls(rows.sparkSession, path, stored.schema, tuple(rows.columns))
+        """The files that the rows are a plain reading of, or else a copy of the rows in the shared folder."""
+        spark = rows.sparkSession
+        for file in map(unquote, rows.inputFiles()[:1]):
+            # Spark compares paths as they were spelt.
+            for spelling in dict.fromkeys(file.replace("file://", scheme) for scheme in ("file://", "file:", "")):
+                for path in (spelling, spelling.rpartition("/")[0]):
+                    if rows.sameSemantics(spark.read.schema(rows.schema).parquet(_pattern(path))):
+                        return cls(spark, path, rows.schema)
+        path = new_table_path(spark)
+        rows.write.parquet(path)
+        return cls(spark, path, rows.schema)
 
     def read(self, *files: str) -> DataFrame:
-        """The rows of some files, by default of all, each with its ``locator``."""
-        # Locators hold URIs, but Spark reads patterns.
-        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file)) for file in files] or [self.path]
-        return self.spark.read.schema(self.schema).parquet(*paths).withColumn("locator", locator())
+        """Each row of some files, by default of all: its ``locator``, and its columns in the struct ``content``."""
+        paths = [_pattern(unquote(file)) for file in files] or [self.path]
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows.select(locator(rows).alias("locator"), F.struct("*").alias("content"))
 
     def fetch(self, locators: DataFrame) -> DataFrame:
         """The rows at the given locators, each once. Only files that hold one are read."""
@@ -56,8 +62,12 @@ class StoredRows:
     def without(self, locators: DataFrame) -> DataFrame:
         """All rows but those at the given locators, with the columns that they had."""
         bitmaps, _ = _bitmaps(locators)
-        rows = _where_marked(self.read(), bitmaps, False).drop("locator")
-        return rows.toDF(*self.names or rows.columns)
+        return _where_marked(self.read(), bitmaps, False).select("content.*")
+
+
+def _pattern(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _bitmaps(locators: DataFrame) -> tuple[DataFrame, list[str]]:

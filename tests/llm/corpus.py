@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 # Names that the operators use for their own columns.
 CLASHING = """
     locator row file block bitmap digest variant original found more spans n_words n_hit item_ids score label draw
-    fingerprint component size ids start length origin shard license scope version c0 _chunk _packed
+    fingerprint component size ids start length origin shard license scope version content _metadata _chunk _packed
 """.split()
 
 _SYLLABLES = "ka lo mi ren to shi va ul en dra po qui zé ñu".split()

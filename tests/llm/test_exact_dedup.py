@@ -58,11 +58,17 @@ def test_one_row_of_each_text_stays_with_all_its_columns(documents):
 def test_rows_are_fetched_and_left_out_alike_when_bitmaps_are_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr("clickwake.llm.stored._MOST_BITMAPS_BROADCAST", 0)
     stored = StoredRows.of(spark.range(20_000, numPartitions=2).toDF("doc_id"))
-    chosen = stored.read().where("doc_id % 63 = 0")
-    assert rows_of(stored.fetch(chosen).select("doc_id")) == [(n,) for n in range(0, 20_000, 63)]
+    chosen = stored.read().where("content.doc_id % 63 = 0")
+    assert rows_of(stored.fetch(chosen).select("content.doc_id")) == [(n,) for n in range(0, 20_000, 63)]
     assert rows_of(stored.without(chosen)) == [(n,) for n in range(20_000) if n % 63]
 
 
+def test_only_rows_that_are_not_stored_as_they_are_get_copied(documents):
+    table = documents([(1, "a"), (2, "b")])
+    assert set(StoredRows.of(table).read().inputFiles()) == set(table.inputFiles())
+    assert rows_of(drop_exact_duplicates(table.withColumn("text", F.lit("same"))).select("doc_id")) == [(1,)]
+
+
 def test_an_empty_table(documents):
     assert drop_exact_duplicates(documents([])).collect() == []
 
