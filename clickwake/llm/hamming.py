@@ -65,8 +65,8 @@ def _signature_buckets(fingerprints: DataFrame, segment_count: int) -> DataFrame
     shared = variants.where("is_set = 0").join(variants.where("is_set = 1").drop("low"), ["bit", "signature"])
     both_values = "explode(array(signature, signature | shiftleft(1L, bit))) AS value"
     neighbours = materialize(shared.selectExpr("low", both_values, "xxhash64('variant', bit, signature) AS bucket"))
-    near = materialize(join_salted(segments, neighbours, ["low", "value"], "fingerprint").select("bucket", "fingerprint"))
-    return segments.selectExpr("xxhash64('equal', low, value) AS bucket", "fingerprint").union(near)
+    near = join_salted(segments, neighbours, ["low", "value"], "fingerprint").select("bucket", "fingerprint")
+    return segments.selectExpr("xxhash64('equal', low, value) AS bucket", "fingerprint").union(materialize(near))
 
 
 def _bits_between(low: int, high: int) -> Column:

@@ -11,7 +11,7 @@ from clickwake.llm import attention
 from clickwake.llm.attention import Bags, Network
 from clickwake.llm.labels import labelled_sample
 from clickwake.llm.texts import NOT_SPACE, Texts, offsets_of, owners, ranges
-from clickwake.llm.workers import over_texts, text_slices
+from clickwake.llm.workers import over_texts
 from clickwake.scratch import temporary_tables
 
 # The kinds of bytes. Those that are not listed, such as symbols, are kind 0.
@@ -32,6 +32,7 @@ _KIND_OF = bytes(sum(kind for kind, members in enumerate(_KINDS, 1) if value in
 _KIND_COUNT = len(_KINDS) + 1
 _PAIR_BUCKETS = 128
 _WORD_LENGTHS = 16
+_PASSAGES_PER_STEP = 1024
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,7 @@ class QualityModel:
     passage_bytes: int
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that a text is good, the same for all its copies. A null or empty text is one empty passage."""
+        """The probability that a text is good, the same for all copies. A null or empty text is one empty passage."""
         return over_texts(self._scores, text, "double")
 
     def attention(self, text: Column | str = "text") -> Column:
@@ -79,35 +80,41 @@ def fit_quality(
     if verdicts.all() or not verdicts.any():
         network = _constant_network(10 if verdicts.all() else -10)
     else:
-        parts = (encode_passages(texts[rows], passage_bytes) for rows in text_slices(texts))
-        network = attention.train(Bags(*map(np.concatenate, zip(*parts))), verdicts, steps)
+        network = attention.train(encode_passages(texts, passage_bytes), verdicts, steps)
     return QualityModel(Network(*(layer.astype(np.float64) for layer in network)), passage_bytes)
 
 
 def encode_passages(texts: pa.Array, passage_bytes: int) -> Bags:
-    """Cut every text into equally long passages, and describe each in terms that suit any language.
+    """Cut every text into equally long passages and describe each, some at a time, however long the text is."""
+    data, text_offsets = Texts.of(texts)
+    counts = np.maximum(1, -(-np.diff(text_offsets) // passage_bytes))
+    whole, rest = np.divmod(np.diff(text_offsets), counts)
+    offsets = offsets_of(np.repeat(whole, counts) + (ranges(0, counts) < np.repeat(rest, counts)))
+    runs = (offsets[first : first + _PASSAGES_PER_STEP + 1] for first in range(0, counts.sum(), _PASSAGES_PER_STEP))
+    features = [_describe(Texts(data[run[0] : run[-1]], run - run[0]), passage_bytes) for run in runs]
+    return Bags(np.concatenate(features), counts)
 
-    The features are the shares of neighbouring kinds of bytes, of hashed byte pairs and of word
-    lengths, how often words repeat, and the passage's length.
+
+def _describe(passages: Texts, passage_bytes: int) -> np.ndarray:
+    """Features that suit any language.
+
+    They are the shares of neighbouring kinds of bytes, of hashed byte pairs and of word lengths, how
+    often words repeat, and the passage's length.
     """
-    batch = Texts.of(texts)
-    text_bytes = np.diff(batch.offsets)
-    counts = np.maximum(1, -(-text_bytes // passage_bytes))
-    whole, rest = np.divmod(text_bytes, counts)
-    lengths = np.repeat(whole, counts) + (ranges(0, counts) < np.repeat(rest, counts))
+    lengths = np.diff(passages.offsets)
     passage_of_byte = owners(lengths)
 
-    def shares(passages: np.ndarray, values: np.ndarray, buckets: int) -> np.ndarray:
-        found = np.bincount(passages * buckets + values, minlength=len(lengths) * buckets).reshape(-1, buckets)
+    def shares(passage_of: np.ndarray, values: np.ndarray, buckets: int) -> np.ndarray:
+        found = np.bincount(passage_of * buckets + values, minlength=len(lengths) * buckets).reshape(-1, buckets)
         return np.sqrt(found / np.maximum(1, found.sum(axis=1, keepdims=True)), dtype=np.float32)
 
     def before(values: np.ndarray) -> np.ndarray:
         shifted = np.insert(values, 0, 0)
-        shifted[batch.offsets] = 0
+        shifted[passages.offsets] = 0
         return shifted[:-1]
 
-    lowered = batch.lower()
-    kinds, letters = np.frombuffer(batch.data.translate(_KIND_OF), np.uint8), np.frombuffer(lowered.data, np.uint8)
+    lowered = passages.lower()
+    kinds, letters = np.frombuffer(passages.data.translate(_KIND_OF), np.uint8), np.frombuffer(lowered.data, np.uint8)
     words = lowered.words(NOT_SPACE)
     passage_of_word = passage_of_byte[words.starts]
     uses = passage_of_word * len(words.starts) + words.values.dictionary_encode().indices.to_numpy()
@@ -119,7 +126,7 @@ def encode_passages(texts: pa.Array, passage_bytes: int) -> Bags:
         shares(passage_of_word, np.diff(np.sort(uses), prepend=-1) == 0, 2),
         (lengths[:, None] / passage_bytes).astype(np.float32),
     ]
-    return Bags(np.hstack(features), counts)
+    return np.hstack(features)
 
 
 def _constant_network(log_odds: float) -> Network:

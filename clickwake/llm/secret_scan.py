@@ -54,6 +54,7 @@ ALLOWED = (
 
 # Entropy is summed in whole billionths of a bit, so no rounding error builds up along a candidate.
 _BIT = 10**9
+_WINDOWS_PER_PIECE = 4096
 _NO_SPANS = "array<struct<start int, rank int, end int, kind string, secret_start int>>"
 
 
@@ -132,12 +133,23 @@ def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
 def _entropy_spans(text: Column, characters: CharacterClass, allowed: Sequence[str], rank: int) -> Column:
     def is_secret(match: Column) -> Column:
         is_allowed = match.value.rlike("|".join(f"(?:{pattern})" for pattern in allowed)) if allowed else F.lit(False)
-        return ~is_allowed & (peak_entropy(match.value, characters.alphabet, characters.window) >= characters.min_bits)
+        return ~is_allowed & let(match.value.cast("binary"), lambda candidate: _is_random(candidate, characters))
 
     candidates = _matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}", 0)
     return F.transform(F.filter(candidates, is_secret), lambda match: _span(match, characters.kind, rank, match.start))
 
 
+def _is_random(candidate: Column, characters: CharacterClass) -> Column:
+    """Whether any window is random enough. A long candidate is read in overlapping pieces, until one is."""
+    _, alphabet, window, min_bits = characters
+
+    def holds_one(start: Column) -> Column:
+        piece = F.substring(candidate, start, _WINDOWS_PER_PIECE + window - 1).cast("string")
+        return peak_entropy(piece, alphabet, window) >= min_bits
+
+    return F.exists(F.sequence(F.lit(1), F.length(candidate) - window + 1, F.lit(_WINDOWS_PER_PIECE)), holds_one)
+
+
 def _span(match: Column, kind: str, rank: int, secret_start: Column) -> Column:
     fields = {"start": match.start, "rank": F.lit(rank), "end": match.end, "kind": F.lit(kind)}
     return F.struct(*(value.alias(name) for name, value in fields.items()), secret_start.alias("secret_start"))

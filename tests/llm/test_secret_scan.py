@@ -56,7 +56,7 @@ def test_incremental_entropy_equals_counting_each_window_afresh(documents, alpha
 def test_entropy_adds_random_runs_unless_they_are_allowed(documents):
     kinds = {
         f"😀 {RANDOM_KEY}.": ["entropy_base64"],
-        "A" * 500 + RANDOM_KEY + "A" * 500: ["entropy_base64"],
+        "A" * 8_180 + RANDOM_KEY + "A" * 500: ["entropy_base64"],
         "9F3A1C7E5B2D8046FA31": ["entropy_hex"],
         "a" * 30: ["hex"],
         "TheQuickBrownFoxJumpsOverLazyDogs": [],
