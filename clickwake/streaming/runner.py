@@ -22,6 +22,8 @@ _REQUIRED = {f"{_STREAMING}.noDataMicroBatches.enabled": "true"}
 _PREFERRED = {
     f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Otherwise every partition reserves megabytes of disk, however little state it has.
+    f"{_STREAMING}.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # On a mounted disk the default checkpoint writer starts shell commands for every file it renames,
