@@ -7,10 +7,12 @@ _COPIES_PER_BLOCK = 10_000
 
 
 def expand_copies(rows: DataFrame, copies: str = "copies") -> DataFrame:
-    """Repeat each row as often as its count says. A large count is shared among tasks in blocks."""
+    """Repeat each row as often as its count says. Only a large count is shuffled, to share it among tasks."""
+    is_large = F.col(copies) > _COPIES_PER_BLOCK
     block_size = F.least(F.col(copies) - F.col("_done"), F.lit(_COPIES_PER_BLOCK))
-    blocks = rows.withColumn("_done", F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_BLOCK))))
+    each_block = F.explode(F.sequence(F.lit(0), F.col(copies) - 1, F.lit(_COPIES_PER_BLOCK)))
     # Blocks are tiny until they are expanded, so the number of tasks is fixed or Spark would merge them again.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    expanded = blocks.repartition(tasks).withColumn("_copy", F.explode(F.sequence(F.lit(1), block_size)))
-    return expanded.drop(copies, "_done", "_copy")
+    blocks = rows.where(is_large).withColumn("_done", each_block).repartition(tasks)
+    blocks = rows.where(~is_large).withColumn("_done", F.lit(0)).union(blocks)
+    return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1), block_size))).drop(copies, "_done", "_copy")

@@ -23,7 +23,6 @@ from clickwake.streaming.replay import drain_table
 _VISITS = "userid string, visit_no int, storeid string, entered_at timestamp, last_inside_at timestamp, hits bigint"
 _LATEST_VISITS = f"{_VISITS}, is_open boolean"
 _OPEN = "open"
-_MOMENT_SECONDS = 0.001
 
 
 def fence_events(located: DataFrame, profiles: DataFrame, stores: DataFrame, radius_km: float) -> DataFrame:
@@ -93,9 +92,7 @@ def run_store_visits(
     table = job.table("visits", _VISITS)
     apart = f"if(is_open, '{_OPEN}', {hash_bucket('userid')})"
     state = FolderTable(spark, job.path("latest_visits"), _LATEST_VISITS, ["userid", "is_open"], apart)
-    # The extra moment keeps the newest time open for further events.
-    messages = job.by_arrival(job.input(), 0, extra_slack_seconds=_MOMENT_SECONDS)
-    located = tracker_events(messages, "member", "position")
+    located = tracker_events(job.by_arrival(job.input(), 0), "member", "position")
     settled = located.groupBy("userid", "position", *ARRIVAL_ORDER).count()
 
     def step(batch: DataFrame, batch_id: int) -> DataFrame:

@@ -22,6 +22,7 @@ from clickwake.streaming.runner import run_queries
 
 _END_OF_TIME = "9999-12-31T00:00:00Z"
 _USUAL_INTERVAL_MS = 20_000
+_MOMENT_SECONDS = 0.001
 _PROGRESS = "_progress"
 _IS_TICK = "_is_tick"
 _LATE = "late"
@@ -77,14 +78,15 @@ class StreamJob:
 
         Give this all of the feed's rows and filter afterwards, so that any traffic moves time on. A row
         that comes after a window of its own has closed is kept, as it came, in the table ``late``. A step
-        of 0 is for jobs that group by the time itself.
+        of 0 is for jobs that group by the time itself; the newest time then stays open for further rows.
         """
         self._step_ms = round(step_seconds * 1000)
         if self._options.clock == Clock.RECORDED:
             ticks, slack = self._end_tick(), self._source.disorder_seconds
         else:
             ticks, slack = self._end_tick().union(self._clock_ticks()), 0
-        return self._with_watermark(rows, ticks, "arrived_at", slack + extra_slack_seconds, F.lit(True))
+        slack += extra_slack_seconds + (0 if step_seconds else _MOMENT_SECONDS)
+        return self._with_watermark(rows, ticks, "arrived_at", slack, F.lit(True))
 
     def by_event_time(self, rows: DataFrame, time: str, slack_seconds: float, trusted: Column) -> DataFrame:
         """Let windows of ``time`` close once a trusted row is ``slack_seconds`` past their end.

@@ -132,6 +132,20 @@ CASES = {
         [event(0, ip="b"), event(1), event(2), event(3, ip="b", servertime=""), event(59.999, ip="a"), event(60, ip="")],
         [(at(60), "a", 1, 2), (at(120), "", 1, 1)],
     ),
+    "job_ip_blocking": on_topic(
+        [event(0, ip="a")] * 20
+        + [event(0, ip="b")] * 19
+        + [event(0, ip="")] * 20
+        + [placed(event(time, ip="a"), n, partition=1) for n, time in enumerate([59.999, 60, 659.999, 660])]
+        + [placed(event(60, ip=ip), n, partition=2) for n, ip in enumerate(["b", ""])],
+        [(1, 1, at(60), "a", True, at(660)), (1, 2, at(659.999), "a", True, at(660))],
+        where="blocked",
+    ),
+    "job_abandoned_carts": on_topic(
+        [event(time, userid=MEMBER, pagelevelid=level) for time, level in [(0, "4"), (1_800, "5"), (1_800, "4")]]
+        + [event(1_801, userid=OTHER, pagelevelid="4"), message(3_601, None)],
+        [(MEMBER, at(1_800), at(3_600), None, "0000")],
+    ),
     "stream_total_hits": on_topic([event(0, ip=""), event(19.999, ip=""), event(20)], [(at(20), 2), (at(40), 0)]),
     "sql_over_stream": on_topic(
         [event(0, platform="3", ip=""), event(59.999, platform=3), event(60, platform="03")],

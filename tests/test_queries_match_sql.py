@@ -29,6 +29,7 @@ STATEMENTS = {
     "job_ip_traffic": "risk/ip_traffic",
     "job_busiest_ip": "risk/busiest_ip",
     "stream_ip_attack_episodes": "risk/attack_episodes",
+    "job_ip_blocking": "risk/blocked_events",
     "top_ips_per_app": "risk/top_addresses",
     "ip_peak_rate": "risk/peak_rates",
     "ip_account_fanout": "risk/account_fanout",
@@ -62,6 +63,7 @@ STATEMENTS = {
     "search_keyword_ranking": "journeys/top_search_phrases",
     "share_order_attribution": "journeys/orders_by_shared_link",
     "guest_hit_attribution": "journeys/hits_by_member",
+    "job_abandoned_carts": "journeys/abandoned_carts",
     "decode_sensor_lines": "sensors/decoded_lines",
     "job_sensor_average": "sensors/room_averages",
     "stream_sensor_sliding_stats": "sensors/room_statistics",

@@ -21,6 +21,8 @@ CASES = {
     "ip_traffic": ("tracker_messages", "risk/ip_traffic"),
     "busiest_ip": ("tracker_messages", "risk/busiest_ip"),
     "attack_episodes": ("tracker_messages", "risk/attack_episodes"),
+    "ip_blocking": ("tracker_messages", "risk/blocked_events"),
+    "abandoned_carts": ("tracker_messages", "journeys/abandoned_carts", "profiles"),
     "token_rate": ("tracker_messages", "words/token_rates"),
     "quarantine": ("tracker_messages", "tracker/quarantined_messages"),
     "drop_resends": ("tracker_messages", "tracker/messages_without_resends"),
