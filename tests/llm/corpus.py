@@ -49,7 +49,7 @@ def write_documents(path: Path, rows: list[tuple]) -> str:
         "text": pa.array(texts, pa.string()),
         "n_chars": pa.array([text and len(text) or None for text in texts], pa.int64()),
     }
-    extras = {name: pa.array([None if number % 2 else name for number in range(len(rows))], pa.string()) for name in CLASHING}
+    extras = {name: pa.array([None if n % 2 else name for n in range(len(rows))], pa.string()) for name in CLASHING}
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.table(columns | extras), path)
     return str(path)

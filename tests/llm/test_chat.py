@@ -17,7 +17,8 @@ PLAIN = ChatTemplate("<", ":", ">")
 def logs(spark):
     def table(rows):
         turns = spark.createDataFrame(list(rows), "conv_id bigint, turn bigint, role string, text string")
-        return turns.withColumns(dict.fromkeys(["digest", "part", "position", "high", "copies", "_chunk"], F.lit("extra")))
+        clashing = ["digest", "part", "position", "high", "copies", "_chunk"]
+        return turns.withColumns(dict.fromkeys(clashing, F.lit("extra")))
 
     return table
 
@@ -29,7 +30,8 @@ def brute_force(conversations: dict) -> list[tuple]:
         equal = [other for other, theirs in conversations.items() if theirs == turns]
         continued = any(theirs[: len(turns)] == turns != theirs for theirs in conversations.values())
         if number == min(equal) and not continued:
-            kept.append((number, "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns), len(equal)))
+            rendered = "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
+            kept.append((number, rendered, len(equal)))
     return sorted(kept)
 
 

@@ -29,14 +29,13 @@ def test_the_gradient_matches_finite_differences():
     network = Network(*(layer.astype(np.float64) for layer in Network.untrained(5, random)))
     bags, truth = Bags(random.normal(size=(9, 5)), np.array([1, 5, 3])), np.array([1.0, 0.0, 1.0])
 
-    def loss(layers):
-        score = Network(*layers).forward(bags).score
+    def loss(layer: str, step: np.ndarray) -> float:
+        score = network._replace(**{layer: getattr(network, layer) + step}).forward(bags).score
         return -np.mean(truth * np.log(score) + (1 - truth) * np.log(1 - score))
 
-    for number, gradient in enumerate(network.gradient(bags, truth)):
+    for layer, gradient in network.gradient(bags, truth)._asdict().items():
         step = random.normal(size=gradient.shape) * 1e-6
-        ahead, behind = ([layer + sign * step if n == number else layer for n, layer in enumerate(network)] for sign in (1, -1))
-        assert loss(ahead) - loss(behind) == pytest.approx(2 * np.sum(gradient * step), rel=1e-4)
+        assert loss(layer, step) - loss(layer, -step) == pytest.approx(2 * np.sum(gradient * step), rel=1e-4)
 
 
 def test_a_sample_keeps_its_bounds_and_ignores_unusable_labels(documents, labels):
@@ -63,7 +62,7 @@ def test_attention_finds_the_one_bad_passage_from_document_labels_alone(document
 
 def test_a_toxic_passage_is_found_in_a_long_text(documents, labels):
     def text(n):
-        return f"{prose(n, 20 + n)} {INSULTS[n % 3]} {prose(-n, 9)} {INSULTS[n % 2]}!" if n % 5 == 0 else prose(n, 20 + n)
+        return prose(n, 20 + n) + f" {INSULTS[n % 3]} {prose(-n, 9)} {INSULTS[n % 2]}!" * (n % 5 == 0)
 
     late = f"{prose(900, 5_000)} you BLOCKHEAD, you dunderheads"
     table = documents([*((n, text(n)) for n in range(100, 400)), (1_000, late), (1_001, prose(901, 5_000)), *ODD_ROWS])
@@ -95,7 +94,7 @@ def test_empty_tables(documents, labels):
 def test_held_out_accuracy(spark, large_data, query, column, threshold, least_auc, least_accuracy):
     truth = {row["doc_id"]: row[column] for row in read_table(large_data, "labels")}
     rows = rows_of(query(spark, large_data))
-    assert [row.doc_id for row in rows] == sorted(row["doc_id"] for row in read_table(large_data, "documents", "doc_id"))
+    assert [row.doc_id for row in rows] == sorted(row["doc_id"] for row in read_table(large_data, "documents"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= threshold) for row in rows)
 
@@ -107,7 +106,7 @@ def test_held_out_accuracy(spark, large_data, query, column, threshold, least_au
 def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
     original = str(data_root / "sf0.001")
     queries.load(spark, original).write.parquet(f"{tmp_path}/documents.parquet")
-    flipped = {name: F.when(queries.is_held_out(), 1 - F.col(name)).otherwise(F.col(name)) for name in ("quality", "toxic")}
+    flipped = {name: F.col(name).bitwiseXOR(queries.is_held_out().cast("int")) for name in ("quality", "toxic")}
     queries.load(spark, original, "labels").withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
     for query in (queries.quality_scores, queries.toxicity_scores):
         assert rows_of(query(spark, str(tmp_path))) == rows_of(query(spark, original))

@@ -49,8 +49,9 @@ def test_the_automaton_tracks_longest_matches_and_finds_every_window(items, stre
     widths = [min(width, len(item)) for item in items]
     automaton = SuffixAutomaton(items, widths)
     passages = {tuple(item[start:end]) for item in items for start in range(10) for end in range(10)} | {()}
-    longest = [max(n for n in range(end + 1) if tuple(stream[end - n : end]) in passages) for end in range(len(stream) + 1)]
-    assert [length for _, length in automaton.matching_lengths(stream)] == longest[1:]
+    ends = range(1, len(stream) + 1)
+    longest = [max(n for n in range(end + 1) if tuple(stream[end - n : end]) in passages) for end in ends]
+    assert [length for _, length in automaton.matching_lengths(stream)] == longest
 
     matches = automaton.find([(0, stream)])
     hit, found = brute_force(stream, items, widths)
@@ -86,7 +87,8 @@ def test_passages_are_cut_until_none_is_left_and_clean_rows_stay(documents, item
     clean = [row for row in ODD_ROWS if row[1] != "Two  WORDS"]
     start, end = OTHER_ITEM.split(" über5 ")
     nested = f"{prose(8)} {start} {LONG_ITEM} über5 {end}!"
-    table = documents([*clean, (100, f"{prose(7)} «a» {OTHER_ITEM}. End"), (101, nested), (102, f"mostly {LONG_ITEM}")])
+    planted = [f"{prose(7)} «a» {OTHER_ITEM}. End", nested, f"mostly {LONG_ITEM}"]
+    table = documents([*clean, *enumerate(planted, 100)])
     result = decontaminate(table, index_benchmark(items))
 
     assert result.dtypes == table.dtypes
@@ -98,7 +100,8 @@ def test_passages_are_cut_until_none_is_left_and_clean_rows_stay(documents, item
 
 def test_empty_tables(documents, items):
     assert find_contamination(documents([]), index_benchmark(items)).collect() == []
-    assert rows_of(find_contamination(documents([(1, LONG_ITEM)]), index_benchmark(items.limit(0)))) == [(1, 30, 0, [], [])]
+    found = find_contamination(documents([(1, LONG_ITEM)]), index_benchmark(items.limit(0)))
+    assert rows_of(found) == [(1, 30, 0, [], [])]
 
 
 def test_the_query_matches_its_statement(spark, sample_data):

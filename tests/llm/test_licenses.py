@@ -11,9 +11,8 @@ from clickwake.llm.licenses import canonical_text, scan_licenses
 from tests.llm.corpus import ODD_ROWS, prose, texts_of
 from tests.support import rows_of
 
-MIT, BSD, MPL = (
-    files("clickwake.llm").joinpath(f"license_texts/{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause", "MPL-2.0")
-)
+TEXTS = files("clickwake.llm") / "license_texts"
+MIT, BSD, MPL = ((TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause", "MPL-2.0"))
 
 
 def test_a_licence_survives_reformatting_but_not_a_change_of_wording(documents):

@@ -18,7 +18,7 @@ def data_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     good = [(number, prose(number, 2_000 if number == 7 else 150)) for number in range(40)]
     junk = [(number, prose(number).upper().replace(" ", "$$$ ")) for number in range(40, 60)]
-    planted = [(100, prose(3, 150).replace(" ", "\n", 1)), (101, f"{prose(7, 2_000)} more"), (102, f"{prose(70)} {ITEM}")]
+    planted = enumerate([prose(3, 150).replace(" ", "\n", 1), f"{prose(7, 2_000)} more", f"{prose(70)} {ITEM}"], 100)
     write_documents(folder / "documents.parquet", [*good, *junk, *planted])
     pq.write_table(pa.table({"doc_id": range(60), "quality": [1] * 40 + [0] * 20}), folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), folder / "benchmark.parquet")
@@ -49,7 +49,8 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, documents, data_dir, sid
 
 
 @pytest.mark.parametrize(
-    "query", [queries.maximal_conversations, queries.secret_findings, queries.exact_duplicates, queries.license_findings]
+    "query",
+    [queries.maximal_conversations, queries.secret_findings, queries.exact_duplicates, queries.license_findings],
 )
 def test_the_native_operators_run_no_python_and_form_no_product(spark, data_root, capsys, query):
     query(spark, str(data_root / "sf0.001")).explain()

@@ -34,7 +34,7 @@ def spans_of(table, **settings) -> list[tuple]:
 
 def test_rules_match_brute_force_on_random_fragments_and_odd_rows(documents):
     draw = random.Random(2)
-    fragments = ["token", "ToKeN=", "API_KEY : '", 'secret"=', "ſecret=", "=", " ", "😀", "\n", "AKIA", "Z" * 8, "0a" * 6]
+    fragments = ["token", "ToKeN=", "API_KEY : '", 'secret"=', "ſecret=", *"= 😀\n", "AKIA", "Z" * 8, "0a" * 6]
     texts = ["".join(draw.choices(fragments, k=30)) for _ in range(300)]
     rows = [*ODD_ROWS, *enumerate([*texts, "token=token = abcdefg", f"é {'1f' * 12} " * 20_000], 100)]
     assert Counter(spans_of(documents(rows), classes=[])) == Counter((n, tuple(by_rule(text))) for n, text in rows)
