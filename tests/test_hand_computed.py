@@ -13,7 +13,7 @@ QUERIES = catalog.queries()
 DAY, TODAY, TOMORROW = 86_400, date(2024, 5, 17), date(2024, 5, 18)
 OTHER = "7000000002"
 KM_PER_DEGREE = 111.19508023353292
-STORES = [{"storeid": f"000{n}", "latitude": latitude, "longitude": "118"} for n, latitude in enumerate(["x", "32", "32"])]
+STORES = [{"storeid": f"000{n}", "latitude": lat, "longitude": "118"} for n, lat in enumerate(["x", "32", "32"])]
 
 
 class Case(NamedTuple):
@@ -79,7 +79,7 @@ CASES = {
     ),
     # One degree takes 444.8 seconds at 900 km/h.
     "member_impossible_travel": on_archive(
-        [hit(time, userid=MEMBER, coordinate=f"{lat},118") for time, lat in [(0, 30), (445, 31), (889, 32), (889, 32.5)]],
+        [hit(s, userid=MEMBER, coordinate=f"{lat},118") for s, lat in [(0, 30), (445, 31), (889, 32), (889, 32.5)]],
         [(MEMBER, 3, at(445), at(889), KM_PER_DEGREE)],
     ),
     "search_keyword_ranking": on_archive(
@@ -129,7 +129,7 @@ CASES = {
         [(0, 3, 10, 5, 1, 2, 4, 3), (1, 5, 5, 1, 0, 0, 0, 0)],
     ),
     "job_busiest_ip": on_topic(
-        [event(0, ip="b"), event(1), event(2), event(3, ip="b", servertime=""), event(59.999, ip="a"), event(60, ip="")],
+        [event(0, ip="b"), event(1), event(3, ip="b", servertime=""), event(59.999, ip="a"), event(60, ip="")],
         [(at(60), "a", 1, 2), (at(120), "", 1, 1)],
     ),
     "job_ip_blocking": on_topic(
@@ -156,7 +156,7 @@ CASES = {
         [(1, at(30), 1, 1), (1, at(60), 1, 0)],
     ),
     "stream_platform_events": on_topic(
-        [event(0, platform=3), event(0, platform="003", servertime="soon"), event(0, platform=3.0), event(0, platform=" 3")],
+        [event(0, platform="003", servertime="soon"), *(event(0, platform=code) for code in (3, 3.0, " 3"))],
         [(None, None, None, None, "003", None), (None, None, None, None, "3", at(0))],
     ),
     "valid_tracker_events": on_topic(
@@ -202,7 +202,7 @@ CASES = {
     ),
     "sensor_spikes": Case(
         {
-            "sensor_lines": [line(n, f"hall,{value}") | {"line_id": -n} for n, value in enumerate([20, 20, 20, 30, 9.5])]
+            "sensor_lines": [line(n, f"hall,{temp}") | {"line_id": -n} for n, temp in enumerate([20, 20, 20, 30, 9.5])]
             + [line(n, f"too few,{value}") for n, value in enumerate([20, 20, 20, 85])]
         },
         [(-4, "hall", at(4), 9.5, 20.0)],

@@ -77,7 +77,8 @@ def test_by_default_guests_alone_release_a_member_and_expire_the_state(spark, lo
 
     def online_after(*rows):
         inbox.deliver(*rows)
-        return [row.userid for row in rows_of(run_member_presence(spark, TableFeed(inbox.feed.path), output, **lookups))]
+        online = run_member_presence(spark, TableFeed(inbox.feed.path), output, **lookups)
+        return [row.userid for row in rows_of(online)]
 
     assert online_after(sighting(0), event(619)) == []
     assert online_after(event(620)) == [MEMBER]
