@@ -9,47 +9,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The control characters that mark an object's own commas and colons. Valid JSON has none of them.
-_SOURCE_TEXTS = r"""
-transform(array(regexp_extract_all({json}, r'"(?:[^"\\]++|\\.)*+"|[\[\]{{}},:]|[^"\[\]{{}},:]++', 0)), tokens ->
-    transform(
-        reverse(split(array_join(zip_with(
-            tokens,
-            aggregate(
-                sequence(0, int(log2(size(tokens)))),
-                transform(tokens, token -> int(token IN ('{{', '[')) - int(token IN ('}}', ']'))),
-                (sums, power) -> transform(sums, (sum, at) -> sum + zeroifnull(get(sums, at - shiftleft(1, power))))
-            ),
-            (token, depth) -> CASE
-                WHEN depth = 0 THEN ''
-                WHEN depth = 1 AND token IN ('{{', ',') THEN '\u0001'
-                WHEN depth = 1 AND token = ':' THEN '\u0002'
-                ELSE token
-            END
-        ), ''), '\u0001')),
-        member -> named_struct(
-            'name', get_json_object(concat('[', substring_index(member, '\u0002', 1), ']'), '$[0]'),
-            'text', btrim(substring_index(member, '\u0002', -1), ' \t\n\r')
-        )
-    )
-)[0]
-"""
+# Flat objects and arrays of plain strings and integers, written without spaces, come back unchanged.
+_PLAIN = r'(?:"[ !#-\[\]-퟿]*+"|-?[1-9]\d*+|0|true|false|null)'
+_UNCHANGED = rf"[\[{{](?:{_PLAIN}[,:]?)*+[\]}}]"
+_RESPELT = rf"\s*+:\s*+(?:-0|-?\d++[.eE]|(?=[\[{{])(?!{_UNCHANGED}))"
+
+# A token is a bracket, a comma, or all that lies between two of them, with strings taken whole.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = rf'(?:{_STRING}|[^"\[\]{{}},]++)++|[\[\]{{}},]'
+_NAME = rf"^\s*+({_STRING})\s*+:"
+
+# The depth after each token is a running sum, whose reach doubles in each pass.
+_DEPTHS = """aggregate(
+    sequence(0, int(log2(size(tokens)))),
+    transform(tokens, token -> int(token IN ('{', '[')) - int(token IN ('}', ']'))),
+    (sums, power) -> transform(sums, (sum, at) -> sum + zeroifnull(get(sums, at - shiftleft(1, power))))
+)"""
 
-_RESPELT_VALUE = r'\n(?:[\[{"]|-?\d+\.\d+[E\n]|0\n)'
-_RESPELT_SOURCE = r":[ \t\n\r]*+(?:[\[{]|-0|-?\d++[.eE])"
+# The object's members, last first. Its own commas become a control character, which valid JSON never has.
+_MEMBERS = rf"""reverse(split(array_join(zip_with(tokens, {_DEPTHS}, (token, depth) ->
+    CASE WHEN depth = 0 THEN '' WHEN depth = 1 AND token IN ('{{', ',') THEN '\u0001' ELSE token END
+), ''), '\u0001'))"""
 
+# Each member's name, and its text unless it is a string or null.
+_NAMED = rf"""transform({_MEMBERS}, member -> named_struct(
+    'name', get_json_object(concat('[', regexp_extract(member, r'{_NAME}'), ']'), '$[0]'),
+    'text', nullif(regexp_extract(member, r'(?s){_NAME}\s*+(?!"|null)(.*\S)', 2), '')
+))"""
 
-def source_members(json: str, parsed: Sequence[str]) -> Column:
-    """The ``name`` and source ``text`` of each member, last first, of the valid object in the column ``json``.
 
-    Cutting the text is slow. It is skipped, and the result is null, unless one of the ``parsed`` columns
-    looks respelt and the text has a value that can be. That is rare.
+def as_written(json: str, parsed: str, fields: Sequence[str], others: Sequence[str]) -> Column:
+    """The column ``parsed``, a struct of ``fields`` and ``others``, with the fields spelt as in the column ``json``.
+
+    Cutting the text is slow. It is done only if a parsed value looks respelt and its key, or any key
+    written with escapes, may stand before a value that is. That is rare. Fields have lower-case names.
     """
-    looks_respelt = F.concat_ws("\n", F.lit(""), *parsed, F.lit("")).rlike(_RESPELT_VALUE)
-    return F.when(looks_respelt & F.col(json).rlike(_RESPELT_SOURCE), F.expr(_SOURCE_TEXTS.format(json=json)))
 
+    def looks_respelt(field: str) -> str:
+        value = f"{parsed}.{field}"
+        is_decimal = rf"{value} < ':' AND contains({value}, '.') AND {value} RLIKE r'^-?\d++\.\d++(?:E|$)'"
+        openings = " OR ".join(f"startswith({value}, '{mark}')" for mark in '{["')
+        return f"({openings} OR {value} = '0' OR {is_decimal})"
+
+    def is_suspect(field: str) -> str:
+        return rf"""{looks_respelt(field)} AND ({json} RLIKE r'"{field}"{_RESPELT}' OR {json} RLIKE r'\\u00[67]')"""
+
+    def restored(field: str) -> str:
+        member = f"get(members, int(array_position(members.name, '{field}')) - 1).text"
+        return f"coalesce({member}, {parsed}.{field}) AS {field}"
 
-def as_written(members: str, name: str, parsed: str) -> str:
-    """SQL for a member's value: its text among the :func:`source_members`, or the parsed one for a string or null."""
-    text = f"get(filter({members}, member -> member.name = '{name}'), 0).text"
-    return f"if({members} IS NULL OR {parsed} IS NULL OR startswith({text}, '\"'), {parsed}, {text})"
+    members = f"transform(array(regexp_extract_all({json}, r'{_TOKEN}', 0)), tokens -> {_NAMED})"
+    values = ", ".join([*map(restored, fields), *(f"{parsed}.{other} AS {other}" for other in others)])
+    rebuilt = f"transform({members}, members -> struct({values}))[0]"
+    # Spark compiles a chain of ORs into one method, which grows too large for the JVM to optimise.
+    any_suspect = f"greatest({', '.join(['false', 'false', *map(is_suspect, fields)])})"
+    return F.expr(f"if({any_suspect}, {rebuilt}, {parsed})")

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickwake.functions.json_text import as_written, source_members
+from clickwake.functions.json_text import as_written
 from clickwake.functions.scalars import matches
 from clickwake.operators.hits import TERMS, typed_hits
 from clickwake.operators.projection import with_columns_once
@@ -19,6 +19,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_malformed",
 }
+_MARKS = ("_seal", "_malformed")
 _JSON_SPACE = " \t\n\r"
 _BLANK = f"[{_JSON_SPACE}]*"
 _EMPTY_OBJECT = rf"{_BLANK}\{{{_BLANK}\}}{_BLANK}"
@@ -33,15 +34,11 @@ def decode_messages(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     if "is_event" in messages.columns:
         return messages
     payload, parsed = F.col("payload"), F.col("_parsed")
-    schema = string_columns([*fields, "_seal", "_malformed"])
-    decoded = with_columns_once(messages, {"_parsed": F.from_json(_sealed(payload), schema, _STRICT_JSON)})
+    read = messages.withColumn("_read", F.from_json(_sealed(payload), string_columns([*fields, *_MARKS]), _STRICT_JSON))
+    decoded = with_columns_once(read, {"_parsed": as_written("payload", "_read", fields, _MARKS)})
     was_read_to_the_end = parsed["_malformed"].isNull() & (parsed["_seal"] == _seal(payload))
     is_event = (was_read_to_the_end | matches(payload, _EMPTY_OBJECT)).eqNullSafe(True)
-    values = {field: f"_parsed.{field}" for field in fields}
-    members = F.when(F.col("is_event"), source_members("payload", list(values.values())))
-    decoded = with_columns_once(decoded, {"is_event": is_event})
-    texts = (f"{as_written('_members', field, value)} AS {field}" for field, value in values.items())
-    return with_columns_once(decoded, {"_members": members}).selectExpr("*", *texts).drop("_parsed", "_members")
+    return decoded.withColumn("is_event", is_event).select(*messages.columns, "is_event", "_parsed.*").drop(*_MARKS)
 
 
 def tracker_events(
