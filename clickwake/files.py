@@ -1,5 +1,6 @@
 """Small file operations on any file system that Spark can reach."""
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -9,16 +10,16 @@ class SharedPath:
     """A path on HDFS, an object store or a mounted disk, in the manner of ``pathlib.Path``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._text = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._path = self._path_class(self._text)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self._text}/{name}")
+        return self._on_same_system(f"{self._text}/{name}")
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -53,7 +54,7 @@ class SharedPath:
 
     def publish_bytes(self, content: bytes) -> None:
         """Create the file so that it appears whole or not at all. It must not exist yet."""
-        draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+        draft = self._on_same_system(f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft._path, False)
         try:
             stream.write(content)
@@ -71,3 +72,8 @@ class SharedPath:
     def remove(self) -> None:
         """Delete with all contents. Only for paths that the caller has created itself."""
         self._system.delete(self._path, True)
+
+    def _on_same_system(self, text: str) -> "SharedPath":
+        other = copy.copy(self)
+        other._text, other._path = text, self._path_class(text)
+        return other

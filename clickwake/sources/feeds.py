@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from clickwake import schemas
 from clickwake.files import SharedPath
-from clickwake.sources.tables import table_path
+from clickwake.sources.tables import spread_for_decoding, table_path
 
 _BROKER_RECORDS = "value binary, partition int, offset bigint, timestamp timestamp"
 
@@ -48,12 +48,10 @@ class TableFeed:
         return cls(table_path(data_dir, name), schemas.TABLES[name])
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = _file_reader(spark, self.batch_limit).schema(self.schema)
-        if not SharedPath(spark, self.path).is_file():
-            return reader.parquet(self.path)
         # The file source takes folders and patterns, so a lone file is named by a pattern.
         folder, slash, name = self.path.rpartition("/")
-        return reader.parquet(f"{folder}{slash}{{{name}}}")
+        path = f"{folder}{slash}{{{name}}}" if SharedPath(spark, self.path).is_file() else self.path
+        return spread_for_decoding(_file_reader(spark, self.batch_limit).schema(self.schema).parquet(path))
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from clickwake import schemas
 from clickwake.sinks.folder_table import FolderTable
 
+DECODE_TASKS_SETTING = "spark.clickwake.decodeTasks"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -27,10 +29,19 @@ def load_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded tracker topic."""
-    return load_table(spark, data_dir, "tracker_messages")
+    return spread_for_decoding(load_table(spark, data_dir, "tracker_messages"))
 
 
 def read_current(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What a Parquet table or a :class:`FolderTable` holds right now."""
     table = FolderTable.find(spark, path)
     return table.read() if table else spark.read.schema(schema).parquet(path)
+
+
+def spread_for_decoding(rows: DataFrame) -> DataFrame:
+    """Deal recorded rows out to as many tasks as ``spark.clickwake.decodeTasks`` says. Unless it is set, do nothing.
+
+    A Parquet row group is read by one task. The setting is for recordings with fewer of those than there are cores.
+    """
+    tasks = rows.sparkSession.conf.get(DECODE_TASKS_SETTING, None)
+    return rows.repartition(int(tasks)) if tasks else rows

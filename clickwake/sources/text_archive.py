@@ -60,15 +60,13 @@ def publish_lines(lines: DataFrame, root: str, delivery: str) -> None:
 
 
 def _move_into(source: SharedPath, target: SharedPath) -> None:
-    """Merge one folder tree into another. Spark gives the files of each write names of their own."""
+    """Merge one folder tree into another, file by file. Spark gives the files of each write names of their own."""
     for name in source.names():
-        if name.startswith("_"):
-            continue
-        if (source / name).is_file():
-            (source / name).rename(target / name)
-        else:
+        if "=" in name:
             (target / name).make_folder()
             _move_into(source / name, target / name)
+        elif not name.startswith("_"):
+            (source / name).rename(target / name)
 
 
 def read_lines(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
