@@ -4,12 +4,15 @@ The problem is a histogram of sizes, so its cost depends on the capacity and not
 items. A pattern says how many items of each size share one bin.
 """
 
+from itertools import count
+
 import numpy as np
 
 _EPSILON = 1e-7
 # The linear program is solved until it is proven this close to its optimum: a share, or else bins.
 _RELATIVE_GAP = 2e-4
 _ABSOLUTE_GAP = 0.5
+_PRICINGS_PER_INVERSION = 8
 
 
 def plan_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
@@ -44,8 +47,10 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     demand = demand + np.random.default_rng(0).uniform(1e-6, 1e-5, len(demand)) * max(1, demand.max() / 1e6)
     basis = _greedy_basis(sizes, demand, capacity)
     lower_bound = sizes @ demand / capacity
-    while True:
-        inverse = np.linalg.inv(basis)
+    for pricing in count():
+        # Pivots keep the inverse up to date. Computing it afresh now and then clears their rounding errors.
+        if pricing % _PRICINGS_PER_INVERSION == 0:
+            inverse = _inverse(basis)
         uses, prices = np.maximum(inverse @ demand, 0), inverse.sum(axis=0)
         candidates = best_patterns(sizes, prices, capacity)
         lower_bound = max(lower_bound, uses.sum() / (candidates @ prices).max())
@@ -90,6 +95,18 @@ def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.nd
     return basis
 
 
+def _inverse(basis: np.ndarray) -> np.ndarray:
+    """By Gauss-Jordan elimination. ``np.linalg.inv`` can deadlock in a process that has forked, as PySpark's has."""
+    table = np.hstack([basis, np.eye(len(basis))])
+    for column in range(len(basis)):
+        pivot = column + np.abs(table[column:, column]).argmax()
+        table[[column, pivot]] = table[[pivot, column]]
+        row, others = table[column] / table[column, column], np.flatnonzero(table[:, column])
+        table[others] -= np.outer(table[others, column], row)
+        table[column] = row
+    return table[:, len(basis) :].copy()
+
+
 def _pivot_in(candidates: np.ndarray, basis: np.ndarray, inverse: np.ndarray, uses: np.ndarray) -> None:
     """Swap candidate patterns into the basis, in place, for as long as that saves bins."""
     prices = inverse.sum(axis=0)

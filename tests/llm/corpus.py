@@ -29,7 +29,7 @@ ODD_TEXTS = [
     " \t\n",
     "one",
     "Two  WORDS",
-    "İstanbul ΣΊΣΥΦΟΣ 中文 😀 é ́x a b　c \x00 it's 3.14, <|endoftext|> <|ENDOFTEXT|>",
+    "İstanbul ΣΊΣΥΦΟΣ 中文 😀 e\u0301 \u0301x a\u00a0b\u3000c \x00 it's 3.14, <|endoftext|> <|ENDOFTEXT|>",
     "x" * 5_000,
     prose(1),
     prose(1),

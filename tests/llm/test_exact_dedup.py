@@ -36,7 +36,7 @@ def test_later_files_and_a_replayed_batch_give_the_verdicts_of_one_pass(spark, t
         verdicts = deduplicate_stream(spark, str(source), str(output), files_per_batch=1, digest=digest)
         return Counter(map(tuple, verdicts.select("doc_id", "keep_id", "group_size", "kept").collect()))
 
-    later = [(-9, "Two\t\nWORDS"), (60, "Two WORDS "), (61, "Two WORDS"), (62, "\x0b"), (63, "one")]
+    later = [(-9, "Two\t\nWORDS"), (60, "Two WORDS "), (61, "Two\u00a0WORDS"), (62, "\x0b"), (63, "one")]
     assert run(first=ODD_ROWS) == brute_force(ODD_ROWS)
     forget_last_commits(output)
     assert run(second=later[:2], third=later[2:]) == brute_force([*ODD_ROWS, *later])

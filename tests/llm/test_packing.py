@@ -1,8 +1,11 @@
 """The cutting-stock solver against known optima, and packing as an exact round trip."""
 
+import subprocess
+import sys
 import zlib
 from collections import Counter
 from itertools import accumulate, groupby, product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -39,6 +42,16 @@ def test_a_plan_holds_exactly_the_demand(seed):
     assert all(0 < pattern @ sizes <= capacity and pattern.min() >= 0 and bins > 0 for pattern, bins in plan)
 
 
+def test_the_solver_ends_in_a_process_that_has_just_forked():
+    script = """
+import subprocess, numpy as np
+from clickwake.llm.cutting_stock import plan_patterns
+subprocess.run(["true"], preexec_fn=int)
+plan_patterns(np.arange(1, 513), np.full(512, 9), 512)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[2], check=True, timeout=60)
+
+
 @pytest.mark.parametrize("capacity, size_classes", [(256, 512), (250, 60)])
 def test_sequences_hold_every_id_of_odd_rows_exactly_once(documents, ids_of, capacity, size_classes):
     rows = [*ODD_ROWS, *((100 + number, prose(number, number % 90)) for number in range(400))]
