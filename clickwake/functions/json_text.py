@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Flat objects and arrays of plain strings and integers, written without spaces, come back unchanged.
-_PLAIN = r'(?:"[ !#-\[\]-퟿]*+"|-?[1-9]\d*+|0|true|false|null)'
+_PLAIN = r'(?:"[ !#-\[\]-\ud7ff]*+"|-?[1-9]\d*+|0|true|false|null)'
 _UNCHANGED = rf"[\[{{](?:{_PLAIN}[,:]?)*+[\]}}]"
 _RESPELT = rf"\s*+:\s*+(?:-0|-?\d++[.eE]|(?=[\[{{])(?!{_UNCHANGED}))"
 
@@ -61,6 +61,5 @@ def as_written(json: str, parsed: str, fields: Sequence[str], others: Sequence[s
     members = f"transform(array(regexp_extract_all({json}, r'{_TOKEN}', 0)), tokens -> {_NAMED})"
     values = ", ".join([*map(restored, fields), *(f"{parsed}.{other} AS {other}" for other in others)])
     rebuilt = f"transform({members}, members -> struct({values}))[0]"
-    # Spark compiles a chain of ORs into one method, which grows too large for the JVM to optimise.
-    any_suspect = f"greatest({', '.join(['false', 'false', *map(is_suspect, fields)])})"
+    any_suspect = " OR ".join(["false", *map(is_suspect, fields)])
     return F.expr(f"if({any_suspect}, {rebuilt}, {parsed})")

@@ -63,7 +63,10 @@ def run_platform_events(
 ) -> DataFrame:
     """Append the events of one platform to ``output/platform_events``."""
     job = StreamJob(spark, source, output, options)
-    return job.run_to_table("platform_events", platform_events(job.input(), platform))
+    events = platform_events(job.input(), platform)
+    job.copy("platform_events", events)
+    job.run()
+    return spark.read.schema(events.schema).parquet(job.path("platform_events"))
 
 
 def decode_tracker_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,14 @@ def event_lateness(messages: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
     return marked.select(*MESSAGE_ID, "copies", "appid", end.alias("window_end"), late_ms.alias("late_ms"))
 
 
+def late_messages(messages: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The late rows of :func:`event_lateness`, with their payloads."""
+    # Once they are stored, Spark knows how few they are, and picks their payloads before any shuffle.
+    late = materialize(event_lateness(messages, window_seconds).where("late_ms >= 0"))
+    payloads = messages.join(late, list(MESSAGE_ID), "left_semi").dropDuplicates(list(MESSAGE_ID))
+    return payloads.join(late, list(MESSAGE_ID))
+
+
 def run_late_message_audit(
     spark: SparkSession, messages: str, output: str, *, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
@@ -86,12 +94,8 @@ def run_late_message_audit(
 
     A message that was delivered several times is stored once, with its number of ``copies``.
     """
-    recorded = read_current(spark, messages, schemas.MESSAGES)
-    # Once it is stored, Spark knows how few events are late, and picks their payloads without a shuffle.
-    late = materialize(event_lateness(recorded, window_seconds).where("late_ms >= 0"))
-    payloads = recorded.join(late, list(MESSAGE_ID), "left_semi").dropDuplicates(list(MESSAGE_ID))
     table = FolderTable(spark, output, _LATE_MESSAGES)
-    table.replace(payloads.join(late, list(MESSAGE_ID)))
+    table.replace(late_messages(read_current(spark, messages, schemas.MESSAGES), window_seconds))
     return table.read()
 
 

@@ -52,11 +52,16 @@ def publish_lines(lines: DataFrame, root: str, delivery: str) -> None:
     """
     archive = SharedPath(lines.sparkSession, root)
     committed = archive / f"_deliveries/{delivery}"
-    if not committed.exists():
-        draft = archive / f"_deliveries/draft-{uuid.uuid4().hex}"
-        write_lines(lines, str(draft))
-        draft.rename(committed)
+    if committed.exists():
+        _move_into(committed, archive)
+        return
+    draft = archive / f"_deliveries/draft-{uuid.uuid4().hex}"
+    write_lines(lines, str(draft))
+    draft.rename(committed)
     _move_into(committed, archive)
+    for emptied in committed.names():
+        if "=" in emptied:
+            (committed / emptied).remove()
 
 
 def _move_into(source: SharedPath, target: SharedPath) -> None:

@@ -143,6 +143,8 @@ def test_unusual_devices_are_those_on_abusive_addresses(spark, large_data):
             judged[hit["guid"]].append(verdicts[hit["ip"]])
     scores = {row.guid: row.score for row in scoring.learn_unusual_devices(spark, large_data).collect()}
     assert brute_force.area_under_curve([(scores[guid], np.mean(seen) > 0.5) for guid, seen in judged.items()]) >= 0.85
+    devices = [row for row in read_table(large_data, "device_verdicts") if row["guid"] in scores]
+    assert brute_force.area_under_curve([(scores[row["guid"]], row["abusive"]) for row in devices]) >= 0.85
 
 
 def test_forecast_beats_repeating_the_previous_day(spark, large_data):

@@ -1,5 +1,7 @@
 """Decoding of tracker payloads. All payloads, the corrupted ones included, are made up for the tests."""
 
+import random
+
 import pytest
 
 from clickwake.operators.messages import screen_messages, tracker_events
@@ -68,6 +70,25 @@ def test_only_a_single_json_object_is_an_event(table):
     assert dict(rows_of(events.select("payload", "ip"))) == IP_OF_OBJECT
 
 
+def test_any_value_that_is_no_string_keeps_its_text(table):
+    draw = random.Random(1)
+    scalars = ["0", "-0", "-0.0", "7", "1.50", "1E+2", "2e-999", "true", "false"]
+    strings = ['"a"', '"😀"', r'"\u4e2d\/"', r'"\":[{,\\"', '" "', '"null"']
+
+    def spaced(text: str) -> str:
+        return draw.choice(["", "", "", " ", "\n"]) + text + draw.choice(["", "", "", "\t"])
+
+    def value(depth: int) -> str:
+        parts = [spaced(draw.choice([value(depth - 1), *strings, "null"])) for _ in range(draw.randrange(depth + 1))]
+        members = (f"{draw.choice(strings)}:{part}" for part in parts)
+        return draw.choice([draw.choice(scalars), f"[{','.join(parts)}]", f"{{{','.join(members)}}}"])
+
+    key, texts = '"ip"', [value(3) for _ in range(500)]
+    payloads = {f'{{"os":{value(2)},{spaced(key)}:{spaced(text)},"z":{value(1)}}}': text for text in texts}
+    events = tracker_events(table([message(0, payload) for payload in payloads]), fields=["ip"])
+    assert dict(rows_of(events.select("payload", "ip"))) == payloads
+
+
 def test_the_first_fault_names_the_reason(table):
     cases = [
         (message(0, None), "empty"),

@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from clickwake.operators.readings import sensor_readings
 from clickwake.plans import catalog
+from clickwake.plans.sensors.temperatures import with_spike_flag
+from clickwake.plans.traffic.lateness import late_messages
+from clickwake.sources.tables import DECODE_TASKS_SETTING, load_messages, load_table
+from tests.support import shuffled_rows
 
 QUERIES = catalog.queries()
 
@@ -39,3 +44,22 @@ def test_no_broadcast_is_forced_and_no_join_is_a_product(spark, plan_of, query):
         assert not re.search("Broadcast|CartesianProduct", plan_of(query))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_recording_is_spread_only_on_request(spark, plan_of):
+    assert "Exchange" not in plan_of("decode_tracker_json")
+    spark.conf.set(DECODE_TASKS_SETTING, "3")
+    try:
+        assert "RoundRobinPartitioning(3)" in plan_of("decode_tracker_json")
+    finally:
+        spark.conf.unset(DECODE_TASKS_SETTING)
+
+
+def test_only_late_payloads_are_shuffled(spark, sample_data):
+    late = late_messages(load_messages(spark, sample_data))
+    assert 0 < len(late.collect()) == shuffled_rows(late)
+
+
+def test_medians_are_taken_only_where_a_spike_is_possible(spark, sample_data):
+    flagged = with_spike_flag(sensor_readings(load_table(spark, sample_data, "sensor_lines")))
+    assert 0 < flagged.where("median IS NOT NULL").count() < flagged.count() / 2

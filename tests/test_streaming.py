@@ -1,6 +1,8 @@
 """When windows close, what comes too late, and the feeds. Corrupted payloads are made up for the tests."""
 
 import os
+import statistics
+import threading
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -159,6 +161,17 @@ def test_on_the_live_clock_every_window_has_whole_batches(spark, tmp_path, monke
         run_word_count(spark, lines, f"{tmp_path}/e", options=RunOptions(Mode.LIVE, Clock.LIVE, interval_seconds=20))
 
 
+def test_by_default_the_live_clock_shows_the_true_rate_of_a_steady_feed(spark, output):
+    class TenWordsPerSecond(TableFeed):
+        def stream(self, spark):
+            beats = spark.readStream.format("rate").options(rowsPerSecond=10, numPartitions=1).load()
+            return beats.selectExpr("timestamp AS arrived_at", "'tick' AS line")
+
+    threading.Timer(32, lambda: [query.stop() for query in spark.streams.active]).start()
+    windows = rows_of(run_word_count(spark, TenWordsPerSecond(""), output, options=RunOptions(Mode.LIVE, Clock.LIVE)))
+    assert statistics.median(count for *_, count in windows) == pytest.approx(50, abs=10)
+
+
 def test_a_drained_job_refuses_to_go_on(script):
     deliver = script(run_word_count, "text_lines")
     assert deliver(line(0, "a"), options=DRAIN) == deliver(options=DRAIN) == [("a", at(5), 1)]
