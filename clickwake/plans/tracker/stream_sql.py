@@ -1,6 +1,6 @@
 """Ad hoc SQL over the decoded tracker stream, by arrival or by client time."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,17 +40,18 @@ def run_stream_sql(
     output: str,
     *,
     statements: Mapping[str, str],
+    fields: Sequence[str] = TRACKER_FIELDS,
     window_seconds: float = MINUTE,
     options: RunOptions = CATCH_UP,
 ) -> DataFrame:
     """Run chained SQL statements over the events and append the last result to ``output/result``.
 
-    ``tracker_stream`` has the tracker's fields as text, and ``arrived_at``, by whose windows a statement
+    ``tracker_stream`` has the tracker ``fields`` as text, and ``arrived_at``, by whose windows a statement
     may aggregate. Only the fields that the statements name are decoded. ``window_seconds`` tells how
     often their windows end, for pacing the live clock and for recognising late rows.
     """
     job = StreamJob(spark, source, output, options)
-    fields = columns_named(statements, TRACKER_FIELDS)
+    fields = columns_named(statements, fields)
     events = tracker_events(job.by_arrival(job.input(), window_seconds), fields=fields).select(*fields, "arrived_at")
     return job.run_to_table("result", chain_statements("tracker_stream", events, statements))
 

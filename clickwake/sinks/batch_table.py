@@ -1,31 +1,29 @@
 """An append-only Parquet table that takes each batch of a stream exactly once."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickwake.files import SharedPath
+from clickwake.sinks.deliveries import deliver_once
 
 
 class BatchTable:
-    """Each batch is one subfolder, which appears whole or not at all."""
+    """A plain folder of Parquet files. A batch that fails leaves none of its rows."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._root = SharedPath(spark, path)
-        self._schema = schema
+        self._schema = StructType.fromDDL(schema)
+        self._own_receipt: SharedPath | None = None
         self._root.make_folder()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the table's columns of a batch's rows, unless an earlier attempt already has."""
-        final = self._root / f"batch={batch_id}"
-        if final.exists():
-            return
-        # Readers skip folders whose names begin with an underscore.
-        draft = self._root / f"_draft-{uuid.uuid4().hex}"
-        rows.select(*StructType.fromDDL(self._schema).names).write.parquet(str(draft))
-        draft.rename(final)
+        if receipt := deliver_once(self._root, str(batch_id), rows.select(*self._schema.names).write.parquet):
+            # Only the latest batch is ever replayed, so a long run keeps one receipt.
+            if self._own_receipt:
+                self._own_receipt.remove()
+            self._own_receipt = receipt
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(str(self._root)).drop("batch")
+        return self._spark.read.schema(self._schema).parquet(str(self._root))

@@ -4,13 +4,12 @@ There is no quoting or escaping, and '' differs from null. Spark's CSV reader dr
 treats quotes specially, so the files are read as plain text and cut here.
 """
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwake.files import SharedPath
 from clickwake.schemas import ARCHIVE_LINES, FOLDER_COLUMNS, TRACKER_FIELDS
+from clickwake.sinks.deliveries import deliver_once
 
 _DELIMITER = "\t"
 _NULL_MARK = "\\N"
@@ -45,33 +44,8 @@ def write_lines(lines: DataFrame, root: str) -> None:
 
 
 def publish_lines(lines: DataFrame, root: str, delivery: str) -> None:
-    """Like :func:`write_lines`, but once for each name of a ``delivery``, however often it is tried.
-
-    The files are written aside and committed by one rename. They are then moved into their folders,
-    which another try completes. What is left of the delivery is its receipt, in ``_deliveries``.
-    """
-    archive = SharedPath(lines.sparkSession, root)
-    committed = archive / f"_deliveries/{delivery}"
-    if committed.exists():
-        _move_into(committed, archive)
-        return
-    draft = archive / f"_deliveries/draft-{uuid.uuid4().hex}"
-    write_lines(lines, str(draft))
-    draft.rename(committed)
-    _move_into(committed, archive)
-    for emptied in committed.names():
-        if "=" in emptied:
-            (committed / emptied).remove()
-
-
-def _move_into(source: SharedPath, target: SharedPath) -> None:
-    """Merge one folder tree into another, file by file. Spark gives the files of each write names of their own."""
-    for name in source.names():
-        if "=" in name:
-            (target / name).make_folder()
-            _move_into(source / name, target / name)
-        elif not name.startswith("_"):
-            (source / name).rename(target / name)
+    """Like :func:`write_lines`, but once for each name of a ``delivery``, however often it is tried."""
+    deliver_once(SharedPath(lines.sparkSession, root), delivery, lambda draft: write_lines(lines, draft))
 
 
 def read_lines(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:

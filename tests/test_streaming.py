@@ -120,7 +120,7 @@ def test_a_row_is_either_counted_or_kept_as_late(spark, script, output):
     late, behind_but_in_time = event(59.999, ip="a"), event(60, ip="a")
     deliver(late, behind_but_in_time)
     assert deliver(late, options=DRAIN) == [("a", at(60), 1), ("a", at(120), 2)]
-    assert rows_of(spark.read.parquet(f"{output}/late").drop("batch")) == [tuple(late.values())] * 2
+    assert rows_of(spark.read.parquet(f"{output}/late")) == [tuple(late.values())] * 2
 
 
 def test_the_quarantine_and_the_result_share_one_reading_of_each_message(spark, tmp_path, output):
@@ -248,7 +248,7 @@ def test_sql_filters_do_not_keep_windows_open(script):
         "ios": "SELECT arrived_at FROM tracker_stream WHERE platform RLIKE '0{1}3' AND year(arrived_at) = 2024;",
         "load": "SELECT window.end, count(*) AS hits FROM ios GROUP BY window(arrived_at, '10 seconds')",
     }
-    deliver = script(run_stream_sql, statements=statements)
+    deliver = script(run_stream_sql, statements=statements, fields=["platform"])
     assert deliver(event(1, platform="03"), event(11, platform="04")) == [(at(10), 1)]
     assert deliver(event(12, platform="03"), options=DRAIN) == [(at(10), 1), (at(20), 1)]
 
@@ -266,8 +266,7 @@ def test_a_plain_selection_of_readings_needs_no_window(script):
 def test_side_outputs_account_for_every_message(spark, odd_data, tmp_path):
     feed, messages = TableFeed.of(odd_data, "tracker_messages"), rows_of(load_messages(spark, odd_data))
     faulty = run_quarantine(spark, feed, f"{tmp_path}/screen")
-    clean = spark.read.parquet(f"{tmp_path}/screen/clean").drop("batch")
-    assert rows_of(clean.union(faulty.drop("reason"))) == messages
+    assert rows_of(spark.read.parquet(f"{tmp_path}/screen/clean").union(faulty.drop("reason"))) == messages
     run_token_rate(spark, feed, f"{tmp_path}/tokens", raw_output=f"{tmp_path}/copy")
     assert rows_of(spark.read.parquet(f"{tmp_path}/copy")) == messages
 
@@ -291,7 +290,7 @@ def test_text_files_arrive_when_they_were_written(spark, tmp_path, output):
     (folder / "first.txt").write_text("hall,20\n\nhall,23\n")
     os.utime(folder / "first.txt", (START_MS / 1000 + 3,) * 2)
     assert rows_of(run_sensor_average(spark, TextFeed(str(folder)), output, options=DRAIN)) == [("hall", at(10), 21.5)]
-    assert rows_of(spark.read.parquet(f"{output}/quarantine").drop("batch")) == [(at(3), "", "empty")]
+    assert rows_of(spark.read.parquet(f"{output}/quarantine")) == [(at(3), "", "empty")]
 
 
 def test_broker_records_become_messages(spark, tmp_path, output):
