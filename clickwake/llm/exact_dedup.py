@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickwake.llm.expressions import whole_text
 from clickwake.llm.stored import LOCATOR_TYPE, StoredRows, locator
 from clickwake.operators.running import in_salted_chunks, join_salted, least, row_count, with_group_totals
-from clickwake.scratch import materialize, new_table_path
+from clickwake.scratch import materialize, materialize_and_measure, new_table_path
 from clickwake.sources.feeds import TableFeed
 from clickwake.streaming.job import StreamJob
 from clickwake.streaming.options import CATCH_UP
@@ -62,7 +62,7 @@ def deduplicate_stream(
     decisions = job.table("decisions", f"{entry}, variant string")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        decisions.append(_verify(batch, documents), batch_id)
+        decisions.append(_verify(batch, documents, digest), batch_id)
 
     job.each_batch("originals", _with_state_updates(job.input()), decide, updates=True)
     job.run()
@@ -82,18 +82,29 @@ def _with_state_updates(entries: DataFrame) -> DataFrame:
     return entries.unionByName(state.selectExpr("digest", "first.locator AS original"), allowMissingColumns=True)
 
 
-def _verify(batch: DataFrame, documents: StoredRows) -> DataFrame:
+def _verify(batch: DataFrame, documents: StoredRows, digest: Callable[[Column], Column]) -> DataFrame:
     """A batch's entries. One whose bytes differ from its original's gets its whole text as its ``variant``."""
     originals = batch.where("original IS NOT NULL").select("digest", "original")
     entries = batch.where("original IS NULL").drop("original")
     hits = materialize(join_salted(entries, originals, ["digest"], "locator").where("locator != original"))
 
+    # Grouping compares the texts byte for byte, and a task passes on only one of any number of copies.
+    versions = _texts_of(hits, documents).select(digest(F.col("text")).alias("digest"), "text").distinct()
+    disputed, collisions = materialize_and_measure(versions.groupBy("digest").count().where("count > 1"), F.count("*"))
+    if not collisions:
+        return entries.withColumn("variant", F.lit(None).cast("string"))
+
+    hits = materialize(join_salted(hits, disputed, ["digest"], "locator").select("locator", "original"))
+    texts = materialize(_texts_of(hits, documents))
+    expected = texts.toDF("original", "expected")
+    compared = join_salted(hits.join(texts, "locator"), expected, ["original"], "locator", key_rows=hits)
+    return entries.join(compared.where("text != expected").selectExpr("locator", "text AS variant"), "locator", "left")
+
+
+def _texts_of(hits: DataFrame, documents: StoredRows) -> DataFrame:
+    """The ``locator`` and normalized ``text`` of the hits and of their originals."""
     wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator"))
-    texts = materialize(documents.fetch(wanted).select("locator", normalized("content.text").alias("variant")))
-    own = hits.select("locator", "original").join(texts, "locator")
-    compared = join_salted(own, texts.toDF("original", "expected"), ["original"], "locator", key_rows=hits)
-    collisions = materialize(compared.where("variant != expected").select("locator", "variant"))
-    return entries.join(collisions, "locator", "left")
+    return documents.fetch(wanted).select("locator", normalized("content.text").alias("text"))
 
 
 def _verdicts(decisions: DataFrame) -> DataFrame:
