@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickwake.llm.automaton import SuffixAutomaton
 from clickwake.llm.expressions import let, running, whole_text
+from clickwake.llm.stored import StoredRows
 from clickwake.llm.texts import ALPHANUMERIC, Texts, Words, runs_of
 from clickwake.llm.workers import over_texts
 from clickwake.operators.projection import with_columns_once
@@ -84,22 +85,21 @@ def decontaminate(
     ``length_column``, if there is one, is counted anew. Clean rows, those with null or empty texts
     among them, stay exactly as they are.
     """
-    rows = documents.select(F.struct("*").alias("row"), whole_text().alias("text"))
-    kept = None
+    kept = documents.limit(0)
     while True:
-        scanned = _scan(rows, index)
-        clean = scanned.where("n_hit = 0").select("row.*")
-        kept = clean if kept is None else kept.union(clean)
+        stored = StoredRows.of(documents)
+        scanned = _scan(stored.read().withColumn("text", whole_text("content.text")), index)
+        dirty = scanned.where("n_hit > 0").withColumn("text", _without_spans("text", "spans"))
 
-        worth_keeping = (F.col("n_hit") > 0) & (F.col("n_hit") <= max_hit_share * F.col("n_words"))
-        cut = scanned.where(worth_keeping).select("row", _without_spans("text", "spans").alias("text"))
-        row = F.col("row").withField("text", F.col("text"))
+        cut = F.col("content").withField("text", F.col("text"))
         if length_column in documents.columns:
-            row = row.withField(length_column, F.length("text").cast(documents.schema[length_column].dataType))
-        rows, count = materialize_and_measure(cut.select(row.alias("row")), F.count("*"))
-        if not count:
+            cut = cut.withField(length_column, F.length("text").cast(documents.schema[length_column].dataType))
+        cut = F.when(F.col("n_hit") <= max_hit_share * F.col("n_words"), cut)
+        dirty, remaining = materialize_and_measure(dirty.select("locator", cut.alias("cut")), F.count("cut"))
+        kept = kept.union(stored.without(dirty))
+        if not remaining:
             return kept
-        rows = rows.select("row", "row.text")
+        documents = dirty.where("cut IS NOT NULL").select("cut.*")
 
 
 def _scan(rows: DataFrame, index: BenchmarkIndex) -> DataFrame:
