@@ -83,7 +83,9 @@ def join_salted(
     if that is a cheaper way than ``rows`` to the same keys and ``spread_by`` values.
     """
     chunks = in_salted_chunks(rows if key_rows is None else key_rows, spread_by).select(*keys, CHUNK).distinct()
-    return in_salted_chunks(rows, spread_by).join(chunks.join(table, list(keys)), [*keys, CHUNK]).drop(CHUNK)
+    # Both sides grow with the rows. Repetitive ones compress so well that Spark would take them for small.
+    copies = chunks.join(table.hint("merge"), list(keys)).hint("merge")
+    return in_salted_chunks(rows, spread_by).join(copies, [*keys, CHUNK]).drop(CHUNK)
 
 
 def with_preceding(chunked: DataFrame, keys: Sequence[str], **aggregates: Aggregate) -> DataFrame:
