@@ -36,18 +36,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     repeated row is returned as often as it came, and null ids never name a group that has another.
     Copies are merged before the search, so they cost no more than one document does.
     """
-    with temporary_tables(documents.sparkSession) as keep:
-        prints = documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
-        prints = keep(prints.withColumn("row", F.monotonically_increasing_id()))
-        copies = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-        distinct = materialize(copies)
-        components = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
-        placed = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-        placed = in_salted_chunks(placed.withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint")
-        groups = with_group_totals(placed, ["component"], component_id=least("first"), group_size=total("copies"))
-        groups = keep(groups.select("fingerprint", "component_id", "group_size"))
-    grouped = join_salted(prints, groups, ["fingerprint"], "row")
-    return grouped.select("doc_id", "fingerprint", "component_id", "group_size")
+    grouped = _with_groups(documents.select("doc_id", "text"), shingle_words, max_distance)
+    return grouped.selectExpr("doc_id", "fingerprint", "first.doc_id AS component_id", "group_size")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -56,10 +46,23 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     The smallest ``doc_id`` stays, a null one comes last, and of rows with the same id one stays.
     """
     stored = StoredRows.of(documents)
-    rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "locator")
-    ranked = stored.read().select("content.doc_id", "content.text", "locator").withColumn("doc_id", rank)
-    groups = near_duplicate_groups(ranked, shingle_words, max_distance)
-    return stored.without(groups.where("doc_id.locator != component_id.locator").select("doc_id.locator"))
+    rows = stored.read().select("content.doc_id", "content.text", "locator")
+    return stored.without(_with_groups(rows, shingle_words, max_distance).where("row != first.row"))
+
+
+def _with_groups(rows: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """In place of ``text``: the ``fingerprint``, a unique ``row``, the ``group_size`` and the group's ``first`` row."""
+    rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row")
+    with temporary_tables(rows.sparkSession) as keep:
+        prints = rows.withColumn("fingerprint", fingerprint("text", shingle_words)).drop("text")
+        prints = keep(prints.withColumn("row", F.monotonically_increasing_id()))
+        distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("rows")))
+        components = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
+        placed = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        placed = in_salted_chunks(placed.withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint")
+        groups = with_group_totals(placed, ["component"], first=least("rank"), group_size=total("rows"))
+        groups = keep(groups.select("fingerprint", "first", "group_size"))
+    return join_salted(prints, groups, ["fingerprint"], "row")
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
