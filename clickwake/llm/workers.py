@@ -20,6 +20,8 @@ from clickwake.scratch import new_folder
 # Working arrays are some tens of times the size of their text. Even an empty text has a share in them.
 _SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
+# A batch is held several times over on its way to Python, outside the heap. Spark's own limit is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -31,7 +33,7 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
 
 def over_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
     """A column that ``compute`` derives from arrays of texts. No other column leaves the JVM."""
-    _supply_package(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def by_slice(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
@@ -43,14 +45,21 @@ def over_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` makes of each partition's batches."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make batches small, unless the session has chosen their size, and supply the executors once."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    if spark.sparkContext not in _supplied:
+        _supply_package(spark)
+        _supplied.add(spark.sparkContext)
+
+
 def _supply_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once, so that it need not be installed on them."""
-    if spark.sparkContext in _supplied:
-        return
+    """Send this package to the executors, so that it need not be installed on them."""
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         folders = [("clickwake", files("clickwake"))]
@@ -63,4 +72,3 @@ def _supply_package(spark: SparkSession) -> None:
     path = f"{new_folder(spark, 'package')}.zip"
     SharedPath(spark, path).publish_bytes(content.getvalue())
     spark.sparkContext.addPyFile(path)
-    _supplied.add(spark.sparkContext)
