@@ -119,6 +119,32 @@ CASES = {
         store_locations=STORES,
         member_profiles=[{"userid": MEMBER, "storeid": "0002"}],
     ),
+    "throttle_gap_sweep": on_archive(
+        [hit(20 * slot, client_ms, userid=MEMBER) for slot, client_ms in enumerate([0, 60_000, 60_001, 300_001])],
+        [("2024-05-17", gap, 1, writes, writes) for gap, writes in [(60, 3), (300, 2), (900, 1), (3_600, 1)]],
+    ),
+    "fence_radius_sweep": on_archive(
+        [hit(userid=MEMBER, coordinate="32,118"), hit(userid=OTHER, coordinate="32.009,118")],
+        [("0001", 200, 2, 0), ("0001", 1_000, 2, 0), ("0001", 5_000, 2, 1), ("0001", 20_000, 2, 1)],
+        store_locations=STORES,
+        member_profiles=[{"userid": userid, "storeid": "0001"} for userid in (MEMBER, OTHER)],
+    ),
+    "presence_lookup_gaps": on_archive(
+        [hit(userid=f"700000000{n}") for n in range(6)] + [hit(userid="7000000004", coordinate="1,1")],
+        [
+            (TODAY, obstacle, 1)
+            for obstacle in "member_not_located no_profile no_store none store_not_located unknown_store".split()
+        ],
+        store_locations=STORES,
+        member_profiles=[
+            {"userid": f"700000000{n}", "storeid": store} for n, store in enumerate(["", "9", "0000", "0001", "0001"])
+        ],
+    ),
+    "device_clock_offsets": on_archive([hit(1, time) for time in (0, 0, 999, 5_000)], [("g", 4, 500.5)]),
+    "presence_repair": Case(
+        {"presence_details": [presence("a", "1", "9"), presence("a", "0", "10"), presence("a", "2", "late")]},
+        [("a", "ann", None, None, None, "0", None, "10", None, None, None, None, "2024-05-17", None)],
+    ),
     "topic_archive_reconcile": on_topic(
         [event(5, 0, guid="g"), event(5, 0, guid="g"), event(6, 0), event(8, 0, guid="g")],
         [(at(600), 1, 1, 1)],
