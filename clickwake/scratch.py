@@ -18,6 +18,7 @@ from clickwake.session import is_local
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "CLICKWAKE_LOCAL_SCRATCH"
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -82,7 +83,7 @@ def hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
 def _store(rows: DataFrame, folder: str | None, reader: SparkSession | None = None) -> DataFrame:
     spark = reader or rows.sparkSession
     path = _table_path(spark, folder)
-    rows.write.parquet(path)
+    rows.write.options(**_NO_SUCCESS_MARKER).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

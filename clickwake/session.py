@@ -37,5 +37,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
+        # Without its native library, Hadoop starts a process for every local file that it writes.
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK",
     }
     return build_session(settings={**local, **(settings or {})})

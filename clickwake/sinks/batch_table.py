@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickwake.files import SharedPath
-from clickwake.sinks.deliveries import deliver_once
+from clickwake.sinks.deliveries import deliver_once, receipt_of
 
 
 class BatchTable:
@@ -17,6 +17,9 @@ class BatchTable:
         self._own_receipt: SharedPath | None = None
         self._root.make_folder()
 
+    def has(self, batch_id: int) -> bool:
+        return receipt_of(self._root, str(batch_id)).exists()
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the table's columns of a batch's rows, unless an earlier attempt already has."""
         if receipt := deliver_once(self._root, str(batch_id), rows.select(*self._schema.names).write.parquet):

@@ -13,7 +13,7 @@ def deliver_once(root: SharedPath, name: str, write: Callable[[str], object]) ->
     another try completes. What is left in ``_deliveries``, where readers do not look, is the receipt.
     Returns the receipt if this call made it.
     """
-    receipt = root / f"_deliveries/{name}"
+    receipt = receipt_of(root, name)
     if receipt.exists():
         _move_files(receipt, root)
         return None
@@ -25,6 +25,10 @@ def deliver_once(root: SharedPath, name: str, write: Callable[[str], object]) ->
     return receipt
 
 
+def receipt_of(root: SharedPath, name: str) -> SharedPath:
+    return root / f"_deliveries/{name}"
+
+
 def _move_files(source: SharedPath, target: SharedPath) -> list[SharedPath]:
     """Merge a table into another, and return its partition folders. Spark names the files of each write apart."""
     folders = []

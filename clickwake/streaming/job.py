@@ -31,6 +31,7 @@ _LATE = "late"
 class _Output(NamedTuple):
     rows: DataFrame
     handle: Callable[[DataFrame, int], object]
+    table: BatchTable | None = None
 
 
 class StreamJob:
@@ -99,7 +100,7 @@ class StreamJob:
     def append(self, name: str, rows: DataFrame) -> BatchTable:
         """Add an output that appends each row exactly once to the table at ``path(name)``."""
         table = self.table(name, rows.schema.toDDL())
-        self._outputs[name] = _Output(rows, table.append)
+        self._outputs[name] = _Output(rows, table.append, table)
         return table
 
     def table(self, name: str, schema: str, path: str | None = None) -> BatchTable:
@@ -180,14 +181,24 @@ class StreamJob:
         return table.read()
 
     def _shared_query(self) -> DataStreamWriter:
-        """One query whose rows have a struct for each output, of which one is not null."""
+        """One query whose rows have a struct for each output, of which one is not null.
+
+        A batch is stored before it is handed out, unless it goes to one table and nowhere else.
+        """
+        active = dict(self._outputs)
         if self._step_ms is not None and self._options.clock == Clock.RECORDED:
             # A new job that is drained holds its watermark to the end, and need not look for late rows.
             can_be_late = self._options.mode != Mode.DRAIN or (self._checkpoints / "main").exists()
             self.append(_LATE, self._feed.where(F.lit(can_be_late)))
+            if can_be_late:
+                active = self._outputs
 
         def dispatch(batch: DataFrame, batch_id: int) -> None:
-            if _LATE in self._outputs:
+            (first, only), *others = active.items()
+            if only.table and not others and not only.table.has(batch_id):
+                only.table.append(batch.select(f"{first}.*"), batch_id)
+                return
+            if _LATE in active:
                 batch = batch.where(F.isnull(_LATE) | self._was_closed(f"{_LATE}.arrived_at", batch_id))
             sizes = Observation()
             with temporary_tables(self.spark):
