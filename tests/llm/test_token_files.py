@@ -20,7 +20,8 @@ from clickwake.llm.tokens import Encoder
 from tests.llm.corpus import ODD_ROWS, prose, texts_of
 from tests.support import rows_of
 
-FRAGMENTS = [*"aZ9.,' \n\x1c\x85İΣé\u0301\u00a0\u1100\u1161😀", "'s", "'LL", "<|endoftext|>", "<|EndOfText|>", "long" * 9]
+FRAGMENTS = [*"aZ9.,' \n\x1c\x85İΣé\u0301\u00a0\u1100\u1161😀", "'s", "'LL"]
+FRAGMENTS += ["<|endoftext|>", "<|EndOfText|>", "long" * 9]
 
 
 @pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
