@@ -83,7 +83,8 @@ CASES = {
         [(MEMBER, 3, at(445), at(889), KM_PER_DEGREE)],
     ),
     "search_keyword_ranking": on_archive(
-        [hit(keyword=" Baby\u3000 MILK\n"), hit(keyword="baby milk", guid="h"), hit(keyword=" "), *[hit(keyword="x")] * 3],
+        [hit(keyword=" Baby\u3000 MILK\n"), hit(keyword="baby milk", guid="h"), hit(keyword=" ")]
+        + [hit(keyword="x")] * 3,
         [(TODAY, 1, "baby milk", 2, 2), (TODAY, 2, "x", 1, 3)],
     ),
     "share_order_attribution": on_archive(
