@@ -12,19 +12,19 @@ from clickwake.llm.texts import Texts, offsets_of, ranges
 _KEY_BYTES = 24
 _KEY_MASKS = np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8) * 255
 _MIXERS = np.random.default_rng(0).integers(0, 2**64, _KEY_BYTES // 8, np.uint64) | 1
-_VALUES_PER_SLOT = 3
+_VALUES_PER_SLOT = 4
 _WORDS_PER_CALL = 20_000
 
 
 class WordMemo:
-    """A hash table in arrays. It starts afresh when it is half full, and it keeps no word of 24 bytes or more.
+    """A hash table in arrays. It starts afresh when 70 % full, and keeps no word of 24 bytes or more.
 
     Args:
         compute: Gives a run of 32-bit integers for each of some words: all runs end to end, and their sizes.
-        slot_bits: The table has so many bits of slots. A slot takes 44 bytes.
+        slot_bits: The table has so many bits of slots. A slot takes 48 bytes.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], slot_bits: int = 21):
+    def __init__(self, compute: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], slot_bits: int = 20):
         self._compute = compute
         self._slot_bits = slot_bits
         self._forget()
@@ -56,7 +56,7 @@ class WordMemo:
     def _forget(self) -> None:
         self._table = np.zeros((1 << self._slot_bits, _KEY_BYTES // 8 + 1), np.uint64)
         self._values = np.empty(_VALUES_PER_SLOT << self._slot_bits, np.int32)
-        self._free_slots, self._used = len(self._table) // 2, 1
+        self._free_slots, self._used = len(self._table) * 7 // 10, 1
 
     def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """By linear probing, each key's slot and the place of its values, which is 0 in a free slot."""
