@@ -4,7 +4,9 @@ from importlib.resources import files
 from itertools import product
 
 import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The usual ways to name each licence. A one-line notice is a subject, a verb and one of these.
 _NAMES = {
@@ -45,5 +47,18 @@ def known_texts() -> list[tuple[str, str]]:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """:func:`known_texts` as a table of ``license`` and ``text``. Add rows to it to recognise more."""
-    return spark.createDataFrame(pa.table(list(zip(*known_texts())), ["license", "text"]))
+    """Each ``license`` with a ``text`` or a ``canonical_sha256``. Add rows to this table to recognise more.
+
+    The long licences, such as the Apache, GNU and Mozilla ones, are listed by digest: whole, and as often
+    copied without the advice that follows their terms. ``scan_licenses`` tells any text's digest.
+    """
+    texts = pa.table(list(zip(*known_texts())), ["license", "text"])
+    with (files("clickwake.llm") / "license_digests.csv").open("rb") as file:
+        digests = csv.read_csv(file).drop_columns("extent")
+    return spark.createDataFrame(pa.concat_tables([texts, digests], promote_options="default"))
+
+
+def read_license_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """A table of ``license`` and ``text`` from a folder with one file per licence, such as the SPDX list's."""
+    texts = spark.read.text(folder, wholetext=True)
+    return texts.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value").toDF("license", "text")

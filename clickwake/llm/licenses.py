@@ -1,8 +1,9 @@
 """Recognising licences by the digests of their canonical texts, with Spark's own functions only.
 
 The canonical form is modelled on the SPDX matching guidelines. It ignores case, white space, punctuation,
-comment markers, list numbering, titles, copyright lines and equivalent spellings. Any other change,
-such as an added "not", gives another digest, so a licence is never reported on mere resemblance.
+comment markers, list numbering, titles, copyright lines, equivalent spellings and the holder's name in a
+disclaimer. Any other change, such as an added "not", gives another digest, so a licence is never reported
+on mere resemblance.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,16 @@ _TITLE = r"(?:the )?(?:mit|isc|0bsd|bsd(?: (?:\d|zero)-clause)?) licen[sc]e(?: \
 _NUMBERING = r"\(?(?:\d{1,2}|[a-u]|[ivx]{2,4})[.)]\s"
 _IGNORED = f"{_MARKERS}(?:{_COPYRIGHT}|{_TITLE}|{_NUMBERING})"
 _RESERVATION = "allrightsreserved"
+# A short first line is no middle of a sentence, so there the word alone makes a copyright line.
+_OPENING_COPYRIGHT = r"(?m)\A[^\p{L}\p{N}]*+copyright .{1,100}$"
+
+# The canonical words before and after each place where the BSD, MIT and ISC licences name their holder.
+_HOLDER_PLACES = (
+    ("neitherthenameof", "northenamesof"),
+    ("softwareisprovidedby", "asisandanyexpress"),
+    ("innoeventshall", "beliableforany"),
+)
+_LONGEST_HOLDER = 80
 
 _SCOPES = ("text", "paragraph", "line")
 _MOST_DIGESTS_BROADCAST = 500_000
@@ -54,8 +65,8 @@ _MOST_DIGESTS_BROADCAST = 500_000
 def scan_licenses(documents: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Look up each entire text, and each of its paragraphs and lines, among the ``known`` texts.
 
-    ``known`` has ``license`` and ``text``, and is :func:`known_licenses` by default. If it gives one text
-    several names, the first in order counts.
+    ``known`` has a ``license`` with its ``text`` or with that text's ``canonical_sha256``, and is
+    :func:`known_licenses` by default. If it gives one text several names, the first in order counts.
 
     Returns ``doc_id``; ``canonical_sha256`` of the entire text; the ``license`` that matches in the
     widest ``scope`` (text, paragraph or line), the first by name in a tie, or null; all ``licenses``
@@ -86,7 +97,9 @@ def canonical_text(text: Column | str) -> Column:
 
 
 def _known_digests(known: DataFrame) -> DataFrame:
-    named = known.where("license IS NOT NULL").select("license", F.sha2(canonical_text("text"), 256).alias("digest"))
+    missing = {name: F.lit(None).cast("string") for name in ("text", "canonical_sha256") if name not in known.columns}
+    digest = F.coalesce("canonical_sha256", F.sha2(canonical_text("text"), 256))
+    named = known.withColumns(missing).where("license IS NOT NULL").select("license", digest.alias("digest"))
     digests = named.groupBy("digest").agg(F.min("license").alias("license"))
     digests, count = materialize_and_measure(digests, F.count("*"))
     digests = digests.where(F.col("digest") != F.sha2(F.lit(""), 256))
@@ -116,7 +129,8 @@ def _canonical_lines(text: Column | str) -> Column:
         usual = F.transform(words, lambda word: F.when(word.isin(*_SPELLINGS), spellings[word]).otherwise(word))
         return F.array_join(usual, "")
 
-    return F.transform(F.split(F.lower(text), r"[\n\r](?:(?<=\r)\n)?"), canonical)
+    body = F.regexp_replace(F.lower(text), _OPENING_COPYRIGHT, "")
+    return F.transform(F.split(body, r"[\n\r](?:(?<=\r)\n)?"), canonical)
 
 
 def _joined(lines: Column) -> Column:
@@ -124,6 +138,18 @@ def _joined(lines: Column) -> Column:
 
     def join(each: Column) -> Column:
         rest = F.array_join(F.array_remove(each, _RESERVATION), "")
-        return let(rest, lambda text: F.when(text != "", text).otherwise(F.array_max(each)))
+        return let(rest, lambda text: F.when(text != "", _without_holder(text)).otherwise(F.array_max(each)))
 
     return let(lines, join)
+
+
+def _without_holder(canonical: Column) -> Column:
+    """Few texts have such a place, and looking for its words is far cheaper than a replacement."""
+    for before, after in _HOLDER_PLACES:
+
+        def cleared(text: Column) -> Column:
+            anonymous = F.regexp_replace(text, f"{before}.{{1,{_LONGEST_HOLDER}}}?{after}", before + after)
+            return F.when(text.contains(before), anonymous).otherwise(text)
+
+        canonical = let(canonical, cleared)
+    return canonical

@@ -2,17 +2,20 @@
 
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickwake.llm import queries
-from clickwake.llm.known_licenses import ALL_RIGHTS_RESERVED, known_licenses
+from clickwake.llm.known_licenses import ALL_RIGHTS_RESERVED, known_licenses, read_license_texts
 from clickwake.llm.licenses import canonical_text, scan_licenses
 from tests.llm.corpus import ODD_ROWS, prose, texts_of
 from tests.support import rows_of
 
 TEXTS = files("clickwake.llm") / "license_texts"
 MIT, BSD, MPL = ((TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause", "MPL-2.0"))
+SYSTEM_TEXTS = Path("/usr/share/common-licenses")
 
 
 def test_a_licence_survives_reformatting_but_not_a_change_of_wording(documents):
@@ -36,8 +39,41 @@ def test_a_licence_survives_reformatting_but_not_a_change_of_wording(documents):
     assert len({row.canonical_sha256 for row in result[:3]}) == 1
 
 
+def test_the_holder_may_be_named_but_no_term_may_change(documents):
+    named = BSD.replace("the copyright holder nor", "Example Ltd. nor").replace("THE COPYRIGHT HOLDERS", "EXAMPLE LTD")
+    cases = {
+        f"Copyright (c) 2011, Example Ltd\nAll rights reserved.\n\n{named}": "BSD-3-Clause",
+        named.replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "ADA EXAMPLE"): "BSD-3-Clause",
+        f"Copyright Example Foundation and others\n\n{MIT}": "MIT",
+        f"{MIT}\nCopyright holders forbid any sale.": None,
+        named.replace("IN NO EVENT", "IN ANY EVENT"): None,
+        named.replace("Example Ltd.", prose(1, 40)): None,
+    }
+    assert [row.license for row in rows_of(scan_licenses(documents(enumerate(cases))))] == list(cases.values())
+
+
+@pytest.mark.skipif(not SYSTEM_TEXTS.is_dir(), reason="the system ships no licence texts")
+def test_long_licences_are_known_by_digest_with_or_without_their_appendix(documents):
+    names = {name: name for name in ("Apache-2.0", "CC0-1.0", "MPL-1.1", "MPL-2.0")} | {"Artistic": "Artistic-1.0-Perl"}
+    names |= {name: f"{name}.0-only" for name in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    names |= {name: f"{name}-only" for name in ("GFDL-1.2", "GFDL-1.3", "LGPL-2.1")}
+    whole = {(SYSTEM_TEXTS / file).read_text(): name for file, name in names.items()}
+    cases = whole | {text.partition("END OF TERMS AND CONDITIONS")[0].upper(): name for text, name in whole.items()}
+    result = rows_of(scan_licenses(documents(enumerate(cases))))
+    assert [(row.license, row.scope) for row in result] == [(name, "text") for name in cases.values()]
+
+
+def test_a_catalogue_may_be_a_folder_of_texts_or_a_list_of_digests(spark, documents, tmp_path):
+    (tmp_path / "Example-1.0.txt").write_text("Use this freely,\nbut on Mondays only.\n")
+    table = documents([(1, "USE THIS FREELY - but on mondays only"), (2, "Use this freely")])
+    by_text = scan_licenses(table, read_license_texts(spark, str(tmp_path)))
+    assert rows_of(by_text.select("doc_id", "license")) == [(1, "Example-1.0"), (2, None)]
+    assert rows_of(scan_licenses(table, by_text.select("license", "canonical_sha256"))) == rows_of(by_text)
+
+
 def test_no_two_known_licences_share_a_canonical_text(spark):
-    names = known_licenses(spark).groupBy(canonical_text("text")).agg(F.count_distinct("license").alias("names"))
+    digest = F.coalesce("canonical_sha256", F.sha2(canonical_text("text"), 256))
+    names = known_licenses(spark).groupBy(digest).agg(F.count_distinct("license").alias("names"))
     assert names.where("names > 1").collect() == []
 
 
