@@ -56,13 +56,15 @@ class StoredRows:
 
     def fetch(self, locators: DataFrame) -> DataFrame:
         """The rows at the given locators, each once. Only files that hold one are read."""
-        bitmaps, files = _bitmaps(locators)
-        return _where_marked(self.read(*files), bitmaps, True) if files else self.read().limit(0)
+        bitmaps, count = _bitmaps(locators)
+        if not count:
+            return self.read().limit(0)
+        files = bitmaps.select("file").distinct().collect()
+        return _where_marked(self.read(*(row.file for row in files)), bitmaps, count, marked=True)
 
     def without(self, locators: DataFrame) -> DataFrame:
         """All rows but those at the given locators, with the columns that they had."""
-        bitmaps, _ = _bitmaps(locators)
-        return _where_marked(self.read(), bitmaps, False).select("content.*")
+        return _where_marked(self.read(), *_bitmaps(locators), marked=False).select("content.*")
 
 
 def _pattern(path: str) -> str:
@@ -70,18 +72,18 @@ def _pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _bitmaps(locators: DataFrame) -> tuple[DataFrame, list[str]]:
-    """A set of rows as bitmaps, and their files. Bitmaps are broadcast while they span at most 200 million rows."""
+def _bitmaps(locators: DataFrame) -> tuple[DataFrame, int]:
+    """A set of rows as stored bitmaps, and how many those are."""
     bit = "shiftleft(1L, int(locator.row % 64)) AS bit"
     words = locators.selectExpr("locator.file", "locator.row DIV 64 AS word", bit).groupBy("file", "word")
     blocks = words.agg(F.bit_or("bit").alias("bits")).groupBy("file", F.expr("word DIV 64").alias("block"))
     bitmaps = blocks.agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bitmap"))
-    bitmaps, count = materialize_and_measure(bitmaps, F.count("*"))
-    files = bitmaps.agg(F.collect_set("file")).first()[0]
-    return F.broadcast(bitmaps) if count <= _MOST_BITMAPS_BROADCAST else bitmaps.hint("shuffle_hash"), files
+    return materialize_and_measure(bitmaps, F.count("*"))
 
 
-def _where_marked(rows: DataFrame, bitmaps: DataFrame, marked: bool) -> DataFrame:
+def _where_marked(rows: DataFrame, bitmaps: DataFrame, count: int, marked: bool) -> DataFrame:
+    """The rows that are, or are not, in a set. Its bitmaps are broadcast while they span at most 200 million rows."""
+    bitmaps = F.broadcast(bitmaps) if count <= _MOST_BITMAPS_BROADCAST else bitmaps.hint("shuffle_hash")
     placed = rows.selectExpr("*", "locator.file", "locator.row DIV 4096 AS block")
     is_marked = F.expr("getbit(bitmap[locator.row DIV 64], int(locator.row % 64)) <=> 1")
     return placed.join(bitmaps, ["file", "block"], "left").where(is_marked == marked).select(*rows.columns)
