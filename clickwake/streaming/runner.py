@@ -22,6 +22,8 @@ _REQUIRED = {f"{_STREAMING}.noDataMicroBatches.enabled": "true"}
 _PREFERRED = {
     f"{_STREAMING}.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     f"{_STREAMING}.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # All of an executor's partitions share one budget of native memory, however much state they gather.
+    f"{_STREAMING}.stateStore.rocksdb.boundedMemoryUsage": "true",
     # Otherwise every partition reserves megabytes of disk, however little state it has.
     f"{_STREAMING}.stateStore.rocksdb.allowFAllocate": "false",
 }
