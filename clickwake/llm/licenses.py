@@ -51,10 +51,11 @@ _RESERVATION = "allrightsreserved"
 _OPENING_COPYRIGHT = r"(?m)\A[^\p{L}\p{N}]*+copyright .{1,100}$"
 
 # The canonical words before and after each place where the BSD, MIT and ISC licences name their holder.
+_DISCLAIMER = "beliableforany"
 _HOLDER_PLACES = (
     ("neitherthenameof", "northenamesof"),
     ("softwareisprovidedby", "asisandanyexpress"),
-    ("innoeventshall", "beliableforany"),
+    ("innoeventshall", _DISCLAIMER),
 )
 _LONGEST_HOLDER = 80
 
@@ -144,12 +145,8 @@ def _joined(lines: Column) -> Column:
 
 
 def _without_holder(canonical: Column) -> Column:
-    """Few texts have such a place, and looking for its words is far cheaper than a replacement."""
+    """Few texts disclaim liability, and looking for those words is far cheaper than the replacements."""
+    anonymous = canonical
     for before, after in _HOLDER_PLACES:
-
-        def cleared(text: Column) -> Column:
-            anonymous = F.regexp_replace(text, f"{before}.{{1,{_LONGEST_HOLDER}}}?{after}", before + after)
-            return F.when(text.contains(before), anonymous).otherwise(text)
-
-        canonical = let(canonical, cleared)
-    return canonical
+        anonymous = F.regexp_replace(anonymous, f"{before}.{{1,{_LONGEST_HOLDER}}}?{after}", before + after)
+    return F.when(canonical.contains(_DISCLAIMER), anonymous).otherwise(canonical)
