@@ -1,5 +1,7 @@
 """Risk scores learned from how addresses and devices behave."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +10,12 @@ from clickwake.functions.scalars import non_empty
 from clickwake.functions.times import MINUTE, window_number
 from clickwake.operators.hits import typed_hits
 from clickwake.operators.learning import fit_probability, ranking_quality
-from clickwake.scratch import materialize
+from clickwake.scratch import materialize, temporary_tables
 from clickwake.sinks.reports import report
 from clickwake.sources.tables import load_archive, load_table
 
+Pair = tuple[str, str]
+
 # Counts enter the models as logarithms, so that one flood does not set the scale for everyone.
 _COUNTS = ("volume", "active_minutes", "pace", "burst", "accounts", "partners", "pages")
 _SHARES = ("unreferred", "clicking", "ordering", "signing_in", "anonymous", "unlocated")
@@ -24,24 +28,18 @@ _PRIOR_HITS = 5
 _LEAST_SPREAD = 0.25
 
 
-def behaviour(archive: DataFrame, subject: str, partner: str) -> DataFrame:
-    """One row per non-empty value of the ``subject`` field, with its ``hits`` and :data:`FEATURES`.
+def tally(archive: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
+    """Count the ``hits``, and those with each trait, by several pairs of keys in one scan.
 
-    ``partners`` counts the values of the ``partner`` field that it is seen with.
+    The keys are ``guid``, ``ip``, ``minute``, ``member`` and ``page``. Empty values are null, and so are
+    the keys outside a row's own ``pair``.
     """
-    hits = archive.where(F.col(subject) != "")
-    variety = typed_hits(hits, optional=["member"]).groupBy(subject)
-    variety = variety.agg(
-        F.count_distinct("member").alias("accounts"),
-        F.count_distinct(non_empty(F.col(partner))).alias("partners"),
-        F.count_distinct(page_of(F.col("curpageurl"))).alias("pages"),
-    )
-    return _activity(hits, subject).join(variety, subject).withColumns({name: F.log1p(name) for name in _COUNTS})
-
-
-def _activity(hits: DataFrame, subject: str) -> DataFrame:
-    """How much and how fast each subject sends, and the shares of its hits that have each trait."""
-    traits = {
+    derived = {
+        "guid": non_empty(F.col("guid")),
+        "ip": non_empty(F.col("ip")),
+        "minute": window_number("server_time", MINUTE),
+        "member": F.col("member"),
+        "page": page_of(F.col("curpageurl")),
         "unreferred": non_empty(F.col("referurl")).isNull(),
         "clicking": F.col("logtype") == "click",
         "ordering": F.col("pagelevelid") == ORDER_PAGE,
@@ -49,23 +47,53 @@ def _activity(hits: DataFrame, subject: str) -> DataFrame:
         "anonymous": F.col("member").isNull(),
         "unlocated": non_empty(F.col("coordinate")).isNull(),
     }
-    hits = typed_hits(hits, optional=["server_time", "member"])
-    minutes = hits.groupBy(subject, window_number("server_time", MINUTE)).agg(
-        F.count("*").alias("hits"), *(F.count_if(traits[name]).alias(name) for name in _SHARES)
+    hits = typed_hits(archive, optional=["server_time", "member"]).select(*derived.values()).toDF(*derived)
+    keys = sorted({key for pair in pairs for key in pair})
+    return hits.groupingSets(pairs, *keys).agg(
+        F.concat_ws(" ", *(F.when(F.grouping(key) == 0, key) for key in keys)).alias("pair"),
+        F.count("*").alias("hits"),
+        *(F.count_if(name).alias(name) for name in _SHARES),
     )
-    return minutes.groupBy(subject).agg(
-        F.sum("hits").alias("hits"),
-        F.sum("hits").alias("volume"),
-        F.count("*").alias("active_minutes"),
-        F.avg("hits").alias("pace"),
-        F.max("hits").alias("burst"),
-        *((F.sum(name) / (F.sum("hits") + _PRIOR_HITS)).alias(name) for name in _SHARES),
+
+
+def behaviour(tallies: DataFrame, subject: str, partner: str) -> DataFrame:
+    """One row per value of the ``subject`` key, with its ``hits`` and :data:`FEATURES`.
+
+    ``tallies`` is a :func:`tally` of :func:`pairs_for` the same keys. ``partners`` counts the values of
+    the ``partner`` key that the subject is seen with.
+    """
+
+    def by_minute(count: str) -> Column:
+        return F.when(_is_pair(subject, "minute"), F.col(count))
+
+    hits = by_minute("hits")
+    subjects = tallies.where(F.isnotnull(subject)).groupBy(subject)
+    features = subjects.agg(
+        F.sum(hits).alias("hits"),
+        F.sum(hits).alias("volume"),
+        F.count(hits).alias("active_minutes"),
+        F.avg(hits).alias("pace"),
+        F.max(hits).alias("burst"),
+        F.count("member").alias("accounts"),
+        F.count(partner).alias("partners"),
+        F.count("page").alias("pages"),
+        *((F.sum(by_minute(name)) / (F.sum(hits) + _PRIOR_HITS)).alias(name) for name in _SHARES),
     )
+    return features.withColumns({name: F.log1p(name) for name in _COUNTS})
+
+
+def pairs_for(subject: str, partner: str) -> list[Pair]:
+    """What has to be tallied to describe a subject's :func:`behaviour`."""
+    return [(subject, key) for key in ("minute", "member", "page", partner)]
+
+
+def _is_pair(*keys: str) -> Column:
+    return F.col("pair") == " ".join(sorted(keys))
 
 
 def abuse_scores(archive: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Score every address from 0 to 1, with a model trained on the verdicts that are not held out."""
-    addresses = materialize(behaviour(archive, "ip", partner="guid"))
+    addresses = materialize(behaviour(tally(archive, pairs_for("ip", "guid")), "ip", "guid"))
     score = fit_probability(addresses.join(verdicts.where("NOT holdout"), "ip"), FEATURES, "abusive")
     return addresses.select("ip", "hits", score.alias("score"))
 
@@ -83,8 +111,10 @@ def unusual_devices(archive: DataFrame) -> DataFrame:
     of the excesses, so being quieter than usual adds nothing.
     """
     features = (*FEATURES, "address_pace")
-    devices = behaviour(archive, "guid", partner="ip").join(_address_pace(archive), "guid", "left")
-    devices = materialize(devices.fillna(0, ["address_pace"]))
+    with temporary_tables(archive.sparkSession) as keep:
+        tallies = materialize(tally(archive, [*pairs_for("guid", "ip"), ("ip", "minute")]))
+        devices = behaviour(tallies, "guid", "ip").join(_address_pace(tallies), "guid", "left")
+        devices = keep(devices.fillna(0, ["address_pace"]))
     usual = devices.agg(*(F.percentile_approx(name, [0.5, 0.9]).alias(name) for name in features)).first()
     excess = {name: _excess(F.col(name), *usual[name] or (0, 0)) for name in features}
     worst = F.greatest(*(F.struct(F.col(name).alias("excess"), F.lit(name).alias("name")) for name in features))
@@ -96,16 +126,16 @@ def unusual_devices(archive: DataFrame) -> DataFrame:
     )
 
 
-def _address_pace(archive: DataFrame) -> DataFrame:
+def _address_pace(tallies: DataFrame) -> DataFrame:
     """The mean pace of the addresses behind each device's hits.
 
     An attacker who changes the device id with every request shows in no other feature.
     """
-    hits = archive.where("ip != ''")
+    minutes = tallies.where(_is_pair("ip", "minute"))
     # Spark splits a skewed join only if both sides come straight from a shuffle, not from an aggregate.
-    paces = materialize(_activity(hits, "ip").select("ip", "pace"))
-    uses = hits.groupBy("guid", "ip").count().join(paces, "ip")
-    return uses.groupBy("guid").agg(F.expr("sum(count * log1p(pace)) / sum(count) AS address_pace"))
+    paces = materialize(minutes.groupBy("ip").agg(F.avg("hits").alias("pace")))
+    uses = tallies.where(_is_pair("guid", "ip")).join(paces, "ip")
+    return uses.groupBy("guid").agg(F.expr("sum(hits * log1p(pace)) / sum(hits) AS address_pace"))
 
 
 def _excess(value: Column, median: float, high: float) -> Column:

@@ -135,6 +135,26 @@ def test_abuse_scores_ignore_held_out_verdicts_and_address_text(spark, sample_da
     assert {row.ip[::-1]: row.score for row in scoring.abuse_scores(*renamed).collect()} == pytest.approx(scores)
 
 
+def test_behaviour_is_counted_in_one_scan(spark, tmp_path, capsys):
+    fields = ("ip", "guid", "servertime", "userid", "logtype")
+    hits = [
+        ("a", "one", "2024-05-16 10:00:00", "7000000001", "click"),
+        ("a", "one", "2024-05-16 10:00:59", "7000000001", "click"),
+        ("a", "two", "2024-05-16 10:00:30", "7000000002", "click"),
+        ("a", "", "2024-05-16 10:01:00", "guest", None),
+        ("", "one", "2024-05-16 10:01:00", "7000000003", "click"),
+    ]
+    archive = load_archive(spark, write_tables(tmp_path, tracker_archive=[dict(zip(fields, hit)) for hit in hits]))
+    features = scoring.behaviour(scoring.tally(archive, scoring.pairs_for("ip", "guid")), "ip", "guid")
+    features.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
+
+    (row,) = features.collect()
+    counts = {"volume": 4, "active_minutes": 2, "pace": 2, "burst": 3, "accounts": 2, "partners": 2, "pages": 0}
+    assert {name: np.expm1(row[name]) for name in counts} == pytest.approx(counts)
+    assert (row.ip, row.hits, row.clicking, row.anonymous) == ("a", 4, 3 / 9, 1 / 9)
+
+
 def test_unusual_devices_are_those_on_abusive_addresses(spark, large_data):
     verdicts = {row["ip"]: row["abusive"] for row in read_table(large_data, "ip_verdicts")}
     judged = defaultdict(list)
