@@ -65,7 +65,7 @@ def format_conversations(
 
 def _turns(conversations: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("unknown")), whole_text()
-    digest = F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256)
+    digest = F.unhex(F.substring(F.sha2(F.concat_ws(":", F.octet_length(role), role, text), 256), 1, 32))
     # Inside a struct, a null turn number joins like any other.
     columns = F.struct("turn").alias("turn"), digest.alias("digest"), role.alias("role"), text.alias("text")
     return conversations.where("conv_id IS NOT NULL").select("conv_id", *columns)
@@ -79,7 +79,7 @@ def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
     """
     chunks = in_ordered_chunks(turns.select(*_TURN).distinct(), ["conv_id"], ["turn", "digest"])
     numbered = materialize(with_preceding(chunks, ["conv_id"], position=row_count()))
-    salted = F.sha2(F.concat_ws(":", "position", "digest"), 256)
+    salted = F.sha2(F.concat_ws(":", "position", F.hex("digest")), 256)
     own = {half: F.xxhash64(F.substring(salted, 1 + 32 * index, 32)) for index, half in enumerate(_HALVES)}
     before = {f"{half}_before": _exclusive_or(half) for half in _HALVES}
     return materialize(with_preceding(numbered.withColumns(own), ["conv_id"], **before))
