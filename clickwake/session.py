@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tracker rows compress so well that Spark's megabyte can be seconds of work, or a thousand folders to write.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every column expression slows the planning of each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Each batch runs the same plans again. These let all of a job's queries reuse the compiled code.
