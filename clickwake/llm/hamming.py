@@ -62,7 +62,9 @@ def _signature_buckets(fingerprints: DataFrame, segment_count: int) -> DataFrame
         .selectExpr("low", "value", "explode(sequence(low, high - 1)) AS bit")
         .selectExpr("low", "bit", "value & ~shiftleft(1L, bit) AS signature", "getbit(value, bit) AS is_set")
     )
-    shared = variants.where("is_set = 0").join(variants.where("is_set = 1").drop("low"), ["bit", "signature"])
+    # Spark takes exploded rows for as small as their source, and would gather them all for a broadcast.
+    with_bit = variants.where("is_set = 1").drop("low").hint("merge")
+    shared = variants.where("is_set = 0").join(with_bit, ["bit", "signature"])
     both_values = "explode(array(signature, signature | shiftleft(1L, bit))) AS value"
     neighbours = materialize(shared.selectExpr("low", both_values, "xxhash64('variant', bit, signature) AS bucket"))
     near = join_salted(segments, neighbours, ["low", "value"], "fingerprint").select("bucket", "fingerprint")

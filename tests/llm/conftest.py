@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from tokenizers import Tokenizer
 
+from clickwake import scratch
 from tests.llm.corpus import write_documents
 
 
@@ -28,3 +29,20 @@ def ids_of():
     """What the tokenizers library itself makes of a whole text."""
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
     return cache(lambda text: tuple(tokenizer.encode(text or "", add_special_tokens=False).ids))
+
+
+@pytest.fixture
+def plans_of(monkeypatch, capsys):
+    """Make a function that gives the plans of a result and of the tables that were stored on the way to it."""
+    store = scratch._store
+
+    def explain_and_store(rows, *destination):
+        rows.explain()
+        return store(rows, *destination)
+
+    def plans(result) -> str:
+        result.explain()
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(scratch, "_store", explain_and_store)
+    return plans

@@ -1,5 +1,7 @@
 """The pipeline from end to end, and each of its stages on odd and empty input. The junk is made up for the tests."""
 
+import re
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -48,6 +50,11 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, documents, data_dir, sid
     side_by_side(check)
 
 
+def test_the_variants_of_fingerprints_are_not_broadcast(spark, documents, data_dir, plans_of):
+    plans = plans_of(corpus_pipeline.drop_near_copies(spark, documents(ODD_ROWS), data_dir))
+    assert set(re.findall(r"(\w+Join) .*signature", plans)) == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize(
     "query",
     [queries.maximal_conversations, queries.secret_findings, queries.exact_duplicates, queries.license_findings],
