@@ -58,7 +58,7 @@ def _with_groups(rows: DataFrame, shingle_words: int, max_distance: int) -> Data
         prints = keep(prints.withColumn("row", F.monotonically_increasing_id()))
         distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("rank"), F.count("*").alias("rows")))
         components = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
-        placed = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        placed = distinct.join(components.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
         placed = in_salted_chunks(placed.withColumn("component", F.coalesce("component", "fingerprint")), "fingerprint")
         groups = with_group_totals(placed, ["component"], first=least("rank"), group_size=total("rows"))
         groups = keep(groups.select("fingerprint", "first", "group_size"))

@@ -105,7 +105,9 @@ def with_preceding(chunked: DataFrame, keys: Sequence[str], **aggregates: Aggreg
 
 def with_group_totals(chunked: DataFrame, keys: Sequence[str], **aggregates: Aggregate) -> DataFrame:
     """Add aggregates over all the key's rows to rows in chunks of either kind."""
-    return chunked.join(_across_chunks(chunked, keys, aggregates, Window.partitionBy(*keys)), [*keys, CHUNK])
+    totals = _across_chunks(chunked, keys, aggregates, Window.partitionBy(*keys))
+    # With small groups there are as many totals as rows, so neither side is safe to broadcast.
+    return chunked.join(totals.hint("merge"), [*keys, CHUNK])
 
 
 def with_median(rows: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:

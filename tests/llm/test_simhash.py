@@ -76,6 +76,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(documents):
     assert [row.doc_id for row in kept] == [-2, 1, 2, 3, 4, 5, 7, 8, 50, 50, 70, None]
 
 
+def test_no_table_that_grows_with_the_documents_is_broadcast(documents, plans_of):
+    plans = plans_of(near_duplicate_groups(documents(ROWS)))
+    assert "signature" in plans
+    assert "Broadcast" not in plans
+
+
 def test_an_empty_table(documents):
     assert drop_near_duplicates(documents([])).collect() == []
 
