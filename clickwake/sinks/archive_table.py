@@ -1,6 +1,6 @@
 """The stored archive: Parquet partitioned by day, each file sorted by hour and ten-minute slot."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwake import schemas
@@ -8,7 +8,7 @@ from clickwake.files import SharedPath
 from clickwake.schemas import FOLDER_COLUMNS
 from clickwake.scratch import materialize_and_measure
 
-_ROWS_PER_BUCKET = 500_000
+_ROWS_PER_BUCKET = 100_000
 
 
 class ArchiveTable:
@@ -25,12 +25,14 @@ class ArchiveTable:
         return self._spark.read.schema(self._schema).parquet(self._path)
 
     def copy_from(self, rows: DataFrame) -> None:
-        """Add rows that are grouped by folder already, such as another archive's, without a shuffle."""
-        rows.sortWithinPartitions(*FOLDER_COLUMNS).write.mode("append").partitionBy("days").parquet(self._path)
+        """Add all the rows, repeats included, such as another archive's."""
+        # Repeats need not meet here, so those that are read apart stay apart.
+        spread = F.xxhash64(*rows.columns, F.spark_partition_id())
+        self._append(_in_buckets(rows, _folder_sizes(rows), spread).select(*rows.columns))
 
     def add_missing(self, rows: DataFrame) -> None:
         """Add the distinct rows that the table lacks, null being equal to null, so a load is safe to repeat."""
-        self.copy_from(self.missing(rows))
+        self._append(self.missing(rows))
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those rows, grouped by folder. Only the folders that they belong to are compared.
@@ -38,11 +40,35 @@ class ArchiveTable:
         One shuffle serves both the comparison and the layout of the files. It cuts a busy folder into
         buckets by the rows' hashes, so equal rows still meet.
         """
-        buckets = F.ceil(F.count("*") / _ROWS_PER_BUCKET).alias("buckets")
-        folders, days = materialize_and_measure(rows.groupBy(*FOLDER_COLUMNS).agg(buckets), F.collect_set("days"))
+        offered, days = materialize_and_measure(_folder_sizes(rows), F.collect_set("days"))
         stored = self.read().where(F.col("days").isin(days))
         both = rows.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
-        bucket = F.pmod(F.xxhash64(*rows.columns), "buckets")
-        both = both.join(folders, list(FOLDER_COLUMNS)).withColumn("bucket", bucket)
-        copies = both.repartition(*FOLDER_COLUMNS, "bucket").groupBy(*rows.columns, "bucket")
+        sizes = offered.union(_folder_sizes(stored)).join(offered, list(FOLDER_COLUMNS), "left_semi")
+        copies = _in_buckets(both, sizes, F.xxhash64(*rows.columns)).groupBy(*rows.columns, "bucket")
         return copies.agg(F.bool_or("stored").alias("stored")).where("NOT stored").select(*rows.columns)
+
+    def _append(self, rows: DataFrame) -> None:
+        rows.sortWithinPartitions(*FOLDER_COLUMNS).write.mode("append").partitionBy("days").parquet(self._path)
+
+
+def _folder_sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*FOLDER_COLUMNS).count()
+
+
+def _in_buckets(rows: DataFrame, sizes: DataFrame, spread: Column) -> DataFrame:
+    """Shuffle the rows of the folders that ``sizes`` counts into as many tasks as they fill buckets.
+
+    Hits take some twenty times the room in memory that they take in Parquet, so tasks are sized by
+    rows, not by files. A day's folders are laid end to end, ``spread`` gives each row a place within
+    its folder, and every run of places is a ``bucket``: quiet folders share one, a busy one fills several.
+    """
+    folder = F.struct(*FOLDER_COLUMNS)
+    start = F.sum("size").over(Window.partitionBy("days").orderBy("hours", "ten_min")) - F.col("size")
+    spans = sizes.groupBy(*FOLDER_COLUMNS).agg(F.sum("count").alias("size"))
+    spans = spans.select(folder.alias("folder"), start.alias("start"), "size")
+    spans, total = materialize_and_measure(spans, F.sum("size"))
+    tasks = max((total or 0) // _ROWS_PER_BUCKET + 1, rows.sparkSession.sparkContext.defaultParallelism)
+
+    bucket = F.floor((F.col("start") + F.pmod("spread", "size")) / _ROWS_PER_BUCKET)
+    placed = rows.withColumns({"folder": folder, "spread": spread}).join(spans, "folder")
+    return placed.select(*rows.columns, bucket.alias("bucket")).repartition(tasks, "days", "bucket")

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickwake.files import SharedPath
@@ -11,6 +12,7 @@ from clickwake.plans.archive.maintenance import run_archive_merge, run_archive_r
 from clickwake.plans.archive.text_files import run_archive_landing, run_archive_scan
 from clickwake.plans.traffic.apps import run_app_traffic_backfill
 from clickwake.schemas import TRACKER_FIELDS
+from clickwake.sinks import archive_table
 from clickwake.sinks.archive_table import ArchiveTable
 from clickwake.sources.tables import load_archive, load_messages, load_table, table_path
 from clickwake.sources.text_archive import publish_lines, read_lines, write_lines
@@ -78,6 +80,36 @@ def test_whole_rows_are_shuffled_once_to_be_compared_and_filed(spark, odd_data,
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def numbered_lines(spark, count: int, hours: str):
+    """Different lines of one day, all in one partition."""
+    columns = ["string(id) AS line", "'20240516' AS days", f"{hours} AS hours", "'00' AS ten_min"]
+    return spark.range(count, numPartitions=1).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("hours", ["'12'", "string(nullif(id % 24, 0))"])
+def test_a_large_partition_is_copied_in_small_sorted_parts(spark, tmp_path, monkeypatch, hours):
+    monkeypatch.setattr(archive_table, "_ROWS_PER_BUCKET", 100)
+    lines = numbered_lines(spark, 3_000, hours).union(numbered_lines(spark, 10, hours))
+    table = ArchiveTable(spark, str(tmp_path), lines.schema.toDDL())
+    table.copy_from(lines)
+
+    files = [pq.ParquetFile(file).read()["hours"].fill_null("").to_pylist() for file in data_files(tmp_path)]
+    assert max(map(len, files)) < 600
+    assert all(file == sorted(file) for file in files)
+    assert rows_of(table.read().select(*lines.columns)) == rows_of(lines)
+
+
+def test_a_busy_stored_folder_is_compared_in_many_tasks_however_few_rows_are_offered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archive_table, "_ROWS_PER_BUCKET", 100)
+    lines = numbered_lines(spark, 3_000, "'12'")
+    table = ArchiveTable(spark, str(tmp_path), lines.schema.toDDL())
+    table.copy_from(lines.where("line >= 80"))
+
+    missing = table.missing(lines.where("line < 100"))
+    assert missing.selectExpr("spark_partition_id()").distinct().count() > 10
+    assert rows_of(missing) == rows_of(lines.where("line < 80"))
+
+
 def test_a_scan_opens_no_file_outside_its_range(spark, odd_data, delivery):
     # Made-up corrupt files, which would fail the scan if it opened them.
     for folder in ("days=20240515/hours=23/ten_min=40", "days=20240516/hours=01/ten_min=00"):
