@@ -189,7 +189,7 @@ class StreamJob:
         if self._step_ms is not None and self._options.clock == Clock.RECORDED:
             # A new job that is drained holds its watermark to the end, and need not look for late rows.
             can_be_late = self._options.mode != Mode.DRAIN or (self._checkpoints / "main").exists()
-            self.append(_LATE, self._feed.where(F.lit(can_be_late)))
+            self.append(_LATE, self._feed if can_be_late else self._empty_feed())
             if can_be_late:
                 active = self._outputs
 
@@ -214,6 +214,11 @@ class StreamJob:
         writer = merged.writeStream.outputMode(self._output_mode).foreachBatch(dispatch)
         return writer.option("checkpointLocation", str(self._checkpoints / "main"))
 
+    def _empty_feed(self) -> DataFrame:
+        """The feed without its rows. It keeps its place among the checkpoint's sources, which a restart needs."""
+        # Spark scans a stream under a false filter. It skips one under a limit of 0, but allows no limit with updates.
+        return self._feed.limit(0) if self._output_mode == "append" else self._feed.where(F.lit(False))
+
     def _was_closed(self, time: str, batch_id: int) -> Column:
         """Whether a time's first window is closed to a batch. Spark goes by the watermark of the batch before."""
         micros, step = F.unix_micros(time), self._step_ms * 1000

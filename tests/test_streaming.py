@@ -9,11 +9,13 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickwake import schemas
 from clickwake.operators.statements import columns_named
 from clickwake.plans.presence.daily import lookup_paths, run_member_presence
 from clickwake.plans.risk.address_streams import run_attack_episodes, run_ip_traffic
+from clickwake.plans.risk.blocking import run_ip_blocking
 from clickwake.plans.sensors.sensor_sql import run_sensor_sql
 from clickwake.plans.sensors.silence import run_sensor_silence
 from clickwake.plans.sensors.temperatures import run_sensor_average
@@ -137,6 +139,20 @@ def test_the_quarantine_and_the_result_share_one_reading_of_each_message(spark,
     assert readings.value == 3
 
 
+@pytest.mark.parametrize("job, kept", [(run_ip_blocking, 4), (run_drop_resends, 5)])
+def test_a_new_backlog_is_read_once_and_a_restart_still_keeps_late_rows(spark, script, output, monkeypatch, job, kept):
+    batches, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: batches.extend(query.recentProgress) or stop(query))
+    deliver, twice, late = script(job), event(1, ip="a"), event(9, ip="b")
+    backlog = [twice, twice, event(2, ip=""), event(3, ip=None), message(4, None), message(5, ""), message(6, "{cut")]
+
+    result = deliver(*backlog, options=DRAIN)
+    assert len(result) == kept
+    assert sum(batch.sources[0].numInputRows for batch in batches) == len(backlog)
+    assert deliver(late, options=DRAIN) == result
+    assert rows_of(spark.read.parquet(f"{output}/late")) == [tuple(late.values())]
+
+
 def test_a_table_of_another_checkpoint_is_refused(spark, tmp_path):
     inbox, copy = Inbox(tmp_path), f"{tmp_path}/copy"
     inbox.deliver(event(1))
