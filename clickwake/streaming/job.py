@@ -159,6 +159,13 @@ class StreamJob:
         """Drop each partition of ``state`` once the watermark reaches its end, in any batch, with rows or without."""
         self._timers.append(lambda now_ms: state.drop([name for name in state.partitions() if end_ms(name) <= now_ms]))
 
+    def watermark_ms(self, batch_id: int) -> int:
+        """The watermark that a batch runs with, from the checkpoint's log of offsets."""
+        if batch_id < 0:
+            return 0
+        _, metadata, *_ = (self._checkpoints / f"main/offsets/{batch_id}").read_text().splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]
+
     def run(self) -> None:
         """Run all outputs, and return when the run ends as the options say."""
         signal = self._end_signals / "drained"
@@ -207,7 +214,7 @@ class StreamJob:
                     if sizes.get[name]:
                         output.handle(stored.where(F.isnotnull(name)).select(f"{name}.*"), batch_id)
             for timer in self._timers:
-                timer(self._watermark_ms(batch_id))
+                timer(self.watermark_ms(batch_id))
 
         wrapped = (output.rows.select(F.struct("*").alias(name)) for name, output in self._outputs.items())
         merged = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), wrapped)
@@ -223,14 +230,7 @@ class StreamJob:
         """Whether a time's first window is closed to a batch. Spark goes by the watermark of the batch before."""
         micros, step = F.unix_micros(time), self._step_ms * 1000
         end = micros - F.pmod(micros, step) + step if step else micros
-        return end <= self._watermark_ms(batch_id - 1) * 1000
-
-    def _watermark_ms(self, batch_id: int) -> int:
-        """The watermark that a batch ran with, from the checkpoint's log of offsets."""
-        if batch_id < 0:
-            return 0
-        _, metadata, *_ = (self._checkpoints / f"main/offsets/{batch_id}").read_text().splitlines()
-        return json.loads(metadata)["batchWatermarkMs"]
+        return end <= self.watermark_ms(batch_id - 1) * 1000
 
     def _with_watermark(
         self, rows: DataFrame, ticks: DataFrame, time: str, slack_seconds: float, trusted: Column

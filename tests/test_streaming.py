@@ -234,6 +234,29 @@ def test_an_open_episode_survives_stops(script):
     assert deliver(options=DRAIN)[1:] == [("a", at(180), at(240), 2, 2)]
 
 
+def test_only_counts_that_outlive_their_batch_are_saved_and_they_still_block(spark, script, output):
+    deliver = script(run_ip_blocking, rate_limit=2)
+    old = [event(0, ip="old"), event(0, ip=""), event(0, ip=None)]
+    after_old = [event(60, ip="old"), event(60, ip=""), event(60, ip=None), event(599, ip="quiet")]
+    deliver(*old * 2, *after_old, *[event(600, ip="recent")] * 2, message(1_201, None))
+    ever_saved = spark.read.parquet(f"{output}/minutes/rows-*/part=*/*.parquet")
+    assert rows_of(ever_saved.select("ip", "hits")) == [("recent", 2)]
+
+    verdicts = deliver(event(1_259, ip="recent"), event(1_260, ip="recent"), options=DRAIN)
+    assert len(verdicts) == 14
+    assert [(row.arrived_at, row.ip, row.blocked_until) for row in verdicts if row.blocked] == [
+        (at(60), "old", at(660)),
+        (at(1_259), "recent", at(1_260)),
+    ]
+
+
+def test_a_minute_that_is_cut_by_a_stop_still_reaches_the_rate_limit(script):
+    deliver = script(run_ip_blocking, rate_limit=2, block_seconds=30)
+    assert len(deliver(event(0, ip="a"), message(10, None))) == 1
+    verdicts = deliver(event(59, ip="a"), event(89, ip="a"), event(90, ip="a"), options=DRAIN)
+    assert [row.blocked_until for row in verdicts] == [None, None, at(90), None]
+
+
 def test_a_resend_exactly_on_the_horizon_is_dropped_after_a_stop(script):
     deliver = script(run_drop_resends)
     deliver(message(0, "a"), message(600, "b"))
