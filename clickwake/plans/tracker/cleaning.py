@@ -73,15 +73,19 @@ def run_drop_resends(
     table = job.table("messages", MESSAGES)
     state = FolderTable(spark, job.path("seen"), _SEEN, ["digest", "period"], partition_by="period")
     span_seconds, horizon_ms = min(_SPAN_SECONDS, horizon_seconds), round(horizon_seconds * 1000)
+    lifetime_ms = 2 * horizon_ms + round(span_seconds * 1000)
 
     def step(spans: DataFrame, batch_id: int) -> DataFrame:
         table.append(without_resends(spans, state.read(keys=spans.select("digest")), horizon_seconds), batch_id)
-        period = F.floor(F.unix_millis("last_at") / horizon_ms).alias("period")
-        return spans.groupBy("digest", period).agg(F.max("last_at").alias("last_at"))
+        last_expired = (job.watermark_ms(batch_id) - lifetime_ms) // horizon_ms
+        to_remember = spans.where(F.col("period") > last_expired)
+        return to_remember.groupBy("digest", "period").agg(F.max("last_at").alias("last_at"))
 
     spans = payload_spans(job.by_arrival(job.input(), span_seconds), span_seconds)
+    # The period is stored with the batch, so that a scan can skip the row groups that have expired.
+    spans = spans.withColumn("period", F.floor(F.unix_millis("last_at") / horizon_ms))
     job.each_batch_with_state("spans", spans, state, step)
-    job.expire(state, lambda period: (int(period) + 2) * horizon_ms + round(span_seconds * 1000))
+    job.expire(state, lambda period: int(period) * horizon_ms + lifetime_ms)
     job.run()
     return table.read()
 

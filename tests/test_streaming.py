@@ -274,6 +274,16 @@ def test_a_new_payload_is_released_at_once_and_forgotten_after_the_horizon(spark
     assert seen.read().isEmpty()
 
 
+def test_only_digests_that_outlive_their_batch_are_saved_and_they_still_stop_resends(spark, script, output):
+    deliver, old = script(run_drop_resends), [message(0, "old"), message(1, ""), message(2, None)]
+    deliver(*old * 2, message(599.999, "old"), message(600, "edge"), message(1_199, "recent"), message(1_220, None))
+    ever_saved = spark.read.parquet(f"{output}/seen/rows-*/part=*/*.parquet")
+    assert rows_of(ever_saved.select("last_at")) == [(at(600),), (at(1_199),)]
+
+    kept = deliver(message(1_221, "old"), message(1_799, "recent"), options=DRAIN)
+    assert [row.payload for row in kept] == ["old", "", "edge", "recent", "old"]
+
+
 def test_a_silence_is_reported_before_it_ends_and_completed_after(script):
     deliver = script(run_sensor_silence, "sensor_lines")
     others = [line(seconds, "hall,20") for seconds in range(0, 301, 30)]
