Shuffle each hit as one line in archive_refile

Symptom: archive_refile shuffled 288 MB to repair a 42 MB archive.
Evidence: Nearly all of it was the one exchange that brings equal hits together and lays out the files, at 168 bytes a row. Spark gives each of the 31 short fields its own header and padding.
Fix: Join the fields into one delimited line for the shuffle, the comparison and the sort, and split them again for the write. Rows that hold a delimiter or invalid UTF-8 keep their fields apart, so the comparison stays exact. Nothing new is broadcast. archive_merge_files shares this comparison.
Effect: at 1 GB of input CPU 793 -> 845 s, shuffle 2.93 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 1023 -> 621 MB; at 6 GB of input CPU 3595 -> 3812 s, shuffle 18.00 -> 7.16 GB, spill 17.99 -> 6.73 GB, read 3.06 -> 3.06 GB, longest task 37 -> 41 s, peak JVM execution memory of a task 1242 -> 1208 MB; with hot keys, at 1 GB of input CPU 834 -> 785 s, shuffle 2.99 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1023 -> 621 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clickwake import schemas
 from clickwake.files import SharedPath
+from clickwake.operators.joined_texts import join_texts, split_texts
 from clickwake.schemas import FOLDER_COLUMNS
 from clickwake.scratch import materialize_and_measure
 
@@ -28,27 +29,33 @@ class ArchiveTable:
         """Add all the rows, repeats included, such as another archive's."""
         # Repeats need not meet here, so those that are read apart stay apart.
         spread = F.xxhash64(*rows.columns, F.spark_partition_id())
-        self._append(_in_buckets(rows, _folder_sizes(rows), spread).select(*rows.columns))
+        dealt = _in_buckets(rows, _folder_sizes(rows), spread).select(*rows.columns)
+        self._append(dealt.sortWithinPartitions(*FOLDER_COLUMNS))
 
     def add_missing(self, rows: DataFrame) -> None:
         """Add the distinct rows that the table lacks, null being equal to null, so a load is safe to repeat."""
         self._append(self.missing(rows))
 
     def missing(self, rows: DataFrame) -> DataFrame:
-        """Those rows, grouped by folder. Only the folders that they belong to are compared.
+        """Those rows, sorted by folder in each task. Only the folders that they belong to are compared.
 
         One shuffle serves both the comparison and the layout of the files. It cuts a busy folder into
-        buckets by the rows' hashes, so equal rows still meet.
+        buckets by the rows' hashes, so equal rows still meet. Fields are joined until the rows are sorted.
         """
         offered, days = materialize_and_measure(_folder_sizes(rows), F.collect_set("days"))
         stored = self.read().where(F.col("days").isin(days))
         both = rows.withColumn("stored", F.lit(False)).unionByName(stored.withColumn("stored", F.lit(True)))
         sizes = offered.union(_folder_sizes(stored)).join(offered, list(FOLDER_COLUMNS), "left_semi")
-        copies = _in_buckets(both, sizes, F.xxhash64(*rows.columns)).groupBy(*rows.columns, "bucket")
-        return copies.agg(F.bool_or("stored").alias("stored")).where("NOT stored").select(*rows.columns)
 
-    def _append(self, rows: DataFrame) -> None:
-        rows.sortWithinPartitions(*FOLDER_COLUMNS).write.mode("append").partitionBy("days").parquet(self._path)
+        fields = [name for name, kind in rows.dtypes if kind == "string" and name not in FOLDER_COLUMNS]
+        joined = join_texts(both, fields)
+        whole_row = joined.drop("stored").columns
+        copies = _in_buckets(joined, sizes, F.xxhash64(*whole_row)).groupBy(*whole_row, "bucket")
+        new = copies.agg(F.bool_or("stored").alias("stored")).where("NOT stored")
+        return split_texts(new.sortWithinPartitions(*FOLDER_COLUMNS), fields).select(*rows.columns)
+
+    def _append(self, sorted_rows: DataFrame) -> None:
+        sorted_rows.write.mode("append").partitionBy("days").parquet(self._path)
 
 
 def _folder_sizes(rows: DataFrame) -> DataFrame:

@@ -100,13 +100,21 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def shuffled_rows(collected: DataFrame) -> int:
     """How many rows crossed a shuffle when the DataFrame was collected."""
+    return _metric_total(collected, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(collected: DataFrame) -> int:
+    """How many compressed bytes crossed a shuffle when the DataFrame was collected."""
+    return _metric_total(collected, "shuffleBytesWritten")
+
+
+def _metric_total(collected: DataFrame, metric: str) -> int:
     def below(node) -> int:
         if node.nodeName() == "AdaptiveSparkPlan":
             return below(node.executedPlan())
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        written, children = node.metrics().get(metric), node.children()
         own = written.get().value() if written.isDefined() else 0
         return own + sum(below(children.apply(number)) for number in range(children.size()))
 

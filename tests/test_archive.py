@@ -1,6 +1,7 @@
 """Writing, reading and maintaining the archive."""
 
 import re
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,7 +17,7 @@ from clickwake.sinks import archive_table
 from clickwake.sinks.archive_table import ArchiveTable
 from clickwake.sources.tables import load_archive, load_messages, load_table, table_path
 from clickwake.sources.text_archive import publish_lines, read_lines, write_lines
-from tests.support import Inbox, assert_same_table, event, read_table, rows_of, sql_result, sql_rows
+from tests.support import Inbox, assert_same_table, event, read_table, rows_of, shuffled_bytes, sql_result, sql_rows
 from tests.test_restarts import forget_last_commits
 
 
@@ -80,6 +81,28 @@ def test_whole_rows_are_shuffled_once_to_be_compared_and_filed(spark, odd_data,
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
 
 
+def test_hits_are_compared_in_far_fewer_bytes_than_their_columns_take(spark, sample_data, tmp_path):
+    hits = load_archive(spark, sample_data)
+    missing, as_columns = ArchiveTable(spark, str(tmp_path)).missing(hits), hits.repartition("days").distinct()
+    assert rows_of(missing) == rows_of(as_columns)
+    assert 0 < shuffled_bytes(missing) < 0.6 * shuffled_bytes(as_columns)
+
+
+def test_odd_texts_are_stored_once_and_byte_for_byte(spark, tmp_path):
+    # Made-up values: separators and null marks, and bytes that are not UTF-8, or are so only when put together.
+    values = [None, b"", b"a", b"\x1f", b"a\x1f", b"\x1fa", b"\x1e", b"\\N", b"\t\n\x00", "é店🛒".encode()]
+    pairs = list(product([*values, b"\xff", b"\xc3", b"\xa9", b"\xed\xa0\x80"], repeat=2))
+    folder = ["'20240516' AS days", "'12' AS hours", "'' AS ten_min"]
+    rows = spark.createDataFrame(pairs * 2, "ip binary, guid binary")
+    rows = rows.selectExpr("string(ip) AS ip", "string(guid) AS guid", *folder)
+    table = ArchiveTable(spark, str(tmp_path), "ip string, guid string, days string, hours string, ten_min string")
+    for offered in (rows.limit(0), rows.where("ip < guid"), rows):
+        table.add_missing(offered)
+
+    stored = map(tuple, rows_of(table.read().selectExpr("binary(ip) AS ip", "binary(guid) AS guid")))
+    assert sorted(stored, key=repr) == sorted(pairs, key=repr)
+
+
 def numbered_lines(spark, count: int, hours: str):
     """Different lines of one day, all in one partition."""
     columns = ["string(id) AS line", "'20240516' AS days", f"{hours} AS hours", "'00' AS ten_min"]
@@ -99,6 +122,13 @@ def test_a_large_partition_is_copied_in_small_sorted_parts(spark, tmp_path, monk
     assert rows_of(table.read().select(*lines.columns)) == rows_of(lines)
 
 
+def test_added_rows_are_sorted_by_folder_in_each_file(spark, tmp_path):
+    lines = numbered_lines(spark, 3_000, "string(id % 24)")
+    ArchiveTable(spark, str(tmp_path), lines.schema.toDDL()).add_missing(lines)
+    (hours,) = [pq.ParquetFile(file).read()["hours"].to_pylist() for file in data_files(tmp_path)]
+    assert hours == sorted(row.hours for row in rows_of(lines))
+
+
 def test_a_busy_stored_folder_is_compared_in_many_tasks_however_few_rows_are_offered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive_table, "_ROWS_PER_BUCKET", 100)
     lines = numbered_lines(spark, 3_000, "'12'")
